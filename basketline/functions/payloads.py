@@ -7,6 +7,8 @@ alike, and sends numbers through a double. Two small rewrites of the text close
   Where their digits matter, numbers become marked strings too.
 * The payload is parsed as the first element of an array that ends with a sentinel. The sentinel's
   name is unmarked, so it comes second only if the payload was exactly one value.
+
+Parsing and reading are separate functions, so that callers can have the parse evaluated once.
 """
 
 from __future__ import annotations
@@ -17,59 +19,84 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MARK = "="
-_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# A string that is cut off still matches, so that no quote inside it is taken to open another.
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"?'
 _NUMBER = r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
-def _single_object(payload: Column, marked: Column, object_type: str) -> Column:
-    """``marked`` parsed as ``object_type`` if ``payload`` is exactly one object, else null."""
-    framed = F.concat(F.lit("["), marked, F.lit(',{"end":""}]'))
-    parsed = F.from_json(framed, f"array<{object_type}>", _STRICT)
-    complete = F.filter(
-        F.array(parsed), lambda values: (F.size(values) == 2) & F.get(values, 1)["end"].isNotNull()
-    )
-    return F.when(payload.rlike(r"\A[ \t\r\n]*+\{"), F.get(F.get(complete, 0), 0))
+def _parse_framed(marked: Column, object_type: str) -> Column:
+    framed = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
+    return F.from_json(framed, f"items array<{object_type}>, damaged string", _STRICT)
+
+
+def _is_one_object(parsed: Column) -> Column:
+    items = parsed["items"]
+    sound = parsed["damaged"].isNull() & (F.size(items) == 2)
+    return sound & F.get(items, 0).isNotNull() & F.get(items, 1)["end"].isNotNull()
+
+
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(_MARK) + 1))
 
 
 def parse_scalars(payload: Column, names: Sequence[str]) -> Column:
-    """The named top-level fields, for ``scalar_text``; null unless ``payload`` is one object."""
+    """Parse the named top-level fields, for ``scalar_texts``."""
     marked = F.regexp_replace(payload, f"{_STRING}|{_NUMBER}", f'"{_MARK}$1$2"')
     fields = ", ".join(f"`{_MARK}{name}`: string" for name in names)
-    return _single_object(payload, marked, f"struct<{fields}, end: string>")
+    return _parse_framed(marked, f"struct<{fields}, end: string>")
+
+
+def scalar_texts(parsed: Column, names: Sequence[str]) -> Column:
+    """A struct of the fields as text, or null if the payload was not one object.
 
+    A field is null unless it is a string or a number.
+    """
+    body = F.get(parsed["items"], 0)
 
-def scalar_text(parsed: Column, name: str) -> Column:
-    """The text of a field of ``parse_scalars``; null unless it is a string or a number."""
-    field = parsed[_MARK + name]
-    return F.when(field.startswith(_MARK), F.substr(field, F.lit(2)))
+    def text(name: str) -> Column:
+        field = body[_MARK + name]
+        return F.when(field.startswith(_MARK), _unmarked(field)).alias(name)
 
+    return F.when(_is_one_object(parsed), F.struct(*map(text, names)))
 
-def parse_entries(payload: Column) -> Column:
-    """All top-level fields, for ``field_types``; null unless ``payload`` is one object."""
-    marked = F.regexp_replace(payload, _STRING, f'"{_MARK}$1"')
-    return F.map_entries(_single_object(payload, marked, "map<string, string>"))
 
+def parse_fields(payload: Column) -> Column:
+    """Parse all top-level fields, for ``field_entries``."""
+    return _parse_framed(F.regexp_replace(payload, _STRING, f'"{_MARK}$1"'), "map<string, string>")
 
-def field_types(entries: Column) -> Column:
-    """An array of ``(field_name, json_type)``. Of repeated names only the last is listed."""
-    names = entries["key"]
+
+def field_entries(parsed: Column) -> Column:
+    """An array of entries for ``field_name`` and ``json_type``; null if not one object.
+
+    Of repeated names only the last is listed.
+    """
+    body = F.get(parsed["items"], 0)
+    names, entries = F.map_keys(body), F.map_entries(body)
 
     def is_last(entry: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
 
-    def describe(entry: Column) -> Column:
-        text = entry["value"]
-        json_type = (
-            F.when(text.isNull(), "null")
-            .when(text.startswith(_MARK), "string")
-            .when(text.startswith("{"), "object")
-            .when(text.startswith("["), "array")
-            .when(text.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
-        name = F.substr(entry["key"], F.lit(2))
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
-
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.transform(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries), describe)
+    distinct = F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+    return F.when(_is_one_object(parsed), distinct)
+
+
+def field_name(entry: Column) -> Column:
+    return _unmarked(entry["key"])
+
+
+def json_type(entry: Column) -> Column:
+    text = entry["value"]
+    return (
+        F.when(text.isNull(), "null")
+        .when(text.startswith(_MARK), "string")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )

@@ -39,13 +39,12 @@ def cluster_series(levels: DataFrame, clusters: int = CLUSTERS, starts: int = ST
     )
     if not counts["rows"]:
         return profiles.selectExpr(*SERIES, "0 AS cluster", "0D AS distance")
-    learner = partial(
-        KMeans, k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster"
-    )
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    learner = partial(KMeans, k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
     runs = (partial(learner(seed=seed).fit, profiles) for seed in range(starts))
     best = min(concurrently(levels.sparkSession, *runs), key=lambda run: run.summary.trainingCost)
 
-    assigned = best.transform(profiles)
+    assigned = best.setPredictionCol("cluster").transform(profiles)
     centre = F.array(*(F.expr(f"avg(profile[{season}])") for season in range(12)))
     centres = assigned.groupBy("cluster").agg(centre.alias("centre"))
     squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"

@@ -2,9 +2,9 @@
 
 Each log level is the sum of a trend whose level and slope wander, a seasonal pattern that drifts
 from year to year, noise, and any additive outliers and level shifts: the basic structural model of
-Harvey (1989). The four variances are estimated per series by restricted maximum likelihood, and
-outliers are added one at a time as in Chen and Liu (1993). The model is written in terms of the
-covariances of the observed months, so gaps need no filling.
+Harvey (1989), with a variance of its own for the season's yearly wave. The variances are estimated
+per series by restricted maximum likelihood, and outliers are added one at a time as in Chen and Liu
+(1993). The model is written as covariances between the observed months, so gaps need no filling.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from basketline.schemas import SERIES
 MIN_LEVELS = 36
 OUTLIER_T_VALUE = 4.0
 MAX_FIT_STEPS = 25
-# Where the search starts: the relative variances of level, slope, season and noise.
-START_VARIANCES = (1.0, 0.01, 0.02, 0.3)
+# Where the search starts: the relative variances of level, slope, season, yearly wave and noise.
+START_VARIANCES = (1.0, 0.01, 0.02, 0.02, 0.3)
 # Deviations below this, in logs, are rounding.
 MIN_SCALE = 1e-6
 
@@ -30,7 +30,8 @@ def _covariances(time: np.ndarray, seasons: np.ndarray) -> np.ndarray:
     """The covariance of each component between any two observations, at unit variance."""
     earlier, later = np.minimum.outer(time, time), np.maximum.outer(time, time)
     slope = earlier**2 * (3 * later - earlier) / 6
-    return np.stack([earlier, slope, earlier * (seasons @ seasons.T), np.eye(len(time))])
+    wave = earlier * np.cos(2 * np.pi * (later - earlier) / 12)
+    return np.stack([earlier, slope, earlier * (seasons @ seasons.T), wave, np.eye(len(time))])
 
 
 def _contrasts(design: np.ndarray) -> np.ndarray:
@@ -113,14 +114,14 @@ def _decompose(months: np.ndarray, levels: np.ndarray) -> tuple:
         variances = _fit_variances(logs, parts, contrasts)
 
     weighted = _precision(np.tensordot(variances, parts, 1), contrasts) @ logs
-    level, slope, drift, noise = variances[:, None] * (parts @ weighted)
-    effects = np.linalg.lstsq(design, logs - level - slope - drift - noise, rcond=1e-9)[0]
+    level, slope, drift, wave, _ = random = variances[:, None] * (parts @ weighted)
+    effects = np.linalg.lstsq(design, logs - random.sum(axis=0), rcond=1e-9)[0]
     on_line, on_seasons, on_outliers = np.split(effects, [line.shape[1], regular.shape[1]])
     sizes = np.zeros(2 * size)
     sizes[outliers] = on_outliers
     spikes, shifts = np.split(sizes, 2)
     trend = line @ on_line + level + slope + np.cumsum(shifts)
-    return trend, seasons @ on_seasons + drift, spikes, shifts
+    return trend, seasons @ on_seasons + drift + wave, spikes, shifts
 
 
 def model_based_seasonal_adjust(levels: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketline.functions.dates import parse_date
 from basketline.functions.evaluation import evaluated_once
 from basketline.functions.numbers import is_decimal, parse_int, round_text
-from basketline.functions.payloads import parse_scalars, scalar_text
+from basketline.functions.payloads import parse_scalars, scalar_texts
 from basketline.functions.text import clean_label, strip
 from basketline.schemas import DELIVERY, EVENT_FIELDS, SOURCES
 
@@ -36,11 +36,9 @@ def decode_payload(rows: DataFrame) -> DataFrame:
     ``sent`` is null if the payload is not one JSON object. A field of it is null if it is absent,
     or neither a string nor a number.
     """
-    parsed = F.col("parsed")
-    fields = F.struct(*(scalar_text(parsed, name).alias(name) for name in EVENT_FIELDS))
     return (
         rows.select("*", evaluated_once(parsed=parse_scalars(F.col("payload"), EVENT_FIELDS)))
-        .select("*", evaluated_once(sent=F.when(parsed.isNotNull(), fields)))
+        .select("*", evaluated_once(sent=scalar_texts(F.col("parsed"), EVENT_FIELDS)))
         .drop("parsed")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketline.functions.dates import month_number, utc_date
 from basketline.functions.evaluation import evaluated_once
-from basketline.functions.payloads import field_types, parse_entries
+from basketline.functions.payloads import field_entries, field_name, json_type, parse_fields
 from basketline.operators import events
 from basketline.operators.revisions import flag_latest
 from basketline.operators.skew import lookup
@@ -149,10 +149,11 @@ def reconcile(archive: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def payload_field_profile(archive: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that each source has sent, how often and when."""
-    entries = evaluated_once(entries=parse_entries(F.col("raw_payload_json")))
+    entry = F.col("entry")
     return (
-        archive.select("source", "created_at", entries)
-        .select("source", "created_at", F.inline(field_types(F.col("entries"))))
+        archive.select("*", evaluated_once(parsed=parse_fields(F.col("raw_payload_json"))))
+        .withColumn("entry", F.explode(field_entries(F.col("parsed"))))
+        .withColumns({"field_name": field_name(entry), "json_type": json_type(entry)})
         .groupBy("source", "field_name", "json_type")
         .agg(
             F.count("*").alias("row_count"),
