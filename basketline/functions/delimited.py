@@ -22,7 +22,8 @@ def unquote(cell: Column) -> Column:
 
 def quote_count(line: Column) -> Column:
     """How many quotes of ``line`` could open, close or escape. One within a word cannot."""
-    return F.regexp_count(line, F.lit(r'"(?:(?<![^,"]")|(?![^,"\r]))'))
+    at_an_edge = F.regexp_count(line, F.lit(r'"(?:(?<![^,"]")|(?![^,"\r]))'))
+    return F.when(line.contains('"'), at_an_edge).otherwise(0)
 
 
 def last_index(names: Column, name: Column | str) -> Column:

@@ -8,6 +8,7 @@ alike, and sends numbers through a double. Two small rewrites of the text close
 * The payload is parsed as the first element of an array that ends with a sentinel. The sentinel's
   name is unmarked, so it comes second only if the payload was exactly one value.
 
+Most payloads are too plain to fall into any gap, and ``parse_plain`` spares them the rewrites.
 Parsing and reading are separate functions, so that callers can have the parse evaluated once.
 """
 
@@ -22,6 +23,10 @@ _MARK = "="
 # A string that is cut off still matches, so that no quote inside it is taken to open another.
 _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"?'
 _NUMBER = r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+# A flat object of strings without escapes and of numbers that a double prints back unchanged.
+_PLAIN_STRING = r'"[^"\\]*+"'
+_PLAIN_NUMBER = r"[1-9][0-9]{0,5}+(?:\.(?:[0-9]{1,9}+(?<!0)|0))?+"
+_PLAIN_OBJECT = rf"\A\{{(?:{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|{_PLAIN_NUMBER}),?+ ?+)*+\}}\z"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -44,6 +49,18 @@ def _unmarked(text: Column) -> Column:
     return F.substr(text, F.lit(len(_MARK) + 1))
 
 
+def parse_plain(payload: Column, names: Sequence[str]) -> Column:
+    """Parse the named fields of a plain payload, for ``plain_texts``."""
+    fields = ", ".join(f"`{name}` string" for name in names)
+    plain = F.when(payload.rlike(_PLAIN_OBJECT), payload)
+    return F.from_json(plain, f"{fields}, damaged string", _STRICT)
+
+
+def plain_texts(parsed: Column) -> Column:
+    """What ``scalar_texts`` would give, or null if the payload was not plain enough to tell."""
+    return F.when(parsed["damaged"].isNull(), parsed.dropFields("damaged"))
+
+
 def parse_scalars(payload: Column, names: Sequence[str]) -> Column:
     """Parse the named top-level fields, for ``scalar_texts``."""
     marked = F.regexp_replace(payload, f"{_STRING}|{_NUMBER}", f'"{_MARK}$1$2"')

@@ -32,6 +32,8 @@ from basketline.sources.warehouse import (
 
 logger = logging.getLogger(__name__)
 
+MAX_FILTER_DATES = 60
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -40,17 +42,31 @@ class Batch:
     rows: DataFrame
     accepted: int
     rejected: int
+    days: list[int]
 
     @classmethod
     def of(cls, decoded: DataFrame) -> Batch:
-        inspected = events.inspect(decoded)
-        rows, counts = checkpoint_counted(inspected, rejected=F.count("reject_reason"))
-        return cls(rows, counts["rows"] - counts["rejected"], counts["rejected"])
+        rows, seen = checkpoint_counted(
+            events.inspect(decoded),
+            rejected=F.count("reject_reason"),
+            days=F.collect_set(F.unix_date("date")),
+        )
+        return cls(rows, seen["rows"] - seen["rejected"], seen["rejected"], seen["days"])
 
     @property
     def events(self) -> DataFrame:
         return events.accepted(self.rows)
 
+    def could_match(self, stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The part of a stored table in which rows ``offered`` by this batch could have a match.
+
+        A release concerns few months, so a filter on the dates lets the scan skip most row groups.
+        """
+        if 0 < len(self.days) <= MAX_FILTER_DATES:
+            dates = ", ".join(f"date_from_unix_date({day})" for day in self.days)
+            stored = stored.where(f"date IN ({dates})")
+        return near_batch(stored, offered, keys, self.accepted)
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -75,7 +91,10 @@ class Merge:
 def import_history(
     warehouse: Warehouse, ledger: DataFrame | None = None, archive: DataFrame | None = None
 ) -> None:
-    """Start an empty warehouse from copies of a ledger and an archive kept elsewhere."""
+    """Start an empty warehouse from copies of a ledger and an archive kept elsewhere.
+
+    The rows are taken as they are: ``id`` and ``record_hash`` should each be unique in the ledger.
+    """
     if warehouse.loads():
         raise ValueError(f"{warehouse.root} already holds data; import into an empty warehouse.")
 
@@ -108,13 +127,13 @@ def _append_new(load: Load, table: Table, rows: DataFrame) -> int:
 def archive_batch(warehouse: Warehouse, load: Load, batch: Batch) -> int:
     """Add the first copy of each event that the archive lacks; return their number."""
     offered = revisions.as_archive_rows(batch.events)
-    stored = near_batch(warehouse.archive(), offered, ARCHIVE_KEY, batch.accepted)
+    stored = batch.could_match(warehouse.archive(), offered, ARCHIVE_KEY)
     return _append_new(load, ARCHIVE, revisions.absent_from_archive(offered, stored))
 
 
 def merge_batch(warehouse: Warehouse, load: Load, batch: Batch) -> Merge:
     """Upsert the batch into the ledger by ``record_hash``. Unchanged revisions are not written."""
-    stored = near_batch(warehouse.ledger(), batch.events, ["record_hash"], batch.accepted)
+    stored = batch.could_match(warehouse.ledger(), batch.events, ["record_hash"])
     is_update = F.col("action") == revisions.UPDATED
     merged, counts = checkpoint_counted(
         revisions.merge_events(batch.events, stored), updated=F.count_if(is_update)
@@ -162,14 +181,14 @@ def undelivered(tables: LoadedTables, messages: DataFrame) -> DataFrame:
 
 
 def load_messages(
-    warehouse: Warehouse, messages: DataFrame, tag: str = "messages", strict: bool = False
+    warehouse: Warehouse, messages: DataFrame, input_id: str | None = None, strict: bool = False
 ) -> LoadResult:
     """Archive and merge a batch of messages, and quarantine the bad ones.
 
     Messages that were loaded before are ignored, so a redelivery can never undo a later update.
     With ``strict``, any bad message fails the load before it writes.
     """
-    with warehouse.load(tag) as load:
+    with warehouse.load("messages", input_id) as load:
         batch = Batch.of(events.decode(undelivered(warehouse, messages)))
         if strict:
             events.fail_on_rejects(batch.rows, "topic", "msg_offset")
@@ -187,7 +206,7 @@ def load_files(
     landing: Landing,
     catalog: DataFrame,
     file_order: Sequence[str] = cells.BY_NAME,
-    tag: str = "files",
+    input_id: str | None = None,
     strict: bool = False,
 ) -> LoadResult:
     """Load every mapped series of the landed files directly, without the detour over the topics.
@@ -200,7 +219,7 @@ def load_files(
     if strict:
         events.fail_on_rejects(judged, "file_name", "line_no", "period")
         events.fail_on_rejects(batch.rows, "msg_key")
-    with warehouse.load(tag) as load:
+    with warehouse.load("files", input_id) as load:
         (result, merge), bad_cells = concurrently(
             warehouse.spark,
             lambda: _store(warehouse, load, batch),

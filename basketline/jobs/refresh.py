@@ -33,9 +33,9 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = folder
         self.tables = LoadedTables(spark, f"{folder}/tables")
         self.reports_folder = f"{folder}/reports"
-        self.charts_folder = f"{folder}/charts"
 
     def metrics(self) -> DataFrame:
         """The stored metrics; empty before the first refresh."""
@@ -90,7 +90,7 @@ class Outputs:
     def export_charts(self, catalog: DataFrame) -> int:
         """Replace the chart datasets of the catalog's series; return their row count."""
         datasets = reports.chart_datasets(reports.supported(self.metrics(), catalog))
-        return exports.write_charts(datasets, self.charts_folder)
+        return exports.write_charts(datasets, self.folder)
 
     def export(self, catalog: DataFrame) -> dict[str, int]:
         """Replace the reports and the chart datasets; return their row counts."""
@@ -122,4 +122,4 @@ class Outputs:
 
     def charts(self, series: str | None = None) -> DataFrame:
         """The exported chart datasets of all series, or of one."""
-        return exports.read_charts(self.spark, self.charts_folder, series)
+        return exports.read_charts(self.spark, self.folder, series)

@@ -34,27 +34,32 @@ def _grams(codes: DataFrame) -> DataFrame:
 def describe_codes(landing: Landing, catalog: DataFrame) -> DataFrame:
     """Each code of the files with its ``known_as`` series, if any, its moves and its spelling.
 
-    A run of characters weighs more the fewer codes have it. One that only a single code has cannot
-    match anything and weighs nothing.
+    Of codes that differ only in case, the one with the most data stands for all. A run of
+    characters weighs more the fewer codes have it, but nothing if only one has.
     """
     readable = cells.all_cells(landing, catalog).where(
-        F.isnull("reject_reason") & F.col("period").contains("M") & (F.col("source_series_id") != "")
+        "reject_reason IS NULL AND contains(period, 'M') AND source_series_id != ''"
     )
-    values = readable.groupBy("source", F.col("source_series_id").alias(SERIES[1]), "date").agg(
+    # Until it is mapped, a code is a series of its own.
+    own_name = F.col("source_series_id").alias("normalized_series")
+    values = readable.groupBy("date", own_name, "source").agg(
         F.max_by("value", F.struct(*cells.BY_LANDING, "line_no")).alias("value")
     )
     changes = monthly_changes(only_levels(values), CHANGE_CLIP)
-    moves = checkpoint(pack(changes, SERIES, "month_no", "change").toDF(*CODE, "months", "changes"))
+    folded, same_but_case = F.upper("source_series_id").alias("folded"), ["source", "folded"]
+    known = catalog.groupBy("source", folded).agg(F.min("normalized_series").alias("known_as"))
+    spellings = pack(changes, SERIES, "month_no", "change").toDF(*CODE, "months", "changes")
+    fullest = [F.size("months").desc(), "source_series_id"]
+    moves = checkpoint(
+        top_per_group(spellings.select("*", folded), same_but_case, fullest, 1, "choice")
+        .join(known, same_but_case, "left")
+        .select(*CODE, "months", "changes", "known_as", F.concat_ws(":", *CODE).alias("item"))
+    )
 
     grams = _grams(moves.select(*CODE))
     rarity = grams.groupBy("gram").agg(F.expr("if(count(*) > 1, 1 / sqrt(count(*)), 0) AS rarity"))
     weighted = lookup(grams, rarity, ["gram"], CODE).withColumn("grams", F.hash("gram"))
-    known = catalog.select(*CODE, F.col("normalized_series").alias("known_as"))
-    return (
-        moves.join(pack(weighted, CODE, "grams", "rarity"), CODE)
-        .join(known, CODE, "left")
-        .withColumn("item", F.concat_ws(":", *CODE))
-    )
+    return moves.join(pack(weighted, CODE, "grams", "rarity"), CODE)
 
 
 def _candidates(codes: DataFrame) -> DataFrame:
@@ -127,11 +132,6 @@ def suggest_code_pairs(landing: Landing, catalog: DataFrame) -> DataFrame:
     scored = compared.where("unmapped").withColumn(
         "probability", fit_probability(compared, F.col("is_pair"), features)
     )
-    for source in SOURCES:
-        listed = catalog.where(F.col("source") == source).select(F.upper("source_series_id"))
-        same_code = F.upper(f"{source}_series_id") == F.col("listed")
-        scored = scored.join(listed.toDF("listed"), same_code, "left_anti")
-
     ids = [f"{source}_series_id" for source in SOURCES]
     matches = scored.where(F.col("probability") > MIN_PROBABILITY)
     for code in ids:

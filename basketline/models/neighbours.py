@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.models.vectors import dense, movement_profiles, per_series, shipped
-from basketline.operators.skew import in_sequence, top_per_group
+from basketline.operators.skew import fanned_out, in_sequence, top_per_group
 from basketline.session import checkpoint
 
 NEIGHBOURS = 5
@@ -84,12 +84,14 @@ def nearest_neighbours(
         .groupBy(*identity)
         .agg(F.collect_list(block * orderings + F.col("ordering")).alias("blocks"))
     )
+    members = signed.join(places, identity).select(
+        *identity, "kind", "axes", "weights", F.explode("blocks").alias("block")
+    )
     found = (
-        signed.join(places, identity)
-        .select(*identity, "kind", "axes", "weights", F.explode("blocks").alias("block"))
+        fanned_out(members, "space", "block")
         .groupBy("space", "block")
         .applyInPandas(
-            lambda members: _search_block(count, members),
+            lambda rows: _search_block(count, rows),
             "space string, item string, partner string, similarity double",
         )
         .repartition(*identity)

@@ -77,7 +77,8 @@ def _find_outliers(logs: np.ndarray, precision: np.ndarray, shapes: np.ndarray)
         scale = np.quantile(score[usable], 0.8) / 1.2816
         # On the last date a spike and a shift are the same thing; the first tie is the spike.
         best = int(np.argmax(score >= score.max() * (1 - 1e-6)))
-        if score[best] < OUTLIER_T_VALUE * scale or abs(evidence[best]) < MIN_SCALE * strength[best]:
+        effect = evidence[best] / strength[best]
+        if score[best] < OUTLIER_T_VALUE * scale or abs(effect) < MIN_SCALE:
             break
         found.append(best)
         share = overlap[:, best] / overlap[best, best]
@@ -86,6 +87,17 @@ def _find_outliers(logs: np.ndarray, precision: np.ndarray, shapes: np.ndarray)
     return found
 
 
+def _with_yearly_shifts(found: list[int], months: np.ndarray) -> list[int]:
+    """If a calendar month shifts in most years, as fees do, give it a shift in every year.
+
+    Their mean then goes to the season. Otherwise the season would be the one unflagged year's.
+    """
+    shifts = np.arange(len(months) + 1, 2 * len(months))
+    by_season = (shifts[months[1:] % 12 == season] for season in range(12))
+    yearly = (each for each in by_season if 2 * np.isin(each, found).sum() > max(len(each), 4))
+    return sorted({*found, *(shift for each in yearly for shift in each.tolist())})
+
+
 @shipped
 def _decompose(months: np.ndarray, levels: np.ndarray) -> tuple:
     """In logs: the trend, the season, and the spike and shift that start at each observation."""
@@ -105,20 +117,21 @@ def _decompose(months: np.ndarray, levels: np.ndarray) -> tuple:
     variances, outliers = np.array(START_VARIANCES), None
     for _ in range(2):
         precision = _precision(np.tensordot(variances, parts, 1), unexplained)
-        found = sorted(_find_outliers(logs, precision, shapes))
+        found = _with_yearly_shifts(_find_outliers(logs, precision, shapes), months)
         if found == outliers:
             break
         outliers = found
-        design = np.hstack([regular, shapes[:, outliers]])
-        contrasts = _contrasts(design) if outliers else unexplained
+        events = shapes[:, outliers]
+        contrasts = _contrasts(np.hstack([regular, events])) if outliers else unexplained
         variances = _fit_variances(logs, parts, contrasts)
 
     weighted = _precision(np.tensordot(variances, parts, 1), contrasts) @ logs
     level, slope, drift, wave, _ = random = variances[:, None] * (parts @ weighted)
-    effects = np.linalg.lstsq(design, logs - random.sum(axis=0), rcond=1e-9)[0]
-    on_line, on_seasons, on_outliers = np.split(effects, [line.shape[1], regular.shape[1]])
+    fixed = logs - random.sum(axis=0)
     sizes = np.zeros(2 * size)
-    sizes[outliers] = on_outliers
+    sizes[outliers] = np.linalg.lstsq(unexplained.T @ events, unexplained.T @ fixed, rcond=1e-9)[0]
+    effects = np.linalg.lstsq(regular, fixed - shapes @ sizes, rcond=1e-9)[0]
+    on_line, on_seasons = np.split(effects, [line.shape[1]])
     spikes, shifts = np.split(sizes, 2)
     trend = line @ on_line + level + slope + np.cumsum(shifts)
     return trend, seasons @ on_seasons + drift + wave, spikes, shifts
@@ -148,7 +161,7 @@ def model_based_seasonal_adjust(levels: DataFrame) -> DataFrame:
             "exp(season) AS seasonal_factor",
             "value / exp(trend + season) AS irregular",
             "value / exp(season) AS adjusted",
-            "CASE WHEN shift != 0 THEN 'level_shift' WHEN spike != 0 THEN 'additive' END AS outlier",
+            "if(shift != 0, 'level_shift', if(spike != 0, 'additive', NULL)) AS outlier",
             "exp(nullif(spike + shift, 0)) AS outlier_factor",
         )
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.operators.calendar import monthly_changes
+from basketline.operators.skew import fanned_out
 from basketline.schemas import SERIES
 
 CHANGE_CLIP = 5.0
@@ -30,10 +31,8 @@ def shipped(function: Callable) -> Callable:
 
 def pack(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """One row per key, with each of ``columns`` as an array, ordered by the first of them."""
-    # A fixed partition count keeps Spark from merging partitions that are small but costly.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.repartition(partitions, *keys)
+        fanned_out(rows, *keys)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("points"))
         .select(*keys, *(F.col("points")[name].alias(name) for name in columns))

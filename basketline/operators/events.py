@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from basketline.functions.dates import parse_date
 from basketline.functions.evaluation import evaluated_once
 from basketline.functions.numbers import is_decimal, parse_int, round_text
-from basketline.functions.payloads import parse_scalars, scalar_texts
+from basketline.functions.payloads import parse_plain, parse_scalars, plain_texts, scalar_texts
 from basketline.functions.text import clean_label, strip
+from basketline.operators.skew import fanned_out, top_per_group
 from basketline.schemas import DELIVERY, EVENT_FIELDS, SOURCES
 
 MAX_CATEGORY_LENGTH = 100
@@ -27,7 +28,8 @@ class RejectedInputError(ValueError):
 
 def distinct_deliveries(messages: DataFrame) -> DataFrame:
     """Each message once, however often it was delivered."""
-    return messages.dropDuplicates(DELIVERY)
+    by_offset = fanned_out(messages, "msg_offset")
+    return top_per_group(by_offset, DELIVERY, ["sent_at"], 1, "copy").drop("copy")
 
 
 def decode_payload(rows: DataFrame) -> DataFrame:
@@ -36,10 +38,15 @@ def decode_payload(rows: DataFrame) -> DataFrame:
     ``sent`` is null if the payload is not one JSON object. A field of it is null if it is absent,
     or neither a string nor a number.
     """
+    payload = F.col("payload")
+    plain = plain_texts(F.col("quick"))
+    the_rest = F.when(plain.isNull(), payload)
+    sent = F.coalesce(plain, scalar_texts(F.col("careful"), EVENT_FIELDS))
     return (
-        rows.select("*", evaluated_once(parsed=parse_scalars(F.col("payload"), EVENT_FIELDS)))
-        .select("*", evaluated_once(sent=scalar_texts(F.col("parsed"), EVENT_FIELDS)))
-        .drop("parsed")
+        rows.withColumn("quick", parse_plain(payload, EVENT_FIELDS))
+        .withColumn("careful", parse_scalars(the_rest, EVENT_FIELDS))
+        .select("*", evaluated_once(sent=sent))
+        .drop("quick", "careful")
     )
 
 

@@ -136,7 +136,7 @@ def preview_load(sent: DataFrame, ledger: DataFrame) -> DataFrame:
     Events are counted per file and hash, then per file and observation, so that each of the two
     joins meets at most one row per file for a key.
     """
-    stored = ledger.select("record_hash", revisions.load_order().alias("loaded"))
+    stored = ledger.groupBy("record_hash").agg(F.max(revisions.load_order()).alias("loaded"))
     latest = ledger.groupBy(*OBSERVATION).agg(F.max(revisions.load_order()).alias("latest"))
     return (
         sent.groupBy("file_id", *OBSERVATION, "record_hash")

@@ -10,7 +10,7 @@ from basketline.functions.evaluation import evaluated_once
 from basketline.functions.payloads import field_entries, field_name, json_type, parse_fields
 from basketline.operators import events
 from basketline.operators.revisions import flag_latest
-from basketline.operators.skew import lookup
+from basketline.operators.skew import lookup, on_all_cores
 from basketline.operators.vintages import releases
 from basketline.schemas import ARCHIVE_KEY, CODE, OBSERVATION, SERIES, SOURCES, STANDARD_LABELS
 from basketline.session import checkpoint
@@ -131,19 +131,18 @@ def reconcile(archive: DataFrame, ledger: DataFrame) -> DataFrame:
     A ledger revision is ``folded``, not lost, if the archive has an event that equals it at four
     places, for the archive keeps just one of those.
     """
-    payloads = events.decode_payload(archive.select(F.col("raw_payload_json").alias("payload")))
+    sent = on_all_cores(archive, "id").select(F.col("raw_payload_json").alias("payload"))
+    payloads = events.decode_payload(sent)
     described = ["record_hash", *CODE, "normalized_series", "date", "value"]
     rebuilt = checkpoint(events.accepted(events.inspect(payloads)).select(*described).distinct())
-    archive_only = (
-        rebuilt.join(ledger, "record_hash", "left_anti")
-        .dropDuplicates(["record_hash"])
-        .withColumn("status", F.lit("archive_only"))
-    )
+    archive_only = rebuilt.join(ledger, "record_hash", "left_anti")
     kept = rebuilt.select(*ARCHIVE_KEY, F.lit("folded").alias("status")).distinct()
     unmatched = ledger.select(*described).join(rebuilt, "record_hash", "left_anti")
-    ledger_side = unmatched.join(kept, ARCHIVE_KEY, "left").fillna({"status": "ledger_only"})
-    return archive_only.unionByName(ledger_side).select(
-        "record_hash", "status", *CODE, "normalized_series", "date"
+    return (
+        archive_only.withColumn("status", F.lit("archive_only"))
+        .unionByName(unmatched.join(kept, ARCHIVE_KEY, "left").fillna({"status": "ledger_only"}))
+        .select("record_hash", "status", *CODE, "normalized_series", "date")
+        .dropDuplicates(["record_hash"])
     )
 
 
@@ -151,7 +150,8 @@ def payload_field_profile(archive: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that each source has sent, how often and when."""
     entry = F.col("entry")
     return (
-        archive.select("*", evaluated_once(parsed=parse_fields(F.col("raw_payload_json"))))
+        on_all_cores(archive, "id")
+        .select("*", evaluated_once(parsed=parse_fields(F.col("raw_payload_json"))))
         .withColumn("entry", F.explode(field_entries(F.col("parsed"))))
         .withColumns({"field_name": field_name(entry), "json_type": json_type(entry)})
         .groupBy("source", "field_name", "json_type")

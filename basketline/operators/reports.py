@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketline.functions.numbers import exact_mean
 from basketline.operators.metrics import with_yearly_change
-from basketline.operators.skew import top_per_group
+from basketline.operators.skew import fits_broadcast, top_per_group
 from basketline.schemas import METRIC_COLUMNS, SERIES
 
 TOP_PERIODS = 10
@@ -16,7 +16,9 @@ MONTH_COLUMNS = [f"m{month:02d}" for month in range(1, 13)]
 
 def supported(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows whose series the catalog names, under any source."""
-    return rows.join(catalog.select("normalized_series"), "normalized_series", "left_semi")
+    names = catalog.select("normalized_series")
+    # If the names must be shuffled, a series with very many codes should be shuffled once.
+    return rows.join(names if fits_broadcast(names) else names.distinct(), names.columns, "semi")
 
 
 def source_summary(values: DataFrame) -> DataFrame:

@@ -36,6 +36,11 @@ def latest_revisions(ledger: DataFrame) -> DataFrame:
     return top_per_group(ledger, OBSERVATION[::-1], newest_first, 1, "age").drop("age")
 
 
+def first_of_each_hash(ledger: DataFrame) -> DataFrame:
+    """Of ledger rows that share a ``record_hash``, the one loaded first."""
+    return top_per_group(ledger, ["record_hash"], ["created_at", "id"], 1, "copy").drop("copy")
+
+
 def current_values(ledger: DataFrame) -> DataFrame:
     """Each observation with the ``value`` of its latest revision.
 
@@ -97,7 +102,7 @@ def merge_events(events: DataFrame, ledger: DataFrame) -> DataFrame:
     ``action`` says what the merge does to it. ``id``, ``created_at`` and ``first_offset`` are the
     stored row's; a new revision has no ``id`` yet, and its first event's ``arrival`` and offset.
     """
-    stored = with_first_offset(ledger).select(
+    stored = with_first_offset(first_of_each_hash(ledger)).select(
         "record_hash",
         "id",
         "created_at",
@@ -169,5 +174,4 @@ def remap_to_catalog(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
         )
         .withColumn("record_hash", F.when(remapped, new_hash).otherwise(F.col("record_hash")))
     )
-    first_loaded = top_per_group(moved, ["record_hash"], ["created_at", "id"], 1, "copy")
-    return first_loaded.select(*ledger.columns, "remapped")
+    return first_of_each_hash(moved).select(*ledger.columns, "remapped")

@@ -12,21 +12,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketline.session import checkpoint
+from basketline.session import checkpoint, shuffle_partitions
 
 HOT_GROUP_SETTING = "spark.basketline.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
+BYTES_PER_CORE = 8 * 2**20
 
 
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the size of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = frame._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
+def fanned_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into partitions that Spark will not merge, ahead of costly work.
+
+    Spark merges by compressed size, which says little about the work that the rows will cause.
+    Small inputs get a partition per core, and large ones the session's full number.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if partitions > cores and _estimated_bytes(rows) < cores * BYTES_PER_CORE:
+        partitions = cores
+    return rows.repartition(partitions, *keys)
+
+
+def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Fan out a scan that has too few row groups for the cluster; leave a large one as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return fanned_out(scan, *keys) if _estimated_bytes(scan) < cores * BYTES_PER_CORE else scan
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -42,7 +62,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .count()
         .where(F.col("count") > threshold)
         .orderBy(F.desc("count"))
-        .take(max(_shuffle_partitions(rows), 1000))
+        .take(max(shuffle_partitions(rows.sparkSession), 1000))
     )
     return fingerprint.isin([group.fingerprint for group in largest]) if largest else None
 
@@ -64,7 +84,7 @@ def lookup(
     is_hot = hot_groups(rows, keys)
     if is_hot is None:
         return rows.join(dimension, list(keys), how)
-    salts = F.when(is_hot, 4 * _shuffle_partitions(rows)).otherwise(1)
+    salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -134,7 +154,7 @@ def _sliced(
     following: Sequence[str],
 ) -> DataFrame:
     # Range bounds come from a sample. The checkpoint makes both readers see the same slices.
-    ranged = rows.repartitionByRange(4 * _shuffle_partitions(rows), *keys, *order)
+    ranged = rows.repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *keys, *order)
     slices = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
 
@@ -162,7 +182,7 @@ def _sliced(
         **{f"next_{name}": at_edge(F.col("group_size"), f"next_{name}") for name in following},
     }
     return (
-        _windowed(slices, slice_keys, order, previous, following)
+        _windowed(fanned_out(slices, *slice_keys), slice_keys, order, previous, following)
         .join(edges.select(*slice_keys, outside.alias("_outside")), slice_keys)
         .withColumns(corrected)
         .drop("_slice", "_outside")

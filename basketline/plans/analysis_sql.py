@@ -84,7 +84,7 @@ WITH levels AS MATERIALIZED ({LEVELS}),
 trends AS (
     SELECT {_SERIES}, a.date, month(a.date) AS season, a.value,
            CASE WHEN count(*) = 13 THEN
-               sum(b.value / CASE abs(date_diff('month', a.date, b.date)) WHEN 6 THEN 24 ELSE 12 END)
+               sum(b.value / if(abs(date_diff('month', a.date, b.date)) = 6, 24, 12))
            END AS trend
     FROM levels a JOIN levels b USING ({_SERIES})
     WHERE abs(date_diff('month', a.date, b.date)) <= 6 GROUP BY 1, 2, 3, 4, 5),

@@ -8,6 +8,7 @@ from basketline.jobs.load import Batch, Merge, archive_batch, import_history, me
 from basketline.jobs.quarantine import quarantine_messages, read_log
 from basketline.jobs.refresh import Outputs
 from basketline.operators import events, revisions, traffic
+from basketline.operators.skew import on_all_cores
 from basketline.schemas import ARCHIVE_KEY, DELIVERY, METRIC_COLUMNS, OBSERVATION
 from basketline.session import checkpoint, concurrently, scratch_folder
 from basketline.sources.tables import TableFolder
@@ -18,7 +19,7 @@ def validate_messages(spark: SparkSession, data_dir: str, strict: bool = False)
     """Quarantine the bad messages, and give every message its ``reject_reason`` or null."""
     messages, log_folder = TableFolder(spark, data_dir).messages(), scratch_folder(spark, "log")
     # Checking before deduplicating means that only the few bad payloads are ever shuffled.
-    bad = events.rejected(events.validate(events.decode(messages)))
+    bad = events.rejected(events.validate(events.decode(on_all_cores(messages, "msg_offset"))))
     quarantine_messages(events.distinct_deliveries(bad), log_folder, strict)
     reasons = read_log(spark, REJECTED_MESSAGES, log_folder)
     verdicts = messages.select(*DELIVERY).distinct().join(reasons, DELIVERY, "left")

@@ -85,7 +85,7 @@ def _chart_bucket(series: Column) -> Column:
 
 
 def write_charts(datasets: DataFrame, folder: str) -> int:
-    """Replace the chart datasets and return their number of rows.
+    """Replace ``<folder>/charts`` and return the number of rows.
 
     A folder per series would mean millions of tiny files. Each chart is instead split into a few
     buckets that are sorted by series: a reader of one series opens one bucket and, by Parquet's
@@ -96,14 +96,14 @@ def write_charts(datasets: DataFrame, folder: str) -> int:
     return write_counted(
         bucketed.orderBy(*layout, "normalized_series", "source", "position"),
         lambda writer: writer.option("partitionOverwriteMode", "static").parquet(
-            folder, "overwrite", layout
+            f"{folder}/charts", "overwrite", layout
         ),
     )["rows"]
 
 
 def read_charts(spark: SparkSession, folder: str, series: str | None = None) -> DataFrame:
     """The chart datasets of all series, or of one."""
-    rows = spark.read.schema(f"{CHART_SCHEMA}, series_bucket int").parquet(folder)
+    rows = spark.read.schema(f"{CHART_SCHEMA}, series_bucket int").parquet(f"{folder}/charts")
     if series is not None:
         rows = rows.where(F.col("series_bucket") == _chart_bucket(F.lit(series)))
         rows = rows.where(F.col("normalized_series") == series)

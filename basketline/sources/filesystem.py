@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
@@ -22,24 +23,33 @@ def resolve(spark: SparkSession, path: str) -> tuple:
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
-def _statuses(spark: SparkSession, folder: str) -> list:
-    hadoop, path = resolve(spark, folder)
-    return list(hadoop.listStatus(path)) if hadoop.exists(path) else []
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in ``folder``, sorted; none if it does not exist."""
-    return sorted(status.getPath().getName() for status in _statuses(spark, folder))
-
-
-def list_files(spark: SparkSession, folder: str) -> list[FileEntry]:
-    """The plain files in ``folder``, sorted. Unlike a Spark file source, this sees empty ones."""
+    hadoop, path = resolve(spark, folder)
+    if not hadoop.exists(path):
+        return []
+    # Joined inside the JVM, a long listing costs one call from Python instead of three per name.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(hadoop.listStatus(path))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(each.rpartition("/")[2] for each in joined.split("\0") if each)
+
+
+def list_files(
+    spark: SparkSession, folder: str, names: Iterable[str] | None = None
+) -> list[FileEntry]:
+    """The plain files in ``folder``, or those of ``names``, sorted. Empty files are included."""
+    hadoop, path = resolve(spark, folder)
+    if names is not None:
+        present = set(names).intersection(list_names(spark, folder))
+        statuses = (hadoop.getFileStatus(resolve(spark, f"{folder}/{name}")[1]) for name in present)
+    else:
+        statuses = hadoop.listStatus(path) if hadoop.exists(path) else ()
     return sorted(
         FileEntry(
             status.getPath().getName(),
             _EPOCH + timedelta(milliseconds=status.getModificationTime()),
         )
-        for status in _statuses(spark, folder)
+        for status in statuses
         if status.isFile()
     )
 

@@ -8,17 +8,17 @@ Files are therefore read as plain text, in parallel blocks, and meet their heade
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketline.functions.delimited import quote_count
-from basketline.schemas import FILE_LINES, LANDED_FILES, LONG_SOURCE, SOURCES, WIDE_SOURCE
+from basketline.schemas import FILE_LINES, LANDED_FILES, LONG_SOURCE, WIDE_SOURCE
 from basketline.session import concurrently, empty_frame, scratch_folder, stage
-from basketline.sources import filesystem
+from basketline.sources import filesystem, text_files
+from basketline.sources.filesystem import FileEntry
 
 logger = logging.getLogger(__name__)
 
@@ -70,18 +70,18 @@ class LandingFolder:
         self.path = path.rstrip("/")
         self.register = register
 
-    def list(self) -> DataFrame:
+    def classify(self) -> DataFrame:
         """One classified row per file. No file is opened."""
         return classify_files(self._describe(filesystem.list_files(self.spark, self.path)))
 
     def missing(self, file_names: Iterable[str]) -> tuple[str, ...]:
         """Those of ``file_names`` that the folder lacks."""
-        present = {entry.name for entry in filesystem.list_files(self.spark, self.path)}
+        present = set(filesystem.list_names(self.spark, self.path))
         return tuple(name for name in file_names if name not in present)
 
     def read(
         self,
-        file_names: Iterable[str] | None = None,
+        file_names: Sequence[str] | None = None,
         source: str | None = None,
         work_folder: str | None = None,
     ) -> Landing:
@@ -92,19 +92,22 @@ class LandingFolder:
         """
         work_folder = work_folder or scratch_folder(self.spark, "landing")
         entries = self._select(file_names, source)
+        files = self._describe(entries)
 
         def records_of(layout: str) -> DataFrame:
             names = [entry.name for entry in entries if source_of_name(entry.name) == layout]
             if not names:
                 return empty_frame(self.spark, f"{FILE_LINES}, block bigint")
-            paths = [filesystem.literal_path(f"{self.path}/{name}") for name in names]
-            lines = _numbered_lines(files, paths, f"{work_folder}/{layout}")
+            paths = [f"{self.path}/{name}" for name in names]
+            lines = text_files.numbered_lines(files, paths, f"{work_folder}/{layout}")
             if layout == WIDE_SOURCE:
-                lines = stage(_join_quoted_lines(lines), f"{work_folder}/{layout}/records")
-            return lines.select("file_id", "line_no", _without_return("line"), "block")
+                lines = stage(text_files.csv_records(lines), f"{work_folder}/{layout}/records")
+            without_return = F.rtrim("line", F.lit("\r")).alias("line")
+            return lines.select("file_id", "line_no", without_return, "block")
 
-        files = self._describe(entries)
-        long, wide = concurrently(self.spark, *(lambda s=s: records_of(s) for s in SOURCES))
+        long, wide = concurrently(
+            self.spark, lambda: records_of(LONG_SOURCE), lambda: records_of(WIDE_SOURCE)
+        )
         headers = (
             long.unionByName(wide)
             .where((F.col("block") == 0) & (F.col("line_no") == 1))
@@ -116,13 +119,10 @@ class LandingFolder:
             wide.where(F.col("line_no") > 1).drop("block"),
         )
 
-    def _select(self, file_names: Iterable[str] | None, source: str | None) -> tuple:
-        entries = filesystem.list_files(self.spark, self.path)
-        if file_names is not None:
-            wanted = set(file_names)
-            entries = [entry for entry in entries if entry.name in wanted]
-            for name in sorted(wanted - {entry.name for entry in entries}):
-                logger.warning("File %s is not in %s", name, self.path)
+    def _select(self, file_names: Sequence[str] | None, source: str | None) -> list[FileEntry]:
+        entries = filesystem.list_files(self.spark, self.path, file_names)
+        for name in sorted(set(file_names or ()) - {entry.name for entry in entries}):
+            logger.warning("File %s is not in %s", name, self.path)
         if source is not None:
             entries = [entry for entry in entries if source_of_name(entry.name) == source]
         if not entries:
@@ -130,9 +130,9 @@ class LandingFolder:
         for entry in entries:
             if entry.name.startswith((".", "_")) and source_of_name(entry.name):
                 logger.warning("File %s is hidden from Spark and reads as empty", entry.name)
-        return tuple(entries)
+        return entries
 
-    def _describe(self, entries: Iterable[filesystem.FileEntry]) -> DataFrame:
+    def _describe(self, entries: Iterable[FileEntry]) -> DataFrame:
         columns = pa.schema({"name": pa.string(), "modified_at": pa.timestamp("us", "UTC")})
         listing = self.spark.createDataFrame(
             pa.Table.from_pylist([entry._asdict() for entry in entries], columns)
@@ -146,72 +146,3 @@ class LandingFolder:
             "category",
             F.coalesce("landed_at", "modified_at").alias("landed_at"),
         )
-
-
-def _without_return(line: str) -> Column:
-    return F.rtrim(line, F.lit("\r")).alias(line)
-
-
-def _numbered_lines(files: DataFrame, paths: list[str], work_folder: str) -> DataFrame:
-    """Physical lines with their number in the file and the quotes that precede their block.
-
-    Each block of a file is read by one task, which can only count its own lines. Running totals
-    over one summary row per block turn those counts into positions in the file.
-    """
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    text = files.sparkSession.read.text(paths, lineSep="\n").select(
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line"),
-        quote_count(F.col("value")).alias("quotes"),
-    )
-    lines = stage(text, f"{work_folder}/lines")
-
-    earlier = Window.partitionBy("file_name").orderBy("block")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(
-            F.min("row").alias("first_row"),
-            F.count("*").alias("lines"),
-            F.sum("quotes").alias("quotes"),
-        )
-        .select(
-            "file_name",
-            "block",
-            (F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first_row") + 1).alias("shift"),
-            F.zeroifnull(F.sum("quotes").over(earlier)).alias("quotes_before_block"),
-        )
-        .join(files.select("file_name", "file_id"), "file_name")
-    )
-    numbered = lines.join(stage(blocks, f"{work_folder}/blocks"), ["file_name", "block"])
-    return numbered.withColumn("line_no", F.col("row") + F.col("shift"))
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Rejoin CSV records that a quoted line feed has spread over several lines.
-
-    A line continues a record if an odd number of quotes precedes it in the file. Such lines are
-    given the number of the line that began their record, which may lie in an earlier block.
-    """
-    so_far = Window.partitionBy("file_id", "block").orderBy("line_no")
-    quotes_before = F.col("quotes_before_block") + F.sum("quotes").over(so_far) - F.col("quotes")
-    marked = lines.withColumn(
-        "begins", F.when(quotes_before % 2 == 0, F.col("line_no"))
-    ).withColumn("begun", F.max("begins").over(so_far))
-
-    earlier = Window.partitionBy("file_id").orderBy("block")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        marked.groupBy("file_id", "block")
-        .agg(F.max("begins").alias("begins"))
-        .select("file_id", "block", F.max("begins").over(earlier).alias("begun_earlier"))
-    )
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    return (
-        marked.join(carried, ["file_id", "block"])
-        .groupBy("file_id", F.coalesce("begun", "begun_earlier").alias("record"))
-        .agg(F.array_join(parts["line"], "\n").alias("line"), F.min("block").alias("block"))
-        .withColumnRenamed("record", "line_no")
-    )

@@ -1,19 +1,19 @@
 """Parquet tables that are partitioned by load, so that several can change together.
 
 A load writes one ``load=...`` partition to each table it changes and then leaves a receipt.
-Readers take only partitions that have a receipt. A load that fails half-way is thus invisible, and
-its retry overwrites the same partitions. Stored files are never rewritten, so writing costs as
-much as the change and not as much as the table.
+Readers take only partitions that have a receipt, so a load that fails half-way is invisible. Stored
+files are never rewritten, so writing costs as much as the change and not as much as the table.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,12 +28,13 @@ REPLACE = "replace"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema, the ``key`` that upserts match on, and its partition columns."""
+    """A table's layout. Upserts match on ``key``; compaction sorts by ``cluster_by``."""
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -51,11 +52,12 @@ class Load:
     def write(self, table: Table, mode: str, rows: DataFrame, **measures: Column) -> dict:
         """``APPEND`` rows with new keys, ``UPSERT`` rows by key, or ``REPLACE`` the table."""
         path = f"{self.root}/{table.name}/load={self.name}.{mode}"
-        return write_counted(
-            rows.select(*table.columns),
-            lambda writer: writer.parquet(path, "overwrite", list(table.partition_by) or None),
-            **measures,
-        )
+
+        def save(writer: DataFrameWriter) -> None:
+            whole = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+            whole.partitionBy(*table.partition_by).parquet(path)
+
+        return write_counted(rows.select(*table.columns), save, **measures)
 
 
 class LoadedTables:
@@ -66,12 +68,12 @@ class LoadedTables:
         self.root = root.rstrip("/")
 
     def loads(self) -> list[str]:
-        """The names of the finished loads, oldest first. A name is a serial number and a tag."""
+        """The names of the finished loads, oldest first: a serial number, a kind and an id."""
         receipts = filesystem.list_names(self.spark, f"{self.root}/_receipts")
         return [name for name in receipts if name[0].isdigit()]
 
-    def has_load(self, tag: str) -> bool:
-        return any(name.partition("-")[2] == tag for name in self.loads())
+    def has_loaded(self, input_id: str) -> bool:
+        return any(name.endswith(f"-{input_id}") for name in self.loads())
 
     def has_table(self, table: Table) -> bool:
         return bool(self._partitions(table, self.loads()))
@@ -84,10 +86,15 @@ class LoadedTables:
         return json.loads(filesystem.read_text(self.spark, f"{self.root}/_receipts/{loads[-1]}"))
 
     @contextmanager
-    def load(self, tag: str) -> Iterator[Load]:
-        """Everything written in the ``with`` block becomes visible at its end, or never."""
+    def load(self, kind: str, input_id: str | None = None) -> Iterator[Load]:
+        """Everything written in the ``with`` block becomes visible at its end, or never.
+
+        ``input_id`` identifies input that may be offered again, such as a stream's batch, so that a
+        retry overwrites the failed attempt. Without it, what a failed load wrote is never read.
+        """
         before = self.loads()
-        load = Load(self.root, f"{len(before) + 1:08d}-{tag}", self.notes())
+        name = f"{len(before) + 1:08d}-{kind}-{input_id or uuid.uuid4().hex[:12]}"
+        load = Load(self.root, name, self.notes())
         yield load
         if self.loads() != before:
             raise RuntimeError(f"Another job loaded into {self.root}; run this load again.")
@@ -121,7 +128,9 @@ class LoadedTables:
         loads = self.loads()
         with self.load("compact") as load:
             for table in tables:
-                load.write(table, REPLACE, self.read(table, loads).hint("rebalance"))
+                rows, order = self.read(table, loads), [*table.partition_by, *table.cluster_by]
+                arranged = rows.orderBy(*order) if table.cluster_by else rows.hint("rebalance")
+                load.write(table, REPLACE, arranged)
         return [
             f"{self.root}/{table.name}/{partition}"
             for table in tables

@@ -85,7 +85,13 @@ class KafkaTopics:
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest."""
         topics = ",".join(schemas.TOPIC_PREFIX + source for source in schemas.SOURCES)
-        options = {"subscribe": topics, "startingOffsets": "earliest", **self._options()}
+        options = {
+            "subscribe": topics,
+            "startingOffsets": "earliest",
+            # Lets many tasks share the partition that a stuck sender floods.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **self._options(),
+        }
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
 

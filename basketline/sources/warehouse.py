@@ -7,9 +7,21 @@ from pyspark.sql import DataFrame
 from basketline import schemas
 from basketline.sources.loads import LoadedTables, Table
 
-ARCHIVE = Table("raw_archive", f"{schemas.ARCHIVE}, first_offset bigint", partition_by=("source",))
-LEDGER = Table("cpi_ledger", f"{schemas.LEDGER}, first_offset bigint", key=("id",))
-DELIVERIES = Table("deliveries", "msg_offset bigint, topic string, msg_partition int")
+ARCHIVE = Table(
+    "raw_archive",
+    f"{schemas.ARCHIVE}, first_offset bigint",
+    partition_by=("source",),
+    cluster_by=("date", "source_series_id", "id"),
+)
+LEDGER = Table(
+    "cpi_ledger",
+    f"{schemas.LEDGER}, first_offset bigint",
+    key=("id",),
+    cluster_by=("source", "date", "normalized_series", "id"),
+)
+DELIVERIES = Table(
+    "deliveries", "msg_offset bigint, topic string, msg_partition int", cluster_by=("msg_offset",)
+)
 REJECTED_MESSAGES = Table(
     "rejected_messages", f"{schemas.MESSAGES}, msg_partition int, reject_reason string"
 )

@@ -35,7 +35,7 @@ def consume(
         topics.stream(),
         warehouse,
         "consumer",
-        lambda batch, tag: load_messages(warehouse, batch, tag, strict),
+        lambda batch, input_id: load_messages(warehouse, batch, input_id, strict),
         until_caught_up,
         after_load,
     )

@@ -82,9 +82,9 @@ def feed_new_revisions(
 ) -> StreamingQuery:
     """Append to ``NEW_REVISIONS`` each revision that ``ledger`` lacks, when it is first sent."""
 
-    def load_batch(sightings: DataFrame, tag: str) -> None:
+    def load_batch(sightings: DataFrame, input_id: str) -> None:
         unstored, _ = _unstored(sightings, ledger)
-        with tables.load(tag) as load:
+        with tables.load("revisions", input_id) as load:
             load.write(NEW_REVISIONS, APPEND, unstored)
 
     return start_stream(first_sightings(topics), tables, "revisions", load_batch, until_caught_up)
@@ -118,7 +118,7 @@ def feed_alerts(
     old, new = F.col("old_value"), F.col("new_value")
     is_alarming = (new != old) & (F.abs(new - old) >= F.abs(old) * F.lit(share))
 
-    def load_batch(sightings: DataFrame, tag: str) -> None:
+    def load_batch(sightings: DataFrame, input_id: str) -> None:
         unstored, at_most = _unstored(sightings, ledger)
         revisions = checkpoint(unstored)
         stored = current_values(near_batch(ledger, revisions, OBSERVATION, at_most))
@@ -131,7 +131,7 @@ def feed_alerts(
         )
         alerts = revision_moves(revisions, current).where(is_alarming)
         latest = revisions.groupBy(*OBSERVATION).agg(F.max_by("value", "arrival").alias("value"))
-        with tables.load(tag) as load:
+        with tables.load("alerts", input_id) as load:
             concurrently(
                 tables.spark,
                 lambda: load.write(ALERTS, APPEND, alerts),
@@ -172,8 +172,8 @@ def feed_source_pairs(
         )
     )
 
-    def load_batch(batch: DataFrame, tag: str) -> None:
-        with tables.load(tag) as load:
+    def load_batch(batch: DataFrame, input_id: str) -> None:
+        with tables.load("pairs", input_id) as load:
             load.write(SOURCE_PAIRS, APPEND, batch)
 
     return start_stream(pairs, tables, "pairs", load_batch, until_caught_up)

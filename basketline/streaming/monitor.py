@@ -52,8 +52,8 @@ def _start(
 ) -> StreamingQuery:
     """Give ``add_batch`` the ``columns`` of each batch's new messages, and their number."""
 
-    def load_batch(messages: DataFrame, tag: str) -> None:
-        with tables.load(tag) as load:
+    def load_batch(messages: DataFrame, input_id: str) -> None:
+        with tables.load(name, input_id) as load:
             if load.notes.setdefault("stream", name) != name:
                 raise ValueError(f"{tables.root} belongs to the {load.notes['stream']} stream.")
             inspected = events.inspect(events.decode(undelivered(tables, messages)))

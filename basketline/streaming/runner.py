@@ -18,22 +18,22 @@ def start_stream(
     until_caught_up: bool,
     after_batch: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Hand each batch to ``load_batch``, with the tag under which it must load ``tables``.
+    """Hand each batch to ``load_batch``, with the ``input_id`` under which it must load ``tables``.
 
     Progress is saved beside the tables. Spark repeats the batch that was running when a stream
-    stopped; if its load had finished, the tag shows that, and only ``after_batch`` runs again.
+    stopped; if its load had finished, the id shows that, and only ``after_batch`` runs again.
     With ``until_caught_up`` the stream ends once it has taken what was there at its start.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers restart with a new checkpoint; the query id tells such runs apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        tag = f"{name}-{query_id[:8]}-{batch_id}"
-        if tables.has_load(tag):
+        input_id = f"{query_id[:8]}-{batch_id}"
+        if tables.has_loaded(input_id):
             # A stateful stream saves its state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            load_batch(batch, tag)
+            load_batch(batch, input_id)
         if after_batch is not None:
             after_batch()
 

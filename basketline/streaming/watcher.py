@@ -38,12 +38,12 @@ def watch(
         .select("path")
     )
 
-    def load_batch(batch: DataFrame, tag: str) -> None:
+    def load_batch(batch: DataFrame, input_id: str) -> None:
         names = (row.path.rpartition("/")[2] for row in batch.collect())
         supported = [name for name in names if source_of_name(name)]
         if supported:
             with temporary_folder(folder.spark, "watch") as work_folder:
                 landing = folder.read(supported, work_folder=work_folder)
-                load_files(warehouse, landing, catalog, BY_LANDING, tag)
+                load_files(warehouse, landing, catalog, BY_LANDING, input_id)
 
     return start_stream(arrivals, warehouse, "watcher", load_batch, until_caught_up)

@@ -43,7 +43,8 @@ def test_an_untidy_event_is_cleaned_and_hashed(spark):
         normalized_series="US_All_Items_CPI",
     )
     event = events.message_events(messages_of(spark, untidy)).first()
-    assert (event.source_series_id, event.category, event.region) == ("CUSR0000SA0", "all_items", "us")
+    assert event.source_series_id == "CUSR0000SA0"
+    assert (event.category, event.region) == ("all_items", "us")
     assert (event.date, event.year, event.month) == (date(2024, 1, 1), 1999, 7)
     identity = b"bls|CUSR0000SA0|us_all_items_cpi|2024-01-01|100.500000"
     assert event.record_hash == hashlib.sha256(identity).hexdigest()

@@ -112,6 +112,7 @@ def python_object(payload):
 # Deliberately broken or tricky JSON, made up for the test.
 TRICKY_JSON = [
     *('{"a":1.50}', '{"a":1e999}', '{"a":-0.0}', '{"a":1,"a":null}', '{"a":[],"a":"x"}'),
+    *('{"a":1.5}', '{"a":1.0}', '{"a":1.00}', '{"a":1 "b":2}', '{"a":1,"a":"x"}', '{"a":-0}'),
     *('{"a":true}', '{"a":"true"}', '{"a":{"a":1}}', '{"a":"{}"}', '{"a":"="}', '{"end":""}'),
     *('{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"end":""}]', '{"a":1}]', '{"a":1},', "{1:2}"),
     *("{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1.}', '{"a":+1}', '{"a":"\t"}', '{"a":"\\x"}'),
@@ -147,9 +148,11 @@ def test_payloads_are_read_as_python_reads_them(spark, texts):
             payloads.field_entries(payloads.parse_fields(payload)),
             lambda entry: F.array(payloads.field_name(entry), payloads.json_type(entry)),
         )
-        return F.struct(scalars.isNotNull(), scalars["a"], types)
+        plain = payloads.plain_texts(payloads.parse_plain(payload, ["a"]))
+        return F.struct(scalars.isNotNull(), scalars["a"], types, plain)
 
-    for payload, (is_object, field, types) in zip(texts, evaluate(spark, read, texts)):
+    for payload, (is_object, field, types, plain) in zip(texts, evaluate(spark, read, texts)):
+        assert plain is None or (is_object and plain.a == field), payload
         expected = python_object(payload)
         if expected is None:
             assert (is_object, field, types) == (False, None, None), payload

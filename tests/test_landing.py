@@ -5,9 +5,11 @@ import gzip
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from basketline.operators import scans
 from basketline.sources.landing import LandingFolder, source_of_name
+from basketline.sources.text_files import MAX_RECORD_LINES
 from tests.support import LONG_HEADER, frame, land, rows_of, settings
 
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
@@ -26,7 +28,7 @@ def test_files_are_classified_by_name_alone(spark, tmp_path):
     for name in expected:
         land(tmp_path, name)
     (tmp_path / "cu.data.folder").mkdir()
-    listed = LandingFolder(spark, str(tmp_path)).list().collect()
+    listed = LandingFolder(spark, str(tmp_path)).classify().collect()
     assert {file.file_name: file.source for file in listed} == expected
     assert all(file.supported == (file.source is not None) for file in listed)
     assert {name: source_of_name(name) for name in expected} == expected
@@ -37,7 +39,7 @@ def test_a_register_overrides_the_defaults(spark, tmp_path):
     land(tmp_path, "cu.data.2")
     schema = "file_name string, file_id bigint, category string"
     register = frame(spark, [("cu.data.1", 7, "food"), ("never landed", 8, None)], schema)
-    listed = LandingFolder(spark, str(tmp_path), register).list()
+    listed = LandingFolder(spark, str(tmp_path), register).classify()
     assert rows_of(listed.selectExpr("file_id = 7", "category")) == [(False, None), (True, "food")]
 
 
@@ -89,6 +91,14 @@ def test_a_stray_quote_in_a_word_does_not_swallow_later_records(spark, tmp_path)
     assert rows_of(cells, "source_series_id", "raw_value") == [("A", "1"), ("B", "2")]
 
 
+@pytest.mark.parametrize("later_lines", [1, MAX_RECORD_LINES + 1])
+def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path, later_lines):
+    # Deliberately broken quoting, made up for the test.
+    land(tmp_path, "IMF.csv", "SERIES_CODE,NOTE,2024-M01", 'A,"open,1', *["B,,2"] * later_lines)
+    with pytest.raises(PySparkException, match="Unclosed quote in IMF.csv, line 2"):
+        LandingFolder(spark, str(tmp_path)).read()
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     content = f"{LONG_HEADER}\nA\t2024\tM01\t1\n"
     (tmp_path / "cu.data.1.gz").write_bytes(gzip.compress(content.encode()))

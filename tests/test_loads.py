@@ -18,8 +18,8 @@ def tables(spark, tmp_path):
     return LoadedTables(spark, str(tmp_path))
 
 
-def put(tables, mode, *rows):
-    with tables.load("test") as load:
+def put(tables, mode, *rows, input_id=None):
+    with tables.load("test", input_id) as load:
         load.write(PRICES, mode, frame(tables.spark, rows, PRICES.schema))
 
 
@@ -40,22 +40,23 @@ def test_appends_upserts_and_replacements(tables):
 
 
 def test_a_failed_load_is_invisible_and_its_retry_replaces_it(spark, tables, tmp_path):
-    with pytest.raises(InterruptedError), tables.load("test") as load:
+    with pytest.raises(InterruptedError), tables.load("test", "batch-1") as load:
         load.write(PRICES, APPEND, frame(spark, [("lost", "01", 0)], PRICES.schema))
         load.notes["seen"] = True
         raise InterruptedError
     assert tables.read(PRICES).isEmpty() and tables.notes() == {}
-    put(tables, APPEND, ("a", "01", 1))
+    assert not tables.has_loaded("batch-1")
+    put(tables, APPEND, ("a", "01", 1), input_id="batch-1")
+    assert tables.has_loaded("batch-1")
     assert spark.read.parquet(str(tmp_path / "prices")).count() == 1
 
 
-def test_another_job_does_not_adopt_what_a_failed_load_left(spark, tables):
-    with pytest.raises(InterruptedError), tables.load("other") as load:
+def test_the_next_load_does_not_adopt_what_a_failed_load_left(spark, tables):
+    with pytest.raises(InterruptedError), tables.load("test") as load:
         load.write(NOTES, APPEND, frame(spark, [("lost",)], NOTES.schema))
         raise InterruptedError
     put(tables, APPEND, ("a", "01", 1))
     assert tables.read(NOTES).isEmpty()
-    assert tables.has_load("test") and not tables.has_load("other")
 
 
 def test_of_two_overlapping_loads_the_later_to_finish_fails(spark, tables):

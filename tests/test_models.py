@@ -63,7 +63,7 @@ def profiles_in(data_dir):
 
 
 def test_composite_index_is_the_least_squares_fit(spark, data_dir):
-    result = to_pandas(modelling.composite_index(spark, data_dir))
+    result = to_pandas(modelling.composite_index(spark, data_dir)).sort_values("date")
     listed = run_sql("FROM series_catalog", data_dir).to_pandas()[[*SERIES, "category"]]
     groups = levels_in(data_dir).merge(listed.drop_duplicates()).groupby(["source", "category"])
     assert len(result) == groups.date.nunique().sum()
@@ -72,7 +72,7 @@ def test_composite_index_is_the_least_squares_fit(spark, data_dir):
         design = np.hstack([dates, series]).astype(float)
         inverse = np.linalg.pinv(design, 1e-10)
         effects = inverse @ np.log(rows.level)
-        found = result[(result.source == source) & (result.category == category)].sort_values("date")
+        found = result[(result.source == source) & (result.category == category)]
         assert list(found.series_count) == list(dates.sum())
         # A date's difference from the first is determined only if it lies in the row space.
         differences = np.eye(len(found), len(effects)) - np.eye(1, len(effects))
@@ -324,6 +324,14 @@ def test_the_structural_model_on_flat_stepped_sparse_and_short_series(spark):
     assert list(result.outlier.dropna()) == ["level_shift"]
 
 
+def test_a_fee_that_rises_each_january_has_its_mean_rise_as_its_season(spark):
+    rises = np.array([0.01, 0.03, 0.02, 0.09, 0.015, 0.025, 0.035])
+    fees = np.repeat(100 * np.exp(np.cumsum([0, *rises])), 12)
+    result = structural.model_based_seasonal_adjust(current_levels(ledger_of(spark, fee=fees)))
+    season = np.log(to_pandas(result).seasonal_factor)
+    assert season.max() - season.min() == pytest.approx(rises.mean() * 11 / 12, rel=0.05)
+
+
 def test_the_structural_model_leaves_no_season_behind(spark, sample_dir):
     result = to_pandas(modelling.model_based_seasonal_adjust(spark, sample_dir)).sort_values("date")
     result = result.dropna(subset="adjusted")
@@ -349,6 +357,7 @@ def test_pairs_that_are_hidden_from_the_catalog_are_proposed_again(spark, large_
     first = proposed.bls_series_id.map(truth.normalized_series)
     second = proposed.imf_series_id.map(truth.normalized_series)
     right = proposed[first == second]
+    assert proposed.imf_series_id.str.upper().is_unique
     assert len(right) >= 0.95 * (first.notna() | second.notna()).sum()
     assert len(right) >= 0.9 * (hidden.groupby("normalized_series").source.nunique() == 2).sum()
     assert (right.category == right.bls_series_id.map(truth.category)).mean() >= 0.9

@@ -50,8 +50,10 @@ def test_metrics_read_only_the_six_ledger_columns_they_need(plan_of):
     assert f"ReadSchema: struct<{columns},created_at:timestamp>" in plan_of("top_periods")
 
 
-def test_a_payload_is_parsed_once(plan_of):
-    assert plan_of("normalize_events").count("from_json(") == 1
+def test_neither_the_quick_nor_the_careful_parse_is_repeated(plan_of):
+    plan = plan_of("normalize_events")
+    assert plan.count("from_json(StructField(source") == 1
+    assert plan.count("from_json(StructField(items") == 1
 
 
 @pytest.mark.parametrize("name", ["latest_revision", "top_movers", "first_series_row"])

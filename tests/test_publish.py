@@ -63,7 +63,7 @@ def test_both_layouts_become_keyed_events(job, inbox, topics):
     land(inbox, "cu.data.sample", *LONG_FILE)
     land(inbox, "sample_IMF.csv", *WIDE_FILE)
     assert publish_files(*job) == PublishResult(8, 0, ())
-    assert rows_of(topics.read().groupBy("topic").count()) == [("cpi.raw.bls", 3), ("cpi.raw.imf", 5)]
+    assert rows_of(topics.read(), "topic") == [("cpi.raw.bls",)] * 3 + [("cpi.raw.imf",)] * 5
     first = topics.read().orderBy("msg_offset").first()
     event = json.loads(first.payload)
     assert first.msg_key == "bls:CUSR0000SA0:2024-01-01"
@@ -151,6 +151,8 @@ def test_kafka_records_keep_each_key_in_order_and_read_back(spark):
     records = to_kafka_records(sent).collect()
     assert [r.value for r in records if r.key == "key 1"] == [f"é{at}" for at in range(1, 30, 3)]
 
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     received = from_kafka_records(frame(spark, [(b"k", "é".encode(), "t", 2, 9, START)], schema))
     assert rows_of(received.drop("sent_at")) == [(9, "t", "k", "é", 2)]

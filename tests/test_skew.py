@@ -42,7 +42,8 @@ def test_a_hot_group_is_sequenced_in_slices(rows):
     for members in groups.values():
         values = [None, *(row.value for row in members), None]
         for position, row in enumerate(members, 1):
-            expected.append((*row, position, len(members), values[position - 1], values[position + 1]))
+            neighbours = values[position - 1], values[position + 1]
+            expected.append((*row, position, len(members), *neighbours))
     assert rows_of(result) == sorted(expected)
     assert largest_partition(result.where("position > 0")) < ROWS / 5
 

@@ -209,7 +209,8 @@ def test_a_feed_keeps_its_state_when_a_finished_batch_is_repeated(
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_alerts_follow_the_current_value_across_batches(topics, stored, results):
-    for first_offset, values in ((0, [101, 102.0099, 100, 0]), (4, [0.00001, 0.0001, 101]), (0, [101])):
+    batches = ((0, [101, 102.0099, 100, 0]), (4, [0.00001, 0.0001, 101]), (0, [101]))
+    for first_offset, values in batches:
         send(topics, first_offset, *values)
         send(topics, 100, 500, date="2030-01-01")
         feeds.feed_alerts(topics, stored, results, True).awaitTermination()
@@ -221,12 +222,12 @@ def test_alerts_follow_the_current_value_across_batches(topics, stored, results)
 
 
 def test_a_pair_is_appended_once_when_its_second_side_arrives(topics, results):
-    steps = [("bls", [1, 2], 0), ("bls", [3], 0), ("imf", [4, 5], 1), ("bls", [6], 1), ("imf", [7], 1)]
-    for step, (source, values, pairs) in enumerate(steps):
+    steps = [("bls", [1, 2]), ("bls", [3]), ("imf", [4, 5]), ("bls", [6]), ("imf", [7])]
+    for step, (source, values) in enumerate(steps):
         send(topics, 10 * step, *values, source=source)
         feeds.feed_source_pairs(topics, results, until_caught_up=True).awaitTermination()
         found = rows_of(results.read(feeds.SOURCE_PAIRS), "bls_value", "imf_value", "lag_seconds")
-        assert found == [(1, 4, 1200)] * pairs
+        assert found == ([] if step < 2 else [(1, 4, 1200)])
 
 
 @pytest.mark.usefixtures("foreign_session")
@@ -252,5 +253,5 @@ def test_a_late_event_joins_two_runs(topics, results):
         runs = monitor.publishing_runs(results)
         return rows_of(runs.select(minutes("run_start"), minutes("run_end"), "event_count"))
 
-    assert runs_after((0, 1), (1, 31), (2, 62), (3, 200)) == [(1, 31, 2), (62, 62, 1), (200, 200, 1)]
-    assert runs_after((3, 200), (4, 40)) == [(1, 62, 4), (200, 200, 1)]
+    assert runs_after((0, 1), (1, 31), (2, 62), (3, 99)) == [(1, 31, 2), (62, 62, 1), (99, 99, 1)]
+    assert runs_after((3, 99), (4, 40)) == [(1, 62, 4), (99, 99, 1)]

@@ -37,8 +37,8 @@ def warehouse(spark, tmp_path):
 
 
 def in_load_order(warehouse):
-    ledger = warehouse.ledger().orderBy("created_at", "id")
-    return [tuple(row) for row in ledger.select("first_offset", "value", "units", "region").collect()]
+    ledger = warehouse.ledger().orderBy("created_at", "id").collect()
+    return [(row.first_offset, row.value, row.units, row.region) for row in ledger]
 
 
 def test_revisions_one_event_at_a_time(spark, warehouse):
@@ -58,7 +58,8 @@ def test_revisions_in_one_batch(spark, warehouse):
         (offset, STORY[offset][0]) for offset in (0, 2, 6)
     ]
     assert all("/source=bls/" in file for file in warehouse.archive().inputFiles())
-    assert rows_of(warehouse.rejected_messages(), "payload", "reject_reason") == [("[]", "bad_json")]
+    quarantined = warehouse.rejected_messages()
+    assert rows_of(quarantined, "payload", "reject_reason") == [("[]", "bad_json")]
 
 
 def test_an_update_keeps_identity_and_a_redelivery_does_not_undo_it(spark, warehouse):
@@ -77,7 +78,8 @@ def test_a_replay_writes_no_ledger_rows(spark, warehouse):
 
 
 def test_new_revisions_follow_stored_ones_even_from_a_fast_clock(spark, warehouse):
-    stored = revision(10**15, date(2024, 1, 1), 99, created_at=datetime(2999, 1, 1, tzinfo=timezone.utc))
+    far_future = datetime(2999, 1, 1, tzinfo=timezone.utc)
+    stored = revision(10**15, date(2024, 1, 1), 99, created_at=far_future)
     import_history(warehouse, frame(spark, [stored], schemas.LEDGER))
     load_messages(warehouse, messages_of(spark, payload(value=100)))
     assert current_values(warehouse.ledger()).first().value == 100
