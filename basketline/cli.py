@@ -1,19 +1,22 @@
-"""The command line: ``python -m basketline <command>``, or this package through spark-submit."""
+"""The command line: ``python -m basketline <command>``."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from basketline import schemas
 from basketline.jobs import rebuild, upload
 from basketline.jobs.load import import_history
 from basketline.jobs.publish import publish_files
 from basketline.jobs.refresh import METRICS, Outputs
+from basketline.operators.events import RejectedInputError
 from basketline.plans import analysis, files, ledger, messages, modelling, reports, steps
 from basketline.session import build_session, empty_frame
 from basketline.sources.catalog import read_catalog
@@ -30,6 +33,14 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
+STREAM_RESULTS = {
+    "revisions": lambda tables: tables.read(feeds.NEW_REVISIONS),
+    "alerts": lambda tables: tables.read(feeds.ALERTS),
+    "pairs": lambda tables: tables.read(feeds.SOURCE_PAIRS),
+    "traffic": lambda tables: tables.read(monitor.HOURLY_TRAFFIC),
+    "runs": monitor.publishing_runs,
+}
+WAREHOUSE_TABLES = {table.name: table for table in ALL_TABLES}
 
 
 class Site:
@@ -47,6 +58,17 @@ class Site:
         else:
             self.topics = MessageFolder(spark, f"{self.root}/topics")
 
+    def stream_tables(self, stream: str) -> LoadedTables:
+        return LoadedTables(self.spark, f"{self.root}/streams/{stream}")
+
+    def read(self, name: str) -> DataFrame:
+        """A warehouse table, the metrics, or the result of a stream."""
+        if name in STREAM_RESULTS:
+            return STREAM_RESULTS[name](self.stream_tables(name))
+        if name == METRICS.name:
+            return self.outputs.metrics()
+        return self.warehouse.read(WAREHOUSE_TABLES[name])
+
 
 def _publish(site: Site, args: argparse.Namespace) -> int:
     """Publish landed files as events on their topics."""
@@ -71,13 +93,14 @@ def _upload(site: Site, args: argparse.Namespace) -> int:
     return 0 if outcome.success else 1
 
 
-def _load(site: Site, args: argparse.Namespace) -> None:
+def _load(site: Site, args: argparse.Namespace) -> int:
     """Load a landing folder directly, then refresh the metrics and reports."""
     folder = LandingFolder(site.spark, args.landing)
-    counts = rebuild.files_to_reports(
+    loaded, reported = rebuild.files_to_reports(
         folder, site.catalog, site.warehouse, site.outputs, args.strict
     )
-    print(*counts, sep="\n")
+    print(loaded, reported, sep="\n")
+    return 0 if loaded.processed else 1
 
 
 def _consume(site: Site, args: argparse.Namespace) -> None:
@@ -99,7 +122,7 @@ def _watch(site: Site, args: argparse.Namespace) -> None:
 
 def _follow(site: Site, args: argparse.Namespace) -> None:
     """Keep a feed or monitor of the topics in ROOT/streams/STREAM."""
-    tables = LoadedTables(site.spark, f"{site.root}/streams/{args.stream}")
+    tables = site.stream_tables(args.stream)
     known = empty_frame(site.spark, schemas.LEDGER)
     if args.known:
         known = TableFolder(site.spark, args.known).ledger()
@@ -135,10 +158,14 @@ def _compact(site: Site, _args: argparse.Namespace) -> None:
         print(folder)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = QUERIES[args.name](spark, args.tables)
-    if args.out:
-        result.write.parquet(args.out)
+def _show(site: Site, args: argparse.Namespace) -> None:
+    """Show or export a stored table as it stands."""
+    _deliver(site.read(args.table), args.out)
+
+
+def _deliver(result: DataFrame, out: str | None) -> None:
+    if out:
+        result.write.parquet(out)
     else:
         result.show(truncate=False)
 
@@ -151,6 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
         "tables": {"help": "a folder with one Parquet table per name"},
         "--strict": {"action": "store_true", "help": "fail on bad input, do not quarantine it"},
         "--once": {"action": "store_true", "help": "stop when caught up"},
+        "--out": {"help": "write all rows here as Parquet; default: print the first few"},
     }
 
     def job(run: Callable, *arguments: str) -> argparse.ArgumentParser:
@@ -175,18 +203,20 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--refresh", choices=["metrics", "reports"], help="after each load")
     job(_watch, "landing", "--once")
     command = job(_follow, "--once")
-    command.add_argument("stream", choices=["revisions", "alerts", "pairs", "traffic", "runs"])
+    command.add_argument("stream", choices=STREAM_RESULTS)
     command.add_argument("--known", metavar="TABLES", help="the ledger before the first message")
     job(_refresh)
     job(_import, "tables")
     job(_snapshot, "tables")
     job(_compact)
+    command = job(_show, "--out")
+    command.add_argument("table", choices=[*WAREHOUSE_TABLES, METRICS.name, *STREAM_RESULTS])
 
     commands.add_parser("queries", help="List the ready-made queries.")
     command = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
     command.add_argument("name", choices=QUERIES, metavar="name")
     command.add_argument("tables", **shared["tables"])
-    command.add_argument("--out", help="write the result here as Parquet; default: show its start")
+    command.add_argument("--out", **shared["--out"])
     return parser
 
 
@@ -199,5 +229,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("basketline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    status = _query(spark, args) if args.command == "query" else args.run(Site(spark, args), args)
-    return status or 0
+    try:
+        if args.command == "query":
+            _deliver(QUERIES[args.name](spark, args.tables), args.out)
+            return 0
+        return args.run(Site(spark, args), args) or 0
+    except (AnalysisException, FileNotFoundError, RejectedInputError) as error:
+        print(f"basketline {args.command}: {error}", file=sys.stderr)
+        return 1

@@ -10,7 +10,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from basketline.jobs.quarantine import append_log, quarantine_cells
 from basketline.jobs.refresh import Outputs
 from basketline.operators import cells, file_audit
 from basketline.schemas import DEFAULT_CATEGORY
-from basketline.session import checkpoint, concurrently, temporary_folder
+from basketline.session import checkpoint, concurrently, small_frame, temporary_folder
 from basketline.sources.landing import LandingFolder
 from basketline.sources.loads import Table
 from basketline.sources.topics import Topics
@@ -67,10 +66,10 @@ def single_upload(
 ) -> tuple[LandingFolder, list[str]]:
     """The ``folder`` and ``file_names`` that stand for one file uploaded for ``category``."""
     parent, separator, name = path.rpartition("/")
-    register = spark.createDataFrame(pa.table({"file_name": [name], "category": [category]}))
+    register = small_frame(spark, [(name, category)], "file_name string, category string")
     folder = LandingFolder(spark, parent if separator else ".", register)
     if folder.missing([name]):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"There is no file {path}")
     return folder, [name]
 
 

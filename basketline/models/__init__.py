@@ -1 +1,8 @@
 """Statistical models of price indexes: decompositions, forecasts and classifiers."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel with their code, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketline.models.vectors import dense, movement_profiles, per_series, shipped
+from basketline.models.vectors import dense, movement_profiles, per_series
 from basketline.operators.skew import fanned_out, in_sequence, top_per_group
 from basketline.session import checkpoint
 
@@ -32,7 +32,6 @@ def _random_bits(seeds: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> np.uint64(31))
 
 
-@shipped
 def _signatures(orderings: int, axes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray]:
     seeds = (axes.astype(np.int64)[:, None] * orderings + np.arange(orderings)).astype(np.uint64)
     positive = np.unpackbits(_random_bits(seeds).view(np.uint8), axis=1)

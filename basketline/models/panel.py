@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.dates import month_start
-from basketline.models.vectors import centred, dense, movement_profiles, pack, shipped
+from basketline.models.vectors import centred, dense, movement_profiles, pack
 from basketline.operators.cross_section import in_categories
 from basketline.schemas import SERIES
 
 
-@shipped
 def _solve_panel(
     vectors: DataFrame, keys: list[str], solve: Callable[..., dict], results: str
 ) -> DataFrame:

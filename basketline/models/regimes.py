@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketline.models.vectors import pack, per_series, shipped
+from basketline.models.vectors import pack, per_series
 from basketline.operators.metrics import with_yearly_change
 from basketline.schemas import LEVEL, SERIES
 
@@ -38,7 +38,6 @@ def _best_cut(values: np.ndarray) -> int | None:
     return best if gain(best) >= MIN_GAIN_SHARE * cost else None
 
 
-@shipped
 def _segments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first row, the length and the sum of each final segment."""
     starts, unsettled = [], [(0, len(values))]

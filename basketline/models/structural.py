@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.dates import month_start
-from basketline.models.vectors import pack, per_series, shipped
+from basketline.models.vectors import pack, per_series
 from basketline.schemas import SERIES
 
 MIN_LEVELS = 36
@@ -98,7 +98,6 @@ def _with_yearly_shifts(found: list[int], months: np.ndarray) -> list[int]:
     return sorted({*found, *(shift for each in yearly for shift in each.tolist())})
 
 
-@shipped
 def _decompose(months: np.ndarray, levels: np.ndarray) -> tuple:
     """In logs: the trend, the season, and the spike and shift that start at each observation."""
     size = len(months)

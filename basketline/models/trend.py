@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.dates import month_start
-from basketline.models.vectors import pack, per_series, shipped
+from basketline.models.vectors import pack, per_series
 from basketline.schemas import SERIES
 
 # The smoothing weight for monthly data of Ravn and Uhlig (2002).
@@ -32,7 +32,6 @@ def _solve_banded(main: list, near: list, far: list, right: list) -> np.ndarray:
     return np.array(right[:size])
 
 
-@shipped
 def _log_cycle(smoothing: float, months: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray]:
     """Log level less log trend.
 

@@ -6,12 +6,10 @@ entry per date, so its length is bounded by the calendar and not by the data.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +21,6 @@ CHANGE_CLIP = 5.0
 MIN_CHANGES = 24
 
 
-def shipped(function: Callable) -> Callable:
-    """Send ``function`` to the executors with its code, so they need not have this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function
-
-
 def pack(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """One row per key, with each of ``columns`` as an array, ordered by the first of them."""
     return (
@@ -39,7 +31,6 @@ def pack(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     )
 
 
-@shipped
 def per_series(kernel: Callable[..., tuple], returns: str) -> Callable[..., Column]:
     """A column function that applies ``kernel`` to each row's arrays, in Arrow batches.
 
@@ -53,7 +44,6 @@ def per_series(kernel: Callable[..., tuple], returns: str) -> Callable[..., Colu
     return F.pandas_udf(apply, returns).asNondeterministic()
 
 
-@shipped
 def dense(indices: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> tuple:
     """The sorted distinct ``indices``, and the sparse vectors as matrix rows over them."""
     axis, columns = np.unique(np.concatenate(list(indices)), return_inverse=True)

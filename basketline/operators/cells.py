@@ -18,7 +18,7 @@ from basketline.functions.numbers import is_decimal, round_text
 from basketline.functions.text import strip
 from basketline.operators import scans
 from basketline.operators.skew import lookup, top_per_group
-from basketline.schemas import CODE, EVENT_FIELDS, LONG_SOURCE, STANDARD_LABELS, TOPIC_PREFIX
+from basketline.schemas import CODE, EVENT_FIELDS, LONG_SOURCE, STANDARD_LABELS, TOPICS
 from basketline.sources.landing import Landing
 
 # How a long file marks a year's average and a missing value.
@@ -140,12 +140,13 @@ def to_messages(
     stamped = {**fields, "ingested_at": F.lit(now.isoformat())}
     payload = F.to_json(F.struct(*(field.alias(name) for name, field in stamped.items())))
     sent = F.struct(*(field.cast("string").alias(name) for name, field in fields.items()))
+    topics = F.create_map(*(F.lit(text) for entry in TOPICS.items() for text in entry))
     return with_outcome(cells, PUBLISHED).select(
         "file_id",
         F.struct(*file_order, "line_no", "column_no").alias("arrival"),
         F.lit(None).cast("bigint").alias("msg_offset"),
         F.lit(None).cast("int").alias("msg_partition"),
-        F.concat(F.lit(TOPIC_PREFIX), "source").alias("topic"),
+        topics[F.col("source")].alias("topic"),
         F.concat_ws(":", "source", "source_series_id", date).alias("msg_key"),
         payload.alias("payload"),
         F.timestamp_seconds(F.lit(int(now.timestamp()))).alias("sent_at"),

@@ -7,7 +7,8 @@ A *series* is one index as told by one source. An *observation* is a series on o
 LONG_SOURCE = "bls"
 WIDE_SOURCE = "imf"
 SOURCES = (LONG_SOURCE, WIDE_SOURCE)
-TOPIC_PREFIX = "cpi.raw."
+# The topic that carries each source's events.
+TOPICS = {LONG_SOURCE: "cpi.raw.bls", WIDE_SOURCE: "cpi.raw.imf"}
 DEFAULT_CATEGORY = "all_items"
 
 # The labels that every event made from a file carries.

@@ -2,36 +2,36 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from basketline import schemas
+from basketline.session import small_frame
 
-# US consumer price series that both sources publish: category, label, BLS code, IMF code.
+# US consumer price series that both sources publish: category, label, name, BLS code, IMF code.
 US_SERIES = (
-    ("all_items", "All items", "CUSR0000SA0", "USA.CPI._T.IX.M"),
-    ("education", "Education", "CUSR0000SAE1", "USA.CPI.CP10.IX.M"),
-    ("communication", "Communication", "CUSR0000SAE2", "USA.CPI.CP08.IX.M"),
-    ("medical_care", "Medical care", "CUSR0000SAM", "USA.CPI.CP06.IX.M"),
-    ("recreation", "Recreation", "CUSR0000SAR", "USA.CPI.CP09.IX.M"),
-    ("transportation", "Transportation", "CUSR0000SAT", "USA.CPI.CP07.IX.M"),
+    ("all_items", "All items", "us_all_items_cpi", "CUSR0000SA0", "USA.CPI._T.IX.M"),
+    ("education", "Education", "us_education_cpi", "CUSR0000SAE1", "USA.CPI.CP10.IX.M"),
+    ("communication", "Communication", "us_communication_cpi", "CUSR0000SAE2", "USA.CPI.CP08.IX.M"),
+    ("medical_care", "Medical care", "us_medical_care_cpi", "CUSR0000SAM", "USA.CPI.CP06.IX.M"),
+    ("recreation", "Recreation", "us_recreation_cpi", "CUSR0000SAR", "USA.CPI.CP09.IX.M"),
+    (
+        "transportation",
+        "Transportation",
+        "us_transportation_cpi",
+        "CUSR0000SAT",
+        "USA.CPI.CP07.IX.M",
+    ),
 )
 
 
 def default_catalog(spark: SparkSession) -> DataFrame:
     """The catalog of ``US_SERIES``, with one row per source and code."""
     rows = [
-        {
-            "source": source,
-            "source_series_id": code,
-            "category": category,
-            "label": label,
-            "normalized_series": f"us_{category}_cpi",
-        }
-        for category, label, *codes in US_SERIES
+        (source, code, category, label, name)
+        for category, label, name, *codes in US_SERIES
         for source, code in zip(schemas.SOURCES, codes)
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    return small_frame(spark, rows, schemas.CATALOG)
 
 
 def read_catalog(spark: SparkSession, path: str | None = None) -> DataFrame:

@@ -11,12 +11,11 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.schemas import FILE_LINES, LANDED_FILES, LONG_SOURCE, WIDE_SOURCE
-from basketline.session import concurrently, empty_frame, scratch_folder, stage
+from basketline.session import concurrently, empty_frame, scratch_folder, small_frame, stage
 from basketline.sources import filesystem, text_files
 from basketline.sources.filesystem import FileEntry
 
@@ -102,7 +101,7 @@ class LandingFolder:
             lines = text_files.numbered_lines(files, paths, f"{work_folder}/{layout}")
             if layout == WIDE_SOURCE:
                 lines = stage(text_files.csv_records(lines), f"{work_folder}/{layout}/records")
-            without_return = F.rtrim("line", F.lit("\r")).alias("line")
+            without_return = F.expr(r"trim(TRAILING '\r' FROM line) AS line")
             return lines.select("file_id", "line_no", without_return, "block")
 
         long, wide = concurrently(
@@ -133,10 +132,7 @@ class LandingFolder:
         return entries
 
     def _describe(self, entries: Iterable[FileEntry]) -> DataFrame:
-        columns = pa.schema({"name": pa.string(), "modified_at": pa.timestamp("us", "UTC")})
-        listing = self.spark.createDataFrame(
-            pa.Table.from_pylist([entry._asdict() for entry in entries], columns)
-        ).withColumnRenamed("name", "file_name")
+        listing = small_frame(self.spark, entries, "file_name string, modified_at timestamp")
         register = empty_frame(self.spark, LANDED_FILES)
         if self.register is not None:
             register = register.unionByName(self.register, allowMissingColumns=True)

@@ -84,9 +84,8 @@ class KafkaTopics:
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest."""
-        topics = ",".join(schemas.TOPIC_PREFIX + source for source in schemas.SOURCES)
         options = {
-            "subscribe": topics,
+            "subscribe": ",".join(schemas.TOPICS.values()),
             "startingOffsets": "earliest",
             # Lets many tasks share the partition that a stuck sender floods.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),

@@ -14,10 +14,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from basketline import schemas
+from basketline.session import small_frame
 
 START = datetime(2024, 7, 1, tzinfo=timezone.utc)
 LONG_HEADER = "series_id        \tyear\tperiod\t       value\tfootnote_codes"
@@ -51,13 +50,6 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
-def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A small frame, built through Arrow so that no Python worker has to start."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
-
-
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows as sorted tuples, nulls first."""
     rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
@@ -82,7 +74,7 @@ def message_rows(payloads: Iterable[str | None], first_offset: int = 0) -> list[
 
 
 def message_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    return frame(spark, rows, f"{schemas.MESSAGES}, msg_partition int")
+    return small_frame(spark, rows, f"{schemas.MESSAGES}, msg_partition int")
 
 
 def messages_of(spark: SparkSession, *payloads: str | None, first_offset: int = 0) -> DataFrame:
@@ -116,7 +108,7 @@ def ledger_of(spark: SparkSession, source: str = "bls", **series: Iterable) -> D
         if value is not None
     ]
     rows = [revision(row_id, *point, source) for row_id, point in enumerate(points)]
-    return frame(spark, rows, schemas.LEDGER)
+    return small_frame(spark, rows, schemas.LEDGER)
 
 
 def land(folder: Path, name: str, *lines: str, end: str = "\n") -> Path:

@@ -21,6 +21,8 @@ def test_a_working_day(spark, tmp_path, capsys):
     assert "success=True" in run("upload", wide, "--category", "education")
     assert "2 events processed" in run("consume", "--once", "--refresh", "metrics")
     run("follow", "revisions", "--once")
+    for table in ("revisions", "raw_archive", "inflation_metrics"):
+        assert "130.0000" in run("show", table)
     assert "cpi_ledger" in run("compact")
     assert "'source_summary': 2" in run("refresh")
     run("snapshot", tables)
@@ -43,6 +45,13 @@ def test_a_catalog_of_ones_own(spark, tmp_path):
     assert rows_of(ledger, "normalized_series") == [("fuel_cpi",)]
 
 
+def test_mistakes_are_reported_without_a_traceback(spark, tmp_path, capsys):
+    assert main(["upload", f"{tmp_path}/gone_IMF.csv", f"--root={tmp_path}"]) == 1
+    assert "There is no file" in capsys.readouterr().err
+    assert main(["query", "top_periods", str(tmp_path)]) == 1
+    assert "cpi_ledger.parquet" in capsys.readouterr().err
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["queries"]) == 0
     assert "top_periods: The ten periods" in capsys.readouterr().out

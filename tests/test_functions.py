@@ -14,14 +14,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basketline.functions import dates, delimited, numbers, payloads, text
-from tests.support import frame
+from basketline.session import small_frame
 
 PLACE = Decimal("0.0001")
 few_large_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
 def evaluate(spark, expression, values, kind="string"):
-    rows = frame(spark, [(value,) for value in values], f"x {kind}")
+    rows = small_frame(spark, [(value,) for value in values], f"x {kind}")
     return [row[0] for row in rows.select(expression(F.col("x"))).collect()]
 
 
@@ -64,7 +64,7 @@ levels = st.decimals("-99999999.9999", "99999999.9999", places=4)
 def test_percent_change_rounds_once_away_from_zero(spark, pairs):
     ties = [("128.04", "128"), ("200.0001", "200"), ("199.9999", "200"), ("1", "0")]
     pairs = pairs + [(Decimal(value), Decimal(base)) for value, base in ties]
-    rows = frame(spark, pairs, "value decimal(12,4), base decimal(12,4)")
+    rows = small_frame(spark, pairs, "value decimal(12,4), base decimal(12,4)")
     changes = rows.select(numbers.percent_change(rows.value, rows.base)).collect()
     with localcontext(prec=60, rounding=ROUND_HALF_UP):
         expected = [((a / b - 1) * 100).quantize(PLACE) if b else None for a, b in pairs]

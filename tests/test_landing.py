@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from basketline.operators import scans
+from basketline.session import small_frame
 from basketline.sources.landing import LandingFolder, source_of_name
 from basketline.sources.text_files import MAX_RECORD_LINES
-from tests.support import LONG_HEADER, frame, land, rows_of, settings
+from tests.support import LONG_HEADER, land, rows_of, settings
 
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
@@ -38,7 +39,7 @@ def test_a_register_overrides_the_defaults(spark, tmp_path):
     land(tmp_path, "cu.data.1")
     land(tmp_path, "cu.data.2")
     schema = "file_name string, file_id bigint, category string"
-    register = frame(spark, [("cu.data.1", 7, "food"), ("never landed", 8, None)], schema)
+    register = small_frame(spark, [("cu.data.1", 7, "food"), ("never landed", 8, None)], schema)
     listed = LandingFolder(spark, str(tmp_path), register).classify()
     assert rows_of(listed.selectExpr("file_id = 7", "category")) == [(False, None), (True, "food")]
 

@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from basketline.session import small_frame
 from basketline.sources.loads import APPEND, REPLACE, UPSERT, LoadedTables, Table
-from tests.support import frame, rows_of
+from tests.support import rows_of
 
 PRICES = Table("prices", "item string, shop string, price int", ("item",), ("shop",))
 NOTES = Table("notes", "note string")
@@ -20,7 +21,7 @@ def tables(spark, tmp_path):
 
 def put(tables, mode, *rows, input_id=None):
     with tables.load("test", input_id) as load:
-        load.write(PRICES, mode, frame(tables.spark, rows, PRICES.schema))
+        load.write(PRICES, mode, small_frame(tables.spark, rows, PRICES.schema))
 
 
 def test_a_table_is_empty_but_typed_before_its_first_load(tables):
@@ -41,7 +42,7 @@ def test_appends_upserts_and_replacements(tables):
 
 def test_a_failed_load_is_invisible_and_its_retry_replaces_it(spark, tables, tmp_path):
     with pytest.raises(InterruptedError), tables.load("test", "batch-1") as load:
-        load.write(PRICES, APPEND, frame(spark, [("lost", "01", 0)], PRICES.schema))
+        load.write(PRICES, APPEND, small_frame(spark, [("lost", "01", 0)], PRICES.schema))
         load.notes["seen"] = True
         raise InterruptedError
     assert tables.read(PRICES).isEmpty() and tables.notes() == {}
@@ -53,7 +54,7 @@ def test_a_failed_load_is_invisible_and_its_retry_replaces_it(spark, tables, tmp
 
 def test_the_next_load_does_not_adopt_what_a_failed_load_left(spark, tables):
     with pytest.raises(InterruptedError), tables.load("test") as load:
-        load.write(NOTES, APPEND, frame(spark, [("lost",)], NOTES.schema))
+        load.write(NOTES, APPEND, small_frame(spark, [("lost",)], NOTES.schema))
         raise InterruptedError
     put(tables, APPEND, ("a", "01", 1))
     assert tables.read(NOTES).isEmpty()
@@ -61,7 +62,7 @@ def test_the_next_load_does_not_adopt_what_a_failed_load_left(spark, tables):
 
 def test_of_two_overlapping_loads_the_later_to_finish_fails(spark, tables):
     with pytest.raises(RuntimeError, match="Another job"), tables.load("slow") as load:
-        load.write(PRICES, APPEND, frame(spark, [("a", "01", 0)], PRICES.schema))
+        load.write(PRICES, APPEND, small_frame(spark, [("a", "01", 0)], PRICES.schema))
         put(tables, APPEND, ("a", "01", 1))
     assert rows_of(tables.read(PRICES), "price") == [(1,)]
 

@@ -27,8 +27,9 @@ from basketline.models import (
 from basketline.operators.calendar import current_levels
 from basketline.plans import analysis, common_sql, messages, modelling
 from basketline.schemas import SERIES
+from basketline.session import small_frame
 from basketline.sources.tables import TableFolder
-from tests.support import frame, ledger_of, month, rows_of, run_sql
+from tests.support import ledger_of, month, rows_of, run_sql
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -83,7 +84,8 @@ def test_composite_index_is_the_least_squares_fit(spark, data_dir):
 
 def test_composite_index_chains_series_and_leaves_unconnected_dates_null(spark):
     ledger = ledger_of(spark, a=[1, 2], b=[None, 50, 75], c=[None] * 3 + [7, 8])
-    listed = frame(spark, [("bls", name, "food", "", name) for name in "abc"], schemas.CATALOG)
+    entries = [("bls", name, "food", "", name) for name in "abc"]
+    listed = small_frame(spark, entries, schemas.CATALOG)
     result = rows_of(panel.composite_index(current_levels(ledger), listed), "date", "composite")
     assert [row[1] for row in result] == pytest.approx([100, 200, 300, None, None])
 
@@ -157,7 +159,7 @@ def test_regime_ties_and_the_threshold_are_exact(spark):
         for at, value in enumerate(values)
     ]
     schema = "source string, normalized_series string, date date, pct_change_12m decimal(12,4)"
-    found = rows_of(regimes.regime_breaks(frame(spark, rows, schema)))
+    found = rows_of(regimes.regime_breaks(small_frame(spark, rows, schema)))
     assert [row[4] for row in found] == [12, 12, 12, 12, 13]
 
 

@@ -17,10 +17,11 @@ from basketline.jobs.refresh import Outputs
 from basketline.operators import cells
 from basketline.operators.events import RejectedInputError
 from basketline.operators.traffic import key_sequence
+from basketline.session import small_frame
 from basketline.sources.landing import LandingFolder
 from basketline.sources.topics import MessageFolder, from_kafka_records, to_kafka_records
 from basketline.sources.warehouse import FILE_REJECTS, Warehouse
-from tests.support import EVENT, LONG_HEADER, START, frame, land, rows_of
+from tests.support import EVENT, LONG_HEADER, START, land, rows_of
 
 LONG_FILE = [
     LONG_HEADER,
@@ -147,12 +148,13 @@ def test_only_a_successful_upload_brings_a_refresh(spark, job, inbox, tmp_path):
 
 def test_kafka_records_keep_each_key_in_order_and_read_back(spark):
     rows = [("t", f"key {at % 3}", f"é{at}", at) for at in reversed(range(30))]
-    sent = frame(spark, rows, "topic string, msg_key string, payload string, arrival int")
+    sent = small_frame(spark, rows, "topic string, msg_key string, payload string, arrival int")
     records = to_kafka_records(sent).collect()
     assert [r.value for r in records if r.key == "key 1"] == [f"é{at}" for at in range(1, 30, 3)]
 
     schema = (
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     )
-    received = from_kafka_records(frame(spark, [(b"k", "é".encode(), "t", 2, 9, START)], schema))
+    record = (b"k", "é".encode(), "t", 2, 9, START)
+    received = from_kafka_records(small_frame(spark, [record], schema))
     assert rows_of(received.drop("sent_at")) == [(9, "t", "k", "é", 2)]

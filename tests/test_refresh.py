@@ -12,9 +12,10 @@ from basketline.jobs.load import import_history, load_messages
 from basketline.jobs.refresh import Outputs
 from basketline.operators import reports
 from basketline.operators.metrics import inflation_metrics
+from basketline.session import small_frame
 from basketline.sources.exports import SUMMARY_REPORT, WIDE_REPORT
 from basketline.sources.warehouse import Warehouse
-from tests.support import frame, ledger_of, messages_of, month, payload, rows_of, settings
+from tests.support import ledger_of, messages_of, month, payload, rows_of, settings
 
 # June of the first year is missing, and March is zero.
 GAPPED = [100, 101, 0, 103, 104, None, *range(106, 117)]
@@ -83,7 +84,7 @@ def test_reports_are_sorted_csv_and_a_rerun_replaces_them(spark, outputs, catalo
 def test_awkward_names_survive_an_export(spark, tmp_path):
     names = ["", " ", " a ", "a,b", '"', 'a"b"', "a\nb", "a\r\nb", "\r", "\\", '\\"', "#", "é😀"]
     rows = sorted((name, "bls", 1, Decimal(-1), Decimal(0), None) for name in names)
-    SUMMARY_REPORT.write(frame(spark, rows, SUMMARY_REPORT.schema), str(tmp_path))
+    SUMMARY_REPORT.write(small_frame(spark, rows, SUMMARY_REPORT.schema), str(tmp_path))
     assert rows_of(SUMMARY_REPORT.read(spark, str(tmp_path))) == rows
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from basketline.operators import skew
 from basketline.operators.lineage import connected_components
-from tests.support import frame, rows_of, settings
+from basketline.session import small_frame
+from tests.support import rows_of, settings
 
 ROWS = 6_000
 
@@ -79,7 +80,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(3).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((1_300, spoke) for spoke in range(1_000, 1_300))]
     links += [(2_000, 2_001), (2_001, 2_002), (2_002, 2_000)]
-    directed = frame(spark, [(max(link), min(link)) for link in links], "node int, other int")
+    directed = small_frame(spark, [(max(link), min(link)) for link in links], "node int, other int")
     assert rows_of(connected_components(directed)) == [
         (node, root)
         for root, size in ((0, 200), (1_000, 301), (2_000, 3))

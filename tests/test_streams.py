@@ -15,6 +15,7 @@ from basketline.jobs.load import import_history, load_messages
 from basketline.jobs.refresh import Outputs
 from basketline.operators.metrics import inflation_metrics
 from basketline.operators.revisions import flag_latest
+from basketline.session import small_frame
 from basketline.sources.landing import LandingFolder
 from basketline.sources.loads import Load, LoadedTables
 from basketline.sources.tables import TableFolder
@@ -25,7 +26,6 @@ from basketline.streaming.watcher import watch
 from tests.support import (
     LONG_HEADER,
     START,
-    frame,
     land,
     ledger_of,
     message_frame,
@@ -60,7 +60,7 @@ def results(spark, tmp_path):
 @pytest.fixture
 def stored(spark):
     """A ledger that holds 100 for the observation of ``payload``."""
-    return frame(spark, [revision(1, date(2024, 1, 1), 100)], schemas.LEDGER)
+    return small_frame(spark, [revision(1, date(2024, 1, 1), 100)], schemas.LEDGER)
 
 
 def deliver(topics, messages):

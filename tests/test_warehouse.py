@@ -13,10 +13,11 @@ from basketline.jobs.rebuild import files_to_reports, remap_ledger
 from basketline.jobs.refresh import Outputs
 from basketline.operators.events import RejectedInputError
 from basketline.operators.revisions import current_values
+from basketline.session import small_frame
 from basketline.sources.landing import LandingFolder
 from basketline.sources.tables import TableFolder
 from basketline.sources.warehouse import LEDGER, Warehouse
-from tests.support import LONG_HEADER, frame, land, messages_of, payload, revision, rows_of
+from tests.support import LONG_HEADER, land, messages_of, payload, revision, rows_of
 
 # One observation's events, and the archive rows, ledger rows and current value after each.
 STORY = [
@@ -80,7 +81,7 @@ def test_a_replay_writes_no_ledger_rows(spark, warehouse):
 def test_new_revisions_follow_stored_ones_even_from_a_fast_clock(spark, warehouse):
     far_future = datetime(2999, 1, 1, tzinfo=timezone.utc)
     stored = revision(10**15, date(2024, 1, 1), 99, created_at=far_future)
-    import_history(warehouse, frame(spark, [stored], schemas.LEDGER))
+    import_history(warehouse, small_frame(spark, [stored], schemas.LEDGER))
     load_messages(warehouse, messages_of(spark, payload(value=100)))
     assert current_values(warehouse.ledger()).first().value == 100
     with pytest.raises(ValueError, match="already holds data"):
