@@ -1,12 +1,16 @@
-"""Jobs that make whole tables: from files to reports, snapshots, and catalog backfills."""
+"""Jobs that make whole tables: reports from files, a remapped or recovered ledger, snapshots."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from basketline import schemas
 from basketline.jobs.load import LoadResult, load_files
 from basketline.jobs.refresh import Outputs
-from basketline.operators import revisions
+from basketline.operators import events, revisions
+from basketline.operators.skew import numbered
 from basketline.session import concurrently, stage, temporary_folder
 from basketline.sources.landing import LandingFolder
 from basketline.sources.tables import TableFolder
@@ -39,6 +43,18 @@ def remap_ledger(ledger: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
     return stage(revisions.remap_to_catalog(ledger.drop("remapped"), catalog), path)
 
 
+def recover_ledger(archive: DataFrame, path: str) -> DataFrame:
+    """Write the ledger that replaying the archive gives to a new ``path``, and read it back.
+
+    This recovers from a lost ledger, or applies changed cleaning rules to all history. Revisions
+    that differed from an earlier one only beyond four places were never archived, and are missing.
+    """
+    replayed = revisions.sent_revisions(events.archived_events(archive))
+    rows = numbered(replayed, "arrival", "id", 1).select("*", "first.*", "last.*")
+    columns = StructType.fromDDL(schemas.LEDGER).names
+    return stage(rows.withColumn("created_at", F.col("arrival.created_at")).select(*columns), path)
+
+
 def snapshot(warehouse: Warehouse, catalog: DataFrame, target: TableFolder) -> None:
     """Write the ledger, archive and catalog of one moment as plain tables into a new folder."""
     loads = warehouse.loads()

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketline.operators.calendar import by_month
+from basketline.operators.calendar import by_month, months_ago
 from basketline.schemas import SERIES
 
 HORIZON = 12
@@ -29,10 +29,6 @@ def _estimates(levels: DataFrame) -> DataFrame:
     """Each level with the model as it could be estimated on its date."""
     past = by_month().rowsBetween(Window.unboundedPreceding, 0)
     last_year = by_month().rangeBetween(-11, 0)
-
-    def year_ago(name: str) -> Column:
-        return F.max(name).over(by_month().rangeBetween(-12, -12))
-
     jump, gap, step = F.col("jump"), F.col("gap"), F.col("step")
     seasons = (
         F.avg(F.expr(f"if(gap = 1 AND month_no % 12 = {season}, step, NULL)")).over(past)
@@ -60,8 +56,8 @@ def _estimates(levels: DataFrame) -> DataFrame:
         .withColumn("drift", F.expr(f"usual + {RECENT_WEIGHT} * zeroifnull(recent - usual)"))
         .withColumns(
             {
-                "surprise": step - year_ago("step"),
-                "year_miss": 12 * (F.col("recent") - year_ago("drift")),
+                "surprise": step - months_ago(12, "step"),
+                "year_miss": 12 * (F.col("recent") - months_ago(12, "drift")),
             }
         )
         .withColumns(

@@ -34,8 +34,9 @@ def current_levels(ledger: DataFrame) -> DataFrame:
     return only_levels(current_values(ledger))
 
 
-def _level_before(months: int) -> Column:
-    return F.max("value").over(by_month().rangeBetween(-months, -months))
+def months_ago(months: int, column: Column | str = "value") -> Column:
+    """The series' ``column`` so many calendar months earlier; null if it has no row then."""
+    return F.max(column).over(by_month().rangeBetween(-months, -months))
 
 
 def monthly_changes(levels: DataFrame, clip: float | None = None) -> DataFrame:
@@ -73,8 +74,8 @@ def calendar_metrics(values: DataFrame) -> DataFrame:
         only_levels(values.withColumn("by_rows", percent_change(value, twelve_rows_back)))
         .select(
             *OBSERVATION,
-            percent_change(value, _level_before(1)).alias("mom"),
-            percent_change(value, _level_before(12)).alias("yoy"),
+            percent_change(value, months_ago(1)).alias("mom"),
+            percent_change(value, months_ago(12)).alias("yoy"),
             F.avg(value).over(by_month().rangeBetween(-2, 0)).cast(LEVEL).alias("avg_3m"),
             "by_rows",
         )
@@ -83,6 +84,28 @@ def calendar_metrics(values: DataFrame) -> DataFrame:
     )
 
 
+def base_effects(levels: DataFrame) -> DataFrame:
+    """Each month's move in yearly inflation, split by cause, in percentage points.
+
+    ``base_effect`` is the move there would have been had prices stood still, because the month a
+    year ago drops out of the comparison. ``price_effect`` is the rest, so the two add up exactly.
+    """
+    value, last_month, year_ago = F.col("value"), months_ago(1), months_ago(12)
+    rates = levels.select(
+        *OBSERVATION,
+        percent_change(value, year_ago).alias("yoy"),
+        percent_change(last_month, year_ago).alias("if_unchanged"),
+        percent_change(last_month, months_ago(13)).alias("yoy_before"),
+    )
+    return rates.dropna().selectExpr(
+        *OBSERVATION,
+        "yoy",
+        "yoy - yoy_before AS yoy_move",
+        "if_unchanged - yoy_before AS base_effect",
+        "yoy - if_unchanged AS price_effect",
+    )
+
+
 def fill_gaps(levels: DataFrame) -> DataFrame:
     """Every month from a series' first level to its last, interpolating linearly where missing."""
     level, step, span = F.col("value").cast("double"), F.col("step"), F.col("span")
@@ -174,3 +197,19 @@ def seasonal_adjust(levels: DataFrame) -> DataFrame:
         .withColumn("seasonal_factor", factor)
         .selectExpr(*OBSERVATION, "trend", "seasonal_factor", "level / seasonal_factor AS adjusted")
     )
+
+
+def inflation_momentum(levels: DataFrame) -> DataFrame:
+    """Seasonally adjusted inflation over the last 3, 6 and 12 months, each as a yearly rate.
+
+    The short rates turn months before the yearly one does. Series that are too short to adjust are
+    left out.
+    """
+    adjusted = seasonal_adjust(levels).where(F.isnotnull("adjusted"))
+
+    def annualized(months: int) -> Column:
+        growth = F.col("adjusted") / months_ago(months, "adjusted")
+        return ((F.pow(growth, 12 / months) - 1) * 100).alias(f"annualized_{months}m")
+
+    on_calendar = adjusted.withColumn("month_no", month_number("date"))
+    return on_calendar.select(*OBSERVATION, annualized(3), annualized(6), annualized(12))

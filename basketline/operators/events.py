@@ -1,7 +1,7 @@
 """From messages to validated, cleaned and hashed events.
 
-Apart from ``distinct_deliveries`` everything here is a stateless projection, and works the same on
-a batch and on a stream.
+``decode``, ``validate`` and ``normalize`` are stateless projections, and work the same on a batch
+and on a stream.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from basketline.functions.evaluation import evaluated_once
 from basketline.functions.numbers import is_decimal, parse_int, round_text
 from basketline.functions.payloads import parse_plain, parse_scalars, plain_texts, scalar_texts
 from basketline.functions.text import clean_label, strip
-from basketline.operators.skew import fanned_out, top_per_group
+from basketline.operators.skew import fanned_out, on_all_cores, top_per_group
 from basketline.schemas import DELIVERY, EVENT_FIELDS, SOURCES
 
 MAX_CATEGORY_LENGTH = 100
@@ -129,6 +129,16 @@ def message_events(messages: DataFrame) -> DataFrame:
     return accepted(inspect(decode(distinct_deliveries(messages))))
 
 
+def archived_events(archive: DataFrame) -> DataFrame:
+    """The archive's payloads that today's rules accept, cleaned again and in their load order."""
+    replayed = on_all_cores(archive, "id").select(
+        F.col("raw_payload_json").alias("payload"),
+        F.struct("created_at", "id", "source").alias("arrival"),
+        F.lit(None).cast("bigint").alias("msg_offset"),
+    )
+    return accepted(inspect(decode_payload(replayed)))
+
+
 def fail_on_rejects(rows: DataFrame, *place: str) -> None:
     """Raise if any row has a ``reject_reason``, naming one by its ``place`` columns."""
     for row in rejected(rows).select("reject_reason", *place).take(1):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketline.functions.dates import month_number, utc_date
 from basketline.functions.evaluation import evaluated_once
 from basketline.functions.payloads import field_entries, field_name, json_type, parse_fields
-from basketline.operators import events
+from basketline.operators.events import archived_events
 from basketline.operators.revisions import flag_latest
 from basketline.operators.skew import lookup, on_all_cores
 from basketline.operators.vintages import releases
@@ -131,10 +131,8 @@ def reconcile(archive: DataFrame, ledger: DataFrame) -> DataFrame:
     A ledger revision is ``folded``, not lost, if the archive has an event that equals it at four
     places, for the archive keeps just one of those.
     """
-    sent = on_all_cores(archive, "id").select(F.col("raw_payload_json").alias("payload"))
-    payloads = events.decode_payload(sent)
     described = ["record_hash", *CODE, "normalized_series", "date", "value"]
-    rebuilt = checkpoint(events.accepted(events.inspect(payloads)).select(*described).distinct())
+    rebuilt = checkpoint(archived_events(archive).select(*described).distinct())
     archive_only = rebuilt.join(ledger, "record_hash", "left_anti")
     kept = rebuilt.select(*ARCHIVE_KEY, F.lit("folded").alias("status")).distinct()
     unmatched = ledger.select(*described).join(rebuilt, "record_hash", "left_anti")

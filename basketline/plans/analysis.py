@@ -21,6 +21,16 @@ def calendar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.calendar_metrics(current_values(TableFolder(spark, data_dir).ledger()))
 
 
+def base_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each move in yearly inflation is due to this month, and how much to last year."""
+    return calendar.base_effects(current_levels(TableFolder(spark, data_dir).ledger()))
+
+
+def inflation_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent seasonally adjusted inflation as yearly rates, to see turning points early."""
+    return calendar.inflation_momentum(current_levels(TableFolder(spark, data_dir).ledger()))
+
+
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on a complete monthly calendar."""
     return calendar.fill_gaps(current_levels(TableFolder(spark, data_dir).ledger()))

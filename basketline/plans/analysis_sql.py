@@ -36,6 +36,26 @@ SELECT {OBSERVATION}, {percent("now", "month_ago", 20)} AS mom,
 FROM seen JOIN ({METRICS}) USING ({OBSERVATION})
 """
 
+
+def _joined_to_past(table: str, column: str, *lags: int) -> str:
+    """``table`` with ``column`` as it was so many months before, as ``back_<months>``."""
+    joins = (
+        f"LEFT JOIN (SELECT {_SERIES}, (date + INTERVAL {lag} MONTH)::DATE AS date,"
+        f" {column} AS back_{lag} FROM {table}) USING ({OBSERVATION})"
+        for lag in lags
+    )
+    return " ".join([table, *joins])
+
+
+BASE_EFFECTS = f"""
+WITH levels AS MATERIALIZED ({LEVELS})
+SELECT {OBSERVATION}, {percent("value", "back_12", 20)} AS yoy,
+       yoy - {percent("back_1", "back_13", 20)} AS yoy_move,
+       {percent("back_1", "back_12", 20)} - {percent("back_1", "back_13", 20)} AS base_effect,
+       yoy - {percent("back_1", "back_12", 20)} AS price_effect
+FROM {_joined_to_past("levels", "value", 1, 12, 13)} WHERE yoy_move IS NOT NULL
+"""
+
 FILL_GAPS = f"""
 WITH levels AS MATERIALIZED ({LEVELS}),
 months AS (
@@ -97,6 +117,14 @@ SELECT {OBSERVATION}, trend, seasonal_factor, value / seasonal_factor AS adjuste
 FROM trends JOIN factors USING ({_SERIES}, season)
 """
 
+INFLATION_MOMENTUM = f"""
+WITH smooth AS MATERIALIZED (FROM ({SEASONAL_ADJUST}) WHERE adjusted IS NOT NULL)
+SELECT {OBSERVATION}, 100 * (adjusted / back_3) ** 4 - 100 AS annualized_3m,
+       100 * (adjusted / back_6) ** 2 - 100 AS annualized_6m,
+       100 * adjusted / back_12 - 100 AS annualized_12m
+FROM {_joined_to_past("smooth", "adjusted", 3, 6, 12)}
+"""
+
 JUMP_OUTLIERS = f"""
 SELECT {OBSERVATION}, pct_change_1m,
        0.6745 * (units - median(units) OVER w) / nullif(mad(units) OVER w, 0) AS robust_z

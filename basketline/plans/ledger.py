@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketline.jobs.rebuild import remap_ledger
+from basketline.jobs.rebuild import recover_ledger, remap_ledger
 from basketline.operators import lineage, quality, revisions, vintages
 from basketline.schemas import CODE, OBSERVATION
 from basketline.session import scratch_folder
@@ -73,6 +73,12 @@ def archive_ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(tables.archive(), tables.ledger())
 
 
+def rebuild_ledger_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ledger anew from the archived payloads, and return its revisions."""
+    ledger = recover_ledger(TableFolder(spark, data_dir).archive(), scratch_folder(spark, "ledger"))
+    return revisions.flag_latest(ledger, ledger).drop("id")
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift in the archive: the fields and JSON types each source has sent, and when."""
     return quality.payload_field_profile(TableFolder(spark, data_dir).archive())

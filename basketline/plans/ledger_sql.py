@@ -134,6 +134,21 @@ SELECT record_hash,
 FROM cpi_ledger ANTI JOIN rebuilt USING (record_hash)
 """
 
+REBUILD_LEDGER_FROM_ARCHIVE = f"""
+WITH judged AS MATERIALIZED (
+    {checked("SELECT id, created_at, raw_payload_json AS payload FROM raw_archive")}),
+revisions AS (
+    SELECT id, source, source_series_id, normalized_series, category, region, date, year, month,
+           first(value) OVER w AS value, first(units) OVER w AS units,
+           first(frequency) OVER w AS frequency, record_hash, created_at
+    FROM judged WHERE reject_reason IS NULL
+    WINDOW w AS (PARTITION BY record_hash ORDER BY created_at DESC, id DESC)
+    QUALIFY lead(id) OVER w IS NULL)
+SELECT * EXCLUDE (id),
+       lead(id) OVER (PARTITION BY {OBSERVATION} ORDER BY created_at, id) IS NULL AS is_latest
+FROM revisions
+"""
+
 PAYLOAD_FIELD_PROFILE = """
 SELECT source, field.key AS field_name,
        CASE WHEN field.type IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
