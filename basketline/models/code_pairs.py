@@ -21,6 +21,8 @@ from basketline.sources.landing import Landing
 
 GRAM_LENGTH = 4
 MIN_PROBABILITY = 0.5
+# Monthly changes closer than this many percentage points differ only by rounding.
+ROUNDING_NOISE = 0.02
 
 
 def _grams(codes: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def _likely_category(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max(F.struct("count", "category", "label")).alias("usual"),
         (F.max("count") / (F.sum("count") + 2)).alias("trust"),
     )
-    ends = F.create_map(*(part for s in SOURCES for part in (F.lit(s), F.col(f"{s}_series_id"))))
+    ends = F.expr("map('bls', bls_series_id, 'imf', imf_series_id)")
     grams = _grams(pairs.select("bls_series_id", F.explode(ends).alias(*CODE)))
     return (
         lookup(grams, hints, key, spread_by=["bls_series_id"])
@@ -121,13 +123,13 @@ def _likely_category(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def suggest_code_pairs(landing: Landing, catalog: DataFrame) -> DataFrame:
-    """Unmapped codes that are each other's likeliest match, as entries for someone to review.
+    """Likely pairs of unmapped codes, each code at most once, as entries for someone to confirm.
 
     ``normalized_series`` is a placeholder made from the BLS code. Codes without two consecutive
     months of data, and those that differ from a catalog code only in case, are not proposed.
     """
     compared = checkpoint(_compared(_candidates(checkpoint(describe_codes(landing, catalog)))))
-    closeness = F.log(F.coalesce("median_distance", F.lit(CHANGE_CLIP)) + 0.02)
+    closeness = F.log(F.coalesce("median_distance", F.lit(CHANGE_CLIP)) + ROUNDING_NOISE)
     features = [closeness, F.log1p("shared_months"), F.sqrt("shared_rarity")]
     scored = compared.where("unmapped").withColumn(
         "probability", fit_probability(compared, F.col("is_pair"), features)

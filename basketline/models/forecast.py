@@ -26,7 +26,12 @@ MIN_SPREAD = 1e-6
 
 
 def _estimates(levels: DataFrame) -> DataFrame:
-    """Each level with the model as it could be estimated on its date."""
+    """Each level with the model as it could be estimated on its date, all in logs.
+
+    ``step`` is the change per month since the last level, if plausible. ``drift`` is the expected
+    step and ``seasons`` the mean step of each calendar month. ``noise`` is the variance of a step
+    around its season, and ``miss`` the mean squared error of earlier twelve-month forecasts.
+    """
     past = by_month().rowsBetween(Window.unboundedPreceding, 0)
     last_year = by_month().rangeBetween(-11, 0)
     jump, gap, step = F.col("jump"), F.col("gap"), F.col("step")
@@ -85,9 +90,10 @@ def forecast_index(levels: DataFrame) -> DataFrame:
     twelve-month forecasts had. ``actual`` is the level that followed, where there is one.
     """
     series = by_month().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    outcomes = F.collect_list(F.struct("date", "value")).over(by_month().rangeBetween(1, HORIZON))
     origins = (
         _estimates(levels)
-        .withColumn("level_count", F.count("*").over(series))
+        .withColumns({"level_count": F.count("*").over(series), "outcomes": outcomes})
         .where(f"ordinal > {WARM_UP_LEVELS} AND (level_count - ordinal) % {HORIZON} = 0")
     )
     # Running sums of the coming months' seasonal steps, made to cancel over a year.
@@ -100,20 +106,18 @@ def forecast_index(levels: DataFrame) -> DataFrame:
     noise = F.coalesce("noise", "step_variance", F.lit(0.0))
     variance = noise * ahead * (1 - share) + F.greatest("miss", 12 * noise) * share * share
     spread = INTERVAL_WIDTH * F.sqrt(variance) + MIN_SPREAD
-    forecasts = (
+    target = F.add_months("date", ahead)
+    return (
         origins.withColumn("path", path)
         .select("*", F.posexplode("path").alias("ahead", "season"))
         .withColumn("ahead", ahead + 1)
         .select(
             *SERIES,
             F.col("date").alias("origin"),
-            F.add_months("date", ahead).alias("date"),
+            target.alias("date"),
+            F.try_element_at(F.map_from_entries("outcomes"), target).alias("actual"),
             F.exp(centre).alias("forecast"),
             F.exp(centre - spread).alias("lower_bound"),
             F.exp(centre + spread).alias("upper_bound"),
         )
     )
-    actuals = levels.select(*SERIES, "date", F.col("value").alias("actual"))
-    return forecasts.join(actuals, [*SERIES, "date"], "left").select(
-        *SERIES, "origin", "date", "actual", "forecast", "lower_bound", "upper_bound"
-    )

@@ -188,7 +188,7 @@ def run_counts(landing: Landing, catalog: DataFrame) -> DataFrame:
             "'source_summary', 1, 'inflation_metrics', record_count",
         ),
         tally(
-            reports.top_periods(metrics.with_metrics(reported)), "'top_12m_inflation_periods', 1"
+            reports.top_periods(metrics.metrics_by_name(reported)), "'top_12m_inflation_periods', 1"
         ),
     )
     everything = reduce(DataFrame.unionByName, tallies)

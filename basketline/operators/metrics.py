@@ -44,9 +44,14 @@ def with_metrics(values: DataFrame, series: Sequence[str] = tuple(SERIES)) -> Da
     )
 
 
+def metrics_by_name(values: DataFrame) -> DataFrame:
+    """``with_metrics``, partitioned so that later steps over both sources need no new shuffle."""
+    return with_metrics(values.repartition("normalized_series"))
+
+
 def inflation_metrics(ledger: DataFrame) -> DataFrame:
     """Every observation with its current value and metrics, as in ``schemas.METRICS``."""
-    return with_metrics(current_values(ledger))
+    return metrics_by_name(current_values(ledger))
 
 
 def with_yearly_change(metrics: DataFrame) -> DataFrame:

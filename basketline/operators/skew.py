@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from basketline.session import checkpoint, shuffle_partitions
 
 HOT_GROUP_SETTING = "spark.basketline.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
+DEFAULT_HOT_GROUP_ROWS = 20_000
+MAX_SALTED_KEYS = 1000
+PIECES_PER_PARTITION = 4
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
 BYTES_PER_CORE = 8 * 2**20
 
@@ -24,6 +26,11 @@ def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _pieces(rows: DataFrame) -> int:
+    """Into how many pieces hot rows are cut: enough for them to hash evenly over the partitions."""
+    return PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the size of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
@@ -49,22 +56,23 @@ def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return fanned_out(scan, *keys) if _estimated_bytes(scan) < cores * BYTES_PER_CORE else scan
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_groups(rows: DataFrame, keys: Sequence[str], at_most: int) -> Column | None:
     """A predicate on ``keys`` for the groups that are too big for one task; None if none is.
 
-    Only 64-bit fingerprints of the largest groups are fetched, as many as there are shuffle
-    partitions or a thousand. Any other group is therefore smaller than an average partition.
+    Only 64-bit fingerprints are fetched, and only of the ``at_most`` largest groups. Any other
+    holds under 1/``at_most`` of the rows, and takes the ordinary path with the same result.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    fingerprint = F.xxhash64(*keys)
+    fingerprint = f"xxhash64({', '.join(keys)})"
     largest = (
-        rows.groupBy(fingerprint.alias("fingerprint"))
+        rows.groupBy(F.expr(fingerprint).alias("fingerprint"))
         .count()
         .where(F.col("count") > threshold)
         .orderBy(F.desc("count"))
-        .take(max(shuffle_partitions(rows.sparkSession), 1000))
+        .take(at_most)
     )
-    return fingerprint.isin([group.fingerprint for group in largest]) if largest else None
+    listed = ", ".join(f"{group.fingerprint}L" for group in largest)
+    return F.expr(f"{fingerprint} IN ({listed})") if largest else None
 
 
 def lookup(
@@ -81,10 +89,10 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
-    is_hot = hot_groups(rows, keys)
+    is_hot = hot_groups(rows, keys, MAX_SALTED_KEYS)
     if is_hot is None:
         return rows.join(dimension, list(keys), how)
-    salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, _pieces(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -121,7 +129,7 @@ def in_sequence(
     Ordinary groups take a plain window. Hot groups are cut into slices by range; each slice is
     windowed by itself and then corrected from a table with one row per slice.
     """
-    is_hot = hot_groups(rows, keys)
+    is_hot = hot_groups(rows, keys, _pieces(rows))
     if is_hot is None:
         return _windowed(rows, keys, order, previous, following)
     ordinary = _windowed(rows.where(~is_hot), keys, order, previous, following)
@@ -154,7 +162,7 @@ def _sliced(
     following: Sequence[str],
 ) -> DataFrame:
     # Range bounds come from a sample. The checkpoint makes both readers see the same slices.
-    ranged = rows.repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *keys, *order)
+    ranged = rows.repartitionByRange(_pieces(rows), *keys, *order)
     slices = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketline.jobs.refresh import Outputs
 from basketline.operators import reports
-from basketline.operators.metrics import with_metrics
+from basketline.operators.metrics import metrics_by_name
 from basketline.operators.revisions import current_values
 from basketline.schemas import METRIC_COLUMNS
 from basketline.session import scratch_folder
@@ -26,8 +26,7 @@ def _supported_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _supported_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One shuffle by series name serves the metrics' windows and any ranking over both sources."""
-    return with_metrics(_supported_values(spark, data_dir).repartition("normalized_series"))
+    return metrics_by_name(_supported_values(spark, data_dir))
 
 
 def refresh_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

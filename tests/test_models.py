@@ -227,6 +227,8 @@ def test_forecasts_cover_every_origin(spark, data_dir):
         for day in list(rows.date)[35:][::-12]
     }
     assert result.groupby([*SERIES, "origin"]).size().to_dict() == dict.fromkeys(origins, 12)
+    joined = result.merge(levels_in(data_dir), how="left").fillna({"actual": 0, "value": 0})
+    assert list(joined.actual) == list(joined.value)
     assert result.eval("0 < lower_bound < forecast < upper_bound").all()
 
 

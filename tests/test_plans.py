@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from basketline.cli import QUERIES
-from basketline.plans import modelling
 from tests.support import settings
 
 
@@ -35,6 +34,11 @@ def plan_of(spark, odd_dir, capsys):
         ("rebase_index", 2),
         ("splice_sources", 2),
         ("jump_outliers", 2),
+        ("source_spread", 2),
+        ("source_agreement", 2),
+        ("base_effects", 2),
+        ("inflation_momentum", 2),
+        ("forecast_index", 2),
         ("trend_cycle", 2),
     ],
 )
@@ -42,7 +46,7 @@ def test_number_of_shuffles(plan_of, name, shuffles):
     plan = plan_of(name)
     assert plan.count("- Exchange ") == shuffles
     assert "SinglePartition" not in plan and "NestedLoop" not in plan and "Cartesian" not in plan
-    assert plan.count("Python") == (QUERIES[name].__module__ == modelling.__name__)
+    assert plan.count("Python") == (name == "trend_cycle")
 
 
 def test_metrics_read_only_the_six_ledger_columns_they_need(plan_of):
