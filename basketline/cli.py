@@ -40,6 +40,7 @@ STREAM_RESULTS = {
     "traffic": lambda tables: tables.read(monitor.HOURLY_TRAFFIC),
     "runs": monitor.publishing_runs,
 }
+STREAM_TABLES = (*feeds.ALL_TABLES, *monitor.ALL_TABLES)
 WAREHOUSE_TABLES = {table.name: table for table in ALL_TABLES}
 
 
@@ -154,8 +155,11 @@ def _snapshot(site: Site, args: argparse.Namespace) -> None:
 
 def _compact(site: Site, _args: argparse.Namespace) -> None:
     """Merge the tables' many small loads, and list the folders that may then be removed."""
-    for folder in site.warehouse.compact(*ALL_TABLES) + site.outputs.tables.compact(METRICS):
-        print(folder)
+    groups = [(site.warehouse, ALL_TABLES), (site.outputs.tables, [METRICS])]
+    groups += [(site.stream_tables(name), STREAM_TABLES) for name in STREAM_RESULTS]
+    for tables, layouts in groups:
+        for folder in tables.compact(*layouts):
+            print(folder)
 
 
 def _show(site: Site, args: argparse.Namespace) -> None:

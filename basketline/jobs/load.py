@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketline.operators import cells, events, revisions
 from basketline.operators.skew import near_batch, numbered
 from basketline.schemas import ARCHIVE_KEY, DELIVERY
-from basketline.session import checkpoint, checkpoint_counted, concurrently
+from basketline.session import checkpoint_counted, concurrently
 from basketline.sources.landing import Landing, classify_files
 from basketline.sources.loads import APPEND, REPLACE, UPSERT, Load, LoadedTables, Table
 from basketline.sources.warehouse import (
@@ -214,7 +214,8 @@ def load_files(
     Bad cells are quarantined, or with ``strict`` fail the load before it writes. Each file that
     brought events is entered in the load log.
     """
-    judged = checkpoint(cells.load_cells(landing, catalog))
+    # Parsing the lines again for the few rejects costs less than storing every cell.
+    judged = cells.load_cells(landing, catalog)
     batch = Batch.of(cells.to_messages(judged, file_order))
     if strict:
         events.fail_on_rejects(judged, "file_name", "line_no", "period")

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -39,9 +39,17 @@ SESSION_DEFAULTS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with ``SESSION_DEFAULTS``. No result depends on these defaults."""
-    builder = SparkSession.builder.appName("basketline")
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    """Start a session with ``settings``, and ``SESSION_DEFAULTS`` for whatever is not yet set.
+
+    No result depends on the defaults, so any other session will do as well.
+    """
+    chosen = list((settings or {}).items())
+    # What spark-submit and spark-defaults.conf have set can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for name, value in SESSION_DEFAULTS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).appName("basketline").getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

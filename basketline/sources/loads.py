@@ -126,14 +126,17 @@ class LoadedTables:
         since a query that started earlier may still be reading them.
         """
         loads = self.loads()
+        stored = [table for table in tables if self._partitions(table, loads)]
+        if not stored:
+            return []
         with self.load("compact") as load:
-            for table in tables:
-                rows, order = self.read(table, loads), [*table.partition_by, *table.cluster_by]
+            for table in stored:
+                rows, order = self.read(table), [*table.partition_by, *table.cluster_by]
                 arranged = rows.orderBy(*order) if table.cluster_by else rows.hint("rebalance")
                 load.write(table, REPLACE, arranged)
         return [
             f"{self.root}/{table.name}/{partition}"
-            for table in tables
+            for table in stored
             for partition in self._partitions(table, loads)
         ]
 

@@ -45,6 +45,7 @@ SOURCE_PAIRS = Table(
     f"normalized_series string, date date, bls_value {LEVEL}, imf_value {LEVEL}, "
     "bls_sent_at timestamp, imf_sent_at timestamp, lag_seconds double",
 )
+ALL_TABLES = (NEW_REVISIONS, ALERTS, STREAMED_VALUES, SOURCE_PAIRS)
 
 
 def _events(topics: Topics) -> DataFrame:

@@ -40,6 +40,7 @@ RUN_PIECES = Table(
     "source string, source_series_id string, run_start timestamp, run_end timestamp, "
     "event_count bigint, first_date date, last_date date",
 )
+ALL_TABLES = (HOURLY_TRAFFIC, HOURLY_SERIES, RUN_PIECES, DELIVERIES)
 
 
 def _start(
