@@ -166,18 +166,26 @@ def _store(warehouse: Warehouse, load: Load, batch: Batch) -> tuple[LoadResult,
     return result, merge
 
 
-def undelivered(tables: LoadedTables, messages: DataFrame) -> DataFrame:
+def undelivered(tables: LoadedTables, load: Load, messages: DataFrame) -> DataFrame:
     """Each message once, less those that the ``DELIVERIES`` table already has.
 
-    Only stored offsets within the batch's range are read. For a stream that moves forward there
-    are none, and Parquet's statistics skip the whole table.
+    The load notes the highest offset of each topic partition. The table is read only where a batch
+    reaches back below those, so never for a stream that moves forward.
     """
+    reached = load.notes.setdefault("offsets", {})
+    lanes = messages.groupBy(F.concat_ws("/", "topic", "msg_partition"))
+    revisited = []
+    for lane, low, high in lanes.agg(F.min("msg_offset"), F.max("msg_offset")).collect():
+        if lane in reached and low <= reached[lane]:
+            revisited += [low, min(high, reached[lane])]
+        reached[lane] = max(high, reached.get(lane, high))
+
     fresh = events.distinct_deliveries(messages)
-    if not tables.has_table(DELIVERIES):
+    if not revisited:
         return fresh
-    low, high = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    seen = tables.read(DELIVERIES).where(F.col("msg_offset").between(low, high))
-    return fresh.join(seen, DELIVERY, "left_anti")
+    seen = tables.read(DELIVERIES)
+    in_range = F.col("msg_offset").between(min(revisited), max(revisited))
+    return fresh.join(seen.where(in_range), DELIVERY, "left_anti")
 
 
 def load_messages(
@@ -189,7 +197,7 @@ def load_messages(
     With ``strict``, any bad message fails the load before it writes.
     """
     with warehouse.load("messages", input_id) as load:
-        batch = Batch.of(events.decode(undelivered(warehouse, messages)))
+        batch = Batch.of(events.decode(undelivered(warehouse, load, messages)))
         if strict:
             events.fail_on_rejects(batch.rows, "topic", "msg_offset")
         (result, _), _ = concurrently(

@@ -75,9 +75,6 @@ class LoadedTables:
     def has_loaded(self, input_id: str) -> bool:
         return any(name.endswith(f"-{input_id}") for name in self.loads())
 
-    def has_table(self, table: Table) -> bool:
-        return bool(self._partitions(table, self.loads()))
-
     def notes(self) -> dict:
         """What the last finished load noted."""
         loads = self.loads()

@@ -57,7 +57,7 @@ def _start(
         with tables.load(name, input_id) as load:
             if load.notes.setdefault("stream", name) != name:
                 raise ValueError(f"{tables.root} belongs to the {load.notes['stream']} stream.")
-            inspected = events.inspect(events.decode(undelivered(tables, messages)))
+            inspected = events.inspect(events.decode(undelivered(tables, load, messages)))
             rows, counts = checkpoint_counted(
                 inspected.select(*DELIVERY, "sent_at", "reject_reason", *columns)
             )

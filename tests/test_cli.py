@@ -23,7 +23,8 @@ def test_a_working_day(spark, tmp_path, capsys):
     run("follow", "revisions", "--once")
     for table in ("revisions", "raw_archive", "inflation_metrics"):
         assert "130.0000" in run("show", table)
-    assert "cpi_ledger" in run("compact")
+    unneeded = run("compact")
+    assert "cpi_ledger" in unneeded and "new_revisions" in unneeded
     assert "'source_summary': 2" in run("refresh")
     run("snapshot", tables)
     run("import", tables, root="copy")

@@ -8,16 +8,26 @@ from decimal import Decimal
 import pytest
 
 from basketline import schemas
-from basketline.jobs.load import LoadResult, import_history, load_messages
+from basketline.jobs.load import Batch, LoadResult, import_history, load_messages
 from basketline.jobs.rebuild import files_to_reports, remap_ledger
 from basketline.jobs.refresh import Outputs
-from basketline.operators.events import RejectedInputError
+from basketline.operators.events import RejectedInputError, decode
 from basketline.operators.revisions import current_values
 from basketline.session import small_frame
 from basketline.sources.landing import LandingFolder
 from basketline.sources.tables import TableFolder
 from basketline.sources.warehouse import LEDGER, Warehouse
-from tests.support import LONG_HEADER, land, messages_of, payload, revision, rows_of
+from tests.support import (
+    LONG_HEADER,
+    START,
+    land,
+    ledger_of,
+    message_frame,
+    messages_of,
+    payload,
+    revision,
+    rows_of,
+)
 
 # One observation's events, and the archive rows, ledger rows and current value after each.
 STORY = [
@@ -72,6 +82,25 @@ def test_an_update_keeps_identity_and_a_redelivery_does_not_undo_it(spark, wareh
     assert rows_of(warehouse.ledger(), "id", "created_at", "units") == [(*identity, "points")]
 
 
+def test_offsets_count_per_topic_and_partition_in_any_order(spark, warehouse):
+    def processed(*places):
+        rows = [(offset, topic, None, payload(), START, part) for topic, part, offset in places]
+        return load_messages(warehouse, message_frame(spark, rows)).processed
+
+    assert processed(("a", 0, 1), ("a", 0, 9)) == 2
+    assert processed(("a", 0, 9), ("a", 0, 5), ("a", 1, 9), ("b", 0, 1)) == 3
+    assert warehouse.notes()["offsets"] == {"a/0": 9, "a/1": 9, "b/0": 1}
+
+
+def test_a_small_batch_pushes_its_dates_into_the_scan_of_the_ledger(spark, warehouse, capsys):
+    import_history(warehouse, ledger_of(spark, us_all_items_cpi=[100.5] * 60))
+    batch = Batch.of(decode(messages_of(spark, payload())))
+    stored = batch.could_match(warehouse.ledger(), batch.events, ["record_hash"])
+    assert rows_of(stored, "date") == [(date(2024, 1, 1),)]
+    stored.explain("formatted")
+    assert "EqualTo(date,2024-01-01)" in capsys.readouterr().out
+
+
 def test_a_replay_writes_no_ledger_rows(spark, warehouse):
     load_messages(warehouse, messages_of(spark, payload()))
     load_messages(warehouse, messages_of(spark, payload(), first_offset=1))
