@@ -68,6 +68,13 @@ def rename(spark: SparkSession, old: str, new: str) -> None:
         raise OSError(f"Could not rename {old} to {new}")
 
 
+def copy(spark: SparkSession, original: str, new: str) -> None:
+    """Copy one file, leaving the original in place."""
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    settings = spark._jsc.hadoopConfiguration()
+    tools.copy(*resolve(spark, original), *resolve(spark, new), False, settings)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     hadoop, target = resolve(spark, path)

@@ -97,8 +97,7 @@ class LandingFolder:
             names = [entry.name for entry in entries if source_of_name(entry.name) == layout]
             if not names:
                 return empty_frame(self.spark, f"{FILE_LINES}, block bigint")
-            paths = [f"{self.path}/{name}" for name in names]
-            lines = text_files.numbered_lines(files, paths, f"{work_folder}/{layout}")
+            lines = text_files.numbered_lines(files, self.path, names, f"{work_folder}/{layout}")
             if layout == WIDE_SOURCE:
                 lines = stage(text_files.csv_records(lines), f"{work_folder}/{layout}/records")
             without_return = F.expr(r"trim(TRAILING '\r' FROM line) AS line")
@@ -126,9 +125,6 @@ class LandingFolder:
             entries = [entry for entry in entries if source_of_name(entry.name) == source]
         if not entries:
             logger.warning("Nothing to read in %s", self.path)
-        for entry in entries:
-            if entry.name.startswith((".", "_")) and source_of_name(entry.name):
-                logger.warning("File %s is hidden from Spark and reads as empty", entry.name)
         return entries
 
     def _describe(self, entries: Iterable[FileEntry]) -> DataFrame:

@@ -6,6 +6,7 @@ row per block turn those counts into positions in the file.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from basketline.functions.delimited import quote_count
 from basketline.operators.skew import fanned_out
 from basketline.session import stage
-from basketline.sources.filesystem import literal_path
+from basketline.sources import filesystem
 
 MAX_RECORD_LINES = 10_000
 _BLOCK = ["file_name", "block"]
@@ -25,10 +26,21 @@ def _earlier_blocks() -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def numbered_lines(files: DataFrame, paths: Sequence[str], work_folder: str) -> DataFrame:
+def numbered_lines(
+    files: DataFrame, folder: str, names: Sequence[str], work_folder: str
+) -> DataFrame:
     """Every ``line`` of the UTF-8 files, with its ``line_no`` and the ``file_id`` in ``files``."""
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    text = files.sparkSession.read.text([*map(literal_path, paths)], lineSep="\n").select(
+    spark, visible = files.sparkSession, uuid.uuid4().hex
+
+    def readable_path(name: str) -> str:
+        # Spark skips such names even when asked for them, so it is given a copy under another.
+        if name.startswith((".", "_")):
+            filesystem.copy(spark, f"{folder}/{name}", f"{work_folder}/{visible}{name}")
+            return filesystem.literal_path(f"{work_folder}/{visible}{name}")
+        return filesystem.literal_path(f"{folder}/{name}")
+
+    encoded_name = F.expr(f"replace(replace(_metadata.file_name, '{visible}'), '+', '%2B')")
+    text = spark.read.text([*map(readable_path, names)], lineSep="\n").select(
         F.url_decode(encoded_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),

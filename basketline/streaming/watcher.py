@@ -26,7 +26,8 @@ def watch(
 
     The stream carries only the names of new files, at most ``files_per_batch`` at a time. Their
     content goes through the batch reader, which splits large files and respects each header. Files
-    must be moved into the folder complete.
+    must be moved into the folder complete; names that start with a dot or an underscore are
+    taken to be still in transit.
     """
     arrivals = (
         folder.spark.readStream.format("binaryFile")

@@ -100,6 +100,15 @@ def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path, later_lines):
         LandingFolder(spark, str(tmp_path)).read()
 
 
+def test_awkward_and_hidden_names_are_read_too(spark, tmp_path):
+    names = ["_IMF.csv", ".IMF.csv", "é 😀 IMF.csv", "a=b#{c,d}*?%41 IMF.csv", "back\\slash IMF.csv"]
+    for name in names:
+        land(tmp_path, name, "SERIES_CODE,2024-M01", "A,1")
+    records = scans.wide_records(LandingFolder(spark, str(tmp_path)).read())
+    assert rows_of(records, "file_name") == [(name,) for name in sorted(names)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == sorted(names)
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     content = f"{LONG_HEADER}\nA\t2024\tM01\t1\n"
     (tmp_path / "cu.data.1.gz").write_bytes(gzip.compress(content.encode()))
