@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketline.jobs.load import Batch, Merge, archive_batch, import_history, merge_batch
+from basketline.jobs.load import Batch, archive_batch, import_history, merge_batch
 from basketline.jobs.quarantine import quarantine_messages, read_log
 from basketline.jobs.refresh import Outputs
 from basketline.operators import events, revisions, traffic
@@ -44,11 +44,6 @@ def _backlog(tables: TableFolder, **history: DataFrame) -> tuple[Warehouse, Batc
     return warehouse, batch
 
 
-def _merge(warehouse: Warehouse, batch: Batch) -> Merge:
-    with warehouse.load("backlog") as load:
-        return merge_batch(warehouse, load, batch)
-
-
 def archive_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the backlog's first copies have been added to a copy of it."""
     tables = TableFolder(spark, data_dir)
@@ -61,7 +56,10 @@ def archive_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the backlog into a copy of the ledger, and report what became of each revision."""
     tables = TableFolder(spark, data_dir)
-    return _merge(*_backlog(tables, ledger=tables.ledger())).rows.select(
+    warehouse, batch = _backlog(tables, ledger=tables.ledger())
+    with warehouse.load("backlog") as load:
+        merge = merge_batch(warehouse, load, batch)
+    return merge.rows.select(
         "record_hash",
         "action",
         *OBSERVATION,
@@ -77,8 +75,13 @@ def refresh_changed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the metrics table, merge the backlog, and return the rows upserted to catch up."""
     tables, outputs = TableFolder(spark, data_dir), Outputs(spark, scratch_folder(spark, "outputs"))
     warehouse, batch = _backlog(tables, ledger=tables.ledger())
-    outputs.update_metrics(warehouse)
-    _merge(warehouse, batch)
+    with warehouse.load("backlog") as load:
+        # The merge is invisible until the load ends, so the first metrics are the stored ledger's.
+        concurrently(
+            spark,
+            lambda: outputs.update_metrics(warehouse),
+            lambda: merge_batch(warehouse, load, batch),
+        )
     changes = outputs.update_metrics(warehouse).where("action IS NOT NULL")
     return changes.select(*OBSERVATION, "action", *METRIC_COLUMNS, "old_pct_change_12m")
 
