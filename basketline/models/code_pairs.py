@@ -14,7 +14,7 @@ from basketline.models.neighbours import nearest_neighbours
 from basketline.models.vectors import CHANGE_CLIP, centred, pack
 from basketline.operators import cells
 from basketline.operators.calendar import monthly_changes, only_levels
-from basketline.operators.skew import lookup, top_per_group
+from basketline.operators.skew import first_per_group, lookup
 from basketline.schemas import CODE, LONG_SOURCE, SERIES, SOURCES
 from basketline.session import checkpoint
 from basketline.sources.landing import Landing
@@ -53,7 +53,7 @@ def describe_codes(landing: Landing, catalog: DataFrame) -> DataFrame:
     spellings = pack(changes, SERIES, "month_no", "change").toDF(*CODE, "months", "changes")
     fullest = [F.size("months").desc(), "source_series_id"]
     moves = checkpoint(
-        top_per_group(spellings.select("*", folded), same_but_case, fullest, 1, "choice")
+        first_per_group(spellings.select("*", folded), same_but_case, fullest)
         .join(known, same_but_case, "left")
         .select(*CODE, "months", "changes", "known_as", F.concat_ws(":", *CODE).alias("item"))
     )
@@ -137,7 +137,7 @@ def suggest_code_pairs(landing: Landing, catalog: DataFrame) -> DataFrame:
     ids = [f"{source}_series_id" for source in SOURCES]
     matches = scored.where(F.col("probability") > MIN_PROBABILITY)
     for code in ids:
-        matches = top_per_group(matches, [code], [F.desc("probability"), *ids], 1, "choice")
+        matches = first_per_group(matches, [code], [F.desc("probability"), *ids])
     matches = checkpoint(matches)
     name = F.concat_ws("_", F.lower("bls_series_id"), "category", F.lit("cpi"))
     return matches.join(_likely_category(matches, catalog), "bls_series_id", "left").select(

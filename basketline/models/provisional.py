@@ -22,11 +22,11 @@ BACKFILL_DAYS = 150
 
 def _first_releases(ledger: DataFrame) -> DataFrame:
     """Each observation's first row, and whether a second followed ``SOON``."""
-    order = ["created_at", "id"]
+    observation, order = ["date", *SERIES], ["created_at", "id"]
     released = F.unix_micros("created_at")
-    follow_up = F.lead(released).over(Window.partitionBy(*OBSERVATION[::-1]).orderBy(*order))
+    follow_up = F.lead(released).over(Window.partitionBy(*observation).orderBy(*order))
     return (
-        top_per_group(ledger, OBSERVATION[::-1], order, 2, "revision_no")
+        top_per_group(ledger, observation, order, 2, "revision_no")
         .withColumns(
             {"released": released, "soon": F.coalesce(follow_up - released <= SOON, F.lit(False))}
         )

@@ -17,7 +17,7 @@ from basketline.functions.evaluation import evaluated_once
 from basketline.functions.numbers import is_decimal, round_text
 from basketline.functions.text import strip
 from basketline.operators import scans
-from basketline.operators.skew import lookup, top_per_group
+from basketline.operators.skew import first_per_group, lookup
 from basketline.schemas import CODE, EVENT_FIELDS, LONG_SOURCE, STANDARD_LABELS, TOPICS
 from basketline.sources.landing import Landing
 
@@ -60,8 +60,7 @@ def attach_catalog(rows: DataFrame, catalog: DataFrame, how: str = "left") -> Da
 
 def first_record_per_code(records: DataFrame) -> DataFrame:
     """Of a wide file's records with the same code, the first."""
-    keys = ["file_id", "source_series_id"]
-    return top_per_group(records, keys, ["line_no"], 1, "copy").drop("copy")
+    return first_per_group(records, ["source_series_id", "file_id"], ["line_no"])
 
 
 def parse_cells(cells: DataFrame) -> DataFrame:

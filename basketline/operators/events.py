@@ -1,7 +1,7 @@
 """From messages to validated, cleaned and hashed events.
 
-``decode``, ``validate`` and ``normalize`` are stateless projections, and work the same on a batch
-and on a stream.
+``decode``, ``validate`` and ``normalize`` keep no state, and work the same on a batch and on a
+stream.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from basketline.functions.evaluation import evaluated_once
 from basketline.functions.numbers import is_decimal, parse_int, round_text
 from basketline.functions.payloads import parse_plain, parse_scalars, plain_texts, scalar_texts
 from basketline.functions.text import clean_label, strip
-from basketline.operators.skew import fanned_out, on_all_cores, top_per_group
+from basketline.operators.skew import first_per_group, on_all_cores
 from basketline.schemas import DELIVERY, EVENT_FIELDS, SOURCES
 
 MAX_CATEGORY_LENGTH = 100
@@ -28,8 +28,7 @@ class RejectedInputError(ValueError):
 
 def distinct_deliveries(messages: DataFrame) -> DataFrame:
     """Each message once, however often it was delivered."""
-    by_offset = fanned_out(messages, "msg_offset")
-    return top_per_group(by_offset, DELIVERY, ["sent_at"], 1, "copy").drop("copy")
+    return first_per_group(messages, DELIVERY, ["sent_at"])
 
 
 def decode_payload(rows: DataFrame) -> DataFrame:

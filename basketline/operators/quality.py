@@ -148,7 +148,7 @@ def payload_field_profile(archive: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that each source has sent, how often and when."""
     entry = F.col("entry")
     return (
-        on_all_cores(archive, "id")
+        on_all_cores(archive)
         .select("*", evaluated_once(parsed=parse_fields(F.col("raw_payload_json"))))
         .withColumn("entry", F.explode(field_entries(F.col("parsed"))))
         .withColumns({"field_name": field_name(entry), "json_type": json_type(entry)})

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from basketline.functions.text import clean_label
 from basketline.operators.events import HASHED_LEVEL, record_hash
-from basketline.operators.skew import lookup, top_per_group
-from basketline.schemas import ARCHIVE_KEY, CODE, OBSERVATION
+from basketline.operators.skew import first_per_group, lookup
+from basketline.schemas import CODE, OBSERVATION, SERIES
 
 # A known revision keeps what it was first seen with, except for the updated columns.
 KEPT_COLUMNS = [*CODE, "normalized_series", "category", "region", "date", "year", "month"]
@@ -32,13 +32,12 @@ def load_order() -> Column:
 
 def latest_revisions(ledger: DataFrame) -> DataFrame:
     """The whole ledger row that is current for each observation."""
-    newest_first = [F.desc("created_at"), F.desc("id")]
-    return top_per_group(ledger, OBSERVATION[::-1], newest_first, 1, "age").drop("age")
+    return first_per_group(ledger, ["date", *SERIES], [F.desc("created_at"), F.desc("id")])
 
 
 def first_of_each_hash(ledger: DataFrame) -> DataFrame:
     """Of ledger rows that share a ``record_hash``, the one loaded first."""
-    return top_per_group(ledger, ["record_hash"], ["created_at", "id"], 1, "copy").drop("copy")
+    return first_per_group(ledger, ["record_hash"], ["created_at", "id"])
 
 
 def current_values(ledger: DataFrame) -> DataFrame:
@@ -80,8 +79,8 @@ def as_archive_rows(events: DataFrame) -> DataFrame:
 
 def absent_from_archive(rows: DataFrame, archive: DataFrame) -> DataFrame:
     """Of ``as_archive_rows``, the first copy of each key that the archive lacks."""
-    first_copies = top_per_group(rows, ARCHIVE_KEY[::-1], ["arrival"], 1, "copy").drop("copy")
-    return first_copies.join(archive, ARCHIVE_KEY[::-1], "left_anti")
+    key = ["value", "date", *CODE]
+    return first_per_group(rows, key, ["arrival"]).join(archive, key, "left_anti")
 
 
 def sent_revisions(events: DataFrame) -> DataFrame:

@@ -209,6 +209,13 @@ def top_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """The first row of each group. Sorting is fastest with the most varied of ``keys`` first."""
+    return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+
+
 def numbered(rows: DataFrame, order: str, name: str, start: int) -> DataFrame:
     """Add unique numbers from ``start`` that rise with ``order``.
 

@@ -19,7 +19,7 @@ def validate_messages(spark: SparkSession, data_dir: str, strict: bool = False)
     """Quarantine the bad messages, and give every message its ``reject_reason`` or null."""
     messages, log_folder = TableFolder(spark, data_dir).messages(), scratch_folder(spark, "log")
     # Checking before deduplicating means that only the few bad payloads are ever shuffled.
-    bad = events.rejected(events.validate(events.decode(on_all_cores(messages, "msg_offset"))))
+    bad = events.rejected(events.validate(events.decode(on_all_cores(messages))))
     quarantine_messages(events.distinct_deliveries(bad), log_folder, strict)
     reasons = read_log(spark, REJECTED_MESSAGES, log_folder)
     verdicts = messages.select(*DELIVERY).distinct().join(reasons, DELIVERY, "left")

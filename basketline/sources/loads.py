@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketline.operators.skew import top_per_group
+from basketline.operators.skew import first_per_group
 from basketline.session import empty_frame, write_counted
 from basketline.sources import filesystem
 
@@ -108,7 +108,7 @@ class LoadedTables:
             changes = self._scan(table, upserts)
             rows = rows.join(changes, list(table.key), "left_anti")
             if len(upserts) > 1:
-                changes = top_per_group(changes, table.key, [F.desc("load")], 1, "age").drop("age")
+                changes = first_per_group(changes, table.key, [F.desc("load")])
             rows = rows.unionByName(changes)
         return rows.select(*table.columns)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from basketline.cli import QUERIES
@@ -60,10 +62,11 @@ def test_neither_the_quick_nor_the_careful_parse_is_repeated(plan_of):
     assert plan.count("from_json(StructField(items") == 1
 
 
-@pytest.mark.parametrize("name", ["latest_revision", "top_movers", "first_series_row"])
+@pytest.mark.parametrize(
+    "name", ["latest_revision", "top_movers", "first_series_row", "normalize_events"]
+)
 def test_ranks_are_limited_before_the_shuffle(plan_of, name):
-    lines = plan_of(name).splitlines()
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(name))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
