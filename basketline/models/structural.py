@@ -19,7 +19,10 @@ from basketline.schemas import SERIES
 
 MIN_LEVELS = 36
 OUTLIER_T_VALUE = 4.0
+MAX_OUTLIER_SHARE = 0.2
 MAX_FIT_STEPS = 25
+# The fit has settled when scaling a variance would move the deviance by less than this.
+FIT_TOLERANCE = 0.05
 # Where the search starts: the relative variances of level, slope, season, yearly wave and noise.
 START_VARIANCES = (1.0, 0.01, 0.02, 0.02, 0.3)
 # Deviations below this, in logs, are rounding.
@@ -41,6 +44,7 @@ def _contrasts(design: np.ndarray) -> np.ndarray:
 
 
 def _precision(covariance: np.ndarray, contrasts: np.ndarray) -> np.ndarray:
+    """The inverse of ``covariance`` within ``contrasts``; it is blind to the fixed effects."""
     return contrasts @ np.linalg.solve(contrasts.T @ covariance @ contrasts, contrasts.T)
 
 
@@ -55,7 +59,7 @@ def _fit_variances(logs: np.ndarray, parts: np.ndarray, contrasts: np.ndarray) -
         weighted = inverse @ observed
         expected = parts.reshape(len(parts), -1) @ inverse.ravel()
         explained = np.maximum(parts @ weighted @ weighted, 0)
-        settled = np.abs(variances * (explained - expected)).max() < 0.05
+        settled = np.abs(variances * (explained - expected)).max() < FIT_TOLERANCE
         variances = variances * explained / np.maximum(expected, 1e-300)
         variances = np.maximum(variances, variances.max() * 1e-8)
         if settled:
@@ -69,7 +73,7 @@ def _find_outliers(logs: np.ndarray, precision: np.ndarray, shapes: np.ndarray)
     evidence = shapes.T @ precision @ logs
     overlap = shapes.T @ precision @ shapes
     usable_from = 1e-8 * overlap.diagonal().max()
-    while len(found) < len(logs) // 5:
+    while len(found) < int(MAX_OUTLIER_SHARE * len(logs)):
         usable = overlap.diagonal() > usable_from
         strength = np.where(usable, overlap.diagonal(), np.inf)
         score = np.abs(evidence) / np.sqrt(strength)
@@ -109,6 +113,7 @@ def _decompose(months: np.ndarray, levels: np.ndarray) -> tuple:
     seasons -= 1 / seasons.shape[1]
     line = np.column_stack([np.ones(size), time / time[-1]])
     regular = np.hstack([line, seasons])
+    # What an outlier can look like: a spike at each date, then a shift from each date on.
     shapes = np.hstack([np.eye(size), np.tri(size)])
     parts, unexplained = _covariances(time, seasons), _contrasts(regular)
 

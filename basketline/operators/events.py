@@ -130,7 +130,7 @@ def message_events(messages: DataFrame) -> DataFrame:
 
 def archived_events(archive: DataFrame) -> DataFrame:
     """The archive's payloads that today's rules accept, cleaned again and in their load order."""
-    replayed = on_all_cores(archive, "id").select(
+    replayed = on_all_cores(archive).select(
         F.col("raw_payload_json").alias("payload"),
         F.struct("created_at", "id", "source").alias("arrival"),
         F.lit(None).cast("bigint").alias("msg_offset"),

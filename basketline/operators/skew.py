@@ -50,10 +50,10 @@ def fanned_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
-def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Fan out a scan that has too few row groups for the cluster; leave a large one as it is."""
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few row groups for the cluster; leave a large one as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return fanned_out(scan, *keys) if _estimated_bytes(scan) < cores * BYTES_PER_CORE else scan
+    return scan.repartition(cores) if _estimated_bytes(scan) < cores * BYTES_PER_CORE else scan
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], at_most: int) -> Column | None:

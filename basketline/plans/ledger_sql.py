@@ -93,17 +93,21 @@ SERIES_LINEAGE = f"""
 WITH RECURSIVE uses AS (
     SELECT source, source_series_id, normalized_series FROM cpi_ledger
     UNION SELECT source, source_series_id, normalized_series FROM series_catalog),
-reach(origin, normalized_series) AS (
-    SELECT DISTINCT normalized_series, normalized_series FROM uses
-    UNION SELECT origin, b.normalized_series
-          FROM reach JOIN uses a USING (normalized_series)
-          JOIN uses b USING (source, source_series_id))
-SELECT origin AS normalized_series, * EXCLUDE (origin)
-FROM (SELECT origin, min(normalized_series) AS lineage,
-             count(DISTINCT normalized_series) AS name_count,
+owned AS (
+    SELECT normalized_series AS name,
+           min(normalized_series) OVER (PARTITION BY source, source_series_id) AS other
+    FROM uses),
+links AS (FROM owned UNION SELECT other, name FROM owned),
+reach(origin, name) AS (
+    SELECT name, name FROM links GROUP BY name HAVING name = min(other)
+    UNION SELECT origin, other FROM reach JOIN links USING (name)),
+named AS (SELECT name AS normalized_series, min(origin) AS lineage FROM reach GROUP BY 1)
+SELECT *
+FROM named
+JOIN (SELECT lineage, count(DISTINCT normalized_series) AS name_count,
              count(DISTINCT (source, source_series_id)) AS code_count,
              min(normalized_series) FILTER ({IN_CATALOG}) AS current_series
-      FROM reach JOIN uses USING (normalized_series) GROUP BY 1)
+      FROM named JOIN uses USING (normalized_series) GROUP BY 1) USING (lineage)
 """
 
 LEDGER_QUALITY_AUDIT = f"""
