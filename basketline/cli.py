@@ -238,6 +238,6 @@ def main(argv: Sequence[str] | None = None) -> int:
             _deliver(QUERIES[args.name](spark, args.tables), args.out)
             return 0
         return args.run(Site(spark, args), args) or 0
-    except (AnalysisException, FileNotFoundError, RejectedInputError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, RejectedInputError) as error:
         print(f"basketline {args.command}: {error}", file=sys.stderr)
         return 1

@@ -11,9 +11,19 @@ from pyspark.sql.types import StructType
 from basketline.operators.reports import MONTH_COLUMNS
 from basketline.schemas import LEVEL
 from basketline.session import write_counted
+from basketline.sources import filesystem
 
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 _KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EXPORTED_NAMES = ("part-", "chart=", "_", ".")
+
+
+def _replaceable(spark: SparkSession, path: str) -> str:
+    """``path``, provided that overwriting it would lose nothing but an earlier export."""
+    for name in filesystem.list_names(spark, path):
+        if not name.startswith(_EXPORTED_NAMES):
+            raise FileExistsError(f"{path}/{name} is not part of an export; move it elsewhere.")
+    return path
 
 
 @dataclass(frozen=True)
@@ -37,7 +47,7 @@ class Report:
 
         The part files, taken in name order, are the sorted report. Each has the header.
         """
-        path = f"{folder}/{self.name}"
+        path = _replaceable(rows.sparkSession, f"{folder}/{self.name}")
         return write_counted(
             self.arrange(rows),
             lambda writer: writer.csv(path, "overwrite", **_CSV, **_KEEP_PADDING),
@@ -91,12 +101,13 @@ def write_charts(datasets: DataFrame, folder: str) -> int:
     buckets that are sorted by series: a reader of one series opens one bucket and, by Parquet's
     statistics, only the row groups that hold it.
     """
+    path = _replaceable(datasets.sparkSession, f"{folder}/charts")
     layout = ["chart", "series_bucket"]
     bucketed = datasets.withColumn("series_bucket", _chart_bucket(F.col("normalized_series")))
     return write_counted(
         bucketed.orderBy(*layout, "normalized_series", "source", "position"),
         lambda writer: writer.option("partitionOverwriteMode", "static").parquet(
-            f"{folder}/charts", "overwrite", layout
+            path, "overwrite", layout
         ),
     )["rows"]
 

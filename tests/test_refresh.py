@@ -15,7 +15,7 @@ from basketline.operators.metrics import inflation_metrics
 from basketline.session import small_frame
 from basketline.sources.exports import SUMMARY_REPORT, WIDE_REPORT
 from basketline.sources.warehouse import Warehouse
-from tests.support import ledger_of, messages_of, month, payload, rows_of, settings
+from tests.support import land, ledger_of, messages_of, month, payload, rows_of, settings
 
 # June of the first year is missing, and March is zero.
 GAPPED = [100, 101, 0, 103, 104, None, *range(106, 117)]
@@ -81,6 +81,13 @@ def test_reports_are_sorted_csv_and_a_rerun_replaces_them(spark, outputs, catalo
     assert outputs.charts().isEmpty()
 
 
+def test_an_export_never_overwrites_what_is_not_an_export(spark, tmp_path):
+    notes = land(tmp_path / SUMMARY_REPORT.name, "notes.txt", "keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        SUMMARY_REPORT.write(small_frame(spark, [], SUMMARY_REPORT.schema), str(tmp_path))
+    assert notes.exists()
+
+
 def test_awkward_names_survive_an_export(spark, tmp_path):
     names = ["", " ", " a ", "a,b", '"', 'a"b"', "a\nb", "a\r\nb", "\r", "\\", '\\"', "#", "é😀"]
     rows = sorted((name, "bls", 1, Decimal(-1), Decimal(0), None) for name in names)
