@@ -55,9 +55,10 @@ class Site:
         self.outputs = Outputs(spark, f"{self.root}/outputs")
         self.log_folder = f"{self.root}/log"
         if args.kafka:
-            self.topics = KafkaTopics(spark, args.kafka)
+            limit = {"maxOffsetsPerTrigger": str(args.batch_size)} if args.batch_size else {}
+            self.topics = KafkaTopics(spark, args.kafka, limit)
         else:
-            self.topics = MessageFolder(spark, f"{self.root}/topics")
+            self.topics = MessageFolder(spark, f"{self.root}/topics", args.batch_size)
 
     def stream_tables(self, stream: str) -> LoadedTables:
         return LoadedTables(self.spark, f"{self.root}/streams/{stream}")
@@ -182,12 +183,13 @@ def build_parser() -> argparse.ArgumentParser:
         "tables": {"help": "a folder with one Parquet table per name"},
         "--strict": {"action": "store_true", "help": "fail on bad input, do not quarantine it"},
         "--once": {"action": "store_true", "help": "stop when caught up"},
+        "--batch-size": {"type": int, "help": "most message files, or Kafka messages, per batch"},
         "--out": {"help": "write all rows here as Parquet; default: print the first few"},
     }
 
     def job(run: Callable, *arguments: str) -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, batch_size=None)
         command.add_argument("--root", required=True, help="where topics, tables and outputs go")
         command.add_argument("--catalog", help="a Parquet or CSV catalog; default: six US series")
         command.add_argument("--kafka", metavar="SERVERS", help="use Kafka, not ROOT/topics")
@@ -203,10 +205,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--category", default=schemas.DEFAULT_CATEGORY)
     command.add_argument("--refresh", action="store_true", help="also consume it, and refresh")
     job(_load, "landing", "--strict")
-    command = job(_consume, "--once", "--strict")
+    command = job(_consume, "--once", "--strict", "--batch-size")
     command.add_argument("--refresh", choices=["metrics", "reports"], help="after each load")
     job(_watch, "landing", "--once")
-    command = job(_follow, "--once")
+    command = job(_follow, "--once", "--batch-size")
     command.add_argument("stream", choices=STREAM_RESULTS)
     command.add_argument("--known", metavar="TABLES", help="the ledger before the first message")
     job(_refresh)

@@ -68,6 +68,11 @@ def rename(spark: SparkSession, old: str, new: str) -> None:
         raise OSError(f"Could not rename {old} to {new}")
 
 
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    hadoop, target = resolve(spark, path)
+    hadoop.setTimes(target, epoch_millis, -1)
+
+
 def copy(spark: SparkSession, original: str, new: str) -> None:
     """Copy one file, leaving the original in place."""
     tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")

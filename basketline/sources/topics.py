@@ -6,11 +6,13 @@ Both kinds take frames with ``topic``, ``msg_key``, ``payload``, ``sent_at`` and
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from basketline import schemas
 from basketline.operators.skew import numbered
@@ -22,32 +24,40 @@ from basketline.sources import filesystem
 class MessageFolder:
     """Topics kept as Parquet files, for one publisher at a time.
 
-    A publishing run is written under a hidden name and then renamed, so that a consumer takes all
-    of it into one batch and never sees a later message before an earlier one.
+    A publishing run is written under a hidden name and then renamed, so it appears all at once. Its
+    files are dated in the order of their offsets, which is the order in which a stream takes them.
+    A consumer thus never sees a later message before an earlier one, even if ``files_per_batch``
+    makes it work through a backlog in several batches.
     """
 
     spark: SparkSession
     path: str
+    files_per_batch: int | None = None
 
-    def _next_offset(self) -> int:
-        runs = filesystem.list_names(self.spark, self.path)
-        ends = [int(name.removeprefix("through-")) for name in runs if name.startswith("through-")]
-        return max(ends, default=-1) + 1
+    def _position(self) -> tuple[int, int]:
+        """The last offset and file time so far. Each run's name carries its own."""
+        names = filesystem.list_names(self.spark, self.path)
+        runs = (name.split("-")[1:] for name in names if name.startswith("through-"))
+        return max(((int(offset), int(millis)) for offset, millis in runs), default=(-1, 0))
 
     def publish(self, messages: DataFrame) -> int:
         """Append messages, with offsets that rise with ``arrival``; return their number."""
-        start = self._next_offset()
+        last_offset, millis = position = self._position()
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        rows = numbered(messages, "arrival", "msg_offset", start)
+        rows = numbered(messages, "arrival", "msg_offset", last_offset + 1)
         written = write_counted(
             rows.select("msg_offset", "topic", "msg_key", "payload", "sent_at"),
             lambda writer: writer.parquet(pending),
             last=F.max("msg_offset"),
         )
-        if self._next_offset() != start:
+        if not written["rows"]:
+            return 0
+        for name in filesystem.list_names(self.spark, pending):
+            millis = max(millis + 1, time.time_ns() // 1_000_000)
+            filesystem.set_modified(self.spark, f"{pending}/{name}", millis)
+        if self._position() != position:
             raise RuntimeError(f"Another publisher wrote to {self.path}; publish again.")
-        if written["rows"]:
-            filesystem.rename(self.spark, pending, f"{self.path}/through-{written['last']:019d}")
+        filesystem.rename(self.spark, pending, f"{self.path}/through-{written['last']}-{millis}")
         return written["rows"]
 
     def read(self) -> DataFrame:
@@ -56,9 +66,10 @@ class MessageFolder:
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest."""
-        return self._load(self.spark.readStream)
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return self._load(self.spark.readStream.options(**limit))
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         filesystem.make_folder(self.spark, self.path)
         files = reader.schema(schemas.MESSAGES).option("recursiveFileLookup", True)
         return files.parquet(self.path).withColumn("msg_partition", F.lit(0))

@@ -20,7 +20,7 @@ def test_a_working_day(spark, tmp_path, capsys):
     assert "nothing_sent" in run("upload", wide, status=1)
     assert "success=True" in run("upload", wide, "--category", "education")
     assert "2 events processed" in run("consume", "--once", "--refresh", "metrics")
-    run("follow", "revisions", "--once")
+    run("follow", "revisions", "--once", "--batch-size", 1)
     for table in ("revisions", "raw_archive", "inflation_metrics"):
         assert "130.0000" in run("show", table)
     unneeded = run("compact")

@@ -34,6 +34,7 @@ from tests.support import (
     payload,
     revision,
     rows_of,
+    settings,
 )
 
 
@@ -109,6 +110,24 @@ def test_any_split_into_batches_gives_the_tables_of_one_load(
     assert warehouse.notes()["processed"] == at_once.notes()["processed"] == 401
 
 
+def test_a_backlog_is_worked_through_in_order_in_bounded_batches(spark, topics, results):
+    messages = spark.range(200).selectExpr(
+        "-id AS arrival", "'t' AS topic", "'k' AS msg_key", "'' AS payload", "now() AS sent_at"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert [topics.publish(messages) for _ in range(2)] == [200, 200]
+    batches = []
+    runner.start_stream(
+        MessageFolder(spark, topics.path, files_per_batch=3).stream(),
+        results,
+        "test",
+        lambda batch, _input_id: batches.append(rows_of(batch, "msg_offset")),
+        until_caught_up=True,
+    ).awaitTermination()
+    assert len(batches) == 6
+    assert [row for batch in batches for row in batch] == rows_of(topics.read(), "msg_offset")
+
+
 @pytest.mark.parametrize("failing", [ARCHIVE, LEDGER], ids=lambda table: table.name)
 def test_a_crash_between_the_tables_loses_and_doubles_nothing(
     spark, topics, warehouse, monkeypatch, failing
