@@ -19,7 +19,7 @@ from basketline.jobs.refresh import METRICS, Outputs
 from basketline.operators.events import RejectedInputError
 from basketline.plans import analysis, files, ledger, messages, modelling, reports, steps
 from basketline.session import build_session, empty_frame
-from basketline.sources.catalog import read_catalog
+from basketline.sources.catalog import CatalogError, read_catalog
 from basketline.sources.landing import LandingFolder
 from basketline.sources.loads import LoadedTables
 from basketline.sources.tables import TableFolder
@@ -42,6 +42,13 @@ STREAM_RESULTS = {
 }
 STREAM_TABLES = (*feeds.ALL_TABLES, *monitor.ALL_TABLES)
 WAREHOUSE_TABLES = {table.name: table for table in ALL_TABLES}
+USER_ERRORS = (
+    AnalysisException,
+    CatalogError,
+    FileExistsError,
+    FileNotFoundError,
+    RejectedInputError,
+)
 
 
 class Site:
@@ -107,13 +114,17 @@ def _load(site: Site, args: argparse.Namespace) -> int:
 
 def _consume(site: Site, args: argparse.Namespace) -> None:
     """Keep the warehouse up with both topics."""
-    after_load = {
-        "metrics": lambda: site.outputs.update_metrics(site.warehouse),
-        "reports": lambda: site.outputs.refresh(site.warehouse, site.catalog),
-    }.get(args.refresh)
-    stream = consumer.consume(site.topics, site.warehouse, args.once, args.strict, after_load)
+    job, options = (site.topics, site.warehouse), (args.once, args.strict)
+    if args.refresh == "metrics":
+        stream = consumer.consume_into_metrics(*job, site.outputs, *options)
+    elif args.refresh == "reports":
+        stream = consumer.consume_into_reports(*job, site.outputs, site.catalog, *options)
+    else:
+        stream = consumer.consume(*job, *options)
     stream.awaitTermination()
     print(f"{site.warehouse.notes().get('processed', 0)} events processed in all")
+    if args.refresh and not site.outputs.is_current(site.warehouse):
+        print("The metrics are behind the ledger; run refresh.")
 
 
 def _watch(site: Site, args: argparse.Namespace) -> None:
@@ -240,6 +251,6 @@ def main(argv: Sequence[str] | None = None) -> int:
             _deliver(QUERIES[args.name](spark, args.tables), args.out)
             return 0
         return args.run(Site(spark, args), args) or 0
-    except (AnalysisException, FileExistsError, FileNotFoundError, RejectedInputError) as error:
+    except USER_ERRORS as error:
         print(f"basketline {args.command}: {error}", file=sys.stderr)
         return 1

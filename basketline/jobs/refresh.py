@@ -41,6 +41,10 @@ class Outputs:
         """The stored metrics; empty before the first refresh."""
         return self.tables.read(METRICS)
 
+    def is_current(self, warehouse: Warehouse) -> bool:
+        """Whether the metrics take in every finished load of the warehouse."""
+        return self.tables.notes().get(_LEDGER_LOADS) == len(warehouse.loads())
+
     def refresh_metrics(self, ledger: DataFrame) -> None:
         """Replace the metrics table. If that fails, say on an overflow, the old one stays."""
         self._replace(ledger, ledger_loads=None)

@@ -134,8 +134,11 @@ def upload_and_refresh(
         is_later = landing_order("arrival.") > F.lit(last_success).cast("array<bigint>")
         deliver(messages.where(~is_later))
         messages = messages.where(is_later)
-    if last_success is not None or not outputs.tables.loads():
-        outputs.refresh(warehouse, catalog)
-    deliver(messages)
-    uploads.record(log_folder)
+    try:
+        if last_success is not None or not outputs.tables.loads():
+            outputs.refresh(warehouse, catalog)
+    finally:
+        # A failed refresh must cost neither the later uploads nor the audit.
+        deliver(messages)
+        uploads.record(log_folder)
     return uploads.audit

@@ -11,10 +11,12 @@ from basketline.functions.numbers import percent_change
 from basketline.operators.revisions import INSERTED, UPDATED, current_values
 from basketline.schemas import LEVEL, METRIC_COLUMNS, OBSERVATION, SERIES
 
+OVERFLOW_MESSAGE = "Percent change out of range for"
+
 
 def _stored_change(base: str) -> Column:
     """The change from ``base``. One too large to store is an error, with or without ANSI mode."""
-    message = F.concat_ws(" ", F.lit("Percent change out of range for"), *OBSERVATION)
+    message = F.concat_ws(" ", F.lit(OVERFLOW_MESSAGE), *OBSERVATION)
     return F.coalesce(
         percent_change(F.col("value"), F.col(base)).try_cast(LEVEL),
         F.when(F.col(base) != 0, F.raise_error(message)).cast(LEVEL),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketline import schemas
 from basketline.session import small_frame
@@ -34,11 +35,24 @@ def default_catalog(spark: SparkSession) -> DataFrame:
     return small_frame(spark, rows, schemas.CATALOG)
 
 
+class CatalogError(ValueError):
+    """A catalog that would lose or multiply events."""
+
+
 def read_catalog(spark: SparkSession, path: str | None = None) -> DataFrame:
-    """The catalog in a Parquet table or a CSV file with a header; without a path, the default."""
+    """The catalog in a Parquet table or a CSV file with a header; without a path, the default.
+
+    Each source and code must have exactly one row, with every field filled.
+    """
     if path is None:
         return default_catalog(spark)
     reader = spark.read.schema(schemas.CATALOG)
     if path.endswith(".csv"):
-        return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-    return reader.parquet(path)
+        catalog = reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    else:
+        catalog = reader.parquet(path)
+    has_gap = " OR ".join(f"{name} IS NULL" for name in catalog.columns)
+    codes = catalog.groupBy(*schemas.CODE).agg(F.expr(f"count(*) > 1 OR any({has_gap}) AS faulty"))
+    for source, code, _ in codes.where("faulty").take(1):
+        raise CatalogError(f"{path} has a repeated or incomplete entry for {source} {code}.")
+    return catalog

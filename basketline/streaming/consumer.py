@@ -6,17 +6,23 @@ warehouse's own tables, so no result depends on batch sizes, replays or restarts
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from functools import partial
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from basketline.jobs.load import load_messages
 from basketline.jobs.refresh import Outputs
+from basketline.operators.metrics import OVERFLOW_MESSAGE
 from basketline.sources.topics import Topics
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.runner import start_stream
 
+logger = logging.getLogger(__name__)
+
 
 def consume(
     topics: Topics,
@@ -41,13 +47,29 @@ def consume(
     )
 
 
+def _unless_overflowing(refresh: Callable[..., object], *arguments: object) -> None:
+    """Refresh, or on an overflow keep the earlier outputs and log why.
+
+    Failing the stream would also keep out the message that corrects the absurd value.
+    """
+    try:
+        refresh(*arguments)
+    except PySparkException as error:
+        if OVERFLOW_MESSAGE not in str(error):
+            raise
+        logger.error("The outputs stay as they were: %s", error)
+
+
 def consume_into_metrics(
-    topics: Topics, warehouse: Warehouse, outputs: Outputs, until_caught_up: bool = False
+    topics: Topics,
+    warehouse: Warehouse,
+    outputs: Outputs,
+    until_caught_up: bool = False,
+    strict: bool = False,
 ) -> StreamingQuery:
     """``consume``, and after each load upsert the metrics of the series that it touched."""
-    return consume(
-        topics, warehouse, until_caught_up, after_load=lambda: outputs.update_metrics(warehouse)
-    )
+    update = partial(_unless_overflowing, outputs.update_metrics, warehouse)
+    return consume(topics, warehouse, until_caught_up, strict, update)
 
 
 def consume_into_reports(
@@ -56,8 +78,8 @@ def consume_into_reports(
     outputs: Outputs,
     catalog: DataFrame,
     until_caught_up: bool = False,
+    strict: bool = False,
 ) -> StreamingQuery:
     """``consume``, and after each finished load replace the metrics, reports and charts."""
-    return consume(
-        topics, warehouse, until_caught_up, after_load=lambda: outputs.refresh(warehouse, catalog)
-    )
+    refresh = partial(_unless_overflowing, outputs.refresh, warehouse, catalog)
+    return consume(topics, warehouse, until_caught_up, strict, refresh)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from basketline.cli import main
 from tests.support import LONG_HEADER, land, rows_of
 
+CATALOG_HEADER = "source,source_series_id,category,label,normalized_series"
+
 
 def test_a_working_day(spark, tmp_path, capsys):
     def run(*arguments, root="site", status=0):
@@ -38,14 +42,20 @@ def test_a_working_day(spark, tmp_path, capsys):
 
 
 def test_a_catalog_of_ones_own(spark, tmp_path):
-    header = "source,source_series_id,category,label,normalized_series"
-    catalog = land(tmp_path, "catalog.csv", header, 'bls,X1,fuel,"Fuel, all",fuel_cpi')
+    catalog = land(tmp_path, "catalog.csv", CATALOG_HEADER, 'bls,X1,fuel,"Fuel, all",fuel_cpi')
     land(tmp_path / "in", "cu.data.1", LONG_HEADER, "X1\t2024\tM01\t1", "CUSR0000SA0\t2024\tM01\t2")
     main(["watch", f"{tmp_path}/in", "--once", f"--root={tmp_path}", f"--catalog={catalog}"])
     ledger = spark.read.parquet(f"{tmp_path}/warehouse/cpi_ledger")
     assert rows_of(ledger, "normalized_series") == [("fuel_cpi",)]
 
 
+@pytest.mark.parametrize("entry", ["bls,X1,rent,Rent,rent_cpi", "bls,X2,rent,Rent,"])
+def test_a_faulty_catalog_is_refused(spark, tmp_path, capsys, entry):
+    catalog = land(tmp_path, "catalog.csv", CATALOG_HEADER, "bls,X1,fuel,Fuel,fuel_cpi", entry)
+    assert main(["refresh", f"--root={tmp_path}", f"--catalog={catalog}"]) == 1
+    assert "repeated or incomplete entry for bls X" in capsys.readouterr().err
+
+
 def test_mistakes_are_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["upload", f"{tmp_path}/gone_IMF.csv", f"--root={tmp_path}"]) == 1
     assert "There is no file" in capsys.readouterr().err

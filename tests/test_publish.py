@@ -9,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from basketline.jobs import upload
 from basketline.jobs.publish import PublishResult, publish_files
@@ -146,6 +147,15 @@ def test_only_a_successful_upload_brings_a_refresh(spark, job, inbox, tmp_path):
     assert outputs.metrics().count() == 2
 
 
+def test_an_upload_is_audited_even_if_its_refresh_fails(spark, job, inbox, tmp_path):
+    leap = ("CUSR0000SA0\t2024\tM01\t0.0001", "CUSR0000SA0\t2024\tM02\t1000")
+    land(inbox, "cu.data.1", LONG_HEADER, *leap)
+    targets = Warehouse(spark, f"{tmp_path}/warehouse"), Outputs(spark, f"{tmp_path}/outputs")
+    with pytest.raises(PySparkException, match="out of range"):
+        upload.upload_and_refresh(*job, *targets)
+    assert rows_of(read_log(spark, upload.UPLOAD_AUDIT, job[3]), "sent_count") == [(2,)]
+
+
 def test_kafka_records_keep_each_key_in_order_and_read_back(spark):
     rows = [("t", f"key {at % 3}", f"é{at}", at) for at in reversed(range(30))]
     sent = small_frame(spark, rows, "topic string, msg_key string, payload string, arrival int")

@@ -173,6 +173,19 @@ def test_metrics_are_right_after_every_batch(spark, topics, warehouse, outputs):
     assert outputs.metrics().where(F.col("date") == month(3)).first().value == 90
 
 
+def test_an_absurd_value_delays_the_metrics_but_not_its_correction(
+    spark, topics, warehouse, outputs, caplog
+):
+    import_history(warehouse, ledger_of(spark, us_all_items_cpi=[1000, 1000]))
+    outputs.update_metrics(warehouse)
+    for offset, (value, is_current, change) in enumerate([(0.0001, False, 0), (800, True, 25)]):
+        send(topics, offset, value, date=str(month(0)))
+        consumer.consume_into_metrics(topics, warehouse, outputs, True).awaitTermination()
+        assert outputs.is_current(warehouse) == is_current
+        assert rows_of(outputs.metrics(), "pct_change_1m") == [(None,), (change,)]
+    assert "out of range for bls us_all_items_cpi" in caplog.text
+
+
 def test_a_period_revised_downward_leaves_the_top_list(spark, topics, warehouse, outputs, catalog):
     import_history(warehouse, ledger_of(spark, us_all_items_cpi=[100] * 12 + [*range(101, 111)]))
     for offset, (value, listed) in enumerate([(150, range(13, 23)), (99, range(12, 22))]):
@@ -204,6 +217,17 @@ def test_the_watcher_loads_each_file_once_in_landing_order(spark, warehouse, cat
     assert len(list((tmp_path / "in").iterdir())) == 4
 
 
+def test_the_watcher_goes_on_once_an_unreadable_file_is_mended(spark, warehouse, catalog, tmp_path):
+    folder, header = LandingFolder(spark, str(tmp_path / "in")), "SERIES_CODE,2024-M01"
+    # Deliberately broken quoting, made up for the test.
+    land(tmp_path / "in", "IMF.csv", header, '"USA.CPI._T.IX.M,140')
+    with pytest.raises(StreamingQueryException, match="Unclosed quote in IMF.csv"):
+        watch(folder, catalog, warehouse, until_caught_up=True).awaitTermination()
+    land(tmp_path / "in", "IMF.csv", header, "USA.CPI._T.IX.M,140")
+    watch(folder, catalog, warehouse, until_caught_up=True).awaitTermination()
+    assert rows_of(warehouse.ledger(), "value") == [(140,)]
+
+
 def test_each_new_revision_is_emitted_once(topics, stored, results):
     for first_offset, values in ((0, [100, 101, 101]), (3, [102, 101]), (0, [100, 101, 101, 102])):
         send(topics, first_offset, *values)
