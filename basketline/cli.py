@@ -187,6 +187,7 @@ def _deliver(result: DataFrame, out: str | None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, named and described by its function."""
     parser = argparse.ArgumentParser(prog="basketline")
     commands = parser.add_subparsers(dest="command", required=True)
     shared = {
@@ -238,6 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     if args.command == "queries":
         for name, query in QUERIES.items():

@@ -104,10 +104,12 @@ def field_entries(parsed: Column) -> Column:
 
 
 def field_name(entry: Column) -> Column:
+    """The unescaped name of one of ``field_entries``."""
     return _unmarked(entry["key"])
 
 
 def json_type(entry: Column) -> Column:
+    """The JSON type of one of ``field_entries``. A quoted number is a string."""
     text = entry["value"]
     return (
         F.when(text.isNull(), "null")

@@ -46,6 +46,7 @@ class Batch:
 
     @classmethod
     def of(cls, decoded: DataFrame) -> Batch:
+        """Check and clean ``decoded``, noting its counts and its dates as days since 1970."""
         rows, seen = checkpoint_counted(
             events.inspect(decoded),
             rejected=F.count("reject_reason"),

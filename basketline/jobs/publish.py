@@ -19,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PublishResult:
+    """How many cells were published and rejected, and the named files that were not there."""
+
     published: int
     rejected: int
     missing_files: tuple[str, ...]

@@ -20,6 +20,7 @@ def append_log(rows: DataFrame, table: Table, log_folder: str) -> int:
 
 
 def read_log(spark: SparkSession, table: Table, log_folder: str) -> DataFrame:
+    """Everything that ``append_log`` has written to the table."""
     return spark.read.schema(table.schema).parquet(f"{log_folder}/{table.name}")
 
 

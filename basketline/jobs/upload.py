@@ -54,6 +54,7 @@ class _Uploads:
         return cells.to_messages(self.judged, cells.BY_LANDING)
 
     def record(self, log_folder: str) -> None:
+        """Append the bad cells and the audit to their logs."""
         concurrently(
             self.audit.sparkSession,
             lambda: quarantine_cells(self.judged, log_folder),

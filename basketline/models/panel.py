@@ -20,6 +20,38 @@ from basketline.operators.cross_section import in_categories
 from basketline.schemas import SERIES
 
 
+def _multiply_out(keys: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each batch's share of its groups' matrices, as the cells of the upper triangle.
+
+    The diagonal cells also carry the month's number of series and sum of amounts.
+    """
+    for batch in batches:
+        for key, series in batch.groupby(keys):
+            months, weights = dense(series.month_no, series.weight)
+            at = np.searchsorted(months, np.concatenate(list(series.month_no)))
+            totals = np.bincount(at, np.concatenate(list(series.amount)))
+            row, column = np.triu_indices(len(months))
+            cells = {
+                "month_no": months[row],
+                "other": months[column],
+                "product": (weights.T @ weights)[row, column],
+                "series_count": np.bincount(at)[row] * (row == column),
+                "total": totals[row] * (row == column),
+            }
+            yield pd.DataFrame({**dict(zip(keys, key)), **cells})
+
+
+def _finish(keys: list[str], solve: Callable[..., dict], cells: pd.DataFrame) -> pd.DataFrame:
+    """Assemble one group's summed matrix and solve it."""
+    diagonal = cells[cells.month_no == cells.other].sort_values("month_no")
+    months = diagonal.month_no.to_numpy()
+    row, column = np.searchsorted(months, cells.month_no), np.searchsorted(months, cells.other)
+    products = np.zeros((len(months), len(months)))
+    products[row, column] = products[column, row] = cells["product"]
+    solved = solve(products, diagonal.total.to_numpy())
+    return diagonal[[*keys, "month_no", "series_count"]].assign(**solved)
+
+
 def _solve_panel(
     vectors: DataFrame, keys: list[str], solve: Callable[..., dict], results: str
 ) -> DataFrame:
@@ -28,42 +60,16 @@ def _solve_panel(
     ``vectors`` has one row per series, with the arrays ``month_no``, ``weight`` and ``amount``.
     ``solve`` gets the summed outer products of the weights and the summed amounts.
     """
-    key_schema = ", ".join(f"{name} string" for name in keys)
-
-    def multiply_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, series in batch.groupby(keys):
-                months, weights = dense(series.month_no, series.weight)
-                at = np.searchsorted(months, np.concatenate(list(series.month_no)))
-                totals = np.bincount(at, np.concatenate(list(series.amount)))
-                row, column = np.triu_indices(len(months))
-                sums = {
-                    "month_no": months[row],
-                    "other": months[column],
-                    "product": (weights.T @ weights)[row, column],
-                    "series_count": np.bincount(at)[row] * (row == column),
-                    "total": totals[row] * (row == column),
-                }
-                yield pd.DataFrame({**dict(zip(keys, key)), **sums})
-
-    def finish(key, sums):
-        diagonal = sums[sums.month_no == sums.other].sort_values("month_no")
-        months = diagonal.month_no.to_numpy()
-        row, column = np.searchsorted(months, sums.month_no), np.searchsorted(months, sums.other)
-        products = np.zeros((len(months), len(months)))
-        products[row, column] = products[column, row] = sums["product"]
-        solved = solve(products, diagonal.total.to_numpy())
-        return diagonal[[*keys, "month_no", "series_count"]].assign(**solved)
-
-    partial = "month_no int, other int, product double, series_count bigint, total double"
+    month = ", ".join([*(f"{name} string" for name in keys), "month_no int", "series_count bigint"])
+    cell = f"{month}, other int, product double, total double"
     solved = (
         vectors.select(*keys, "month_no", "weight", "amount")
         .sortWithinPartitions(*keys)
-        .mapInPandas(multiply_out, f"{key_schema}, {partial}")
+        .mapInPandas(lambda batches: _multiply_out(keys, batches), cell)
         .groupBy(*keys, "month_no", "other")
         .agg(*(F.sum(name).alias(name) for name in ("product", "series_count", "total")))
         .groupBy(*keys)
-        .applyInPandas(finish, f"{key_schema}, month_no int, series_count bigint, {results}")
+        .applyInPandas(lambda cells: _finish(keys, solve, cells), f"{month}, {results}")
     )
     dated = solved.withColumn("month_no", month_start(F.col("month_no")))
     return dated.withColumnRenamed("month_no", "date")

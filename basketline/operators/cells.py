@@ -32,14 +32,17 @@ BY_LANDING = ("landed_at", "file_id")
 
 
 def is_annual() -> Column:
+    """Whether a long file's line is a year's average and not a month."""
     return F.col("period") == ANNUAL_PERIOD
 
 
 def is_missing() -> Column:
+    """Whether a long file's line says that there is no value."""
     return F.col("raw_value") == MISSING_VALUE
 
 
 def is_skipped() -> Column:
+    """Whether a cell is left out by design. In a wide file the same marks are errors."""
     return (F.col("source") == LONG_SOURCE) & (is_annual() | is_missing())
 
 
@@ -49,6 +52,7 @@ def is_chosen() -> Column:
 
 
 def with_outcome(cells: DataFrame, outcome: str) -> DataFrame:
+    """The judged cells with the given ``outcome``."""
     return cells.where(F.col("outcome") == outcome)
 
 

@@ -116,10 +116,12 @@ def inspect(decoded: DataFrame) -> DataFrame:
 
 
 def accepted(inspected: DataFrame) -> DataFrame:
+    """The rows that broke no rule."""
     return inspected.where(F.isnull("reject_reason"))
 
 
 def rejected(inspected: DataFrame) -> DataFrame:
+    """The rows that have a ``reject_reason``."""
     return inspected.where(F.isnotnull("reject_reason"))
 
 

@@ -73,6 +73,7 @@ class LoadedTables:
         return [name for name in receipts if name[0].isdigit()]
 
     def has_loaded(self, input_id: str) -> bool:
+        """Whether a load of this input has finished."""
         return any(name.endswith(f"-{input_id}") for name in self.loads())
 
     def notes(self) -> dict:
