@@ -19,6 +19,8 @@ from basketline.operators.skew import numbered
 from basketline.session import write_counted
 from basketline.sources import filesystem
 
+KAFKA_FORMAT = "kafka"
+
 
 @dataclass(frozen=True)
 class MessageFolder:
@@ -90,7 +92,7 @@ class KafkaTopics:
         """Send messages, each key's in ``arrival`` order; return their number."""
         return write_counted(
             to_kafka_records(messages),
-            lambda writer: writer.format("kafka").options(**self._options()).save(),
+            lambda writer: writer.format(KAFKA_FORMAT).options(**self._options()).save(),
         )["rows"]
 
     def stream(self) -> DataFrame:
@@ -102,7 +104,8 @@ class KafkaTopics:
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self._options(),
         }
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        reader = self.spark.readStream.format(KAFKA_FORMAT).options(**options)
+        return from_kafka_records(reader.load())
 
 
 Topics = MessageFolder | KafkaTopics

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -100,13 +102,20 @@ def test_the_wide_export_leaves_missing_months_empty(spark, tmp_path):
     assert csv_lines(tmp_path, WIDE_REPORT.name)[1:] == ["bls,cpi,2020,1.0000,,0.0000,,,,,,,,,"]
 
 
-def test_one_series_of_the_charts_is_read_alone(spark, outputs, catalog):
+def test_one_series_of_the_charts_is_read_alone(spark, outputs, catalog, capsys):
     names = [row.normalized_series for row in catalog.collect()]
     outputs.refresh_metrics(ledger_of(spark, **dict.fromkeys(names, GAPPED)))
     outputs.export_charts(catalog)
     one = outputs.charts("us_education_cpi")
     assert rows_of(one) == rows_of(outputs.charts().where("normalized_series = 'us_education_cpi'"))
     assert rows_of(one.groupBy("chart").count()) == [("index", 16), ("top", 3), ("yoy", 3)]
+    one.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*series_bucket#\d+ = \d", plan)
+    assert "EqualTo(normalized_series,us_education_cpi)" in plan
+    for part in Path(outputs.folder, "charts").rglob("*.parquet"):
+        stored = pq.read_table(part)["normalized_series"].to_pylist()
+        assert stored == sorted(stored)
 
 
 def test_an_update_upserts_only_the_rows_that_a_late_month_shifts(spark, outputs, tmp_path):

@@ -19,7 +19,7 @@ from basketline.session import small_frame
 from basketline.sources.landing import LandingFolder
 from basketline.sources.loads import Load, LoadedTables
 from basketline.sources.tables import TableFolder
-from basketline.sources.topics import MessageFolder
+from basketline.sources.topics import KafkaTopics, MessageFolder
 from basketline.sources.warehouse import ARCHIVE, LEDGER, Warehouse
 from basketline.streaming import consumer, feeds, monitor, runner
 from basketline.streaming.watcher import watch
@@ -128,6 +128,22 @@ def test_a_backlog_is_worked_through_in_order_in_bounded_batches(spark, topics,
     assert [row for batch in batches for row in batch] == rows_of(topics.read(), "msg_offset")
 
 
+def test_events_pass_through_the_kafka_adapter(spark, warehouse, tmp_path, monkeypatch):
+    # Parquet files stand in for the broker, and the test adds the columns that a broker would.
+    monkeypatch.setattr("basketline.sources.topics.KAFKA_FORMAT", "parquet")
+    sent, served = str(tmp_path / "sent"), str(tmp_path / "served")
+    messages = messages_of(spark, payload()).withColumnRenamed("msg_offset", "arrival")
+    assert KafkaTopics(spark, "nowhere", {"path": sent}).publish(messages) == 1
+    assigned = ("3 AS partition", "7L AS offset", "now() AS timestamp")
+    records = spark.read.parquet(sent)
+    records.selectExpr("topic", "binary(key)", "binary(value)", *assigned).write.parquet(served)
+    with settings(spark, {"spark.sql.streaming.schemaInference": "true"}):
+        kafka = KafkaTopics(spark, "nowhere", {"path": served})
+        consumer.consume(kafka, warehouse, until_caught_up=True).awaitTermination()
+    assert rows_of(warehouse.ledger(), "first_offset", "value") == [(7, 100.5)]
+    assert warehouse.notes()["offsets"] == {"cpi.raw.bls/3": 7}
+
+
 @pytest.mark.parametrize("failing", [ARCHIVE, LEDGER], ids=lambda table: table.name)
 def test_a_crash_between_the_tables_loses_and_doubles_nothing(
     spark, topics, warehouse, monkeypatch, failing

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -16,13 +17,14 @@ from basketline.operators.revisions import current_values
 from basketline.session import small_frame
 from basketline.sources.landing import LandingFolder
 from basketline.sources.tables import TableFolder
-from basketline.sources.warehouse import LEDGER, Warehouse
+from basketline.sources.warehouse import ALL_TABLES, LEDGER, Warehouse
 from tests.support import (
     LONG_HEADER,
     START,
     land,
     ledger_of,
     message_frame,
+    message_rows,
     messages_of,
     payload,
     revision,
@@ -82,6 +84,33 @@ def test_an_update_keeps_identity_and_a_redelivery_does_not_undo_it(spark, wareh
     assert rows_of(warehouse.ledger(), "id", "created_at", "units") == [(*identity, "points")]
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_random_histories_match_loading_one_event_at_a_time(spark, warehouse, seed):
+    chance, delivered, archive, ledger = random.Random(seed), [], {}, {}
+    # The first two values share a hash but differ at four places.
+    values = ["100.0000499", "100.0000501", "101", "101.00001", "102"]
+    for batch in range(5):
+        redelivered, payloads = chance.sample(delivered, min(3, len(delivered))), []
+        for offset in range(len(delivered), len(delivered) + 10):
+            code, day = chance.choice(["A", " A", "B"]), chance.choice(["2024-01-01", "2024-02-01"])
+            value, units, region = chance.choice(values), chance.choice("ab"), chance.choice("xy")
+            payloads.append(
+                payload(source_series_id=code, date=day, value=value, units=units, region=region)
+            )
+            stored, hashed = round(Decimal(value), 4), round(Decimal(value), 6)
+            archive.setdefault((code, day, stored), offset)
+            row = ledger.setdefault((code.strip(), day, hashed), [offset, None, None, region])
+            row[1:3] = stored, units
+        rows = message_rows(payloads, len(delivered))
+        load_messages(warehouse, message_frame(spark, rows + redelivered))
+        delivered += rows
+        if batch == 2:
+            warehouse.compact(*ALL_TABLES)
+    assert in_load_order(warehouse) == [tuple(row) for row in ledger.values()]
+    archived = rows_of(warehouse.archive(), "id", "first_offset")
+    assert [offset for _, offset in archived] == list(archive.values())
+
+
 def test_offsets_count_per_topic_and_partition_in_any_order(spark, warehouse):
     def processed(*places):
         rows = [(offset, topic, None, payload(), START, part) for topic, part, offset in places]
