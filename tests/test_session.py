@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +11,18 @@ import pytest
 from basketline import session
 from tests.support import settings
 
+APPLICATION = """
+import sys
+
+sys.path.insert(0, sys.argv[1])
+from basketline.plans.modelling import trend_cycle
+from basketline.session import build_session
+
+spark = build_session()
+print(spark.conf.get("spark.sql.session.timeZone"))
+print(trend_cycle(spark, sys.argv[2]).where("trend > 0").count())
+"""
+
 
 def unconfigured(master):
     """A stand-in for a session on which no shared folder is set."""
@@ -43,3 +58,18 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         session.concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_submitted_settings_win_and_workers_need_not_have_the_package(odd_dir, tmp_path):
+    submitted = "--master local[2] --conf spark.sql.session.timeZone=Asia/Tokyo pyspark-shell"
+    finished = subprocess.run(
+        [sys.executable, "-c", APPLICATION, str(Path(session.__file__).parents[1]), odd_dir],
+        cwd=tmp_path,
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": submitted},
+        capture_output=True,
+        text=True,
+        timeout=300,
+        check=True,
+    )
+    zone, rows = finished.stdout.split()[-2:]
+    assert zone == "Asia/Tokyo" and int(rows) > 0
