@@ -37,17 +37,23 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
+def task_count(rows: DataFrame, growth: int = 1) -> int:
+    """Tasks for costly work on ``rows``: one per core if they are few, else the session's number.
+
+    ``growth`` says how many times larger the work makes them.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = partitions > cores and growth * _estimated_bytes(rows) < cores * BYTES_PER_CORE
+    return cores if is_small else partitions
+
+
 def fanned_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into partitions that Spark will not merge, ahead of costly work.
 
     Spark merges by compressed size, which says little about the work that the rows will cause.
-    Small inputs get a partition per core, and large ones the session's full number.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if partitions > cores and _estimated_bytes(rows) < cores * BYTES_PER_CORE:
-        partitions = cores
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
