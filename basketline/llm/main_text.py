@@ -88,8 +88,9 @@ def _article(part: Part) -> list[Part]:
         prose = [child for child in part.children if child.node.tag not in BOXES and child.weight]
         twins = [box for box in boxes if best.node.name and box.node.label == best.node.label]
         if best.tags.isdisjoint(("article", "main")) and (len(twins) > 1 or _tells_story(prose, best)):
-            outweighs = best.weight > sum(each.weight for each in prose)
-            return _spanned(part.children, prose + (twins or [best]) * outweighs)
+            outweighs = best.weight >= sum(each.weight for each in prose)
+            tables = [box for box in boxes if prose and box.node.tag == "table"]
+            return _spanned(part.children, prose + tables + (twins or [best]) * outweighs)
         part = best
     return [part]
 

@@ -29,7 +29,7 @@ class Node:
 
     It matched ``count`` times on ``pages`` pages. A slot also has the ``chars`` it held, and up to
     two checksums each of its ``contents`` and of the ``stories`` on those pages, which is enough to
-    tell one from many. In the expression of a single page, a slot has that page's ``blocks``.
+    tell one from many. A page's story is the text of its fullest slot. In the expression of a single page, a slot has that page's ``blocks``.
     """
 
     tag: str
@@ -110,16 +110,22 @@ def page_expression(html: str | None) -> Node:
     page = read_page(html or "")
     root = _expression(page, page.chars, ())
     nodes = root.walk()
-    longest = max((block.text for node in nodes for block in node.blocks), key=len, default="")
     for node in nodes:
         node.pages = 1
         if node.blocks:
             text = "".join(block.text for block in node.blocks)
             node.chars, node.contents = len(text), [crc32(text.encode())]
-            node.stories = [crc32(longest.encode())]
+    story = _fullest_slot(root).contents
+    for node in nodes:
+        node.stories = story if node.blocks else []
     return root
 
 
+def _fullest_slot(node: Node) -> Node:
+    slots = (_fullest_slot(child) for child in node.children if not child.is_furniture)
+    return max(slots, key=lambda slot: slot.chars, default=node)
+
+
 def _expression(element: Element, page_chars: int, ancestors: tuple[str, ...]) -> Node:
     children = [
         _expression(child, page_chars, (*ancestors, element.tag))
