@@ -22,9 +22,9 @@ from basketline.llm.ordinal import SparseRows, exceedance, fit_ordinal
 from basketline.llm.simhash import shingle_hashes
 from basketline.operators.skew import first_per_group
 
-STEM_LETTERS = 5
+STEM_LETTERS = (5, 7)
 MIN_TERM_SIGNIFICANCE = 3.0
-LASSO = 0.02
+LASSO = 0.01
 RIDGE = 0.001
 _OTHER_PUNCTUATION = r"[^\p{L}\p{M}\p{N}\x00-\x7f]"
 _VERDICT = "severity double, toxic_probability double, grade int, toxic boolean"
@@ -36,11 +36,13 @@ def term_values(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseR
     words, offsets = columnar.split_words(plain)
     coded = words.dictionary_encode()
     distinct = coded.dictionary.view(pa.string())
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, STEM_LETTERS), "*", "")
-    spelled = pa.concat_arrays([distinct, stems])
+    stems = (pc.utf8_slice_codeunits(distinct, 0, letters) for letters in STEM_LETTERS)
+    spelled = pa.concat_arrays([distinct, *(pc.binary_join_element_wise(s, "*", "") for s in stems)])
     terms = pc.unique(spelled) if terms is None else terms
-    columns = pc.index_in(spelled, terms).fill_null(-1).to_numpy()
-    columns = columns.reshape(2, len(distinct))[:, coded.indices.to_numpy()]
+    by_word = pc.index_in(spelled, terms).fill_null(-1).to_numpy()
+    is_long_enough = pc.utf8_length(distinct).to_numpy() >= np.array([0, *STEM_LETTERS])[:, None]
+    by_word = np.where(is_long_enough, by_word.reshape(is_long_enough.shape), -1)
+    columns = by_word[:, coded.indices.to_numpy()]
     kinds, places = np.nonzero(columns >= 0)
     cells = columnar.owners(offsets)[places] * len(terms) + columns[kinds, places]
     cells, counts = np.unique(cells, return_counts=True)
@@ -158,22 +160,26 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> D
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose documents have the most significantly raised mean grade."""
+    """The terms whose documents are most significantly often above the lowest grade."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in columnar.slices(batch["text"]):
                 found, terms = term_values(batch["text"][rows])
-                grades = batch["grade"][rows].to_numpy()[found.rows]
-                totals = np.bincount(found.columns, grades, len(terms)).astype(np.float64)
-                counts = np.bincount(found.columns, minlength=len(terms))
-                yield pa.record_batch({"term": terms, "n_docs": counts, "total": totals})
-
-    mean, deviation = sample.agg(F.avg("grade"), F.stddev_pop("grade")).first()
-    if not deviation:
+                is_raised = batch["grade"][rows].to_numpy()[found.rows] > lowest
+                n_docs = np.bincount(found.columns, minlength=len(terms))
+                n_raised = np.bincount(found.columns[is_raised], minlength=len(terms))
+                tallied = pa.record_batch({"term": terms, "n_docs": n_docs, "n_raised": n_raised})
+                yield tallied.filter(n_docs > 0)
+
+    sizes = dict(sample.groupBy("grade").count().collect())
+    if len(sizes) < 2:
         return pa.array([], pa.string())
-    tallies = sample.mapInArrow(tally, "term string, n_docs long, total double")
-    excess = (F.sum("total") - F.sum("n_docs") * mean) / (deviation * F.sqrt(F.sum("n_docs")))
+    lowest = min(sizes)
+    share = 1 - sizes[lowest] / sum(sizes.values())
+    tallies = sample.mapInArrow(tally, "term string, n_docs long, n_raised long")
+    expected = F.sum("n_docs") * share
+    excess = (F.sum("n_raised") - expected) / F.sqrt(expected * (1 - share))
     scored = tallies.groupBy("term").agg(excess.alias("significance"))
     telling = scored.where(F.col("significance") >= MIN_TERM_SIGNIFICANCE)
     best = telling.orderBy(F.desc("significance"), "term").take(max_terms)
