@@ -31,7 +31,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``range(start, start + length)`` for each start and length, concatenated."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
@@ -60,6 +60,20 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by the integer column ``key``, cut anew only where it changes."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group or (waiting and waiting[0][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*waiting, batch[:last_group]])
+            waiting = []
+        waiting.append(batch[last_group:])
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _word_bytes() -> np.ndarray:
     """Each byte as it appears in a word, or zero if it separates words."""
     folded = bytes(range(256)).lower()

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketline.llm import columnar
 from basketline.llm.components import connected_components
 from basketline.llm.frames import materialize, packed, unpacked
 from basketline.llm.gray_index import GrayIndex
@@ -120,8 +121,8 @@ def fingerprint_links(
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _whole_buckets(batches):
-            index = GrayIndex(shard.view(np.uint64))
+        for shard in columnar.whole_groups(batches, "bucket"):
+            index = GrayIndex(shard["fingerprint"].to_numpy().view(np.uint64))
             nodes = index.leaves.view(np.int64)
             others = nodes[index.groups(max_distance)]
             linked = nodes != others
@@ -172,15 +173,3 @@ def _split(members: DataFrame) -> DataFrame:
     bucket = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     copies = members.withColumn("mask", F.explode("masks"))
     return copies.select("fingerprint", bucket.alias("bucket"))
-
-
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The fingerprints of batches that are sorted by bucket, cut only between buckets."""
-    buckets = fingerprints = np.empty(0, np.int64)
-    for batch in batches:
-        buckets = np.append(buckets, batch["bucket"])
-        fingerprints = np.append(fingerprints, batch["fingerprint"])
-        if len(buckets) and (complete := np.searchsorted(buckets, buckets[-1])):
-            yield fingerprints[:complete]
-            buckets, fingerprints = buckets[complete:], fingerprints[complete:]
-    yield fingerprints
