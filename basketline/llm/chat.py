@@ -46,7 +46,8 @@ class ChatTemplate:
 
     def _escape_points(self) -> str:
         """A pattern for the first character of a control string, escaped or not."""
-        choices = (rf"{re.escape(each[0])}(?=\\*{re.escape(each[1:])})" for each in self._controls())
+        parts = ((re.escape(each[0]), re.escape(each[1:])) for each in self._controls())
+        choices = (rf"{first}(?=\\*{rest})" for first, rest in parts)
         return f"({'|'.join(choices)})"
 
     def escape(self, text: Column) -> Column:
@@ -115,12 +116,11 @@ def expand_conversations(
 
 def _placed_turns(turns: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
     """Each turn ``rendered``, and the ``example`` that ends with it if there is one."""
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    rendered = turns.where(F.col("conv_id").isNotNull()).select(
-        F.col("conv_id").cast("long").alias("conv_id"), "turn", role.alias("role"), text.alias("text")
-    )
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    conv_id = F.col("conv_id").cast("long").alias("conv_id")
+    filled = turns.select(conv_id, "turn", role, text).where("conv_id IS NOT NULL")
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = rendered.withColumn("n_turns", F.row_number().over(in_order))
+    numbered = filled.withColumn("n_turns", F.row_number().over(in_order))
 
     header = template.header(F.col("role"))
     body = F.concat(header, template.escape(F.col("text")), F.lit(template.turn_end))

@@ -54,8 +54,8 @@ class GrayIndex:
         pending = [(len(self.masks) - 1, everyone, start, start.astype(np.uint8))]
         while pending:
             level, queries, nodes, distances = pending.pop()
-            differing = (self.leaves[queries] & self.masks[level][nodes]) ^ self.patterns[level][nodes]
-            distances = distances + np.bitwise_count(differing)
+            masked = self.leaves[queries] & self.masks[level][nodes]
+            distances = distances + np.bitwise_count(masked ^ self.patterns[level][nodes])
             alive = np.flatnonzero(distances <= max_distance)
             if level == 0:
                 yield queries[alive], nodes[alive]
@@ -65,8 +65,8 @@ class GrayIndex:
                 children = (nodes[parents, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
                 parents = np.repeat(parents, FAN_OUT)
                 is_earlier = children * FAN_OUT ** (level - 1) < queries[parents]
-                parents = parents[is_earlier]
-                pending.append((level - 1, queries[parents], children[is_earlier], distances[parents]))
+                parents, children = parents[is_earlier], children[is_earlier]
+                pending.append((level - 1, queries[parents], children, distances[parents]))
 
     def groups(self, max_distance: int) -> np.ndarray:
         """For each leaf, the first leaf that it reaches in steps of at most ``max_distance``."""

@@ -106,7 +106,8 @@ def _generalised(shapes: DataFrame) -> DataFrame:
 
     def of_lot(rows: Iterator[dict]) -> Node:
         by_shape = groupby(rows, itemgetter("shape"))
-        return merged(merged(Node.from_json(row["wrapper"]) for row in same) for _, same in by_shape)
+        expressions = ((Node.from_json(row["wrapper"]) for row in same) for _, same in by_shape)
+        return merged(map(merged, expressions))
 
     def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())

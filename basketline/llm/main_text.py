@@ -10,6 +10,7 @@ from basketline.llm.wrappers import GROUP, LINK, TEXT, Node, align
 
 MIN_TEMPLATE_PAGES = 3
 MIN_TEMPLATE_SHARE = 0.3
+MIN_PROSE_SHARE = 1 / 3
 # How much more a box counts for holding each of these tags.
 TAG_APPEAL = {"article": 1000, "main": 1000, "h1": 3}
 _MENUS = frozenset("center div ol section table ul".split())
@@ -87,7 +88,8 @@ def _article(part: Part) -> list[Part]:
         best = max(boxes, key=_appeal)
         prose = [child for child in part.children if child.node.tag not in BOXES and child.weight]
         twins = [box for box in boxes if best.node.name and box.node.label == best.node.label]
-        if best.tags.isdisjoint(("article", "main")) and (len(twins) > 1 or _tells_story(prose, best)):
+        spreads = len(twins) > 1 or _tells_story(prose, best)
+        if spreads and best.tags.isdisjoint(("article", "main")):
             outweighs = best.weight >= sum(each.weight for each in prose)
             tables = [box for box in boxes if prose and box.node.tag == "table"]
             return _spanned(part.children, prose + tables + (twins or [best]) * outweighs)
@@ -102,8 +104,10 @@ def _inner_tags(part: Part) -> set[str]:
 def _tells_story(prose: list[Part], box: Part) -> bool:
     """Whether the text beside ``box`` belongs to the story."""
     headings = [part.node for part in prose if part.node.tag in HEADINGS]
-    is_headed = any(node.tag == "h1" for node in headings) or sum(node.count for node in headings) > 1
-    return (is_headed and "h1" not in box.tags) or 3 * sum(p.weight for p in prose) >= _appeal(box)
+    has_title = any(node.tag == "h1" for node in headings)
+    if "h1" not in box.tags and (has_title or sum(node.count for node in headings) > 1):
+        return True
+    return sum(part.weight for part in prose) >= MIN_PROSE_SHARE * _appeal(box)
 
 
 def _spanned(parts: list[Part], wanted: list[Part]) -> list[Part]:

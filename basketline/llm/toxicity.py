@@ -37,7 +37,8 @@ def term_values(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseR
     coded = words.dictionary_encode()
     distinct = coded.dictionary.view(pa.string())
     stems = (pc.utf8_slice_codeunits(distinct, 0, letters) for letters in STEM_LETTERS)
-    spelled = pa.concat_arrays([distinct, *(pc.binary_join_element_wise(s, "*", "") for s in stems)])
+    marked = (pc.binary_join_element_wise(each, "*", "") for each in stems)
+    spelled = pa.concat_arrays([distinct, *marked])
     terms = pc.unique(spelled) if terms is None else terms
     by_word = pc.index_in(spelled, terms).fill_null(-1).to_numpy()
     is_long_enough = pc.utf8_length(distinct).to_numpy() >= np.array([0, *STEM_LETTERS])[:, None]

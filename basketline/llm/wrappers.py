@@ -29,7 +29,8 @@ class Node:
 
     It matched ``count`` times on ``pages`` pages. A slot also has the ``chars`` it held, and up to
     two checksums each of its ``contents`` and of the ``stories`` on those pages, which is enough to
-    tell one from many. A page's story is the text of its fullest slot. In the expression of a single page, a slot has that page's ``blocks``.
+    tell one from many. A page's story is the text of its fullest slot. In the expression of a
+    single page, a slot has that page's ``blocks``.
     """
 
     tag: str
@@ -156,7 +157,7 @@ def _fold_repeats(nodes: list[Node]) -> list[Node]:
         folded, first = [], 0
         while first < len(nodes):
             unit, after = nodes[first : first + period], first + period
-            while after + period <= len(nodes) and all(map(_alike, unit, nodes[after : after + period])):
+            while sum(map(_alike, unit, nodes[after : after + period])) == period:
                 after += period
             if after == first + period:
                 folded.append(nodes[first])
@@ -211,7 +212,8 @@ def _regrouped(nodes: list[Node], others: list[Node]) -> list[Node]:
     regrouped, first = [], 0
     while first < len(nodes):
         groups = (_group(nodes[first : first + size]) for size in range(MAX_PERIOD, 1, -1))
-        found = next((each for each in groups if each is not nodes[first] and each.name in known), None)
+        matching = (each for each in groups if each is not nodes[first] and each.name in known)
+        found = next(matching, None)
         regrouped.append(found or nodes[first])
         first += len(found.children) if found else 1
     return regrouped
@@ -223,7 +225,8 @@ def _common_subsequence(ours: list[Node], theirs: list[Node]) -> list[tuple[int,
         matcher = SequenceMatcher(None, *([node.label for node in side] for side in (ours, theirs)))
         blocks = matcher.get_matching_blocks()
         return [(block.a + step, block.b + step) for block in blocks for step in range(block.size)]
-    mine, yours = ([{each.label for each in node.walk()} for node in side] for side in (ours, theirs))
+    mine = [{each.label for each in node.walk()} for node in ours]
+    yours = [{each.label for each in node.walk()} for node in theirs]
     best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i in reversed(range(len(ours))):
         for j in reversed(range(len(theirs))):
