@@ -5,6 +5,9 @@ from year to year, noise, and any additive outliers and level shifts: the basic
 Harvey (1989), with a variance of its own for the season's yearly wave. The variances are estimated
 per series by restricted maximum likelihood, and outliers are added one at a time as in Chen and Liu
 (1993). The model is written as covariances between the observed months, so gaps need no filling.
+
+A long history is fitted in overlapping spans whose results are blended. The variances can then
+change over the decades, and the work grows only in proportion to the length.
 """
 
 from __future__ import annotations
@@ -17,10 +20,13 @@ from basketline.functions.dates import month_start
 from basketline.models.vectors import pack, per_series
 from basketline.schemas import SERIES
 
-MIN_LEVELS = 36
+SPAN_LEVELS = 144
+SPAN_OVERLAP = 48
+# With fewer levels, twelve free seasonal effects would absorb the noise, so they are shrunken.
+FREE_SEASON_LEVELS = 36
 OUTLIER_T_VALUE = 4.0
-MAX_OUTLIER_SHARE = 0.2
-MAX_FIT_STEPS = 25
+# Only a guard: a fit that takes this many steps is reported as not converged.
+MAX_FIT_STEPS = 500
 # The fit has settled when scaling a variance would move the deviance by less than this.
 FIT_TOLERANCE = 0.05
 # Where the search starts: the relative variances of level, slope, season, yearly wave and noise.
@@ -29,12 +35,13 @@ START_VARIANCES = (1.0, 0.01, 0.02, 0.02, 0.3)
 MIN_SCALE = 1e-6
 
 
-def _covariances(time: np.ndarray, seasons: np.ndarray) -> np.ndarray:
+def _covariances(time: np.ndarray, seasons: np.ndarray, method: str) -> np.ndarray:
     """The covariance of each component between any two observations, at unit variance."""
     earlier, later = np.minimum.outer(time, time), np.maximum.outer(time, time)
     slope = earlier**2 * (3 * later - earlier) / 6
-    wave = earlier * np.cos(2 * np.pi * (later - earlier) / 12)
-    return np.stack([earlier, slope, earlier * (seasons @ seasons.T), wave, np.eye(len(time))])
+    spread = {"moving_season": earlier, "shrunken_season": 12, "trend_only": 0}[method]
+    wave = spread * np.cos(2 * np.pi * (later - earlier) / 12)
+    return np.stack([earlier, slope, spread * (seasons @ seasons.T), wave, np.eye(len(time))])
 
 
 def _contrasts(design: np.ndarray) -> np.ndarray:
@@ -48,33 +55,77 @@ def _precision(covariance: np.ndarray, contrasts: np.ndarray) -> np.ndarray:
     return contrasts @ np.linalg.solve(contrasts.T @ covariance @ contrasts, contrasts.T)
 
 
-def _fit_variances(logs: np.ndarray, parts: np.ndarray, contrasts: np.ndarray) -> np.ndarray:
-    """Scale each variance by what its component explains over what it is expected to."""
+def _fit_variances(
+    logs: np.ndarray, parts: np.ndarray, contrasts: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """The variances by average-information steps (Gilmour, 1995), and whether they settled.
+
+    A step that would raise the deviance is replaced by one that cannot: each variance is scaled by
+    the root of what its component explains over what it is expected to.
+    """
     observed, parts = contrasts.T @ logs, contrasts.T @ parts @ contrasts
     variances = np.array(START_VARIANCES)
-    if np.abs(observed).max() < MIN_SCALE:
-        return variances * MIN_SCALE**2
+    if np.abs(observed).max(initial=0) < MIN_SCALE:
+        return variances * MIN_SCALE**2, True
+
+    def rescaled(shares: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The deviance, variances and inverse covariance at the best scale for these shares."""
+        shares = np.maximum(shares / shares.max(), 1e-8)
+        covariance = np.tensordot(shares, parts, 1)
+        inverse = np.linalg.inv(covariance)
+        scale = observed @ inverse @ observed / len(observed)
+        deviance = np.linalg.slogdet(covariance)[1] + len(observed) * np.log(scale)
+        return deviance, shares * scale, inverse / scale
+
+    deviance, variances, inverse = rescaled(variances)
     for _ in range(MAX_FIT_STEPS):
-        inverse = np.linalg.inv(np.tensordot(variances, parts, 1))
         weighted = inverse @ observed
-        expected = parts.reshape(len(parts), -1) @ inverse.ravel()
-        explained = np.maximum(parts @ weighted @ weighted, 0)
-        settled = np.abs(variances * (explained - expected)).max() < FIT_TOLERANCE
-        variances = variances * explained / np.maximum(expected, 1e-300)
-        variances = np.maximum(variances, variances.max() * 1e-8)
-        if settled:
-            break
-    return variances
-
-
-def _find_outliers(logs: np.ndarray, precision: np.ndarray, shapes: np.ndarray) -> list[int]:
-    """Columns of ``shapes`` that are significant, each judged with the earlier ones removed."""
+        components = variances[:, None] * (parts @ weighted)
+        expected = variances * (parts.reshape(len(parts), -1) @ inverse.ravel())
+        explained = np.maximum(components @ weighted, 0)
+        is_free = (explained > expected) | (variances > 2e-8 * variances.max())
+        if np.abs(explained - expected)[is_free].max() < FIT_TOLERANCE:
+            return variances, True
+        growth = _bounded_step(components @ inverse @ components.T, explained - expected)
+        trial = rescaled(variances * (1 + growth))
+        if not trial[0] < deviance:
+            trial = rescaled(variances * np.sqrt(explained / np.maximum(expected, 1e-300)))
+        if deviance - trial[0] < 1e-7:
+            return variances, True
+        deviance, variances, inverse = trial
+    return variances, False
+
+
+def _bounded_step(information: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """The Newton step in relative terms, such that no variance falls below a tenth of itself."""
+    information = information + 1e-6 * np.diag(information.diagonal() + 1e-12)
+    step, is_held = np.zeros(len(gradient)), np.zeros(len(gradient), bool)
+    while True:
+        free = ~is_held
+        pull = gradient[free] - information[np.ix_(free, is_held)] @ step[is_held]
+        step[free] = np.linalg.solve(information[np.ix_(free, free)], pull)
+        if step.min() >= -0.9:
+            return step
+        lowest = np.argmin(step)
+        step[lowest], is_held[lowest] = -0.9, True
+
+
+def _find_outliers(
+    logs: np.ndarray, precision: np.ndarray, shapes: np.ndarray, freedom: int
+) -> list[int]:
+    """Columns of ``shapes`` that are significant, each judged with the earlier ones removed.
+
+    Each uses up one of the degrees of ``freedom``, which raises the bar as in Student's test.
+    """
     found: list[int] = []
     evidence = shapes.T @ precision @ logs
     overlap = shapes.T @ precision @ shapes
     usable_from = 1e-8 * overlap.diagonal().max()
-    while len(found) < int(MAX_OUTLIER_SHARE * len(logs)):
+    while (left := freedom - len(found) - 1) > 0:
         usable = overlap.diagonal() > usable_from
+        if not usable.any():
+            break
+        critical = np.sqrt(left * np.expm1(OUTLIER_T_VALUE**2 / left))
         strength = np.where(usable, overlap.diagonal(), np.inf)
         score = np.abs(evidence) / np.sqrt(strength)
         # Four in five normal scores lie within 1.2816; outliers hardly move that quantile.
@@ -82,7 +133,7 @@ def _find_outliers(logs: np.ndarray, precision: np.ndarray, shapes: np.ndarray)
         # On the last date a spike and a shift are the same thing; the first tie is the spike.
         best = int(np.argmax(score >= score.max() * (1 - 1e-6)))
         effect = evidence[best] / strength[best]
-        if score[best] < OUTLIER_T_VALUE * scale or abs(effect) < MIN_SCALE:
+        if score[best] < critical * scale or abs(effect) < MIN_SCALE:
             break
         found.append(best)
         share = overlap[:, best] / overlap[best, best]
@@ -102,32 +153,60 @@ def _with_yearly_shifts(found: list[int], months: np.ndarray) -> list[int]:
     return sorted({*found, *(shift for each in yearly for shift in each.tolist())})
 
 
+def _method(months: np.ndarray) -> str:
+    """How much of a season the observed months can show. It needs some month seen twice."""
+    if len(months) >= FREE_SEASON_LEVELS:
+        return "moving_season"
+    return "shrunken_season" if len(np.unique(months % 12)) < len(months) else "trend_only"
+
+
 def _decompose(months: np.ndarray, levels: np.ndarray) -> tuple:
+    """The components of ``_decompose_span`` for a whole series, its method, and its convergence.
+
+    Where spans overlap, each counts by its distance from its own end, and the one that counts
+    most says where the outliers are.
+    """
+    size, method = min(len(months), SPAN_LEVELS), _method(months)
+    n_spans = -(-(len(months) - size) // (SPAN_LEVELS - SPAN_OVERLAP)) + 1
+    taper = np.minimum(np.arange(size), np.arange(size)[::-1]) + 1.0
+    blended, outliers = np.zeros((2, 2, len(months)))
+    total, greatest, converged = np.zeros(len(months)), np.zeros(len(months)), True
+    for first in np.linspace(0, len(months) - size, n_spans).round().astype(int):
+        span = slice(first, first + size)
+        components, settled = _decompose_span(months[span], levels[span], method)
+        blended[:, span] += taper * components[:2]
+        outliers[:, span] = np.where(taper > greatest[span], components[2:], outliers[:, span])
+        total[span] += taper
+        greatest[span] = np.maximum(greatest[span], taper)
+        converged &= settled
+    return *(blended / total), *outliers, method, converged
+
+
+def _decompose_span(months: np.ndarray, levels: np.ndarray, method: str) -> tuple[np.ndarray, bool]:
     """In logs: the trend, the season, and the spike and shift that start at each observation."""
     size = len(months)
-    if size < MIN_LEVELS:
-        return None, None, None, None
     logs = np.log(levels)
     time = (months - months[0] + 1).astype(float)
     seasons = (months[:, None] % 12 == np.unique(months % 12)).astype(float)
     seasons -= 1 / seasons.shape[1]
     line = np.column_stack([np.ones(size), time / time[-1]])
-    regular = np.hstack([line, seasons])
+    regular = np.hstack([line, seasons * (method == "moving_season")])
     # What an outlier can look like: a spike at each date, then a shift from each date on.
     shapes = np.hstack([np.eye(size), np.tri(size)])
-    parts, unexplained = _covariances(time, seasons), _contrasts(regular)
+    parts, unexplained = _covariances(time, seasons, method), _contrasts(regular)
 
     # Gross outliers would inflate the variances, so they are sought first, and again once fitted.
     variances, outliers = np.array(START_VARIANCES), None
     for _ in range(2):
         precision = _precision(np.tensordot(variances, parts, 1), unexplained)
-        found = _with_yearly_shifts(_find_outliers(logs, precision, shapes), months)
+        significant = _find_outliers(logs, precision, shapes, unexplained.shape[1])
+        found = _with_yearly_shifts(significant, months)
         if found == outliers:
             break
         outliers = found
         events = shapes[:, outliers]
         contrasts = _contrasts(np.hstack([regular, events])) if outliers else unexplained
-        variances = _fit_variances(logs, parts, contrasts)
+        variances, converged = _fit_variances(logs, parts, contrasts)
 
     weighted = _precision(np.tensordot(variances, parts, 1), contrasts) @ logs
     level, slope, drift, wave, _ = random = variances[:, None] * (parts @ weighted)
@@ -138,7 +217,7 @@ def _decompose(months: np.ndarray, levels: np.ndarray) -> tuple:
     on_line, on_seasons = np.split(effects, [line.shape[1]])
     spikes, shifts = np.split(sizes, 2)
     trend = line @ on_line + level + slope + np.cumsum(shifts)
-    return trend, seasons @ on_seasons + drift + wave, spikes, shifts
+    return np.array([trend, seasons @ on_seasons + drift + wave, spikes, shifts]), converged
 
 
 def model_based_seasonal_adjust(levels: DataFrame) -> DataFrame:
@@ -146,16 +225,19 @@ def model_based_seasonal_adjust(levels: DataFrame) -> DataFrame:
 
     As statistical offices do, the adjusted series keeps its outliers: level shifts are part of the
     trend, additive outliers part of the irregular. ``outlier`` marks where one starts and
-    ``outlier_factor`` is its size. Series with fewer than ``MIN_LEVELS`` levels get nulls.
+    ``outlier_factor`` is its size. Every series is adjusted, and ``method`` says how: with a
+    ``moving_season``, with a ``shrunken_season`` if it is short, or ``trend_only`` if it has seen
+    no calendar month twice. ``converged`` says whether all its fits settled.
     """
     components = ("trend", "season", "spike", "shift")
-    decompose = per_series(_decompose, ", ".join(f"{name} array<double>" for name in components))
+    arrays = ", ".join(f"{name} array<double>" for name in components)
+    decompose = per_series(_decompose, f"{arrays}, method string, converged boolean")
+    points = F.inline(F.arrays_zip("month_no", "value", *components))
     return (
         pack(levels, SERIES, "month_no", "value")
         .withColumn("fitted", decompose("month_no", F.col("value").cast("array<double>")))
         .select(*SERIES, "month_no", "value", "fitted.*")
-        .withColumns({name: F.coalesce(name, F.array()) for name in components})
-        .select(*SERIES, F.inline(F.arrays_zip("month_no", "value", *components)))
+        .select(*SERIES, "method", "converged", points)
         .withColumn("date", month_start(F.col("month_no")))
         .selectExpr(
             *SERIES,
@@ -167,5 +249,7 @@ def model_based_seasonal_adjust(levels: DataFrame) -> DataFrame:
             "value / exp(season) AS adjusted",
             "if(shift != 0, 'level_shift', if(spike != 0, 'additive', NULL)) AS outlier",
             "exp(nullif(spike + shift, 0)) AS outlier_factor",
+            "method",
+            "converged",
         )
     )
