@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -14,9 +15,11 @@ from basketline.operators.calendar import monthly_changes
 from basketline.schemas import SERIES
 from basketline.session import checkpoint_counted, concurrently
 
+logger = logging.getLogger(__name__)
+
 CLUSTERS = 8
 STARTS = 3
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 500
 # Centres that move less than this many percentage points have settled.
 TOLERANCE = 1e-3
 
@@ -43,6 +46,8 @@ def cluster_series(levels: DataFrame, clusters: int = CLUSTERS, starts: int = ST
     learner = partial(KMeans, k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
     runs = (partial(learner(seed=seed).fit, profiles) for seed in range(starts))
     best = min(concurrently(levels.sparkSession, *runs), key=lambda run: run.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        logger.warning("The clusters have not settled in %d iterations", MAX_ITERATIONS)
 
     assigned = best.setPredictionCol("cluster").transform(profiles)
     centre = F.array(*(F.expr(f"avg(profile[{season}])") for season in range(12)))

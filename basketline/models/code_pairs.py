@@ -1,7 +1,8 @@
 """Proposals for the catalog: unmapped codes of the two sources that measure the same series.
 
-A code's candidates are the other source's codes that move or are spelled most like it. Among
-candidates that are both in the catalog the answer is known, and a classifier learns from those.
+A code's candidates are the other source's codes that move or are spelled most like it, and those
+with which it shares a rare mark, a run of characters or of monthly changes. Among candidates
+that are both in the catalog the answer is known, and a classifier learns from those.
 """
 
 from __future__ import annotations
@@ -10,17 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.models.linear import fit_probability
-from basketline.models.neighbours import nearest_neighbours
+from basketline.models.neighbours import BLOCK_SIZE, nearest_neighbours
 from basketline.models.vectors import CHANGE_CLIP, centred, pack
 from basketline.operators import cells
 from basketline.operators.calendar import monthly_changes, only_levels
-from basketline.operators.skew import first_per_group, lookup
+from basketline.operators.skew import first_per_group, lookup, top_per_group
 from basketline.schemas import CODE, LONG_SOURCE, SERIES, SOURCES
-from basketline.session import checkpoint
+from basketline.session import checkpoint, checkpoint_counted
 from basketline.sources.landing import Landing
 
 GRAM_LENGTH = 4
 MIN_PROBABILITY = 0.5
+# A mark is rare if at most this many codes of each source have it.
+RARE_MARK_CODES = 3
+# The neighbour search only adds to the pairs that rare marks find, so it may be rough.
+NEIGHBOUR_SHARE = 0.8
 # Monthly changes closer than this many percentage points differ only by rounding.
 ROUNDING_NOISE = 0.02
 
@@ -44,13 +49,21 @@ def describe_codes(landing: Landing, catalog: DataFrame) -> DataFrame:
     )
     # Until it is mapped, a code is a series of its own.
     own_name = F.col("source_series_id").alias("normalized_series")
-    values = readable.groupBy("date", own_name, "source").agg(
-        F.max_by("value", F.struct(*cells.BY_LANDING, "line_no")).alias("value")
-    )
+    last_value = F.max_by("value", F.struct(*cells.BY_LANDING, "line_no")).alias("value")
+    values = checkpoint(readable.groupBy("date", own_name, "source").agg(last_value))
     changes = monthly_changes(only_levels(values), CHANGE_CLIP)
     folded, same_but_case = F.upper("source_series_id").alias("folded"), ["source", "folded"]
     known = catalog.groupBy("source", folded).agg(F.min("normalized_series").alias("known_as"))
-    spellings = pack(changes, SERIES, "month_no", "change").toDF(*CODE, "months", "changes")
+    nothing = {"month_no": "array<int>", "change": "array<double>"}
+    spellings = (
+        values.select(*SERIES)
+        .distinct()
+        .join(pack(changes, SERIES, *nothing), SERIES, "left")
+        .withColumns(
+            {name: F.coalesce(name, F.array().cast(kind)) for name, kind in nothing.items()}
+        )
+        .toDF(*CODE, "months", "changes")
+    )
     fullest = [F.size("months").desc(), "source_series_id"]
     moves = checkpoint(
         first_per_group(spellings.select("*", folded), same_but_case, fullest)
@@ -64,16 +77,42 @@ def describe_codes(landing: Landing, catalog: DataFrame) -> DataFrame:
     return moves.join(pack(weighted, CODE, "grams", "rarity"), CODE)
 
 
-def _candidates(codes: DataFrame) -> DataFrame:
+def _sharing_rare_marks(codes: DataFrame) -> DataFrame:
+    """The pairs of items that share a rare gram, or a rare run of one to three rounded changes.
+
+    The more codes there are, the longer a run must be to be rare, so all lengths are tried.
+    """
+    rounded = f"transform(changes, change -> int(round(change / {2 * ROUNDING_NOISE})))"
+    runs = (
+        f"transform(months, (month, at) -> xxhash64(month, slice(rounded, at + 1, {length})))"
+        for length in (1, 2, 3)
+    )
+    marks = F.expr(f"array_distinct(concat(CAST(grams AS array<bigint>), {', '.join(runs)}))")
+    marked = codes.withColumn("rounded", F.expr(rounded)).select(
+        "source", "item", F.explode(marks).alias("mark")
+    )
+    few = top_per_group(marked, ["mark", "source"], ["item"], RARE_MARK_CODES + 1, "place")
+    sides = (
+        F.expr(f"collect_list(if(source = '{name}', item, NULL)) AS {name}") for name in SOURCES
+    )
+    pairs = few.groupBy("mark").agg(F.max("place").alias("most"), *sides)
+    pairs = pairs.where(F.col("most") <= RARE_MARK_CODES)
+    for source in SOURCES:
+        pairs = pairs.withColumn(f"{source}_item", F.explode(source))
+    return pairs.select(*(f"{source}_item" for source in SOURCES))
+
+
+def candidate_pairs(codes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Candidate pairs, with the row of ``describe_codes`` for each as ``bls`` and ``imf``."""
     by_moves = codes.select(F.lit("moves"), "item", "source", "months", centred("changes"))
     by_spelling = codes.select(F.lit("spelling"), "item", "source", "grams", "rarity")
     vectors = by_moves.union(by_spelling).toDF("space", "item", "kind", "axes", "weights")
-    near = nearest_neighbours(vectors.where("exists(weights, weight -> abs(weight) > 1e-9)"))
+    usable = vectors.where("exists(weights, weight -> abs(weight) > 1e-9)")
+    near = nearest_neighbours(usable, block_size=block_size, target_share=NEIGHBOUR_SHARE)
     from_long = F.col("item").startswith(f"{LONG_SOURCE}:")
     ends = F.when(from_long, F.array("item", "partner")).otherwise(F.array("partner", "item"))
     pairs = near.select(*(ends[at].alias(f"{name}_item") for at, name in enumerate(SOURCES)))
-    pairs = checkpoint(pairs.distinct())
+    pairs = checkpoint(pairs.union(_sharing_rare_marks(codes)).distinct())
     ids = pairs.columns
     for source in SOURCES:
         side = codes.select(F.col("item").alias(f"{source}_item"), F.struct("*").alias(source))
@@ -122,23 +161,42 @@ def _likely_category(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def stable_matches(pairs: DataFrame, ids: list[str]) -> DataFrame:
+    """Pairs in which each of both ``ids`` occurs once, as if taken by falling ``probability``.
+
+    Pairs that are the first choice of both their codes are taken together. The other codes choose
+    again among those still free, until no pair is left.
+    """
+    order = [F.desc("probability"), *ids]
+    remaining, counts = checkpoint_counted(pairs)
+    matches = remaining.limit(0)
+    while counts["rows"]:
+        first, second = (first_per_group(remaining, [code], order) for code in ids)
+        mutual = checkpoint(first.join(second, ids, "left_semi"))
+        matches = matches.unionByName(mutual)
+        for code in ids:
+            remaining = remaining.join(mutual.select(code), code, "left_anti")
+        remaining, counts = checkpoint_counted(remaining)
+    return matches
+
+
 def suggest_code_pairs(landing: Landing, catalog: DataFrame) -> DataFrame:
     """Likely pairs of unmapped codes, each code at most once, as entries for someone to confirm.
 
-    ``normalized_series`` is a placeholder made from the BLS code. Codes without two consecutive
-    months of data, and those that differ from a catalog code only in case, are not proposed.
+    ``normalized_series`` is a placeholder made from the BLS code. A code without two consecutive
+    months of data is judged by its spelling alone. One that differs from a catalog code only in
+    case is not proposed.
     """
-    compared = checkpoint(_compared(_candidates(checkpoint(describe_codes(landing, catalog)))))
+    compared = checkpoint(_compared(candidate_pairs(checkpoint(describe_codes(landing, catalog)))))
     closeness = F.log(F.coalesce("median_distance", F.lit(CHANGE_CLIP)) + ROUNDING_NOISE)
     features = [closeness, F.log1p("shared_months"), F.sqrt("shared_rarity")]
+    probability = fit_probability(compared.where("shared_months > 0"), F.col("is_pair"), features)
+    by_spelling = fit_probability(compared, F.col("is_pair"), features[-1:])
     scored = compared.where("unmapped").withColumn(
-        "probability", fit_probability(compared, F.col("is_pair"), features)
+        "probability", F.when(F.col("shared_months") > 0, probability).otherwise(by_spelling)
     )
     ids = [f"{source}_series_id" for source in SOURCES]
-    matches = scored.where(F.col("probability") > MIN_PROBABILITY)
-    for code in ids:
-        matches = first_per_group(matches, [code], [F.desc("probability"), *ids])
-    matches = checkpoint(matches)
+    matches = stable_matches(scored.where(F.col("probability") > MIN_PROBABILITY), ids)
     name = F.concat_ws("_", F.lower("bls_series_id"), "category", F.lit("cpi"))
     return matches.join(_likely_category(matches, catalog), "bls_series_id", "left").select(
         *ids,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from basketline.session import checkpoint_counted
 
-MIN_TRAINING_ROWS = 12
-MAX_ITERATIONS = 50
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 500
 TOLERANCE = 1e-4
 
 
@@ -28,20 +30,29 @@ def _training_set(rows: DataFrame, label: Column, features: Sequence[Column]) ->
 
 
 def _score(model, features: Sequence[Column]) -> Column:
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        logger.warning("%s has not converged in %d iterations", model, MAX_ITERATIONS)
     terms = zip(model.coefficients.toArray().tolist(), features)
     return sum((weight * x.cast("double") for weight, x in terms), F.lit(model.intercept))
 
 
+def _constant(value: float, examples: int) -> Column:
+    logger.warning("No model can be fitted to %d equal labels; predicting %g", examples, value)
+    return F.lit(value)
+
+
 def fit_probability(
     rows: DataFrame, label: Column, features: Sequence[Column], penalty: float = 1e-3
 ) -> Column:
     """The probability of ``label`` by logistic regression, learned where it is not null.
 
-    With too few examples, or only one kind, this is their smoothed share of true labels.
+    The fewer the examples, the stronger the penalty. Without examples of both kinds it logs a
+    warning and gives their smoothed share of true labels.
     """
     examples, seen = _training_set(rows, label, features)
-    if seen["rows"] < MIN_TRAINING_ROWS or not seen["varies"]:
-        return F.lit((seen["total"] + 1) / (seen["rows"] + 2))
+    if not seen["varies"]:
+        return _constant((seen["total"] + 1) / (seen["rows"] + 2), seen["rows"])
+    penalty = max(penalty, 1 / seen["rows"])
     learner = LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
     return 1 / (1 + F.exp(-_score(learner.fit(examples), features)))
 
@@ -49,12 +60,13 @@ def fit_probability(
 def fit_robustly(rows: DataFrame, label: Column, features: Sequence[Column]) -> Column:
     """An estimate of ``label`` by Huber regression, learned where it is not null.
 
-    With too few examples this is zero, and with a constant label that constant.
+    The fewer the examples, the stronger the penalty. Without two different labels it logs a
+    warning and gives the one label, or zero.
     """
     examples, seen = _training_set(rows, label, features)
-    if seen["rows"] < MIN_TRAINING_ROWS:
-        return F.lit(0.0)
     if not seen["varies"]:
-        return F.lit(seen["total"] / seen["rows"])
-    learner = LinearRegression(loss="huber", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        return _constant(seen["total"] / max(seen["rows"], 1), seen["rows"])
+    learner = LinearRegression(
+        loss="huber", regParam=1 / seen["rows"], maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    )
     return _score(learner.fit(examples), features)

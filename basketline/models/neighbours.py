@@ -1,13 +1,19 @@
-"""Nearest neighbours by cosine, in time linear in the number of vectors.
+"""Nearest neighbours by cosine, with as much effort as the data turns out to need.
 
 This is Charikar's (2002) search. Each vector gets signatures of random-hyperplane bits, on which
 similar vectors tend to agree. Every signature orders the vectors, the order is cut into blocks of
 equal size, and a task searches within one block. Blocks go by rank and not by signature, so a
 million identical series make many ordinary blocks instead of one huge bucket.
+
+How many orderings it takes depends on the number of vectors and on how they cluster. The search
+therefore measures itself on a few probes, whose true neighbours one scan finds, and doubles the
+orderings until the probes are served well enough.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,11 +23,18 @@ from pyspark.sql import functions as F
 
 from basketline.models.vectors import dense, movement_profiles, per_series
 from basketline.operators.skew import fanned_out, in_sequence, top_per_group
-from basketline.session import checkpoint
+from basketline.session import checkpoint, checkpoint_counted
+
+logger = logging.getLogger(__name__)
 
 NEIGHBOURS = 5
 BLOCK_SIZE = 2048
-ORDERINGS = 8
+PROBES = 256
+# The search ends when this share of the probes' neighbours is within SLACK of the true ones.
+TARGET_SHARE = 0.97
+SLACK = 0.05
+_IDENTITY = ["space", "item"]
+_PAIRS = "space string, item string, partner string, similarity double"
 
 
 def _random_bits(seeds: np.ndarray) -> np.ndarray:
@@ -32,72 +45,101 @@ def _random_bits(seeds: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> np.uint64(31))
 
 
-def _signatures(orderings: int, axes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray]:
-    seeds = (axes.astype(np.int64)[:, None] * orderings + np.arange(orderings)).astype(np.uint64)
+def _signatures(orderings: range, axes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray]:
+    seeds = (axes.astype(np.int64)[:, None] * 2**31 + np.array(orderings)).astype(np.uint64)
     positive = np.unpackbits(_random_bits(seeds).view(np.uint8), axis=1)
     sides = 2 * (weights.astype(np.float32) @ positive) > weights.sum()
     return (np.packbits(sides).view(np.int64),)
 
 
-def _search_block(count: int, block: pd.DataFrame) -> pd.DataFrame:
-    """Each vector's best ``count`` partners within the block."""
-    _, vectors = dense(block["axes"], block["weights"])
+def _best_partners(count: int, seekers: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+    """Each seeker's best ``count`` partners among ``others``."""
+    both = pd.concat([seekers, others])
+    _, vectors = dense(both["axes"], both["weights"])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    similarity = vectors @ vectors.T
-    kinds = pd.factorize(block["kind"])[0]
-    similarity[kinds[:, None] == kinds] = -np.inf
-    kept = min(count, len(block))
+    first, second = slice(len(seekers)), slice(len(seekers), None)
+    similarity = vectors[first] @ vectors[second].T
+    kinds, spaces = pd.factorize(both["kind"])[0], pd.factorize(both["space"])[0]
+    is_barred = (kinds[first, None] == kinds[second]) | (spaces[first, None] != spaces[second])
+    similarity[is_barred] = -np.inf
+    kept = min(count, len(others))
     partner = np.argpartition(similarity, -kept, axis=1)[:, -kept:].ravel()
-    own = np.repeat(np.arange(len(block)), kept)
-    items = block["item"].to_numpy()
-    found = {"item": items[own], "partner": items[partner], "similarity": similarity[own, partner]}
-    pairs = pd.DataFrame({"space": block["space"].iloc[0], **found})
+    own = np.repeat(np.arange(len(seekers)), kept)
+    found = {"partner": others["item"].to_numpy()[partner], "similarity": similarity[own, partner]}
+    pairs = seekers[_IDENTITY].iloc[own].assign(**found)
     return pairs[np.isfinite(pairs["similarity"])]
 
 
-def nearest_neighbours(
-    vectors: DataFrame,
-    count: int = NEIGHBOURS,
-    block_size: int = BLOCK_SIZE,
-    orderings: int = ORDERINGS,
-) -> DataFrame:
-    """For each ``item``, its ``count`` most similar items of another ``kind`` in its ``space``.
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    """Each item's best ``count`` distinct partners, with their ``position``."""
+    similarity = F.least(F.max("similarity"), F.lit(1.0)).alias("similarity")
+    distinct = pairs.groupBy(*_IDENTITY, "partner").agg(similarity)
+    return top_per_group(distinct, _IDENTITY, [F.desc("similarity"), "partner"], count, "position")
 
-    Vectors are sparse and not zero: ``axes`` lists integer dimensions and ``weights`` their values.
-    The result has ``space``, ``item``, ``partner``, the exact ``similarity`` and a ``position``. A
-    space that fits into one block is searched exactly; in a larger one more ``orderings`` miss
-    fewer neighbours.
-    """
-    identity = ["space", "item"]
+
+def _search_blocks(vectors: DataFrame, count: int, block_size: int, orderings: range) -> DataFrame:
+    """Each item's best partners in its block of each of the ``orderings``."""
     signatures_of = per_series(partial(_signatures, orderings), "bits array<bigint>")
-    signed = checkpoint(vectors.withColumn("signatures", signatures_of("axes", "weights")["bits"]))
+    signatures = signatures_of("axes", "weights")["bits"].alias("signatures")
+    signed = checkpoint(vectors.select(*_IDENTITY, signatures))
     ranked = in_sequence(
-        signed.select(*identity, F.posexplode("signatures").alias("ordering", "signature")),
+        signed.select(*_IDENTITY, F.posexplode("signatures").alias("ordering", "signature")),
         ["space", "ordering"],
         ["signature", "item"],
     )
     block_count = F.ceil(F.col("group_size") / block_size)
     block = F.floor((F.col("position") - 1) * block_count / F.col("group_size"))
-    places = (
-        ranked.where((F.col("ordering") == 0) | (block_count > 1))
-        .groupBy(*identity)
-        .agg(F.collect_list(block * orderings + F.col("ordering")).alias("blocks"))
+    blocks = F.collect_list(block * len(orderings) + F.col("ordering")).alias("blocks")
+    members = vectors.join(ranked.groupBy(*_IDENTITY).agg(blocks), _IDENTITY).select(
+        *vectors.columns, F.explode("blocks").alias("block")
     )
-    members = signed.join(places, identity).select(
-        *identity, "kind", "axes", "weights", F.explode("blocks").alias("block")
-    )
-    found = (
-        fanned_out(members, "space", "block")
-        .groupBy("space", "block")
-        .applyInPandas(
-            lambda rows: _search_block(count, rows),
-            "space string, item string, partner string, similarity double",
-        )
-        .repartition(*identity)
-        .groupBy(*identity, "partner")
-        .agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
-    )
-    return top_per_group(found, identity, [F.desc("similarity"), "partner"], count, "position")
+    by_block = fanned_out(members, "space", "block").groupBy("space", "block")
+    return by_block.applyInPandas(lambda rows: _best_partners(count, rows, rows), _PAIRS)
+
+
+def _true_neighbours(vectors: DataFrame, count: int, block_size: int) -> DataFrame:
+    """The exact result for ``PROBES`` items that a hash picks."""
+    probes = vectors.orderBy(F.xxhash64(*_IDENTITY)).limit(PROBES).toArrow().to_pandas()
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), block_size):
+                yield _best_partners(count, probes, batch.iloc[first : first + block_size])
+
+    pairs = vectors.mapInPandas(scan, _PAIRS)
+    best = top_per_group(pairs, _IDENTITY, [F.desc("similarity")], count, "position")
+    return checkpoint(best.select(*_IDENTITY, "position", F.col("similarity").alias("truth")))
+
+
+def nearest_neighbours(
+    vectors: DataFrame,
+    count: int = NEIGHBOURS,
+    block_size: int = BLOCK_SIZE,
+    target_share: float = TARGET_SHARE,
+) -> DataFrame:
+    """For each ``item``, its ``count`` most similar items of another ``kind`` in its ``space``.
+
+    Vectors are sparse and not zero: ``axes`` lists integer dimensions and ``weights`` their values.
+    The result has ``space``, ``item``, ``partner``, the exact ``similarity`` and a ``position``.
+    A warning is logged if ``target_share`` is missed after several times the work of all pairs.
+    """
+    vectors, counts = checkpoint_counted(vectors)
+    truth = _true_neighbours(vectors, count, block_size)
+    is_served = F.coalesce(F.col("similarity") >= F.col("truth") - SLACK, F.lit(False))
+    best, orderings = None, range(1)
+    while True:
+        pairs = _search_blocks(vectors, count, block_size, orderings)
+        if best is not None:
+            pairs = pairs.union(best.drop("position"))
+        best = checkpoint(_best(pairs, count))
+        compared = truth.join(best, [*_IDENTITY, "position"], "left")
+        share = compared.agg(F.avg(is_served.cast("int"))).first()[0]
+        if share is None or share >= target_share:
+            return best
+        if orderings.stop * block_size > 8 * counts["rows"]:
+            logger.warning("Only %.0f%% of the neighbours are close to the true ones", 100 * share)
+            return best
+        orderings = range(orderings.stop, max(2 * orderings.stop, 4))
 
 
 def similar_series(levels: DataFrame, **search: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
@@ -16,6 +17,7 @@ from basketline.models import (
     clusters,
     code_pairs,
     forecast,
+    linear,
     neighbours,
     nowcast,
     panel,
@@ -27,7 +29,7 @@ from basketline.models import (
 from basketline.operators.calendar import current_levels
 from basketline.plans import analysis, common_sql, messages, modelling
 from basketline.schemas import SERIES
-from basketline.session import small_frame
+from basketline.session import checkpoint, small_frame
 from basketline.sources.tables import TableFolder
 from tests.support import ledger_of, month, rows_of, run_sql
 
@@ -180,6 +182,18 @@ def test_neighbours_against_all_pairs(spark, large_sample_dir, block_size, slack
         assert (found.similarity >= best - slack).mean() >= share
 
 
+def test_unrelated_vectors_in_many_blocks_get_the_effort_they_need(spark):
+    weights = np.random.default_rng(2).normal(size=(3000, 100))
+    rows = [("s", str(at), str(at), list(range(100)), row) for at, row in enumerate(weights)]
+    schema = "space string, item string, kind string, axes array<int>, weights array<double>"
+    found = to_pandas(
+        neighbours.nearest_neighbours(small_frame(spark, rows, schema), block_size=50)
+    )
+    unit = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    best = np.sort(unit @ unit.T)[found.item.astype(int), -found.position - 1]
+    assert len(found) == 15_000 and (found.similarity >= best - 0.05).mean() >= 0.9
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_identical_series_find_each_other_in_small_blocks(spark):
     zigzag = [100 + at % 3 for at in range(25)]
@@ -318,14 +332,36 @@ def test_the_structural_model_recovers_a_moving_season_a_spike_and_a_shift(spark
 
 
 def test_the_structural_model_on_flat_stepped_sparse_and_short_series(spark):
+    series = {"flat": [50] * 40, "stepped": [50] * 20 + [60] * 20, "sparse": [50, None] * 40}
+    ledger = ledger_of(spark, **series, short=[1] * 35, single=[3], young=[4, 9, 5])
+    result = to_pandas(structural.model_based_seasonal_adjust(current_levels(ledger)))
+    assert result.adjusted.notna().all() and result.converged.all()
+    counts = {"moving_season": 120, "shrunken_season": 35, "trend_only": 4}
+    assert result.method.value_counts().to_dict() == counts
+    np.testing.assert_allclose(result.seasonal_factor, 1, atol=1e-6)
+    assert list(result.outlier.dropna()) == ["level_shift"]
+
+
+@pytest.mark.parametrize("length", [26, 940])
+def test_the_structural_model_finds_the_season_of_short_and_long_series(spark, length):
+    chance, time = np.random.default_rng(length), np.arange(length)
+    season = (0.02 + 0.01 * np.cos(time / 200)) * np.sin(2 * np.pi * time / 12)
     ledger = ledger_of(
-        spark, flat=[50] * 40, stepped=[50] * 20 + [60] * 20, sparse=[50, None] * 40, short=[1] * 35
+        spark, a=100 * np.exp(np.cumsum(chance.normal(0.002, 0.001, length)) + season)
     )
     result = to_pandas(structural.model_based_seasonal_adjust(current_levels(ledger)))
-    short = result.normalized_series == "short"
-    assert short.sum() == 35 and result[short].adjusted.isna().all()
-    np.testing.assert_allclose(result[~short].seasonal_factor, 1, atol=1e-6)
-    assert list(result.outlier.dropna()) == ["level_shift"]
+    assert result.converged.all()
+    assert np.abs(np.log(result.sort_values("date").seasonal_factor) - season).mean() < 0.001
+
+
+def test_models_are_fitted_on_few_labels_and_say_when_they_cannot_be(spark, caplog):
+    rows, x = small_frame(spark, [(0.0,), (1.0,), (2.0,), (3.5,)], "x double"), F.col("x")
+    for fit, label in ((linear.fit_probability, x > 1), (linear.fit_robustly, x * x)):
+        estimates = [row[1] for row in rows_of(rows.select(x, fit(rows, label, [x])))]
+        assert estimates == sorted(set(estimates))
+    assert "No model" not in caplog.text
+    assert rows.select(linear.fit_probability(rows, x > 9, [x])).first()[0] == 1 / 6
+    assert "No model can be fitted to 4 equal labels" in caplog.text
 
 
 def test_a_fee_that_rises_each_january_has_its_mean_rise_as_its_season(spark):
@@ -338,7 +374,7 @@ def test_a_fee_that_rises_each_january_has_its_mean_rise_as_its_season(spark):
 
 def test_the_structural_model_leaves_no_season_behind(spark, sample_dir):
     result = to_pandas(modelling.model_based_seasonal_adjust(spark, sample_dir)).sort_values("date")
-    result = result.dropna(subset="adjusted")
+    assert result.adjusted.notna().all() and result.converged.all()
 
     def yearly_echo(values):
         groups = [result[name] for name in SERIES]
@@ -367,6 +403,27 @@ def test_pairs_that_are_hidden_from_the_catalog_are_proposed_again(spark, large_
     assert (right.category == right.bls_series_id.map(truth.category)).mean() >= 0.9
 
 
+def test_true_pairs_are_candidates_even_with_tiny_blocks(spark, large_sample_dir):
+    tables = TableFolder(spark, large_sample_dir)
+    codes = checkpoint(code_pairs.describe_codes(tables.landing(), tables.catalog()))
+    truth = codes.where("source = 'bls'").join(codes.where("source = 'imf'"), "known_as")
+    found = code_pairs.candidate_pairs(codes, block_size=20).where("bls.known_as = imf.known_as")
+    assert found.count() >= 0.99 * truth.count()
+
+
+def test_a_code_with_a_single_month_is_described(spark, odd_dir):
+    tables = TableFolder(spark, odd_dir)
+    line = small_frame(spark, [(0, 1, "LONELY\t2020\tM01\t1")], schemas.FILE_LINES)
+    codes = code_pairs.describe_codes(replace(tables.landing(), long_lines=line), tables.catalog())
+    assert rows_of(codes.where("source = 'bls'"), "source_series_id", "changes") == [("LONELY", [])]
+
+
+def test_a_code_whose_first_choice_is_taken_gets_its_next(spark):
+    scored = [("a", "x", 0.9), ("b", "x", 0.8), ("b", "y", 0.7), ("c", "y", 0.6), ("c", "z", 0.55)]
+    pairs = small_frame(spark, scored, "one string, other string, probability double")
+    assert rows_of(code_pairs.stable_matches(pairs, ["one", "other"])) == scored[::2]
+
+
 def test_quantile_estimates_are_within_one_percent_in_rank(spark, data_dir):
     groups = run_sql(common_sql.YEARLY, data_dir).to_pandas().groupby(["source", "date"])
     result = analysis.approx_yoy_quantiles(spark, data_dir).collect()
