@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketline.operators import calendar, comparison, cross_section, quality
+from basketline.operators import baskets, calendar, comparison, cross_section, quality
 from basketline.operators.calendar import current_levels
 from basketline.operators.metrics import inflation_metrics
 from basketline.operators.revisions import current_values
@@ -85,3 +85,15 @@ def category_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_yoy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of yearly inflation across all series, per source and month."""
     return cross_section.yoy_quantiles(inflation_metrics(TableFolder(spark, data_dir).ledger()))
+
+
+def category_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of each basket's yearly inflation that each category accounts for."""
+    tables = TableFolder(spark, data_dir)
+    return baskets.category_contributions(current_levels(tables.ledger()), tables.weights())
+
+
+def weighted_basket_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each basket's headline and core index from its members' spending, chained every December."""
+    tables = TableFolder(spark, data_dir)
+    return baskets.weighted_basket_index(current_levels(tables.ledger()), tables.weights())

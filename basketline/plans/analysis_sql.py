@@ -191,3 +191,71 @@ FROM (SELECT source, category, date, count(*) AS n, list_sort(list(pct_change_12
       FROM ({YEARLY}) JOIN (SELECT DISTINCT {_SERIES}, category FROM series_catalog)
       USING ({_SERIES}) GROUP BY ALL)
 """
+
+_BASKET_INPUTS = f"""
+levels AS MATERIALIZED (
+    SELECT source, normalized_series AS name, date, value::DOUBLE AS level FROM ({LEVELS})),
+members AS MATERIALIZED (
+    SELECT *, weight / sum(weight) OVER (PARTITION BY basket_series, year) AS share
+    FROM (SELECT DISTINCT ON (basket_series, normalized_series, year) * FROM expenditure_weights
+          ORDER BY weight_id DESC)
+    WHERE weight > 0)
+"""
+
+
+def _level_at(alias: str, series: str, date: str) -> str:
+    return f"""JOIN levels {alias}
+    ON {alias}.source = t.source AND {alias}.name = m.{series} AND {alias}.date = {date}"""
+
+
+_DECEMBER, _EARLIER_DECEMBER = (f"make_date(year(t.date) - {back}, 12, 1)" for back in (1, 2))
+_YEAR_AGO = "(t.date - INTERVAL 12 MONTH)::DATE"
+
+CATEGORY_CONTRIBUTIONS = f"""
+WITH {_BASKET_INPUTS}
+SELECT t.source, m.basket_series, m.category, t.date, count(*) AS series_count,
+       sum(100 * (m.share * bd.level / ld.level * (t.level - ld.level)
+                  + o.share * be.level / le.level * (ld.level - lp.level)) / bp.level
+          ) AS contribution,
+       max(100 * (bt.level / bp.level - 1)) AS all_items_yoy
+FROM members m
+JOIN members o ON o.basket_series = m.basket_series AND o.normalized_series = m.normalized_series
+              AND o.year = m.year - 1
+JOIN levels t ON t.name = m.normalized_series AND year(t.date) = m.year
+{_level_at("ld", "normalized_series", _DECEMBER)}
+{_level_at("le", "normalized_series", _EARLIER_DECEMBER)}
+{_level_at("lp", "normalized_series", _YEAR_AGO)}
+{_level_at("bd", "basket_series", _DECEMBER)}
+{_level_at("be", "basket_series", _EARLIER_DECEMBER)}
+{_level_at("bp", "basket_series", _YEAR_AGO)}
+LEFT {_level_at("bt", "basket_series", "t.date")}
+GROUP BY ALL
+"""
+
+WEIGHTED_BASKET_INDEX = f"""
+WITH RECURSIVE {_BASKET_INPUTS},
+scoped AS (
+    SELECT *, sum(weight) OVER (PARTITION BY basket_series, scope, year) AS total
+    FROM members, (VALUES ('headline'), ('core')) scopes(scope)
+    WHERE scope = 'headline' OR category NOT IN ('groceries', 'home_energy')),
+links AS MATERIALIZED (
+    SELECT t.source, basket_series, scope, t.date, d.date AS december, count(*) AS series_count,
+           sum(weight) / max(total) AS coverage,
+           sum(weight * t.level / d.level) / sum(weight) AS link
+    FROM scoped m JOIN levels t ON t.name = m.normalized_series AND year(t.date) = m.year
+    {_level_at("d", "normalized_series", _DECEMBER)}
+    GROUP BY ALL),
+chained AS (
+    SELECT *, december AS base_date, 100 * link AS index_value FROM links
+    ANTI JOIN (SELECT source, basket_series, scope, date AS december FROM links)
+         USING (source, basket_series, scope, december)
+    UNION ALL
+    SELECT l.*, base_date, index_value * l.link
+    FROM links l JOIN chained c USING (source, basket_series, scope) WHERE c.date = l.december)
+SELECT source, basket_series, scope, date, series_count, coverage, base_date, index_value,
+       100 * (index_value / if({_YEAR_AGO} = base_date, 100, year_ago) - 1) AS yoy
+FROM chained t
+LEFT JOIN (SELECT source, basket_series, scope, base_date, index_value AS year_ago,
+                  (date + INTERVAL 12 MONTH)::DATE AS date FROM chained)
+     USING (source, basket_series, scope, base_date, date)
+"""

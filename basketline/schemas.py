@@ -58,6 +58,10 @@ LEDGER = (
     f"category string, region string, date date, year int, month int, value {LEVEL}, "
     "units string, frequency string, record_hash string, created_at timestamp"
 )
+WEIGHTS = (
+    "weight_id bigint, basket_series string, normalized_series string, category string, "
+    f"year int, weight {LEVEL}"
+)
 METRICS = (
     f"source string, normalized_series string, date date, value {LEVEL}, "
     f"pct_change_1m {LEVEL}, pct_change_12m {LEVEL}, rolling_avg_3m {LEVEL}"

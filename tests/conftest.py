@@ -16,6 +16,7 @@ def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
@@ -25,14 +26,20 @@ def spark():
     return session
 
 
+def _samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder with the sample tables.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

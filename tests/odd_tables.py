@@ -1,4 +1,4 @@
-"""A small set of all seven tables, made up for the tests and as awkward as the schemas allow."""
+"""A small set of all eight tables, made up for the tests and as awkward as the schemas allow."""
 
 from __future__ import annotations
 
@@ -21,6 +21,16 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     schemas.LEVEL: pa.decimal128(12, 4),
 }
+SCHEMAS = {
+    "series_catalog": schemas.CATALOG,
+    "cpi_ledger": schemas.LEDGER,
+    "raw_archive": schemas.ARCHIVE,
+    "topic_messages": schemas.MESSAGES,
+    "landed_files": schemas.LANDED_FILES,
+    "long_file_lines": schemas.FILE_LINES,
+    "wide_file_lines": schemas.FILE_LINES,
+    "expenditure_weights": schemas.WEIGHTS,
+}
 AWKWARD_NAMES = ("", " padded ", 'a,"b"\nc', "back\\slash", "null", "#hash", "é😀", "ｚ")
 
 CATALOG = [
@@ -52,6 +62,7 @@ def _ledger(chance: random.Random) -> list[tuple]:
         ("imf", "I4", "old four"): [0],
         ("imf", "I4", "older four"): [-1200, 1],
         **{("bls", f"N{at}", name): range(14) for at, name in enumerate(AWKWARD_NAMES)},
+        **{(source, "US", "us_nationwide_all_items_cpi"): range(19) for source in schemas.SOURCES},
     }
     points = []
     for (source, code, series), months in spans.items():
@@ -154,6 +165,27 @@ def _files() -> list[tuple[str, str | None, str | None, list[str]]]:
     ]
 
 
+def _weights(chance: random.Random) -> list[tuple]:
+    """Baskets with corrections, unusable weights, changing categories and unknown members."""
+    members = [
+        (basket, member, chance.choice(["food", "food", "groceries"]), year)
+        for basket in ("one", "two", "no index")
+        for member in ("one", "two", "three", "ONE", "")
+        for year in (2020, 2021, 2021, 2022, 2023, 2025)
+    ]
+    amounts = [None, *map(Decimal, ("0", "-1", "0.0001", *["12.5", "700"] * 6))]
+    return [(3 * at, *member, chance.choice(amounts)) for at, member in enumerate(members)]
+
+
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> None:
+    """Write all tables; those that are not given are empty."""
+    for name, ddl in SCHEMAS.items():
+        fields = (field.split() for field in ddl.split(", "))
+        schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in fields})
+        records = [dict(zip(schema.names, row)) for row in tables.get(name, ())]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+
+
 def write_odd_tables(folder: Path, empty: bool = False, seed: int = 1) -> None:
     chance = random.Random(seed)
     ledger = _ledger(chance)
@@ -163,17 +195,14 @@ def write_odd_tables(folder: Path, empty: bool = False, seed: int = 1) -> None:
         target = long_lines if "cu.data" in name else wide_lines
         target += [(file_id, 3 * at, line) for at, line in enumerate(lines)]
     tables = {
-        "series_catalog": (schemas.CATALOG, CATALOG),
-        "cpi_ledger": (schemas.LEDGER, ledger),
-        "raw_archive": (schemas.ARCHIVE, _archive(ledger)),
-        "topic_messages": (schemas.MESSAGES, _messages(chance)),
-        "landed_files": (schemas.LANDED_FILES, landed),
-        "long_file_lines": (schemas.FILE_LINES, long_lines),
-        "wide_file_lines": (schemas.FILE_LINES, wide_lines),
+        "series_catalog": CATALOG,
+        "cpi_ledger": ledger,
+        "raw_archive": _archive(ledger),
+        "topic_messages": _messages(chance),
+        "landed_files": landed,
+        "long_file_lines": long_lines,
+        "wide_file_lines": wide_lines,
+        "expenditure_weights": _weights(chance),
     }
-    for name, (ddl, rows) in tables.items():
-        fields = (field.split() for field in ddl.split(", "))
-        schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in fields})
-        shuffled = [] if empty else chance.sample(rows, len(rows))
-        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in shuffled], schema)
-        pq.write_table(table, folder / f"{name}.parquet")
+    shuffled = {name: chance.sample(rows, len(rows)) for name, rows in tables.items()}
+    write_tables(folder, {} if empty else shuffled)
