@@ -16,14 +16,15 @@ from basketline.jobs import rebuild, upload
 from basketline.jobs.load import import_history
 from basketline.jobs.publish import publish_files
 from basketline.jobs.refresh import METRICS, Outputs
+from basketline.jobs.status import category_status
 from basketline.operators.events import RejectedInputError
 from basketline.plans import analysis, files, ledger, messages, modelling, reports, steps
 from basketline.session import build_session, empty_frame
 from basketline.sources.catalog import CatalogError, read_catalog
 from basketline.sources.landing import LandingFolder
 from basketline.sources.loads import LoadedTables
-from basketline.sources.tables import TableFolder
-from basketline.sources.topics import KafkaTopics, MessageFolder
+from basketline.sources.tables import CATALOG_SETTING, TableFolder
+from basketline.sources.topics import FILES_PER_BATCH, KafkaTopics, MessageFolder
 from basketline.sources.warehouse import ALL_TABLES, Warehouse
 from basketline.streaming import consumer, feeds, monitor, watcher
 
@@ -42,12 +43,19 @@ STREAM_RESULTS = {
 }
 STREAM_TABLES = (*feeds.ALL_TABLES, *monitor.ALL_TABLES)
 WAREHOUSE_TABLES = {table.name: table for table in ALL_TABLES}
+
+
+class UsageError(ValueError):
+    """Options that do not go together."""
+
+
 USER_ERRORS = (
     AnalysisException,
     CatalogError,
     FileExistsError,
     FileNotFoundError,
     RejectedInputError,
+    UsageError,
 )
 
 
@@ -65,7 +73,8 @@ class Site:
             limit = {"maxOffsetsPerTrigger": str(args.batch_size)} if args.batch_size else {}
             self.topics = KafkaTopics(spark, args.kafka, limit)
         else:
-            self.topics = MessageFolder(spark, f"{self.root}/topics", args.batch_size)
+            limit = args.batch_size or FILES_PER_BATCH
+            self.topics = MessageFolder(spark, f"{self.root}/topics", limit)
 
     def stream_tables(self, stream: str) -> LoadedTables:
         return LoadedTables(self.spark, f"{self.root}/streams/{stream}")
@@ -102,6 +111,15 @@ def _upload(site: Site, args: argparse.Namespace) -> int:
     return 0 if outcome.success else 1
 
 
+def _submit(site: Site, args: argparse.Namespace) -> int:
+    """Load one category of one file directly, refresh, and show how that ended."""
+    folder, names = upload.single_upload(site.spark, args.file, args.category)
+    stores = (site.warehouse, site.outputs, site.log_folder)
+    log = upload.load_uploads(folder, site.catalog, *stores, names)
+    log.drop("file_id").orderBy("source_series_id").show(truncate=False)
+    return int(log.where("entry = 'refreshed'").isEmpty())
+
+
 def _load(site: Site, args: argparse.Namespace) -> int:
     """Load a landing folder directly, then refresh the metrics and reports."""
     folder = LandingFolder(site.spark, args.landing)
@@ -170,7 +188,7 @@ def _compact(site: Site, _args: argparse.Namespace) -> None:
     groups = [(site.warehouse, ALL_TABLES), (site.outputs.tables, [METRICS])]
     groups += [(site.stream_tables(name), STREAM_TABLES) for name in STREAM_RESULTS]
     for tables, layouts in groups:
-        for folder in tables.compact(*layouts):
+        for folder in rebuild.compact(tables, *layouts):
             print(folder)
 
 
@@ -179,6 +197,24 @@ def _show(site: Site, args: argparse.Namespace) -> None:
     _deliver(site.read(args.table), args.out)
 
 
+def _status(site: Site, args: argparse.Namespace) -> None:
+    """Show the record counts, newest value and inflation of a category's series."""
+    _deliver(category_status(site.warehouse, site.catalog, args.category, args.series), args.out)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of tables, or on the live warehouse under a root."""
+    query, path = QUERIES[args.name], args.tables or f"{args.root.rstrip('/')}/warehouse"
+    given = {name: vars(args)[name] for name in ("series", "category", "top")}
+    options = {name: value for name, value in given.items() if value is not None}
+    try:
+        inspect.signature(query).bind(spark, path, **options)
+    except TypeError:
+        raise UsageError(f"{args.name} does not take --{' and --'.join(options)}") from None
+    spark.conf.set(CATALOG_SETTING, args.catalog or "")
+    _deliver(query(spark, path, **options), args.out)
+
+
 def _deliver(result: DataFrame, out: str | None) -> None:
     if out:
         result.write.parquet(out)
@@ -196,6 +232,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "fail on bad input, do not quarantine it"},
         "--once": {"action": "store_true", "help": "stop when caught up"},
         "--batch-size": {"type": int, "help": "most message files, or Kafka messages, per batch"},
+        "--catalog": {"help": "a Parquet or CSV catalog; default: six US series"},
+        "--series": {"help": "only the series of this name"},
         "--out": {"help": "write all rows here as Parquet; default: print the first few"},
     }
 
@@ -203,9 +241,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         command.set_defaults(run=run, batch_size=None)
         command.add_argument("--root", required=True, help="where topics, tables and outputs go")
-        command.add_argument("--catalog", help="a Parquet or CSV catalog; default: six US series")
         command.add_argument("--kafka", metavar="SERVERS", help="use Kafka, not ROOT/topics")
-        for name in arguments:
+        for name in ("--catalog", *arguments):
             command.add_argument(name, **shared[name])
         return command
 
@@ -216,6 +253,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("file")
     command.add_argument("--category", default=schemas.DEFAULT_CATEGORY)
     command.add_argument("--refresh", action="store_true", help="also consume it, and refresh")
+    command = job(_submit)
+    command.add_argument("file")
+    command.add_argument("--category", default=schemas.DEFAULT_CATEGORY)
     job(_load, "landing", "--strict")
     command = job(_consume, "--once", "--strict", "--batch-size")
     command.add_argument("--refresh", choices=["metrics", "reports"], help="after each load")
@@ -227,14 +267,21 @@ def build_parser() -> argparse.ArgumentParser:
     job(_import, "tables")
     job(_snapshot, "tables")
     job(_compact)
+    command = job(_status, "--series", "--out")
+    command.add_argument("--category", default=schemas.DEFAULT_CATEGORY)
     command = job(_show, "--out")
     command.add_argument("table", choices=[*WAREHOUSE_TABLES, METRICS.name, *STREAM_RESULTS])
 
     commands.add_parser("queries", help="List the ready-made queries.")
-    command = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
+    command = commands.add_parser("query", help=_query.__doc__)
     command.add_argument("name", choices=QUERIES, metavar="name")
-    command.add_argument("tables", **shared["tables"])
-    command.add_argument("--out", **shared["--out"])
+    place = command.add_mutually_exclusive_group(required=True)
+    place.add_argument("tables", nargs="?", **shared["tables"])
+    place.add_argument("--root", help="read this root's warehouse in place, with --catalog")
+    command.add_argument("--category", help="only the series of this category")
+    command.add_argument("--top", type=int, help="how many periods to list")
+    for name in ("--catalog", "--series", "--out"):
+        command.add_argument(name, **shared[name])
     return parser
 
 
@@ -250,7 +297,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         if args.command == "query":
-            _deliver(QUERIES[args.name](spark, args.tables), args.out)
+            _query(spark, args)
             return 0
         return args.run(Site(spark, args), args) or 0
     except USER_ERRORS as error:

@@ -5,25 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+# A quote opens a field only at the field's start. What follows the closing quote is plain text.
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
 
 def split_record(record: Column) -> Column:
     """The cells of one CSV record, still quoted. ``from_csv`` would need a fixed width."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD}|[^,]*+)"), 1)
 
 
 def unquote(cell: Column) -> Column:
     """The content of a cell of ``split_record``."""
-    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1)
-    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    quoted, rest = (F.regexp_extract(cell, f'(?s)"({_QUOTED_TEXT})"?(.*)', part) for part in (1, 2))
+    content = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+    return F.when(cell.startswith('"'), content).otherwise(cell)
 
 
-def quote_count(line: Column) -> Column:
-    """How many quotes of ``line`` could open, close or escape. One within a word cannot."""
-    at_an_edge = F.regexp_count(line, F.lit(r'"(?:(?<![^,"]")|(?![^,"\r]))'))
-    return F.when(line.contains('"'), at_an_edge).otherwise(0)
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is still open at the end of a line of CSV."""
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    is_open = text.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+    return F.when(line.contains('"'), is_open).otherwise(starts_inside)
 
 
 def last_index(names: Column, name: Column | str) -> Column:

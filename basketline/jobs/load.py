@@ -11,29 +11,30 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.operators import cells, events, revisions
-from basketline.operators.skew import near_batch, numbered
-from basketline.schemas import ARCHIVE_KEY, DELIVERY
+from basketline.operators.skew import first_per_group, near_batch, numbered
+from basketline.schemas import ARCHIVE_KEY
 from basketline.session import checkpoint_counted, concurrently
 from basketline.sources.landing import Landing, classify_files
-from basketline.sources.loads import APPEND, REPLACE, UPSERT, Load, LoadedTables, Table
+from basketline.sources.layout import Table, all_days, among, bucket_of, on_days
+from basketline.sources.loads import APPEND, REPLACE, UPSERT, Load, LoadedTables
 from basketline.sources.warehouse import (
     ARCHIVE,
     DELIVERIES,
     FILE_LOADS,
     FILE_REJECTS,
+    LAST_IMPORTED,
     LEDGER,
+    READ_FILES,
     REJECTED_MESSAGES,
     Warehouse,
 )
 
 logger = logging.getLogger(__name__)
 
-MAX_FILTER_DATES = 60
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -43,41 +44,43 @@ class Batch:
     accepted: int
     rejected: int
     days: list[int]
+    buckets: dict[str, list[int]]
 
     @classmethod
     def of(cls, decoded: DataFrame) -> Batch:
-        """Check and clean ``decoded``, noting its counts and its dates as days since 1970."""
+        """Check and clean ``decoded``, noting its counts, its dates and its buckets by table."""
+        bucketed = {LEDGER.name: "normalized_series", ARCHIVE.name: "sent_code"}
         rows, seen = checkpoint_counted(
             events.inspect(decoded),
             rejected=F.count("reject_reason"),
-            days=F.collect_set(F.unix_date("date")),
+            days=all_days(),
+            **{table: F.collect_set(bucket_of(name)) for table, name in bucketed.items()},
         )
-        return cls(rows, seen["rows"] - seen["rejected"], seen["rejected"], seen["days"])
+        buckets = {table: seen[table] for table in bucketed}
+        return cls(rows, seen["rows"] - seen["rejected"], seen["rejected"], seen["days"], buckets)
 
     @property
     def events(self) -> DataFrame:
         return events.accepted(self.rows)
 
-    def could_match(self, stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The part of a stored table in which rows ``offered`` by this batch could have a match.
-
-        A release concerns few months, so a filter on the dates lets the scan skip most row groups.
-        """
-        if 0 < len(self.days) <= MAX_FILTER_DATES:
-            dates = ", ".join(f"date_from_unix_date({day})" for day in self.days)
-            stored = stored.where(f"date IN ({dates})")
-        return near_batch(stored, offered, keys, self.accepted)
+    def reach(self, table: Table) -> Column:
+        """A filter for the part of the ledger or archive in which the events could have a match."""
+        return among("bucket", self.buckets[table.name]) & on_days(self.days)
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The events a load processed or rejected, and the rows it wrote because of them."""
+    """The events a load processed or rejected, and the rows it wrote because of them.
+
+    ``redelivered`` counts the messages that it skipped as exact copies of earlier ones.
+    """
 
     processed: int
     rejected: int
     archived: int
     inserted: int
     updated: int
+    redelivered: int = 0
 
 
 @dataclass(frozen=True)
@@ -94,17 +97,21 @@ def import_history(
 ) -> None:
     """Start an empty warehouse from copies of a ledger and an archive kept elsewhere.
 
-    The rows are taken as they are: ``id`` and ``record_hash`` should each be unique in the ledger.
+    The ledger's ``id`` must be unique. Of rows with one ``record_hash``, the first loaded stays.
     """
     if warehouse.loads():
         raise ValueError(f"{warehouse.root} already holds data; import into an empty warehouse.")
 
     def copy(table: Table, rows: DataFrame | None) -> None:
         if rows is not None:
-            _write_in_order(load, table, REPLACE, revisions.with_first_offset(rows))
+            arranged = table.clustered(revisions.with_first_offset(rows))
+            _write_in_order(load, table, REPLACE, arranged)
 
+    if ledger is not None:
+        ledger = revisions.first_of_each_hash(ledger)
     with warehouse.load("import") as load:
         concurrently(warehouse.spark, lambda: copy(LEDGER, ledger), lambda: copy(ARCHIVE, archive))
+        load.notes[LAST_IMPORTED] = load.notes.get(LEDGER.name, {})
 
 
 def _write_in_order(load: Load, table: Table, mode: str, rows: DataFrame) -> int:
@@ -128,13 +135,15 @@ def _append_new(load: Load, table: Table, rows: DataFrame) -> int:
 def archive_batch(warehouse: Warehouse, load: Load, batch: Batch) -> int:
     """Add the first copy of each event that the archive lacks; return their number."""
     offered = revisions.as_archive_rows(batch.events)
-    stored = batch.could_match(warehouse.archive(), offered, ARCHIVE_KEY)
+    nearby = warehouse.archive(batch.reach(ARCHIVE))
+    stored = near_batch(nearby, offered, ARCHIVE_KEY, batch.accepted)
     return _append_new(load, ARCHIVE, revisions.absent_from_archive(offered, stored))
 
 
 def merge_batch(warehouse: Warehouse, load: Load, batch: Batch) -> Merge:
     """Upsert the batch into the ledger by ``record_hash``. Unchanged revisions are not written."""
-    stored = batch.could_match(warehouse.ledger(), batch.events, ["record_hash"])
+    nearby = warehouse.ledger(batch.reach(LEDGER))
+    stored = near_batch(nearby, batch.events, ["record_hash"], batch.accepted)
     is_update = F.col("action") == revisions.UPDATED
     merged, counts = checkpoint_counted(
         revisions.merge_events(batch.events, stored), updated=F.count_if(is_update)
@@ -151,7 +160,9 @@ def merge_batch(warehouse: Warehouse, load: Load, batch: Batch) -> Merge:
     return Merge(merged, inserted, counts["updated"])
 
 
-def _store(warehouse: Warehouse, load: Load, batch: Batch) -> tuple[LoadResult, Merge]:
+def store_batch(warehouse: Warehouse, load: Load, batch: Batch) -> tuple[LoadResult, Merge]:
+    """Archive and merge the batch's events, and quarantine its bad messages."""
+
     def quarantine() -> None:
         if batch.rejected:
             load.write(REJECTED_MESSAGES, APPEND, events.rejected(batch.rows))
@@ -167,26 +178,31 @@ def _store(warehouse: Warehouse, load: Load, batch: Batch) -> tuple[LoadResult,
     return result, merge
 
 
-def undelivered(tables: LoadedTables, load: Load, messages: DataFrame) -> DataFrame:
-    """Each message once, less those that the ``DELIVERIES`` table already has.
+def undelivered(tables: LoadedTables, load: Load, messages: DataFrame) -> tuple[DataFrame, int]:
+    """Each message once, less those that ``DELIVERIES`` already has; and how many were offered.
 
-    The load notes the highest offset of each topic partition. The table is read only where a batch
-    reaches back below those, so never for a stream that moves forward.
+    A message is known by its place and a digest of its content and time, so nothing is lost when a
+    topic is made anew and uses its offsets again. The load notes the highest offset of each topic
+    partition. The table is read only where a batch reaches back below those, so never for a stream
+    that moves forward.
     """
     reached = load.notes.setdefault("offsets", {})
     lanes = messages.groupBy(F.concat_ws("/", "topic", "msg_partition"))
-    revisited = []
-    for lane, low, high in lanes.agg(F.min("msg_offset"), F.max("msg_offset")).collect():
+    spans = lanes.agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*"))
+    revisited, offered = [], 0
+    for lane, low, high, count in spans.collect():
+        offered += count
         if lane in reached and low <= reached[lane]:
             revisited += [low, min(high, reached[lane])]
         reached[lane] = max(high, reached.get(lane, high))
 
-    fresh = events.distinct_deliveries(messages)
-    if not revisited:
-        return fresh
-    seen = tables.read(DELIVERIES)
-    in_range = F.col("msg_offset").between(min(revisited), max(revisited))
-    return fresh.join(seen.where(in_range), DELIVERY, "left_anti")
+    digested = messages.withColumn("msg_digest", F.xxhash64("msg_key", "payload", "sent_at"))
+    fresh = first_per_group(digested, DELIVERIES.columns, ["sent_at"])
+    if revisited:
+        in_range = F.col("msg_offset").between(min(revisited), max(revisited))
+        seen = tables.read(DELIVERIES, within=in_range)
+        fresh = fresh.join(seen, DELIVERIES.columns, "left_anti")
+    return fresh, offered
 
 
 def load_messages(
@@ -198,14 +214,16 @@ def load_messages(
     With ``strict``, any bad message fails the load before it writes.
     """
     with warehouse.load("messages", input_id) as load:
-        batch = Batch.of(events.decode(undelivered(warehouse, load, messages)))
+        fresh, offered = undelivered(warehouse, load, messages)
+        batch = Batch.of(events.decode(fresh))
         if strict:
             events.fail_on_rejects(batch.rows, "topic", "msg_offset")
         (result, _), _ = concurrently(
             warehouse.spark,
-            lambda: _store(warehouse, load, batch),
+            lambda: store_batch(warehouse, load, batch),
             lambda: load.write(DELIVERIES, APPEND, batch.rows),
         )
+    result = replace(result, redelivered=offered - batch.accepted - batch.rejected)
     logger.info("Load %s: %s", load.name, result)
     return result
 
@@ -215,7 +233,6 @@ def load_files(
     landing: Landing,
     catalog: DataFrame,
     file_order: Sequence[str] = cells.BY_NAME,
-    input_id: str | None = None,
     strict: bool = False,
 ) -> LoadResult:
     """Load every mapped series of the landed files directly, without the detour over the topics.
@@ -229,11 +246,15 @@ def load_files(
     if strict:
         events.fail_on_rejects(judged, "file_name", "line_no", "period")
         events.fail_on_rejects(batch.rows, "msg_key")
-    with warehouse.load("files", input_id) as load:
-        (result, merge), bad_cells = concurrently(
+    readable = landing.files
+    if landing.unclosed is not None:
+        readable = readable.join(landing.unclosed, "file_id", "left_anti")
+    with warehouse.load("files") as load:
+        (result, merge), bad_cells, _ = concurrently(
             warehouse.spark,
-            lambda: _store(warehouse, load, batch),
+            lambda: store_batch(warehouse, load, batch),
             lambda: load.write(FILE_REJECTS, UPSERT, events.rejected(judged))["rows"],
+            lambda: load.write(READ_FILES, APPEND, readable),
         )
         load.write(FILE_LOADS, APPEND, _load_log(landing, batch, merge))
     result = replace(result, rejected=result.rejected + bad_cells)

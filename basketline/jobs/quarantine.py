@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketline.operators import cells, events
 from basketline.session import write_counted
-from basketline.sources.loads import Table
+from basketline.sources.layout import Table
 from basketline.sources.warehouse import FILE_REJECTS, REJECTED_MESSAGES
 
 

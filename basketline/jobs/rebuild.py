@@ -12,7 +12,10 @@ from basketline.jobs.refresh import Outputs
 from basketline.operators import events, revisions
 from basketline.operators.skew import numbered
 from basketline.session import concurrently, stage, temporary_folder
+from basketline.sources import filesystem
 from basketline.sources.landing import LandingFolder
+from basketline.sources.layout import Table
+from basketline.sources.loads import REPLACE, LoadedTables
 from basketline.sources.tables import TableFolder
 from basketline.sources.warehouse import ARCHIVE, LEDGER, Warehouse
 
@@ -26,13 +29,13 @@ def files_to_reports(
 ) -> tuple[LoadResult, dict[str, int]]:
     """Load a landing folder in name order, refresh the metrics and export the three reports.
 
-    Returns the counts of the load and of the reports. A second run changes no table's content
-    except the load log.
+    Chart datasets are replaced too if the outputs have any, so that none go stale. Returns the
+    counts of the load and of the exports. A second run changes no table's content except the logs.
     """
     with temporary_folder(folder.spark, "load") as work_folder:
         loaded = load_files(warehouse, folder.read(work_folder=work_folder), catalog, strict=strict)
-    outputs.refresh_metrics(warehouse.ledger())
-    return loaded, outputs.export_reports(catalog)
+    has_charts = filesystem.exists(folder.spark, f"{outputs.folder}/charts")
+    return loaded, outputs.refresh(warehouse, catalog, charts=has_charts)
 
 
 def remap_ledger(ledger: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
@@ -64,3 +67,18 @@ def snapshot(warehouse: Warehouse, catalog: DataFrame, target: TableFolder) -> N
         lambda: warehouse.read(ARCHIVE, loads).write.parquet(target.location(ARCHIVE.name)),
         lambda: catalog.write.parquet(target.location("series_catalog")),
     )
+
+
+def compact(tables: LoadedTables, *layouts: Table) -> list[str]:
+    """Rewrite tables as one sorted partition each, which makes reading them cheap again.
+
+    Returns the folders that are no longer needed. They are left for a retention job to remove,
+    since a query that started earlier may still be reading them.
+    """
+    loads = tables.loads()
+    stored = {table: found for table in layouts if (found := tables.folders(table, loads))}
+    if stored:
+        with tables.load("compact") as load:
+            for table in stored:
+                load.write(table, REPLACE, table.clustered(tables.read(table)))
+    return [folder for folders in stored.values() for folder in folders]

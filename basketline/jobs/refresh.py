@@ -14,13 +14,21 @@ from basketline.operators.skew import lookup
 from basketline.session import checkpoint, concurrently
 from basketline.sources import exports
 from basketline.sources.exports import METRICS_REPORT, SUMMARY_REPORT, TOP_REPORT, Report
-from basketline.sources.loads import REPLACE, UPSERT, LoadedTables, Table
+from basketline.sources.layout import Table, among
+from basketline.sources.loads import REPLACE, UPSERT, LoadedTables
 from basketline.sources.warehouse import LEDGER, Warehouse
 
 logger = logging.getLogger(__name__)
 
-METRICS = Table("inflation_metrics", schemas.METRICS, key=tuple(schemas.OBSERVATION))
+METRICS = Table(
+    "inflation_metrics",
+    schemas.METRICS,
+    key=tuple(schemas.OBSERVATION),
+    cluster_by=("normalized_series", "source", "date"),
+    bucket_by="normalized_series",
+)
 REPORTS = (SUMMARY_REPORT, METRICS_REPORT, TOP_REPORT)
+_REPORT_PATHS = [f"reports/{report.name}" for report in REPORTS]
 _LEDGER_LOADS = "ledger_loads"
 
 
@@ -59,19 +67,20 @@ class Outputs:
         """Catch up with the warehouse, and return the rows upserted to do so.
 
         A late month shifts the lags of the rows after it, so the series touched since the last
-        update are recomputed whole; only rows that differ are written. The first update from a
-        warehouse builds the whole table and returns None.
+        update are recomputed whole; only their buckets are read, and only rows that differ are
+        written. The first update from a warehouse builds the whole table and returns None.
         """
         loads = warehouse.loads()
-        ledger = warehouse.read(LEDGER, loads)
         covered = self.tables.notes().get(_LEDGER_LOADS)
         if covered is None:
-            self._replace(ledger, len(loads))
+            self._replace(warehouse.read(LEDGER, loads), len(loads))
             return None
-        written = warehouse.written_by(LEDGER, loads[covered:])
+        written = warehouse.scan(LEDGER, warehouse.folders(LEDGER, loads[covered:]))
+        nearby = among("bucket", written.agg(F.collect_set("bucket")).first()[0])
         touched = written.select(*schemas.SERIES).distinct()
+        ledger = warehouse.read(LEDGER, loads, nearby)
         history = lookup(ledger, touched, schemas.SERIES, spread_by=["id"], how="left_semi")
-        before = self.metrics().join(touched, schemas.SERIES, "left_semi")
+        before = self.tables.read(METRICS, within=nearby).join(touched, schemas.SERIES, "left_semi")
         changes = checkpoint(metrics.metric_changes(before, metrics.inflation_metrics(history)))
         with self.tables.load("update") as load:
             upserted = load.write(METRICS, UPSERT, changes)
@@ -81,33 +90,40 @@ class Outputs:
 
     def export_reports(self, catalog: DataFrame) -> dict[str, int]:
         """Replace the three CSV reports on the catalog's series; return their row counts."""
-        rows = reports.supported(self.metrics(), catalog)
-        contents = (reports.source_summary(rows), rows, reports.top_periods(rows))
-        writes = (
-            partial(report.write, content, self.reports_folder)
-            for report, content in zip(REPORTS, contents)
-        )
-        counts = dict(zip((report.name for report in REPORTS), concurrently(self.spark, *writes)))
-        logger.info("Exported reports: %s", counts)
-        return counts
+        return self._export(catalog, _REPORT_PATHS)
 
     def export_charts(self, catalog: DataFrame) -> int:
         """Replace the chart datasets of the catalog's series; return their row count."""
-        datasets = reports.chart_datasets(reports.supported(self.metrics(), catalog))
-        return exports.write_charts(datasets, self.folder)
+        return self._export(catalog, ["charts"])["charts"]
 
     def export(self, catalog: DataFrame) -> dict[str, int]:
-        """Replace the reports and the chart datasets; return their row counts."""
-        counts, charts = concurrently(
-            self.spark, lambda: self.export_reports(catalog), lambda: self.export_charts(catalog)
-        )
-        return {**counts, "charts": charts}
+        """Replace the reports and the chart datasets, or on a failure none; return row counts."""
+        return self._export(catalog, [*_REPORT_PATHS, "charts"])
+
+    def _export(self, catalog: DataFrame, paths: list[str]) -> dict[str, int]:
+        rows = reports.supported(self.metrics(), catalog)
+        contents = (reports.source_summary, lambda unchanged: unchanged, reports.top_periods)
+        by_path = dict(zip(_REPORT_PATHS, zip(REPORTS, contents)))
+
+        def write(draft: str, path: str) -> int:
+            if path == "charts":
+                return exports.write_charts(reports.chart_datasets(rows), draft)
+            report, content = by_path[path]
+            return report.write_new(content(rows), f"{draft}/reports")
+
+        with exports.replacing(self.spark, self.folder, paths) as draft:
+            written = concurrently(self.spark, *(partial(write, draft, path) for path in paths))
+        counts = {path.rpartition("/")[2]: count for path, count in zip(paths, written)}
+        logger.info("Exported %s", counts)
+        return counts
 
-    def refresh(self, warehouse: Warehouse, catalog: DataFrame) -> dict[str, int]:
+    def refresh(
+        self, warehouse: Warehouse, catalog: DataFrame, charts: bool = True
+    ) -> dict[str, int]:
         """Replace the metrics, reports and charts with those of the warehouse's finished loads."""
         loads = warehouse.loads()
         self._replace(warehouse.read(LEDGER, loads), len(loads))
-        return self.export(catalog)
+        return self.export(catalog) if charts else self.export_reports(catalog)
 
     def report(self, report: Report) -> DataFrame:
         """An exported report, with each row's ``position`` within its series."""

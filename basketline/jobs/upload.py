@@ -7,19 +7,20 @@ and nothing failed, and only a successful upload brings a refresh.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketline.jobs.load import Batch, store_batch
 from basketline.jobs.quarantine import append_log, quarantine_cells
 from basketline.jobs.refresh import Outputs
-from basketline.operators import cells, file_audit
+from basketline.operators import cells, file_audit, revisions
 from basketline.schemas import DEFAULT_CATEGORY
 from basketline.session import checkpoint, concurrently, small_frame, temporary_folder
 from basketline.sources.landing import LandingFolder
-from basketline.sources.loads import Table
+from basketline.sources.layout import Table
 from basketline.sources.topics import Topics
 from basketline.sources.warehouse import Warehouse
 from basketline.streaming.consumer import consume
@@ -30,7 +31,16 @@ UPLOAD_AUDIT = Table(
     "upload_audit",
     "file_id bigint, file_name string, landed_at timestamp, source string, category string, "
     "sent_count bigint, skipped_count bigint, error_count bigint, success boolean, "
-    "file_error string",
+    "file_error string, refresh_error string",
+)
+MISSING_CODES = Table(
+    "missing_codes",
+    "file_id bigint, source string, source_series_id string, category string, "
+    "normalized_series string",
+)
+UPLOAD_OUTCOMES = Table(
+    "upload_outcomes",
+    "file_id bigint, entry string, source_series_id string, row_count bigint, refresh_error string",
 )
 
 
@@ -40,6 +50,7 @@ class _Uploads:
 
     judged: DataFrame
     audit: DataFrame
+    catalog: DataFrame
 
     @classmethod
     def read(
@@ -48,19 +59,48 @@ class _Uploads:
         with temporary_folder(folder.spark, "upload") as work_folder:
             landing = folder.read(file_names, work_folder=work_folder)
             judged = checkpoint(cells.upload_cells(landing, catalog))
-            return cls(judged, checkpoint(file_audit.upload_audit(landing, judged)))
+            return cls(judged, checkpoint(file_audit.upload_audit(landing, judged)), catalog)
 
     def messages(self) -> DataFrame:
         return cells.to_messages(self.judged, cells.BY_LANDING)
 
-    def record(self, log_folder: str) -> None:
-        """Append the bad cells and the audit to their logs."""
+    def missing_codes(self) -> DataFrame:
+        return file_audit.missing_codes(self.audit, self.catalog, self.judged)
+
+    def record(self, log_folder: str, refresh_errors: dict[int, str] | None = None) -> None:
+        """Append the bad cells, the codes not found and the audit to their logs."""
+        audit = self.with_errors(refresh_errors or {})
         concurrently(
             self.audit.sparkSession,
             lambda: quarantine_cells(self.judged, log_folder),
-            lambda: append_log(self.audit, UPLOAD_AUDIT, log_folder),
+            lambda: append_log(self.missing_codes(), MISSING_CODES, log_folder),
+            lambda: append_log(audit, UPLOAD_AUDIT, log_folder),
         )
 
+    def with_errors(self, refresh_errors: dict[int, str]) -> DataFrame:
+        """The audit, with the ``refresh_error`` of each file that has one."""
+        schema = "file_id bigint, refresh_error string"
+        errors = small_frame(self.audit.sparkSession, refresh_errors.items(), schema)
+        return self.audit.join(errors, "file_id", "left")
+
+    def successes(self) -> list[list[int]]:
+        """The ``_landing_order`` of each successful upload, in that order."""
+        places = self.audit.where("success").select(_landing_order())
+        return sorted(row[0] for row in places.collect())
+
+
+def _landing_order(prefix: str = "") -> Column:
+    return F.array(F.unix_micros(f"{prefix}landed_at"), F.col(f"{prefix}file_id"))
+
+
+def _sent_after(upload: list[int]) -> Column:
+    """Whether a message comes from a file that landed after ``upload``."""
+    return _landing_order("arrival.") > F.lit(upload).cast("array<bigint>")
+
+
+def _summary(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}".strip().partition("\n")[0]
+
 
 def single_upload(
     spark: SparkSession, path: str, category: str = DEFAULT_CATEGORY
@@ -95,8 +135,9 @@ def upload_files(
 ) -> DataFrame:
     """Publish each file's events for the category in the folder's register; return the audit.
 
-    The audit is appended to ``<log_folder>/upload_audit`` and the bad cells, with their reasons,
-    to ``<log_folder>/file_rejects``. A file with an unsupported name is refused unopened.
+    The audit is appended to ``<log_folder>/upload_audit``, the bad cells with their reasons to
+    ``file_rejects``, and the category's codes that gave no event to ``missing_codes``. A file with
+    an unsupported name is refused unopened.
     """
     uploads = _Uploads.read(folder, catalog, file_names)
     logger.info("Uploads sent %d events", topics.publish(uploads.messages()))
@@ -118,7 +159,8 @@ def upload_and_refresh(
     Each refresh would replace the one before, so only the last is carried out: uploads up to the
     last successful one are loaded together, the outputs are refreshed, and then the rest are
     loaded. Outputs that have never been built are built even if no upload succeeds. This job runs
-    the consumer itself, so no other consumer may be running on the warehouse.
+    the consumer itself, so no other consumer may be running on the warehouse. If the refresh
+    fails, the stored audit of the successful uploads says why, and the error is raised at the end.
     """
     uploads = _Uploads.read(folder, catalog, file_names)
 
@@ -126,20 +168,77 @@ def upload_and_refresh(
         if topics.publish(messages):
             consume(topics, warehouse, until_caught_up=True).awaitTermination()
 
-    def landing_order(prefix: str) -> Column:
-        return F.array(F.unix_micros(f"{prefix}landed_at"), F.col(f"{prefix}file_id"))
-
-    last_success = uploads.audit.where("success").agg(F.max(landing_order(""))).first()[0]
-    messages = uploads.messages()
-    if last_success is not None:
-        is_later = landing_order("arrival.") > F.lit(last_success).cast("array<bigint>")
-        deliver(messages.where(~is_later))
-        messages = messages.where(is_later)
+    successes, messages, errors = uploads.successes(), uploads.messages(), {}
+    if successes:
+        deliver(messages.where(~_sent_after(successes[-1])))
+        messages = messages.where(_sent_after(successes[-1]))
     try:
-        if last_success is not None or not outputs.tables.loads():
+        if successes or not outputs.tables.loads():
             outputs.refresh(warehouse, catalog)
+    except Exception as error:
+        errors = {file_id: _summary(error) for _, file_id in successes}
+        raise
     finally:
         # A failed refresh must cost neither the later uploads nor the audit.
-        deliver(messages)
-        uploads.record(log_folder)
+        concurrently(
+            folder.spark, lambda: deliver(messages), lambda: uploads.record(log_folder, errors)
+        )
     return uploads.audit
+
+
+def load_uploads(
+    folder: LandingFolder,
+    catalog: DataFrame,
+    warehouse: Warehouse,
+    outputs: Outputs,
+    log_folder: str,
+    file_names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Load uploads directly in landing order, refresh after each success, and log how each ended.
+
+    After a successful upload the metrics of the series it touched are updated. The reports and
+    charts are exported once, from the last metrics that could be made. A refresh that fails, for
+    whatever reason, keeps the upload's events and the earlier outputs, and later uploads go on.
+
+    Returns what it appended to ``<log_folder>/upload_outcomes``. Each file has an ``entry`` without
+    a code: ``unsupported``, ``not_refreshed``, ``refresh_failed`` or ``refreshed``, which counts
+    the revisions it added. Entries ``missing_code`` and ``rejected`` name a code, and the latter
+    count its bad cells.
+    """
+    uploads = _Uploads.read(folder, catalog, file_names)
+    successes, waiting = uploads.successes(), uploads.messages()
+    added, errors = {}, {}
+
+    def load(messages: DataFrame) -> None:
+        batch = Batch.of(messages)
+        if batch.accepted or batch.rejected:
+            with warehouse.load("upload") as running:
+                _, merge = store_batch(warehouse, running, batch)
+            new = merge.rows.where(F.col("action") == revisions.INSERTED)
+            added.update(new.groupBy("arrival.file_id").count().collect())
+
+    def attempt(step: Callable[[], object], file_ids: list[int]) -> None:
+        try:
+            step()
+        except Exception as error:
+            logger.error("The outputs stay as they were: %s", _summary(error))
+            errors.update(dict.fromkeys(file_ids, _summary(error)))
+
+    for upload in successes:
+        load(waiting.where(~_sent_after(upload)))
+        waiting = uploads.messages().where(_sent_after(upload))
+        attempt(lambda: outputs.update_metrics(warehouse), upload[1:])
+    if updated := [file_id for _, file_id in successes if file_id not in errors]:
+        attempt(lambda: outputs.export(catalog), updated)
+    load(waiting)
+
+    schema = "file_id bigint, new_revisions bigint"
+    files = uploads.with_errors(errors).join(
+        small_frame(folder.spark, added.items(), schema), "file_id", "left"
+    )
+    outcomes = checkpoint(
+        file_audit.upload_outcomes(files, uploads.missing_codes(), uploads.judged)
+    )
+    uploads.record(log_folder, errors)
+    append_log(outcomes, UPLOAD_OUTCOMES, log_folder)
+    return outcomes

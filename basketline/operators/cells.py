@@ -87,19 +87,29 @@ def parse_cells(cells: DataFrame) -> DataFrame:
     return typed.select("*", parsed).drop("number")
 
 
-def _judge(long: DataFrame, wide: DataFrame) -> DataFrame:
+def _judge(landing: Landing, long: DataFrame, wide: DataFrame) -> DataFrame:
+    """The cells with their outcome. A file with an unclosed quote counts as one rejected cell."""
     outcome = (
         F.when(is_skipped(), SKIPPED)
         .when(F.isnull("normalized_series"), UNMAPPED)
         .when(F.isnotnull("reject_reason"), REJECTED)
         .otherwise(PUBLISHED)
     )
-    return parse_cells(long.unionByName(scans.monthly_cells(wide))).withColumn("outcome", outcome)
+    judged = parse_cells(long.unionByName(scans.monthly_cells(wide))).withColumn("outcome", outcome)
+    if landing.unclosed is None:
+        return judged
+    files = scans.described_files(landing).select(*scans.FILE_COLUMNS)
+    verdict = {"column_no": 0, "reject_reason": "unclosed_quote", "outcome": REJECTED}
+    refused = files.join(landing.unclosed, "file_id").withColumns(
+        {name: F.lit(value) for name, value in verdict.items()}
+    )
+    return judged.unionByName(refused, allowMissingColumns=True)
 
 
 def all_cells(landing: Landing, catalog: DataFrame) -> DataFrame:
     """Every cell of the supported files, with its ``outcome``."""
     return _judge(
+        landing,
         attach_catalog(scans.long_rows(landing), catalog),
         attach_catalog(scans.wide_records(landing), catalog),
     )
@@ -111,6 +121,7 @@ def load_cells(landing: Landing, catalog: DataFrame) -> DataFrame:
     Unmapped codes go before anything is unpivoted or parsed.
     """
     return _judge(
+        landing,
         attach_catalog(scans.long_rows(landing).where(~is_skipped()), catalog, "inner"),
         attach_catalog(scans.wide_records(landing), catalog, "inner"),
     )
@@ -124,7 +135,7 @@ def upload_cells(landing: Landing, catalog: DataFrame) -> DataFrame:
     """
     long = attach_catalog(scans.long_rows(landing), catalog).where(is_chosen() | is_skipped())
     wide = attach_catalog(scans.wide_records(landing), catalog, "inner").where(is_chosen())
-    return _judge(long, first_record_per_code(wide))
+    return _judge(landing, long, first_record_per_code(wide))
 
 
 def to_messages(

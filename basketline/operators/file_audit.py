@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +64,12 @@ def missing_series(landing: Landing, catalog: DataFrame, upload_cells: DataFrame
     uploads = scans.described_files(landing).select(
         "file_id", "source", F.col("upload_category").alias("category")
     )
+    return missing_codes(uploads, catalog, upload_cells)
+
+
+def missing_codes(uploads: DataFrame, catalog: DataFrame, upload_cells: DataFrame) -> DataFrame:
+    """``missing_series`` for ``uploads`` with a ``file_id``, ``source`` and ``category``."""
+    uploads = uploads.select("file_id", "source", "category")
     requested = lookup(catalog, uploads, ["source", "category"], spread_by=["source_series_id"])
     key = ["file_id", "source_series_id"]
     delivered = cells.with_outcome(upload_cells, cells.PUBLISHED).select(*key).distinct()
@@ -72,6 +78,33 @@ def missing_series(landing: Landing, catalog: DataFrame, upload_cells: DataFrame
     )
 
 
+def upload_outcomes(files: DataFrame, missing: DataFrame, upload_cells: DataFrame) -> DataFrame:
+    """A log entry for each audited file, each ``missing`` code and each code with bad cells.
+
+    ``files`` is an ``upload_audit`` with each file's ``new_revisions`` and ``refresh_error``.
+    """
+    ending = (
+        F.when(F.isnull("source"), "unsupported")
+        .when(~F.col("success"), "not_refreshed")
+        .when(F.isnotnull("refresh_error"), "refresh_failed")
+        .otherwise("refreshed")
+    )
+    key = ["file_id", "source_series_id"]
+    bad_cells = cells.with_outcome(upload_cells, cells.REJECTED).select(*key).dropna()
+    entries = (
+        files.select("file_id", ending.alias("entry"), "new_revisions", "refresh_error"),
+        missing.select(*key, F.lit("missing_code").alias("entry")),
+        bad_cells.groupBy(*key).agg(F.lit("rejected").alias("entry"), F.count("*").alias("cells")),
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries).selectExpr(
+        "file_id",
+        "entry",
+        "coalesce(source_series_id, '') AS source_series_id",
+        "coalesce(new_revisions, cells, 0) AS row_count",
+        "refresh_error",
+    )
+
+
 def unmapped_codes(landing: Landing, catalog: DataFrame) -> DataFrame:
     """Codes that the catalog lacks, how much data they carry, and a match but for case."""
     scanned = scans.long_rows(landing).unionByName(scans.monthly_cells(scans.wide_records(landing)))

@@ -100,8 +100,9 @@ def merge_events(events: DataFrame, ledger: DataFrame) -> DataFrame:
 
     ``action`` says what the merge does to it. ``id``, ``created_at`` and ``first_offset`` are the
     stored row's; a new revision has no ``id`` yet, and its first event's ``arrival`` and offset.
+    ``ledger`` must have each hash once, as a warehouse's has.
     """
-    stored = with_first_offset(first_of_each_hash(ledger)).select(
+    stored = with_first_offset(ledger).select(
         "record_hash",
         "id",
         "created_at",
@@ -125,7 +126,7 @@ def merge_events(events: DataFrame, ledger: DataFrame) -> DataFrame:
 def values_after_merge(events: DataFrame, ledger: DataFrame) -> DataFrame:
     """``current_values`` of the ledger with ``events`` merged in, without writing anything."""
     columns = [*OBSERVATION, "value", "id", "created_at"]
-    merged = merge_events(events, ledger).select(*columns, "arrival")
+    merged = merge_events(events, first_of_each_hash(ledger)).select(*columns, "arrival")
     # A stored revision that was sent again appears twice; the copy with an arrival wins.
     order = F.struct(F.isnull("id"), load_order(), "arrival")
     return (

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketline.session import checkpoint, shuffle_partitions
+from basketline.session import checkpoint, checkpoint_counted, shuffle_partitions
 
 HOT_GROUP_SETTING = "spark.basketline.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 20_000
@@ -109,13 +109,15 @@ def near_batch(
 ) -> DataFrame:
     """The rows of ``stored`` that share ``keys`` with ``batch``, and possibly others.
 
-    For a batch of at most ``MAX_BROADCAST_FINGERPRINTS`` rows, eight bytes a row are broadcast to
-    thin the stored table while it is scanned, so that the join that follows shuffles only what the
-    batch touches. For a larger batch ``stored`` is returned whole.
+    For a batch with at most ``MAX_BROADCAST_FINGERPRINTS`` distinct keys, however often they recur,
+    eight bytes a key are broadcast to thin the stored table while it is scanned. The join that
+    follows then shuffles only what the batch touches. With more keys ``stored`` is returned whole.
     """
-    if batch_rows > MAX_BROADCAST_FINGERPRINTS:
-        return stored
     wanted = batch.select(F.xxhash64(*keys).alias("_fingerprint"))
+    if batch_rows > MAX_BROADCAST_FINGERPRINTS:
+        wanted, counts = checkpoint_counted(wanted.distinct())
+        if counts["rows"] > MAX_BROADCAST_FINGERPRINTS:
+            return stored
     return stored.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_fingerprint"), "left_semi")
 
 

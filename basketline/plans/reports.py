@@ -1,4 +1,7 @@
-"""The metrics table, the reports and the chart datasets."""
+"""The metrics table, the reports and the chart datasets.
+
+A query that takes ``**only`` can be narrowed to one ``series`` or one ``category``.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +16,8 @@ from basketline.session import scratch_folder
 from basketline.sources.exports import METRICS_REPORT, WIDE_REPORT
 from basketline.sources.tables import TableFolder
 
+HEADLINE_SERIES = "us_nationwide_all_items_cpi"
+
 
 def _refreshed(tables: TableFolder) -> Outputs:
     outputs = Outputs(tables.spark, scratch_folder(tables.spark, "outputs"))
@@ -20,13 +25,19 @@ def _refreshed(tables: TableFolder) -> Outputs:
     return outputs
 
 
-def _supported_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def _supported_values(
+    spark: SparkSession, data_dir: str, series: str | None = None, category: str | None = None
+) -> DataFrame:
+    """The current values of the catalog's series, or of only one ``series`` or ``category``."""
     tables = TableFolder(spark, data_dir)
-    return reports.supported(current_values(tables.ledger()), tables.catalog())
+    catalog = tables.catalog()
+    if category is not None:
+        catalog = catalog.where(catalog.category == category)
+    return reports.supported(current_values(tables.ledger(series)), catalog)
 
 
-def _supported_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics_by_name(_supported_values(spark, data_dir))
+def _supported_metrics(spark: SparkSession, data_dir: str, **only: str) -> DataFrame:
+    return metrics_by_name(_supported_values(spark, data_dir, **only))
 
 
 def refresh_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,41 +71,55 @@ def export_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return WIDE_REPORT.read(spark, folder)
 
 
-def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_summary(spark: SparkSession, data_dir: str, **only: str) -> DataFrame:
     """The number, range and mean of the current values of each catalog series, by source."""
-    return reports.source_summary(_supported_values(spark, data_dir))
+    return reports.source_summary(_supported_values(spark, data_dir, **only))
 
 
-def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_report(spark: SparkSession, data_dir: str, **only: str) -> DataFrame:
     """The metrics of the catalog's series, by series and newest first."""
-    return METRICS_REPORT.arrange(_supported_metrics(spark, data_dir))
+    return METRICS_REPORT.arrange(_supported_metrics(spark, data_dir, **only))
 
 
-def rank_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_yoy(spark: SparkSession, data_dir: str, **only: str) -> DataFrame:
     """Every period's rank by yearly inflation within its catalog series."""
-    return reports.rank_periods(_supported_metrics(spark, data_dir))
+    return reports.rank_periods(_supported_metrics(spark, data_dir, **only))
 
 
-def top_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_periods(
+    spark: SparkSession, data_dir: str, top: int = reports.TOP_PERIODS, **only: str
+) -> DataFrame:
     """The ten periods of highest yearly inflation in each catalog series."""
-    return reports.top_periods(_supported_metrics(spark, data_dir))
+    return reports.top_periods(_supported_metrics(spark, data_dir, **only), top)
+
+
+def top_periods_one_series(
+    spark: SparkSession,
+    data_dir: str,
+    series: str = HEADLINE_SERIES,
+    top: int = reports.TOP_PERIODS,
+) -> DataFrame:
+    """The periods of highest yearly inflation in one series, catalogued or not, in rank order."""
+    metrics = metrics_by_name(current_values(TableFolder(spark, data_dir).ledger(series)))
+    ranked = reports.rank_periods(metrics).select("rank_12m", "date", "source", "pct_change_12m")
+    return ranked.orderBy("rank_12m").limit(top)
 
 
-def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movers(spark: SparkSession, data_dir: str, **only: str) -> DataFrame:
     """Month by month, the catalog series with the highest and the lowest yearly inflation."""
-    return reports.top_movers(_supported_metrics(spark, data_dir))
+    return reports.top_movers(_supported_metrics(spark, data_dir, **only))
 
 
-def index_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_history(spark: SparkSession, data_dir: str, **only: str) -> DataFrame:
     """The points of the index charts, straight from the ledger."""
-    return reports.index_chart(_supported_values(spark, data_dir)).drop("chart")
+    return reports.index_chart(_supported_values(spark, data_dir, **only)).drop("chart")
 
 
-def yoy_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def yoy_by_source(spark: SparkSession, data_dir: str, **only: str) -> DataFrame:
     """The points of the yearly inflation charts, straight from the ledger."""
-    return reports.yoy_chart(_supported_metrics(spark, data_dir)).drop("chart")
+    return reports.yoy_chart(_supported_metrics(spark, data_dir, **only)).drop("chart")
 
 
-def top_period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_period_labels(spark: SparkSession, data_dir: str, **only: str) -> DataFrame:
     """The labelled bars of the top period charts, straight from the ledger."""
-    return reports.top_chart(_supported_metrics(spark, data_dir)).drop("chart")
+    return reports.top_chart(_supported_metrics(spark, data_dir, **only)).drop("chart")

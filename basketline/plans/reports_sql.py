@@ -5,6 +5,11 @@ from basketline.plans.common_sql import IN_CATALOG, LATEST, METRICS, YEARLY, mea
 REFRESH_METRICS = f"SELECT * EXCLUDE (value) FROM ({METRICS})"
 RANK_YOY = ranks_of(METRICS)
 TOP_PERIODS = top_of(METRICS)
+TOP_PERIODS_ONE_SERIES = f"""
+SELECT row_number() OVER (ORDER BY pct_change_12m DESC, date DESC, source)::INT AS rank_12m,
+       date, source, pct_change_12m
+FROM ({YEARLY}) WHERE normalized_series = 'us_nationwide_all_items_cpi' QUALIFY rank_12m <= 10
+"""
 
 SOURCE_SUMMARY = f"""
 SELECT normalized_series, source, count(*) AS record_count, min(value) AS min_value,

@@ -22,6 +22,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet keeps no statistics of Spark's default timestamps, so no hour could be skipped.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Index rows compress so well that a megabyte of shuffle is too much work for one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Streams checkpoint every batch; let Spark reclaim the files once a batch is over.
@@ -79,9 +81,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A scratch folder that is made for the ``with`` block and removed after it."""
-    folder = scratch_folder(spark, purpose)
+def temporary_folder(spark: SparkSession, purpose: str, inside: str | None = None) -> Iterator[str]:
+    """A new folder for the ``with`` block, in the shared one or ``inside``; removed after it."""
+    folder = f"{inside}/{purpose}-{uuid.uuid4().hex}" if inside else scratch_folder(spark, purpose)
     try:
         yield folder
     finally:

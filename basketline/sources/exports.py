@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from basketline.operators.reports import MONTH_COLUMNS
 from basketline.schemas import LEVEL
-from basketline.session import write_counted
+from basketline.session import temporary_folder, write_counted
 from basketline.sources import filesystem
 
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -18,12 +22,29 @@ _KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": F
 _EXPORTED_NAMES = ("part-", "chart=", "_", ".")
 
 
-def _replaceable(spark: SparkSession, path: str) -> str:
-    """``path``, provided that overwriting it would lose nothing but an earlier export."""
-    for name in filesystem.list_names(spark, path):
-        if not name.startswith(_EXPORTED_NAMES):
-            raise FileExistsError(f"{path}/{name} is not part of an export; move it elsewhere.")
-    return path
+@contextmanager
+def replacing(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[str]:
+    """A draft folder for writing the exports ``names``, which then replace those in ``folder``.
+
+    Nothing is replaced unless all of them were written. The earlier exports move to
+    ``<folder>/_replaced``. A folder that holds anything but an export is refused.
+    """
+    for name in names:
+        for entry in filesystem.list_names(spark, f"{folder}/{name}"):
+            if not entry.startswith(_EXPORTED_NAMES):
+                raise FileExistsError(f"{folder}/{name}/{entry} is not part of an export; move it.")
+    run = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex}"
+    with temporary_folder(spark, "_draft", inside=folder) as draft:
+        yield draft
+        for name in names:
+            if filesystem.exists(spark, f"{folder}/{name}"):
+                _move(spark, f"{folder}/{name}", f"{folder}/_replaced/{run}/{name}")
+            _move(spark, f"{draft}/{name}", f"{folder}/{name}")
+
+
+def _move(spark: SparkSession, old: str, new: str) -> None:
+    filesystem.make_folder(spark, new.rpartition("/")[0])
+    filesystem.rename(spark, old, new)
 
 
 @dataclass(frozen=True)
@@ -47,10 +68,14 @@ class Report:
 
         The part files, taken in name order, are the sorted report. Each has the header.
         """
-        path = _replaceable(rows.sparkSession, f"{folder}/{self.name}")
+        with replacing(rows.sparkSession, folder, [self.name]) as draft:
+            return self.write_new(rows, draft)
+
+    def write_new(self, rows: DataFrame, folder: str) -> int:
+        """``write``, into a folder that does not have the report yet."""
         return write_counted(
             self.arrange(rows),
-            lambda writer: writer.csv(path, "overwrite", **_CSV, **_KEEP_PADDING),
+            lambda writer: writer.csv(f"{folder}/{self.name}", **_CSV, **_KEEP_PADDING),
         )["rows"]
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -95,20 +120,17 @@ def _chart_bucket(series: Column) -> Column:
 
 
 def write_charts(datasets: DataFrame, folder: str) -> int:
-    """Replace ``<folder>/charts`` and return the number of rows.
+    """Write a new ``<folder>/charts`` and return the number of rows.
 
     A folder per series would mean millions of tiny files. Each chart is instead split into a few
     buckets that are sorted by series: a reader of one series opens one bucket and, by Parquet's
     statistics, only the row groups that hold it.
     """
-    path = _replaceable(datasets.sparkSession, f"{folder}/charts")
     layout = ["chart", "series_bucket"]
     bucketed = datasets.withColumn("series_bucket", _chart_bucket(F.col("normalized_series")))
     return write_counted(
         bucketed.orderBy(*layout, "normalized_series", "source", "position"),
-        lambda writer: writer.option("partitionOverwriteMode", "static").parquet(
-            path, "overwrite", layout
-        ),
+        lambda writer: writer.parquet(f"{folder}/charts", partitionBy=layout),
     )["rows"]
 
 

@@ -54,6 +54,11 @@ def list_files(
     )
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    hadoop, resolved = resolve(spark, path)
+    return hadoop.exists(resolved)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     hadoop, path = resolve(spark, folder)
     hadoop.mkdirs(path)
@@ -73,11 +78,10 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     hadoop.setTimes(target, epoch_millis, -1)
 
 
-def copy(spark: SparkSession, original: str, new: str) -> None:
-    """Copy one file, leaving the original in place."""
-    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-    settings = spark._jsc.hadoopConfiguration()
-    tools.copy(*resolve(spark, original), *resolve(spark, new), False, settings)
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute, encoded URI."""
+    hadoop, resolved = resolve(spark, path)
+    return hadoop.makeQualified(resolved).toUri().toString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.schemas import FILE_LINES, LANDED_FILES, LONG_SOURCE, WIDE_SOURCE
-from basketline.session import concurrently, empty_frame, scratch_folder, small_frame, stage
+from basketline.session import (
+    concurrently,
+    counted,
+    empty_frame,
+    scratch_folder,
+    small_frame,
+    stage,
+)
 from basketline.sources import filesystem, text_files
 from basketline.sources.filesystem import FileEntry
 
@@ -33,11 +40,14 @@ class Landing:
 
     ``files`` has the columns of ``schemas.LANDED_FILES``; its ``category`` is the one chosen by the
     uploader. The other two have the data lines of each layout, as in ``schemas.FILE_LINES``.
+    If the quotes of some files never close, ``unclosed`` has their ``file_id`` and the ``line_no``
+    of the open record; such files have no lines.
     """
 
     files: DataFrame
     long_lines: DataFrame
     wide_lines: DataFrame
+    unclosed: DataFrame | None = None
 
 
 def source_of_name(file_name: str) -> str | None:
@@ -71,7 +81,7 @@ class LandingFolder:
 
     def classify(self) -> DataFrame:
         """One classified row per file. No file is opened."""
-        return classify_files(self._describe(filesystem.list_files(self.spark, self.path)))
+        return classify_files(self.describe(filesystem.list_files(self.spark, self.path)))
 
     def missing(self, file_names: Iterable[str]) -> tuple[str, ...]:
         """Those of ``file_names`` that the folder lacks."""
@@ -91,30 +101,33 @@ class LandingFolder:
         """
         work_folder = work_folder or scratch_folder(self.spark, "landing")
         entries = self._select(file_names, source)
-        files = self._describe(entries)
+        files = self.describe(entries)
 
         def records_of(layout: str) -> DataFrame:
             names = [entry.name for entry in entries if source_of_name(entry.name) == layout]
             if not names:
                 return empty_frame(self.spark, f"{FILE_LINES}, block bigint")
-            lines = text_files.numbered_lines(files, self.path, names, f"{work_folder}/{layout}")
-            if layout == WIDE_SOURCE:
-                lines = stage(text_files.csv_records(lines), f"{work_folder}/{layout}/records")
+            work = f"{work_folder}/{layout}"
+            text = text_files.read_lines(self.spark, self.path, names, f"{work}/lines")
+            number = text_files.csv_records if layout == WIDE_SOURCE else text_files.numbered_lines
+            lines = number(text, files, work)
             without_return = F.expr(r"trim(TRAILING '\r' FROM line) AS line")
             return lines.select("file_id", "line_no", without_return, "block")
 
         long, wide = concurrently(
             self.spark, lambda: records_of(LONG_SOURCE), lambda: records_of(WIDE_SOURCE)
         )
-        headers = (
-            long.unionByName(wide)
-            .where((F.col("block") == 0) & (F.col("line_no") == 1))
-            .select("file_id", F.col("line").alias("header"))
-        )
+        is_first = (F.col("block") == 0) & (F.col("line_no") == 1)
+        headers = long.where(is_first).unionByName(wide.where(is_first | F.isnull("line")))
+        headers = headers.select("file_id", "line_no", F.col("line").alias("header"))
+        is_unclosed = F.isnotnull("line_no") & F.isnull("header")
+        headed, seen = counted(files.join(headers, "file_id", "left"), open=F.count_if(is_unclosed))
+        headed = stage(headed, f"{work_folder}/files")
         return Landing(
-            stage(files.join(headers, "file_id", "left"), f"{work_folder}/files"),
-            long.where(F.col("line_no") > 1).drop("block"),
-            wide.where(F.col("line_no") > 1).drop("block"),
+            headed.drop("line_no"),
+            long.where("line_no > 1").drop("block"),
+            wide.where("line_no > 1 AND line IS NOT NULL").drop("block"),
+            headed.where(is_unclosed).select("file_id", "line_no") if seen.get["open"] else None,
         )
 
     def _select(self, file_names: Sequence[str] | None, source: str | None) -> list[FileEntry]:
@@ -127,7 +140,8 @@ class LandingFolder:
             logger.warning("Nothing to read in %s", self.path)
         return entries
 
-    def _describe(self, entries: Iterable[FileEntry]) -> DataFrame:
+    def describe(self, entries: Iterable[FileEntry]) -> DataFrame:
+        """The id, chosen category and landing time of some files of the folder."""
         listing = small_frame(self.spark, entries, "file_name string, modified_at timestamp")
         register = empty_frame(self.spark, LANDED_FILES)
         if self.register is not None:

@@ -11,36 +11,20 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from basketline.operators.skew import first_per_group
 from basketline.session import empty_frame, write_counted
 from basketline.sources import filesystem
+from basketline.sources.layout import Table
 
 APPEND = "append"
 UPSERT = "upsert"
 REPLACE = "replace"
 
 
-@dataclass(frozen=True)
-class Table:
-    """A table's layout. Upserts match on ``key``; compaction sorts by ``cluster_by``."""
-
-    name: str
-    schema: str
-    key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-
-    @property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-
 class Load:
     """A load in progress. ``notes`` start as the last load's and are stored in the receipt."""
 
@@ -57,7 +41,7 @@ class Load:
             whole = writer.mode("overwrite").option("partitionOverwriteMode", "static")
             whole.partitionBy(*table.partition_by).parquet(path)
 
-        return write_counted(rows.select(*table.columns), save, **measures)
+        return write_counted(table.as_stored(rows), save, **measures)
 
 
 class LoadedTables:
@@ -100,58 +84,36 @@ class LoadedTables:
         filesystem.write_text(self.spark, draft, json.dumps(load.notes))
         filesystem.rename(self.spark, draft, f"{self.root}/_receipts/{load.name}")
 
-    def read(self, table: Table, loads: list[str] | None = None) -> DataFrame:
-        """The table as it stands, or as it stood after ``loads``. Empty before the first load."""
-        partitions = self._live_partitions(table, self.loads() if loads is None else loads)
-        upserts = [name for name in partitions if name.endswith(UPSERT)]
-        rows = self._scan(table, [name for name in partitions if not name.endswith(UPSERT)])
+    def read(
+        self, table: Table, loads: list[str] | None = None, within: Column | str = "true"
+    ) -> DataFrame:
+        """The table as ``loads`` left it, by default all finished ones. Empty before the first.
+
+        ``within`` is a filter on the table's ``bucket`` and the other columns it is sorted by.
+        """
+        folders = self.folders(table, self.loads() if loads is None else loads)
+        replaced = max((at for at, name in enumerate(folders) if name.endswith(REPLACE)), default=0)
+        upserts = [name for name in folders[replaced:] if name.endswith(UPSERT)]
+        others = [name for name in folders[replaced:] if not name.endswith(UPSERT)]
+        rows = self.scan(table, others).where(within)
         if upserts:
-            changes = self._scan(table, upserts)
+            changes = self.scan(table, upserts).where(within)
             rows = rows.join(changes, list(table.key), "left_anti")
             if len(upserts) > 1:
                 changes = first_per_group(changes, table.key, [F.desc("load")])
             rows = rows.unionByName(changes)
         return rows.select(*table.columns)
 
-    def written_by(self, table: Table, loads: list[str]) -> DataFrame:
-        """The rows that ``loads`` wrote to the table, whatever became of them."""
-        return self._scan(table, self._partitions(table, loads)).select(*table.columns)
-
-    def compact(self, *tables: Table) -> list[str]:
-        """Rewrite tables as one partition each, which makes reading them cheap again.
+    def folders(self, table: Table, loads: list[str]) -> list[str]:
+        """The partitions that ``loads`` wrote to the table, oldest first."""
+        finished, folder = {f"load={name}" for name in loads}, f"{self.root}/{table.name}"
+        present = filesystem.list_names(self.spark, folder)
+        return [f"{folder}/{name}" for name in present if name.rpartition(".")[0] in finished]
 
-        Returns the folders that are no longer needed. They are left for a retention job to remove,
-        since a query that started earlier may still be reading them.
-        """
-        loads = self.loads()
-        stored = [table for table in tables if self._partitions(table, loads)]
-        if not stored:
-            return []
-        with self.load("compact") as load:
-            for table in stored:
-                rows, order = self.read(table), [*table.partition_by, *table.cluster_by]
-                arranged = rows.orderBy(*order) if table.cluster_by else rows.hint("rebalance")
-                load.write(table, REPLACE, arranged)
-        return [
-            f"{self.root}/{table.name}/{partition}"
-            for table in stored
-            for partition in self._partitions(table, loads)
-        ]
-
-    def _partitions(self, table: Table, loads: list[str]) -> list[str]:
-        finished = {f"load={name}" for name in loads}
-        present = filesystem.list_names(self.spark, f"{self.root}/{table.name}")
-        return [name for name in present if name.rpartition(".")[0] in finished]
-
-    def _live_partitions(self, table: Table, loads: list[str]) -> list[str]:
-        partitions = self._partitions(table, loads)
-        replacements = [at for at, name in enumerate(partitions) if name.endswith(REPLACE)]
-        return partitions[max(replacements, default=0) :]
-
-    def _scan(self, table: Table, partitions: list[str]) -> DataFrame:
-        schema = f"{table.schema}, load string"
-        if not partitions:
+    def scan(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's partitions, as they are stored."""
+        schema = table.schema + ", bucket int" * bool(table.bucket_by) + ", load string"
+        if not folders:
             return empty_frame(self.spark, schema)
-        folder = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{name}" for name in partitions))
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
+        return reader.parquet(*folders)

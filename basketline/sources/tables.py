@@ -1,19 +1,30 @@
-"""A read-only folder with one Parquet table per name, which the ready-made queries run on."""
+"""The tables that the ready-made queries run on: plain Parquet tables, or a live warehouse."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline import schemas
+from basketline.sources.catalog import read_catalog
 from basketline.sources.landing import Landing
+from basketline.sources.layout import bucket_of
+from basketline.sources.warehouse import ARCHIVE, LEDGER, Warehouse
+
+CATALOG_SETTING = "spark.basketline.catalog"
 
 
 @dataclass(frozen=True)
 class TableFolder:
-    """Typed access to ``<path>/<table>.parquet``. A query needs only the tables it reads."""
+    """Typed access to ``<path>/<table>.parquet``. A query needs only the tables it reads.
+
+    ``path`` may also be a warehouse, even one that is being loaded. Its ledger and archive are then
+    read in place, both as of the same finished load. Its catalog is the one named by the session's
+    ``CATALOG_SETTING``, or else the default.
+    """
 
     spark: SparkSession
     path: str
@@ -24,15 +35,33 @@ class TableFolder:
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(table))
 
+    @cached_property
+    def _loads(self) -> list[str]:
+        return Warehouse(self.spark, self.path).loads()
+
     def catalog(self) -> DataFrame:
+        if self._loads:
+            return read_catalog(self.spark, self.spark.conf.get(CATALOG_SETTING, "") or None)
         return self._read("series_catalog", schemas.CATALOG)
 
-    def ledger(self) -> DataFrame:
-        return self._read("cpi_ledger", schemas.LEDGER)
+    def ledger(self, series: str | None = None) -> DataFrame:
+        """The whole ledger, or with a filter that reaches the scan, the rows of one ``series``."""
+        wanted = nearby = F.lit(True)
+        if series is not None:
+            wanted = F.col("normalized_series") == series
+            nearby = wanted & (F.col("bucket") == bucket_of(F.lit(series)))
+        if self._loads:
+            return Warehouse(self.spark, self.path).read(LEDGER, self._loads, nearby)
+        return self._read("cpi_ledger", schemas.LEDGER).where(wanted)
 
     def archive(self) -> DataFrame:
+        if self._loads:
+            return Warehouse(self.spark, self.path).read(ARCHIVE, self._loads)
         return self._read("raw_archive", schemas.ARCHIVE)
 
+    def weights(self) -> DataFrame:
+        return self._read("expenditure_weights", schemas.WEIGHTS)
+
     def messages(self) -> DataFrame:
         """A dump of both topics, each of which has a single partition."""
         return self._read("topic_messages", schemas.MESSAGES).withColumn("msg_partition", F.lit(0))

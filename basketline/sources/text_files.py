@@ -1,109 +1,149 @@
 """Text files of any size, read in parallel blocks without losing their order.
 
-A task that reads one block can count only its own lines and quotes. Running totals over one summary
-row per block turn those counts into positions in the file.
+A task that reads one block knows only its own lines. A pass over one summary row per block tells
+each block where in its file it lies, and whether it begins inside a quoted field.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from basketline.functions.delimited import quote_count
+from basketline.functions.delimited import ends_inside_quotes
 from basketline.operators.skew import fanned_out
 from basketline.session import stage
 from basketline.sources import filesystem
 
-MAX_RECORD_LINES = 10_000
 _BLOCK = ["file_name", "block"]
+# A place in a CSV file is outside or inside a quoted field.
+_STATES = (0, 1)
 
 
-def _earlier_blocks() -> WindowSpec:
-    in_order = Window.partitionBy("file_name").orderBy("block")
+def _blocks_in_order() -> WindowSpec:
+    return Window.partitionBy("file_name").orderBy("block")
+
+
+def _earlier(in_order: WindowSpec) -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def numbered_lines(
-    files: DataFrame, folder: str, names: Sequence[str], work_folder: str
-) -> DataFrame:
-    """Every ``line`` of the UTF-8 files, with its ``line_no`` and the ``file_id`` in ``files``."""
-    spark, visible = files.sparkSession, uuid.uuid4().hex
-
-    def readable_path(name: str) -> str:
-        # Spark skips such names even when asked for them, so it is given a copy under another.
-        if name.startswith((".", "_")):
-            filesystem.copy(spark, f"{folder}/{name}", f"{work_folder}/{visible}{name}")
-            return filesystem.literal_path(f"{work_folder}/{visible}{name}")
-        return filesystem.literal_path(f"{folder}/{name}")
-
-    encoded_name = F.expr(f"replace(replace(_metadata.file_name, '{visible}'), '+', '%2B')")
-    text = spark.read.text([*map(readable_path, names)], lineSep="\n").select(
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line"),
-        quote_count(F.col("value")).alias("quotes"),
+def _scan(reader: DataFrameReader, paths: list[str], file_name: str) -> DataFrame:
+    return reader.text(paths, lineSep="\n").selectExpr(
+        f"{file_name} AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS row",
+        "value AS line",
     )
-    lines = stage(text, f"{work_folder}/lines")
-
-    def before(name: str) -> Column:
-        return F.zeroifnull(F.sum(name).over(_earlier_blocks()))
-
-    blocks = (
-        lines.groupBy(*_BLOCK)
-        .agg(
-            F.min("row").alias("first_row"),
-            F.count("*").alias("lines"),
-            F.sum("quotes").alias("quotes"),
-        )
-        .select(
-            *_BLOCK,
-            (before("lines") - F.col("first_row") + 1).alias("shift"),
-            before("quotes").alias("quotes_before_block"),
-        )
-        .join(files.select("file_name", "file_id"), "file_name")
+
+
+def _scan_plain(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    paths = [filesystem.literal_path(f"{folder}/{name}") for name in names]
+    return _scan(spark.read, paths, "url_decode(replace(_metadata.file_name, '+', '%2B'))")
+
+
+def _scan_hidden(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """Read files that Spark skips for their names, through a mount table that renames them."""
+    table, reader, paths = f"t{uuid.uuid4().hex}", spark.read, []
+    for name in names:
+        extension = "".join(filter(str.isalnum, name.rpartition(".")[2]))
+        alias = f"{name.encode().hex()}.{extension.lower()}"
+        target = filesystem.uri(spark, f"{folder}/{name}")
+        reader = reader.option(f"fs.viewfs.mounttable.{table}.link./{alias}", target)
+        paths.append(f"viewfs://{table}/{alias}")
+    reader = reader.option("fs.viewfs.impl.disable.cache", True)
+    return _scan(reader, paths, "string(unhex(substring_index(_metadata.file_name, '.', 1)))")
+
+
+def read_lines(spark: SparkSession, folder: str, names: Sequence[str], path: str) -> DataFrame:
+    """Capture every ``line`` of the UTF-8 files in ``path``, with its place in its ``block``."""
+    hidden = [name for name in names if name.startswith((".", "_"))]
+    plain = [name for name in names if not name.startswith((".", "_"))]
+    readers = ((_scan_plain, plain), (_scan_hidden, hidden))
+    scans = (scan(spark, folder, some) for scan, some in readers if some)
+    return stage(reduce(DataFrame.union, scans), path)
+
+
+def _block_summaries(lines: DataFrame, *more: Column) -> DataFrame:
+    """A row per block, with the ``shift`` that turns each ``row`` into a line number."""
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.min("row").alias("first_row"), F.count("*").alias("lines"), *more
     )
-    numbered = lines.join(stage(blocks, f"{work_folder}/blocks"), _BLOCK)
-    return numbered.withColumn("line_no", F.col("row") + F.col("shift"))
+    before = F.zeroifnull(F.sum("lines").over(_earlier(_blocks_in_order())))
+    return blocks.withColumn("shift", before - F.col("first_row") + 1)
+
 
+def numbered_lines(lines: DataFrame, files: DataFrame, work_folder: str) -> DataFrame:
+    """Of ``read_lines``, each ``line`` with its ``line_no`` and the ``file_id`` in ``files``."""
+    blocks = _block_summaries(lines).join(files, "file_name").select(*_BLOCK, "file_id", "shift")
+    placed = lines.join(stage(blocks, f"{work_folder}/blocks"), _BLOCK)
+    return placed.selectExpr("file_id", "row + shift AS line_no", "line", "block")
 
-def csv_records(lines: DataFrame) -> DataFrame:
-    """``numbered_lines`` with the records rejoined that a quoted line feed has cut up.
 
-    A line continues a record if an odd number of quotes precedes it in the file. A record has the
-    number of its first line, which may lie in an earlier block. A quote that is still open at the
-    end of the file, or after ``MAX_RECORD_LINES``, is an error: it would swallow good records.
+def _with_start_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add ``starts_<s>``, the state in which a step starts if the first step starts in state s.
+
+    A step is a line or a block, and ends in ``ends_<s>`` if it starts in state s. It thus keeps the
+    state, swaps it, or sets it. The state is the one last set, swapped as often as it was since.
     """
-    so_far = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    quotes_before = F.col("quotes_before_block") + F.sum("quotes").over(so_far) - F.col("quotes")
-    marked = (
-        fanned_out(lines, *_BLOCK)
-        .withColumn("begins", F.when(quotes_before % 2 == 0, F.col("line_no")))
-        .withColumn("begun", F.max("begins").over(so_far))
-    )
-    carried = (
-        marked.groupBy(*_BLOCK)
-        .agg(F.max("begins").alias("begins"))
-        .select(*_BLOCK, F.max("begins").over(_earlier_blocks()).alias("begun_earlier"))
+    swaps = (F.col("ends_0") > F.col("ends_1")).cast("int")
+    counted = steps.withColumn("swaps", F.zeroifnull(F.sum(swaps).over(_earlier(in_order))))
+    setting = F.when(F.col("ends_0") == F.col("ends_1"), F.col("ends_0") + F.col("swaps"))
+    last_set = F.last(setting, ignorenulls=True).over(_earlier(in_order))
+    return counted.withColumns(
+        {f"starts_{s}": (F.coalesce(last_set, F.lit(s)) + F.col("swaps")) % 2 for s in _STATES}
     )
 
-    def checked(is_closed: Column, column: Column) -> Column:
-        problem = F.format_string("Unclosed quote in %s, line %d", "file_name", "record")
-        return F.when(is_closed, column).otherwise(F.raise_error(problem))
 
-    is_short = F.col("line_no") - F.col("record") < MAX_RECORD_LINES
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+def csv_records(lines: DataFrame, files: DataFrame, work_folder: str) -> DataFrame:
+    """As ``numbered_lines``, with the records rejoined that a quoted line feed has cut up.
+
+    A record has the number of its first line, and may have any number of lines. In a file that
+    ends inside quotes, no record's bounds can be trusted. Such a file gives a single row, with a
+    null ``line`` and the number of the record that is never closed.
+    """
+    ends = {f"ends_{s}": ends_inside_quotes(F.col("line"), bool(s)).cast("int") for s in _STATES}
+    in_block = Window.partitionBy(*_BLOCK).orderBy("row")
+    last_beginning = {
+        f"begun_{s}": F.expr(f"max(if(starts_{s} = 0, row, NULL))").over(in_block) for s in _STATES
+    }
+    started = _with_start_states(fanned_out(lines, *_BLOCK).withColumns(ends), in_block)
+    marked = started.withColumns(last_beginning)
+    blocks = _csv_blocks(marked).join(files.select("file_name", "file_id"), "file_name")
+    begun = F.expr("if(state = 0, begun_0, begun_1) + shift")
     pieces = (
-        marked.join(carried, _BLOCK)
-        .withColumn("record", F.coalesce("begun", "begun_earlier"))
-        .withColumn("line", checked(is_short, F.col("line")))
+        marked.join(blocks, _BLOCK)
+        .withColumns({"line_no": F.expr("row + shift"), "record": F.coalesce(begun, "carried")})
+        .where("unclosed IS NULL OR line_no = unclosed")
     )
-    return (
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    records = (
         fanned_out(pieces, "file_id", "record")
-        .groupBy("file_id", "record", "file_name")
-        .agg(checked(F.sum("quotes") % 2 == 0, text).alias("line"), F.min("block").alias("block"))
-        .select("file_id", F.col("record").alias("line_no"), "line", "block")
+        .groupBy("file_id", "record")
+        .agg(F.when(F.count("unclosed") == 0, text).alias("line"), F.min("block").alias("block"))
+    )
+    return stage(records.withColumnRenamed("record", "line_no"), f"{work_folder}/records")
+
+
+def _csv_blocks(marked: DataFrame) -> DataFrame:
+    """Per block, the ``state`` it starts in and the record ``carried`` into it from earlier ones.
+
+    ``unclosed`` is the last record of the file, if the file ends inside quotes.
+    """
+    outcomes = (f"max_by(if(starts_{s} = 0, ends_0, ends_1), row) AS ends_{s}" for s in _STATES)
+    beginnings = (f"max(begun_{s}) AS begun_{s}" for s in _STATES)
+    summaries = _block_summaries(marked, *map(F.expr, (*outcomes, *beginnings)))
+    in_order = _blocks_in_order()
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_record = F.expr("max(if(starts_0 = 0, begun_0, begun_1) + shift)")
+    final_state = F.expr("last(if(starts_0 = 0, ends_0, ends_1))").over(whole_file)
+    return _with_start_states(summaries, in_order).select(
+        *_BLOCK,
+        "shift",
+        F.col("starts_0").alias("state"),
+        last_record.over(_earlier(in_order)).alias("carried"),
+        F.when(final_state == 1, last_record.over(whole_file)).alias("unclosed"),
     )

@@ -20,6 +20,9 @@ from basketline.session import write_counted
 from basketline.sources import filesystem
 
 KAFKA_FORMAT = "kafka"
+# A backlog is worked through in batches of at most this size, unless the caller sets another.
+FILES_PER_BATCH = 256
+MESSAGES_PER_BATCH = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class MessageFolder:
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
+    files_per_batch: int | None = FILES_PER_BATCH
 
     def _position(self) -> tuple[int, int]:
         """The last offset and file time so far. Each run's name carries its own."""
@@ -100,6 +103,7 @@ class KafkaTopics:
         options = {
             "subscribe": ",".join(schemas.TOPICS.values()),
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH),
             # Lets many tasks share the partition that a stuck sender floods.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self._options(),

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from basketline import schemas
-from basketline.sources.loads import LoadedTables, Table
+from basketline.sources.layout import Table
+from basketline.sources.loads import LoadedTables
 
 ARCHIVE = Table(
     "raw_archive",
     f"{schemas.ARCHIVE}, first_offset bigint",
     partition_by=("source",),
-    cluster_by=("date", "source_series_id", "id"),
+    cluster_by=("date", "id"),
+    bucket_by="source_series_id",
 )
 LEDGER = Table(
     "cpi_ledger",
     f"{schemas.LEDGER}, first_offset bigint",
     key=("id",),
-    cluster_by=("source", "date", "normalized_series", "id"),
+    cluster_by=("date", "id"),
+    bucket_by="normalized_series",
 )
 DELIVERIES = Table(
-    "deliveries", "msg_offset bigint, topic string, msg_partition int", cluster_by=("msg_offset",)
+    "deliveries",
+    "msg_offset bigint, topic string, msg_partition int, msg_digest bigint",
+    cluster_by=("msg_offset",),
 )
 REJECTED_MESSAGES = Table(
     "rejected_messages", f"{schemas.MESSAGES}, msg_partition int, reject_reason string"
@@ -35,19 +40,25 @@ FILE_LOADS = Table(
     "file_loads",
     "file_id bigint, file_name string, source string, event_count bigint, new_revisions bigint",
 )
-ALL_TABLES = (ARCHIVE, LEDGER, DELIVERIES, REJECTED_MESSAGES, FILE_REJECTS, FILE_LOADS)
+READ_FILES = Table("read_files", "file_name string")
+ALL_TABLES = (ARCHIVE, LEDGER, DELIVERIES, REJECTED_MESSAGES, FILE_REJECTS, FILE_LOADS, READ_FILES)
+LAST_IMPORTED = "last_imported"
 
 
 class Warehouse(LoadedTables):
     """The tables that a load changes together. An event is in all that concern it, or in none."""
 
-    def archive(self) -> DataFrame:
+    def archive(self, within: Column | str = "true") -> DataFrame:
         """The first copy of each event as it was sent, partitioned by source."""
-        return self.read(ARCHIVE)
+        return self.read(ARCHIVE, within=within)
 
-    def ledger(self) -> DataFrame:
+    def ledger(self, within: Column | str = "true") -> DataFrame:
         """One cleaned row per revision. ``created_at``, then ``id``, give the first-seen order."""
-        return self.read(LEDGER)
+        return self.read(LEDGER, within=within)
+
+    def last_imported_id(self) -> int | None:
+        """The greatest ``id`` that the ledger started with; None if it started empty."""
+        return self.notes().get(LAST_IMPORTED, {}).get("last_id")
 
     def rejected_messages(self) -> DataFrame:
         """Messages that could not be loaded, with their payload and the reason."""

@@ -7,6 +7,7 @@ combines a stuck sender's replays before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,8 @@ from basketline.operators.revisions import current_values
 from basketline.operators.skew import in_sequence, near_batch
 from basketline.schemas import LEVEL, OBSERVATION, SOURCES
 from basketline.session import checkpoint, checkpoint_counted, concurrently
-from basketline.sources.loads import APPEND, UPSERT, LoadedTables, Table
+from basketline.sources.layout import Table, all_days, on_days
+from basketline.sources.loads import APPEND, UPSERT, LoadedTables
 from basketline.sources.topics import Topics
 from basketline.streaming.runner import start_stream
 
@@ -39,6 +41,7 @@ STREAMED_VALUES = Table(
     "streamed_values",
     f"source string, normalized_series string, date date, value {LEVEL}",
     key=tuple(OBSERVATION),
+    cluster_by=("date",),
 )
 SOURCE_PAIRS = Table(
     "source_pairs",
@@ -71,11 +74,21 @@ def first_sightings(topics: Topics) -> DataFrame:
     )
 
 
-def _unstored(sightings: DataFrame, ledger: DataFrame) -> tuple[DataFrame, int]:
-    """The sightings whose hash the ledger lacks, and an upper bound on their number."""
-    sightings, counts = checkpoint_counted(sightings)
-    stored = near_batch(ledger, sightings, ["record_hash"], counts["rows"])
-    return sightings.join(stored, "record_hash", "left_anti"), counts["rows"]
+def _unstored(sightings: DataFrame, ledger: DataFrame) -> DataFrame:
+    return sightings.join(ledger, "record_hash", "left_anti")
+
+
+def _with_reach(sightings: DataFrame) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """The sightings, and a function that thins a stored table to the rows near them by some keys.
+
+    Their dates are pushed into the table's scan.
+    """
+    sightings, seen = checkpoint_counted(sightings, days=all_days())
+
+    def nearby(stored: DataFrame, keys: list[str]) -> DataFrame:
+        return near_batch(stored.where(on_days(seen["days"])), sightings, keys, seen["rows"])
+
+    return sightings, nearby
 
 
 def feed_new_revisions(
@@ -84,7 +97,8 @@ def feed_new_revisions(
     """Append to ``NEW_REVISIONS`` each revision that ``ledger`` lacks, when it is first sent."""
 
     def load_batch(sightings: DataFrame, input_id: str) -> None:
-        unstored, _ = _unstored(sightings, ledger)
+        sightings, nearby = _with_reach(sightings)
+        unstored = _unstored(sightings, nearby(ledger, ["record_hash"]))
         with tables.load("revisions", input_id) as load:
             load.write(NEW_REVISIONS, APPEND, unstored)
 
@@ -120,12 +134,14 @@ def feed_alerts(
     is_alarming = (new != old) & (F.abs(new - old) >= F.abs(old) * F.lit(share))
 
     def load_batch(sightings: DataFrame, input_id: str) -> None:
-        unstored, at_most = _unstored(sightings, ledger)
-        revisions = checkpoint(unstored)
-        stored = current_values(near_batch(ledger, revisions, OBSERVATION, at_most))
-        streamed = near_batch(tables.read(STREAMED_VALUES), revisions, OBSERVATION, at_most)
+        sightings, nearby = _with_reach(sightings)
+        history = ledger.select(*OBSERVATION, "record_hash", "value", "created_at", "id")
+        history = checkpoint(nearby(history, OBSERVATION))
+        revisions = checkpoint(_unstored(sightings, history))
+        streamed = nearby(tables.read(STREAMED_VALUES), OBSERVATION)
         current = (
-            stored.withColumn("streamed", F.lit(False))
+            current_values(history)
+            .withColumn("streamed", F.lit(False))
             .unionByName(streamed.withColumn("streamed", F.lit(True)))
             .groupBy(*OBSERVATION)
             .agg(F.max_by("value", "streamed").alias("value"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,9 +17,10 @@ from basketline.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor
 from basketline.jobs.load import undelivered
 from basketline.operators import events
 from basketline.operators.skew import near_batch
-from basketline.schemas import CODE, DELIVERY
+from basketline.schemas import CODE
 from basketline.session import checkpoint, checkpoint_counted, concurrently
-from basketline.sources.loads import APPEND, UPSERT, Load, LoadedTables, Table
+from basketline.sources.layout import Table, among
+from basketline.sources.loads import APPEND, UPSERT, Load, LoadedTables
 from basketline.sources.topics import Topics
 from basketline.sources.warehouse import DELIVERIES
 from basketline.streaming.runner import start_stream
@@ -31,9 +32,12 @@ HOURLY_TRAFFIC = Table(
     "hourly_traffic",
     "topic string, window_start timestamp, messages bigint, rejected bigint, series_count bigint",
     key=tuple(HOUR),
+    cluster_by=("window_start",),
 )
 HOURLY_SERIES = Table(
-    "hourly_series", "topic string, window_start timestamp, normalized_series string"
+    "hourly_series",
+    "topic string, window_start timestamp, normalized_series string",
+    cluster_by=("window_start", "normalized_series"),
 )
 RUN_PIECES = Table(
     "run_pieces",
@@ -43,27 +47,36 @@ RUN_PIECES = Table(
 ALL_TABLES = (HOURLY_TRAFFIC, HOURLY_SERIES, RUN_PIECES, DELIVERIES)
 
 
+def _hour_sent() -> Column:
+    return floor_time("sent_at", MICROS_PER_HOUR)
+
+
 def _start(
     topics: Topics,
     tables: LoadedTables,
     name: str,
     columns: list[str],
-    add_batch: Callable[[Load, DataFrame, int], object],
+    add_batch: Callable[[Load, DataFrame, dict], object],
     until_caught_up: bool,
 ) -> StreamingQuery:
-    """Give ``add_batch`` the ``columns`` of each batch's new messages, and their number."""
+    """Give ``add_batch`` the ``columns`` of each batch's new messages.
+
+    With them come their number, ``rows``, and the ``hours`` that they were sent in.
+    """
 
     def load_batch(messages: DataFrame, input_id: str) -> None:
         with tables.load(name, input_id) as load:
             if load.notes.setdefault("stream", name) != name:
                 raise ValueError(f"{tables.root} belongs to the {load.notes['stream']} stream.")
-            inspected = events.inspect(events.decode(undelivered(tables, load, messages)))
-            rows, counts = checkpoint_counted(
-                inspected.select(*DELIVERY, "sent_at", "reject_reason", *columns)
+            fresh, _ = undelivered(tables, load, messages)
+            inspected = events.inspect(events.decode(fresh))
+            rows, seen = checkpoint_counted(
+                inspected.select(*DELIVERIES.columns, "sent_at", "reject_reason", *columns),
+                hours=F.collect_set(F.unix_seconds(_hour_sent())),
             )
             concurrently(
                 tables.spark,
-                lambda: add_batch(load, rows, counts["rows"]),
+                lambda: add_batch(load, rows, seen),
                 lambda: load.write(DELIVERIES, APPEND, rows),
             )
 
@@ -75,16 +88,18 @@ def monitor_traffic(
 ) -> StreamingQuery:
     """Keep ``HOURLY_TRAFFIC`` current: messages, rejects and distinct series per topic and hour."""
 
-    def add_batch(load: Load, rows: DataFrame, size: int) -> None:
-        hourly = rows.withColumn("window_start", floor_time("sent_at", MICROS_PER_HOUR))
+    def add_batch(load: Load, rows: DataFrame, seen: dict) -> None:
+        hourly = rows.withColumn("window_start", _hour_sent())
+        same_hours = among("window_start", seen["hours"], "timestamp_seconds")
         touched = events.accepted(hourly).select(*HOURLY_SERIES.columns)
-        known = near_batch(tables.read(HOURLY_SERIES), touched, HOURLY_SERIES.columns, size)
+        known = tables.read(HOURLY_SERIES, within=same_hours)
+        known = near_batch(known, touched, HOURLY_SERIES.columns, seen["rows"])
         new_series = checkpoint(touched.distinct().join(known, HOURLY_SERIES.columns, "left_anti"))
         figures = ("messages", "rejected", "series_count")
         additions = (
             hourly.selectExpr(*HOUR, "1", "int(reject_reason IS NOT NULL)", "0", "true")
             .union(new_series.selectExpr(*HOUR, "0", "0", "1", "true"))
-            .union(tables.read(HOURLY_TRAFFIC).selectExpr("*", "false"))
+            .union(tables.read(HOURLY_TRAFFIC, within=same_hours).selectExpr("*", "false"))
             .toDF(*HOUR, *figures, "is_new")
         )
         totals = additions.groupBy(*HOUR).agg(
@@ -130,7 +145,7 @@ def track_runs(
 ) -> StreamingQuery:
     """Store the publishing runs found in each batch, for ``publishing_runs``."""
 
-    def add_batch(load: Load, rows: DataFrame, _size: int) -> None:
+    def add_batch(load: Load, rows: DataFrame, _seen: dict) -> None:
         single_events = events.accepted(rows).select(
             *CODE, "sent_at", "sent_at", F.lit(1), "date", "date"
         )

@@ -17,12 +17,14 @@ def start_stream(
     load_batch: Callable[[DataFrame, str], object],
     until_caught_up: bool,
     after_batch: Callable[[], object] | None = None,
+    interval: str = "0 seconds",
 ) -> StreamingQuery:
     """Hand each batch to ``load_batch``, with the ``input_id`` under which it must load ``tables``.
 
     Progress is saved beside the tables. Spark repeats the batch that was running when a stream
     stopped; if its load had finished, the id shows that, and only ``after_batch`` runs again.
     With ``until_caught_up`` the stream ends once it has taken what was there at its start.
+    Otherwise batches start at least ``interval`` apart.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -42,4 +44,5 @@ def start_stream(
         .foreachBatch(handle)
         .option("checkpointLocation", f"{tables.root}/_checkpoints/{name}")
     )
-    return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
+    trigger = {"availableNow": True} if until_caught_up else {"processingTime": interval}
+    return writer.trigger(**trigger).start()

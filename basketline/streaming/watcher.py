@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketline.jobs.load import load_files
 from basketline.operators.cells import BY_LANDING
-from basketline.session import temporary_folder
+from basketline.session import small_frame, temporary_folder
+from basketline.sources import filesystem
 from basketline.sources.landing import LandingFolder, source_of_name
-from basketline.sources.warehouse import Warehouse
+from basketline.sources.warehouse import READ_FILES, Warehouse
 from basketline.streaming.runner import start_stream
 
 FILES_PER_BATCH = 10_000
+POLL_INTERVAL = "5 seconds"
 
 
 def watch(
@@ -24,27 +26,39 @@ def watch(
 ) -> StreamingQuery:
     """Load supported files in landing order, log them, and leave them in place.
 
-    The stream carries only the names of new files, at most ``files_per_batch`` at a time. Their
-    content goes through the batch reader, which splits large files and respects each header. Files
-    must be moved into the folder complete; names that start with a dot or an underscore are
-    taken to be still in transit.
+    Spark's file streams pass over names that start with a dot or an underscore, so the stream is
+    only a clock. At each tick the folder is listed, and the files that the warehouse has not read
+    are loaded, ``files_per_batch`` at a time. A load records its files' names along with their
+    events, so a restart neither skips nor repeats one. Files must be moved into the folder
+    complete. One that is quarantined as a whole is tried again when it changes, or after a restart.
     """
-    arrivals = (
-        folder.spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", files_per_batch)
-        # By default a file a week older than the newest one would never be seen.
-        .option("maxFileAge", "36500d")
-        .load(folder.path)
-        .select("path")
+    spark, done, quarantined = folder.spark, set(), set()
+
+    def load_new_files(_tick: DataFrame, _input_id: str) -> None:
+        listed = set(filter(source_of_name, filesystem.list_names(spark, folder.path))) - done
+        unread = _unread(warehouse, listed)
+        due = set(filesystem.list_files(spark, folder.path, unread)) - quarantined
+        if due:
+            in_order = folder.describe(due).orderBy(*BY_LANDING).select("file_name")
+            names = [file.file_name for file in in_order.collect()]
+            for first in range(0, len(names), files_per_batch):
+                with temporary_folder(spark, "watch") as work:
+                    landing = folder.read(names[first : first + files_per_batch], work_folder=work)
+                    load_files(warehouse, landing, catalog, BY_LANDING)
+            unread = _unread(warehouse, unread)
+        done.update(listed - unread)
+        quarantined.update(entry for entry in due if entry.name in unread)
+
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(
+        clock, warehouse, "folder-watch", load_new_files, until_caught_up, interval=POLL_INTERVAL
     )
 
-    def load_batch(batch: DataFrame, input_id: str) -> None:
-        names = (row.path.rpartition("/")[2] for row in batch.collect())
-        supported = [name for name in names if source_of_name(name)]
-        if supported:
-            with temporary_folder(folder.spark, "watch") as work_folder:
-                landing = folder.read(supported, work_folder=work_folder)
-                load_files(warehouse, landing, catalog, BY_LANDING, input_id)
 
-    return start_stream(arrivals, warehouse, "watcher", load_batch, until_caught_up)
+def _unread(warehouse: Warehouse, names: set[str]) -> set[str]:
+    """Those of the listed ``names`` that no finished load has read."""
+    if not names:
+        return names
+    listed = small_frame(warehouse.spark, zip(names), READ_FILES.schema)
+    unread = listed.join(warehouse.read(READ_FILES), "file_name", "left_anti")
+    return {file.file_name for file in unread.collect()}

@@ -27,6 +27,11 @@ def test_a_working_day(spark, tmp_path, capsys):
     run("follow", "revisions", "--once", "--batch-size", 1)
     for table in ("revisions", "raw_archive", "inflation_metrics"):
         assert "130.0000" in run("show", table)
+    assert "130.0000" in run("status", "--category", "education")
+    live = run("query", "index_history", "--series", "us_all_items_cpi")
+    assert "100.0000" in live and "130.0000" not in live
+    run("query", "latest_revision", "--top", 3, status=1)
+    assert "refreshed" in run("submit", wide, "--category", "education")
     unneeded = run("compact")
     assert "cpi_ledger" in unneeded and "new_revisions" in unneeded
     assert "'source_summary': 2" in run("refresh")

@@ -2,15 +2,16 @@ from __future__ import annotations
 
 import csv
 import gzip
+import io
 import random
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from basketline.functions.delimited import split_record, unquote
 from basketline.operators import scans
 from basketline.session import small_frame
 from basketline.sources.landing import LandingFolder, source_of_name
-from basketline.sources.text_files import MAX_RECORD_LINES
 from tests.support import LONG_HEADER, land, rows_of, settings
 
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
@@ -92,12 +93,24 @@ def test_a_stray_quote_in_a_word_does_not_swallow_later_records(spark, tmp_path)
     assert rows_of(cells, "source_series_id", "raw_value") == [("A", "1"), ("B", "2")]
 
 
-@pytest.mark.parametrize("later_lines", [1, MAX_RECORD_LINES + 1])
-def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path, later_lines):
-    # Deliberately broken quoting, made up for the test.
-    land(tmp_path, "IMF.csv", "SERIES_CODE,NOTE,2024-M01", 'A,"open,1', *["B,,2"] * later_lines)
-    with pytest.raises(PySparkException, match="Unclosed quote in IMF.csv, line 2"):
-        LandingFolder(spark, str(tmp_path)).read()
+def test_any_quoting_in_tiny_blocks_is_read_as_python_reads_it(spark, tmp_path):
+    chance, expected, unclosed = random.Random(3), [], []
+    for number in range(30):
+        # Deliberately chaotic quoting, made up for the test.
+        text = "header\n" + "".join(chance.choices('",\nab', [2, 3, 2, 3, 3], k=900)) + "\n"
+        (tmp_path / f"{number}_IMF.csv").write_text(text)
+        *records, last = csv.reader(io.StringIO(f"{text}end"))
+        if last == ["end"]:
+            expected += [(f"{number}_IMF.csv", record or [""]) for record in records[1:]]
+        else:
+            unclosed.append((f"{number}_IMF.csv",))
+    with settings(spark, {**TINY_BLOCKS, "spark.sql.files.maxPartitionBytes": "200"}):
+        landing = LandingFolder(spark, str(tmp_path)).read()
+    records = landing.wide_lines.join(landing.files, "file_id").orderBy("file_name", "line_no")
+    found = records.select("file_name", F.transform(split_record(F.col("line")), unquote))
+    assert expected and unclosed
+    assert [tuple(row) for row in found.collect()] == sorted(expected, key=lambda row: row[0])
+    assert rows_of(landing.unclosed.join(landing.files, "file_id"), "file_name") == sorted(unclosed)
 
 
 def test_awkward_and_hidden_names_are_read_too(spark, tmp_path):

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from basketline.jobs.rebuild import compact
 from basketline.session import small_frame
-from basketline.sources.loads import APPEND, REPLACE, UPSERT, LoadedTables, Table
+from basketline.sources.layout import Table
+from basketline.sources.loads import APPEND, REPLACE, UPSERT, LoadedTables
 from tests.support import rows_of
 
 PRICES = Table("prices", "item string, shop string, price int", ("item",), ("shop",))
@@ -35,7 +37,8 @@ def test_appends_upserts_and_replacements(tables):
     put(tables, UPSERT, ("a", "02", 3))
     assert rows_of(tables.read(PRICES)) == [("a", "02", 3), ("b", "02", 1), ("c", "01", 2)]
     assert rows_of(tables.read(PRICES, tables.loads()[:1]), "price") == [(1,), (1,)]
-    assert rows_of(tables.written_by(PRICES, tables.loads()[2:]), "price") == [(3,)]
+    last_written = tables.scan(PRICES, tables.folders(PRICES, tables.loads()[2:]))
+    assert rows_of(last_written, "price") == [(3,)]
     put(tables, REPLACE, ("d", "01", 4))
     assert rows_of(tables.read(PRICES)) == [("d", "01", 4)]
 
@@ -71,7 +74,7 @@ def test_compaction_keeps_the_rows_and_removes_nothing(tables):
     put(tables, APPEND, ("a", "01", 1), ("b", "02", 1))
     put(tables, UPSERT, ("a", "01", 2))
     before = rows_of(tables.read(PRICES))
-    unneeded = tables.compact(PRICES)
+    unneeded = compact(tables, PRICES)
     assert rows_of(tables.read(PRICES)) == before
     assert len(unneeded) == 2 and all(Path(folder).exists() for folder in unneeded)
     assert all("compact" in file for file in tables.read(PRICES).inputFiles())

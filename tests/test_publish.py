@@ -19,6 +19,7 @@ from basketline.operators import cells
 from basketline.operators.events import RejectedInputError
 from basketline.operators.traffic import key_sequence
 from basketline.session import small_frame
+from basketline.sources.exports import SUMMARY_REPORT
 from basketline.sources.landing import LandingFolder
 from basketline.sources.topics import MessageFolder, from_kafka_records, to_kafka_records
 from basketline.sources.warehouse import FILE_REJECTS, Warehouse
@@ -74,6 +75,23 @@ def test_both_layouts_become_keyed_events(job, inbox, topics):
     assert (inbox / "cu.data.sample").exists()
 
 
+def test_stray_quotes_long_fields_and_unclosed_files(spark, job, inbox):
+    header, codes = "SERIES_CODE,2024-M01,NOTE", ("_T", "CP10", "CP08", "CP06")
+    notes = ('TV 32"', "ok", "ok", 'TV 40"')
+    land(inbox, "1_IMF.csv", header, *(f"USA.CPI.{c}.IX.M,101,{n}" for c, n in zip(codes, notes)))
+    land(inbox, "2_IMF.csv", header, 'USA.CPI._T.IX.M,102,"' + "\n" * 10_001 + '"')
+    # Deliberately broken quoting, made up for the test.
+    land(inbox, "3_IMF.csv", header, "USA.CPI._T.IX.M,103,", 'X,1,"open', "USA.CPI._T.IX.M,104,")
+    land(inbox, "4_IMF.csv", f'"{header}')
+    assert publish_files(*job) == PublishResult(5, 2, ())
+    assert rows_of(
+        read_log(spark, FILE_REJECTS, job[3]), "file_name", "line_no", "reject_reason"
+    ) == [
+        ("3_IMF.csv", 3, "unclosed_quote"),
+        ("4_IMF.csv", 1, "unclosed_quote"),
+    ]
+
+
 def test_events_are_stamped_in_utc(job, inbox):
     land(inbox, "cu.data.sample", *LONG_FILE)
     now = datetime(2025, 1, 1, 1, 2, 3, 999, timezone(timedelta(hours=2)))
@@ -128,6 +146,8 @@ def test_an_upload_is_audited(spark, job, inbox, topics, name, lines, category,
     figures = ("sent_count", "skipped_count", "error_count", "success", "file_error")
     assert rows_of(audit, *figures) == [expected]
     assert topics.read().count() == expected[0]
+    missing = rows_of(read_log(spark, upload.MISSING_CODES, job[3]), "source_series_id")
+    assert missing == [("CUSR0000SAE1",)] * (category == "education")
 
 
 def test_only_a_successful_upload_brings_a_refresh(spark, job, inbox, tmp_path):
@@ -153,7 +173,41 @@ def test_an_upload_is_audited_even_if_its_refresh_fails(spark, job, inbox, tmp_p
     targets = Warehouse(spark, f"{tmp_path}/warehouse"), Outputs(spark, f"{tmp_path}/outputs")
     with pytest.raises(PySparkException, match="out of range"):
         upload.upload_and_refresh(*job, *targets)
-    assert rows_of(read_log(spark, upload.UPLOAD_AUDIT, job[3]), "sent_count") == [(2,)]
+    (audit,) = read_log(spark, upload.UPLOAD_AUDIT, job[3]).collect()
+    assert audit.sent_count == 2 and "out of range" in audit.refresh_error
+
+
+def test_each_upload_is_logged_with_how_its_refresh_ended(spark, job, inbox, tmp_path, monkeypatch):
+    uploads = [
+        ["M02\t1000"], ["M01\t0.0001"], ["M01\t800", "M05\tbad"], ["M02\t1000"], ["M01\t0.0002"]
+    ]
+    for number, lines in enumerate(uploads):
+        path = land(
+            inbox, f"cu.data.{number}", LONG_HEADER, *(f"CUSR0000SA0\t2024\t{x}" for x in lines)
+        )
+        os.utime(path, (number, number))
+    folder, catalog, _, log_folder = job
+    warehouse, outputs = Warehouse(spark, f"{tmp_path}/w"), Outputs(spark, f"{tmp_path}/o")
+    upload.load_uploads(folder, catalog, warehouse, outputs, log_folder)
+    log = read_log(spark, upload.UPLOAD_OUTCOMES, log_folder).join(folder.classify(), "file_id")
+    overflowed = "contains(refresh_error, 'out of range')"
+    assert rows_of(log.selectExpr("file_name", "entry", "row_count", overflowed)) == [
+        ("cu.data.0", "refreshed", 1, None),
+        ("cu.data.1", "refresh_failed", 1, True),
+        ("cu.data.2", "not_refreshed", 1, None),
+        ("cu.data.2", "rejected", 1, None),
+        ("cu.data.3", "refreshed", 0, None),
+        ("cu.data.4", "refresh_failed", 1, True),
+    ]
+    assert rows_of(outputs.charts(), "point") == [(800,), (1000,)]
+
+    land(inbox, "cu.data.5", LONG_HEADER, "CUSR0000SA0\t2024\tM01\t900")
+    monkeypatch.setattr("basketline.sources.exports.write_charts", lambda *_: 1 / 0)
+    log = upload.load_uploads(folder, catalog, warehouse, outputs, log_folder, ["cu.data.5"])
+    assert rows_of(log, "entry", "refresh_error") == [
+        ("refresh_failed", "ZeroDivisionError: division by zero")
+    ]
+    assert rows_of(outputs.report(SUMMARY_REPORT), "min_value") == [(800,)]
 
 
 def test_kafka_records_keep_each_key_in_order_and_read_back(spark):

@@ -63,10 +63,13 @@ def test_only_a_small_dimension_fits_a_broadcast(spark):
     assert not skew.fits_broadcast(spark.range(10**10))
 
 
-def test_a_stored_table_is_thinned_only_for_a_small_batch(spark, rows):
+def test_a_stored_table_is_thinned_only_for_a_small_batch(spark, rows, monkeypatch):
     batch = spark.range(3)
     assert skew.near_batch(rows, batch, ["id"], 3).count() == 3
-    assert skew.near_batch(rows, batch, ["id"], skew.MAX_BROADCAST_FINGERPRINTS + 1) is rows
+    monkeypatch.setattr(skew, "MAX_BROADCAST_FINGERPRINTS", 3)
+    assert skew.near_batch(rows, batch.union(batch), ["id"], 6).count() == 3
+    monkeypatch.setattr(skew, "MAX_BROADCAST_FINGERPRINTS", 2)
+    assert skew.near_batch(rows, batch, ["id"], 3) is rows
 
 
 @pytest.mark.usefixtures("unmerged_partitions")

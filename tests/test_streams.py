@@ -233,15 +233,18 @@ def test_the_watcher_loads_each_file_once_in_landing_order(spark, warehouse, cat
     assert len(list((tmp_path / "in").iterdir())) == 4
 
 
-def test_the_watcher_goes_on_once_an_unreadable_file_is_mended(spark, warehouse, catalog, tmp_path):
+def test_the_watcher_takes_hidden_names_and_mended_files(spark, warehouse, catalog, tmp_path):
     folder, header = LandingFolder(spark, str(tmp_path / "in")), "SERIES_CODE,2024-M01"
+    land(tmp_path / "in", "_IMF.csv", header, "USA.CPI._T.IX.M,130")
     # Deliberately broken quoting, made up for the test.
     land(tmp_path / "in", "IMF.csv", header, '"USA.CPI._T.IX.M,140')
-    with pytest.raises(StreamingQueryException, match="Unclosed quote in IMF.csv"):
-        watch(folder, catalog, warehouse, until_caught_up=True).awaitTermination()
+    watch(folder, catalog, warehouse, until_caught_up=True).awaitTermination()
+    rejects = rows_of(warehouse.file_rejects(), "file_name", "reject_reason")
+    assert rejects == [("IMF.csv", "unclosed_quote")]
     land(tmp_path / "in", "IMF.csv", header, "USA.CPI._T.IX.M,140")
     watch(folder, catalog, warehouse, until_caught_up=True).awaitTermination()
-    assert rows_of(warehouse.ledger(), "value") == [(140,)]
+    assert rows_of(warehouse.ledger(), "value") == [(130,), (140,)]
+    assert rows_of(warehouse.file_loads(), "file_name") == [("IMF.csv",), ("_IMF.csv",)]
 
 
 def test_each_new_revision_is_emitted_once(topics, stored, results):

@@ -9,10 +9,10 @@ from decimal import Decimal
 import pytest
 
 from basketline import schemas
-from basketline.jobs.load import Batch, LoadResult, import_history, load_messages
-from basketline.jobs.rebuild import files_to_reports, remap_ledger
+from basketline.jobs.load import LoadResult, import_history, load_messages
+from basketline.jobs.rebuild import compact, files_to_reports, remap_ledger
 from basketline.jobs.refresh import Outputs
-from basketline.operators.events import RejectedInputError, decode
+from basketline.operators.events import RejectedInputError
 from basketline.operators.revisions import current_values
 from basketline.session import small_frame
 from basketline.sources.landing import LandingFolder
@@ -22,7 +22,6 @@ from tests.support import (
     LONG_HEADER,
     START,
     land,
-    ledger_of,
     message_frame,
     message_rows,
     messages_of,
@@ -105,7 +104,7 @@ def test_random_histories_match_loading_one_event_at_a_time(spark, warehouse, se
         load_messages(warehouse, message_frame(spark, rows + redelivered))
         delivered += rows
         if batch == 2:
-            warehouse.compact(*ALL_TABLES)
+            compact(warehouse, *ALL_TABLES)
     assert in_load_order(warehouse) == [tuple(row) for row in ledger.values()]
     archived = rows_of(warehouse.archive(), "id", "first_offset")
     assert [offset for _, offset in archived] == list(archive.values())
@@ -121,19 +120,24 @@ def test_offsets_count_per_topic_and_partition_in_any_order(spark, warehouse):
     assert warehouse.notes()["offsets"] == {"a/0": 9, "a/1": 9, "b/0": 1}
 
 
-def test_a_small_batch_pushes_its_dates_into_the_scan_of_the_ledger(spark, warehouse, capsys):
-    import_history(warehouse, ledger_of(spark, us_all_items_cpi=[100.5] * 60))
-    batch = Batch.of(decode(messages_of(spark, payload())))
-    stored = batch.could_match(warehouse.ledger(), batch.events, ["record_hash"])
-    assert rows_of(stored, "date") == [(date(2024, 1, 1),)]
-    stored.explain("formatted")
-    assert "EqualTo(date,2024-01-01)" in capsys.readouterr().out
+def test_a_topic_that_is_made_anew_loses_nothing(spark, warehouse):
+    load_messages(warehouse, messages_of(spark, payload(value=1), payload(value=2)))
+    result = load_messages(warehouse, messages_of(spark, payload(value=3), payload(value=2)))
+    assert (result.processed, result.redelivered) == (1, 1)
+    assert current_values(warehouse.ledger()).first().value == 3
+
+
+def test_a_hash_that_is_stored_twice_is_imported_once(spark, warehouse):
+    twice = [revision(row_id, date(2024, 1, 1), 100.5) for row_id in (8, 3)]
+    import_history(warehouse, small_frame(spark, twice, schemas.LEDGER))
+    load_messages(warehouse, messages_of(spark, payload(units="points")))
+    assert rows_of(warehouse.ledger(), "id", "units") == [(3, "points")]
 
 
 def test_a_replay_writes_no_ledger_rows(spark, warehouse):
     load_messages(warehouse, messages_of(spark, payload()))
     load_messages(warehouse, messages_of(spark, payload(), first_offset=1))
-    assert warehouse.written_by(LEDGER, warehouse.loads()[1:]).isEmpty()
+    assert warehouse.scan(LEDGER, warehouse.folders(LEDGER, warehouse.loads()[1:])).isEmpty()
 
 
 def test_new_revisions_follow_stored_ones_even_from_a_fast_clock(spark, warehouse):
@@ -170,6 +174,12 @@ def test_loading_a_folder_twice_changes_nothing(spark, warehouse, catalog, tmp_p
     files_to_reports(folder, catalog, warehouse, outputs)
     assert state() == before
 
+    outputs.export_charts(catalog)
+    land(tmp_path / "in", "cu.data.3", LONG_HEADER, "CUSR0000SA0\t2024\tM01\t130")
+    files_to_reports(folder, catalog, warehouse, outputs)
+    assert rows_of(outputs.charts().where("chart = 'top'"), "point") == [(30,)]
+    assert outputs.is_current(warehouse)
+
 
 def test_a_second_remap_moves_nothing(spark, odd_dir, tmp_path):
     tables = TableFolder(spark, odd_dir)
