@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 from basketline.llm.markup import BOXES, HEADINGS, Block
@@ -87,16 +88,33 @@ def _article(part: Part) -> list[Part]:
             break
         best = max(boxes, key=_appeal)
         prose = [child for child in part.children if child.node.tag not in BOXES and child.weight]
-        twins = [box for box in boxes if best.node.name and box.node.label == best.node.label]
+        twins = _twins(boxes, best)
         spreads = len(twins) > 1 or _tells_story(prose, best)
         if spreads and best.tags.isdisjoint(("article", "main")):
             outweighs = best.weight >= sum(each.weight for each in prose)
             tables = [box for box in boxes if prose and box.node.tag == "table"]
-            return _spanned(part.children, prose + tables + (twins or [best]) * outweighs)
+            return _spanned(part.children, prose + tables + twins * outweighs)
         part = best
     return [part]
 
 
+def _twins(boxes: list[Part], best: Part) -> list[Part]:
+    """``best``, the boxes of its name, and the boxes next to it that carry on its running text."""
+
+    def is_running_text(box: Part) -> bool:
+        return BOXES.isdisjoint(_inner_tags(box)) and box.weight >= MIN_PROSE_SHARE * best.weight
+
+    def carries_on(box: Part) -> bool:
+        both_bare = not _inner_tags(box) and not _inner_tags(best)
+        return is_running_text(box) and (box.node.label == best.node.label or both_bare)
+
+    place = next(place for place, box in enumerate(boxes) if box is best)
+    sides = (reversed(boxes[:place]), boxes[place + 1 :])
+    ids = {id(best), *(id(box) for side in sides for box in takewhile(carries_on, side))}
+    named = best.node.name and best.node.label
+    return [box for box in boxes if id(box) in ids or box.node.label == named]
+
+
 def _inner_tags(part: Part) -> set[str]:
     return {tag for child in part.children for tag in child.tags}
 

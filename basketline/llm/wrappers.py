@@ -21,6 +21,7 @@ TEXT, LINK, GROUP = "#text", "#link", "#group"
 MAX_PERIOD = 4
 MAX_ALIGNED_PAIRS = 10_000
 MAX_WRAPPER_NODES = 500
+_STORY_NAMES = ("article", "entry", "post", "story")
 
 
 @dataclass
@@ -144,8 +145,9 @@ def _is_furniture(element: Element, page_chars: int, ancestors: tuple[str, ...])
     if not element.is_furniture and not (element.tag == "article" and "article" in ancestors):
         return False
     wraps_story = element.has_title and 2 * element.chars > page_chars
-    is_header = "header" in f"{element.tag} {element.name}".lower()
-    heads_story = is_header and element.has_title and not {"article", "main"}.isdisjoint(ancestors)
+    name = element.name.lower()
+    in_story = not {"article", "main"}.isdisjoint(ancestors) or name.startswith(_STORY_NAMES)
+    heads_story = in_story and element.has_title and "header" in element.tag + name
     return not wraps_story and not heads_story
 
 

@@ -85,6 +85,22 @@ def test_only_the_wrapper_knows_the_template_text():
     assert main_text(page_expression(page)) == expected.replace("\n", "\nTell a friend.\n", 1)
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        "<div><h1>{}</h1><p>{}</div><div class=ad>no</div><div><p>{}<p>{}</div>",
+        "<h1>{}</h1><div class=p1>{}</div><div class=p2>{}</div><div class=p3>{}</div>",
+        "<div class=entry-header><h1>{}</h1></div><div class=text>{}<br><br>{}<br><br>{}</div>",
+        "<h2>{}</h2><p>{}<blockquote>{}</blockquote><table><tr><td>{}</table>",
+        "<h1>{}</h1><section><p>{}</section><section><h2>{}</h2><p>{}</section>",
+    ],
+)
+def test_a_story_in_several_parts_is_kept_whole(story):
+    blocks = [prose(1, 5), prose(2, 60), prose(3, 30), prose(4, 40)]
+    page = f"<div class=x>Buy this today</div><div class=y>{story.format(*blocks)}</div><p>© Site"
+    assert main_text(page_expression(page)) == "\n".join(blocks)
+
+
 def test_markup_references_and_white_space():
     page = """<title>T</title><script>var p = "</p><p>no";</script><ARTICLE><h1> A\n &amp;
         <i>B</i>&#x21; </h1><!-- <p>no</p> --><p title="a > b">un<b>believ</b>able 1 < 2<br>next
