@@ -65,18 +65,17 @@ def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", "severity", "grade", "toxic_probability", "toxic")
 
 
-def stored_token_checksums(docs: DataFrame) -> DataFrame:
-    """Write a token folder into the shared folder, and describe each document as read from it."""
-    path = scratch_folder(docs.sparkSession, "tokens")
+def stored_token_checksums(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Write a token folder, by default in the shared one, and describe each document read back."""
+    path = path or scratch_folder(docs.sparkSession, "tokens")
     write_tokens(docs, path, end_id=0)
     stored = TokenFolder(docs.sparkSession, path).documents()
-    checksum, location = F.crc32("ids").alias("ids_crc32"), F.lit(path).alias("token_folder")
-    return stored.select("doc_id", "start", "n_tokens", checksum, location)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The place, length and checksum of every document in the stored stream of token ids."""
-    return stored_token_checksums(read_table(spark, folder, "documents")).drop("token_folder")
+    return stored_token_checksums(read_table(spark, folder, "documents"))
 
 
 def stored_chat_checksums(turns: DataFrame) -> DataFrame:

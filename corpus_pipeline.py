@@ -2,10 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
 tables ``labels`` and ``benchmark``. All but the last return rows with the documents' own columns.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES TOKEN_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketline.llm import queries
@@ -14,6 +18,10 @@ from basketline.llm.frames import materialize
 from basketline.llm.mixing import mix_sources
 from basketline.llm.simhash import drop_near_duplicates
 from basketline.llm.toxicity import remove_toxic
+from basketline.session import build_session
+
+# Names a new folder for the token ids. Without it they go into the shared folder.
+TOKEN_FOLDER_SETTING = "spark.basketline.tokenFolder"
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +46,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store the token ids, and list each document or repeat with its place in the token folder."""
-    return queries.stored_token_checksums(docs)
+    return queries.stored_token_checksums(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
 STAGES = [
@@ -56,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("token_folder", help="a new folder for the token ids")
+    args = parser.parse_args()
+    listed = run(build_session({TOKEN_FOLDER_SETTING: args.token_folder}), args.tables)
+    listed.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

@@ -11,7 +11,7 @@ from basketline.llm.token_files import TokenFolder
 from basketline.llm.vocabulary import read_tokenizer
 from basketline.session import small_frame
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 TOXIC, COPIES, LEAKED = set(range(60, 80)), {80, 81, 84}, {82}
 
@@ -45,7 +45,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    with settings(spark, {corpus_pipeline.TOKEN_FOLDER_SETTING: f"{tmp_path}/tokens"}):
+        result = corpus_pipeline.run(spark, str(tmp_path))
 
     assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
     _, harmless, distinct, clean, mixed = (
@@ -56,8 +57,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
     assert clean == sorted(set(distinct) - LEAKED)
     assert set(mixed) < set(clean) and len(mixed) > len(set(mixed))
 
+    assert [row[0] for row in rows_of(result, "doc_id")] == mixed
     tokenizer = Tokenizer.from_str(read_tokenizer())
-    stored = TokenFolder(spark, result.first().token_folder).documents().orderBy("start").collect()
+    stored = TokenFolder(spark, f"{tmp_path}/tokens").documents().orderBy("start").collect()
     decoded = [tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1].tolist()) for row in stored]
     assert decoded == [texts[doc_id] or "" for doc_id in mixed]
 
