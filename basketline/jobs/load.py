@@ -107,10 +107,16 @@ def import_history(
             arranged = table.clustered(revisions.with_first_offset(rows))
             _write_in_order(load, table, REPLACE, arranged)
 
-    if ledger is not None:
-        ledger = revisions.first_of_each_hash(ledger)
+    def has_repeats() -> bool:
+        if ledger is None:
+            return False
+        return not ledger.groupBy("record_hash").count().where("count > 1").isEmpty()
+
     with warehouse.load("import") as load:
-        concurrently(warehouse.spark, lambda: copy(LEDGER, ledger), lambda: copy(ARCHIVE, archive))
+        # Repeats are rare, so they are sought beside the copy and not filtered out ahead of it.
+        steps = (has_repeats, lambda: copy(LEDGER, ledger), lambda: copy(ARCHIVE, archive))
+        if concurrently(warehouse.spark, *steps)[0]:
+            copy(LEDGER, revisions.first_of_each_hash(ledger))
         load.notes[LAST_IMPORTED] = load.notes.get(LEDGER.name, {})
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from basketline.jobs.quarantine import quarantine_cells
 from basketline.operators import cells
-from basketline.session import checkpoint, temporary_folder
+from basketline.session import checkpoint, concurrently, temporary_folder
 from basketline.sources.landing import LandingFolder
 from basketline.sources.topics import Topics
 
@@ -41,10 +41,14 @@ def publish_files(
     reported. Bad cells go to ``<log_folder>/file_rejects``, or with ``strict`` stop the job before
     anything is published. The files stay where they are.
     """
-    with temporary_folder(folder.spark, "publish") as work_folder:
+    spark = folder.spark
+    with temporary_folder(spark, "publish") as work_folder:
         judged = checkpoint(cells.load_cells(folder.read(file_names, source, work_folder), catalog))
-    rejected = quarantine_cells(judged, log_folder, strict)
-    published = topics.publish(cells.to_messages(judged))
+    steps = (
+        lambda: quarantine_cells(judged, log_folder, strict),
+        lambda: topics.publish(cells.to_messages(judged)),
+    )
+    rejected, published = (step() for step in steps) if strict else concurrently(spark, *steps)
     result = PublishResult(published, rejected, folder.missing(file_names) if file_names else ())
     logger.info("Published from %s: %s", folder.path, result)
     return result

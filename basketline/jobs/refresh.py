@@ -118,10 +118,14 @@ class Outputs:
         return counts
 
     def refresh(
-        self, warehouse: Warehouse, catalog: DataFrame, charts: bool = True
+        self,
+        warehouse: Warehouse,
+        catalog: DataFrame,
+        charts: bool = True,
+        loads: list[str] | None = None,
     ) -> dict[str, int]:
-        """Replace the metrics, reports and charts with those of the warehouse's finished loads."""
-        loads = warehouse.loads()
+        """Replace the metrics, reports and charts with those of ``loads``, or of all finished."""
+        loads = warehouse.loads() if loads is None else loads
         self._replace(warehouse.read(LEDGER, loads), len(loads))
         return self.export(catalog) if charts else self.export_reports(catalog)
 

@@ -67,16 +67,17 @@ class _Uploads:
     def missing_codes(self) -> DataFrame:
         return file_audit.missing_codes(self.audit, self.catalog, self.judged)
 
-    def record(self, log_folder: str, refresh_errors: dict[int, str] | None = None) -> None:
-        """Append the bad cells, the codes not found and the audit to their logs."""
-        audit = self.with_errors(refresh_errors or {})
+    def record_faults(self, log_folder: str) -> None:
+        """Append the bad cells and the codes not found to their logs."""
         concurrently(
             self.audit.sparkSession,
             lambda: quarantine_cells(self.judged, log_folder),
             lambda: append_log(self.missing_codes(), MISSING_CODES, log_folder),
-            lambda: append_log(audit, UPLOAD_AUDIT, log_folder),
         )
 
+    def record_audit(self, log_folder: str, refresh_errors: dict[int, str]) -> None:
+        append_log(self.with_errors(refresh_errors), UPLOAD_AUDIT, log_folder)
+
     def with_errors(self, refresh_errors: dict[int, str]) -> DataFrame:
         """The audit, with the ``refresh_error`` of each file that has one."""
         schema = "file_id bigint, refresh_error string"
@@ -140,8 +141,13 @@ def upload_files(
     an unsupported name is refused unopened.
     """
     uploads = _Uploads.read(folder, catalog, file_names)
-    logger.info("Uploads sent %d events", topics.publish(uploads.messages()))
-    uploads.record(log_folder)
+    sent, _ = concurrently(
+        folder.spark,
+        lambda: topics.publish(uploads.messages()),
+        lambda: uploads.record_faults(log_folder),
+    )
+    uploads.record_audit(log_folder, {})
+    logger.info("Uploads sent %d events", sent)
     return uploads.audit
 
 
@@ -157,9 +163,9 @@ def upload_and_refresh(
     """Publish and consume uploads in landing order, refreshing after success; return the audit.
 
     Each refresh would replace the one before, so only the last is carried out: uploads up to the
-    last successful one are loaded together, the outputs are refreshed, and then the rest are
-    loaded. Outputs that have never been built are built even if no upload succeeds. This job runs
-    the consumer itself, so no other consumer may be running on the warehouse. If the refresh
+    last successful one are loaded together, and the outputs are refreshed from them while the rest
+    are loaded. Outputs that have never been built are built even if no upload succeeds. This job
+    runs the consumer itself, so no other consumer may be running on the warehouse. If the refresh
     fails, the stored audit of the successful uploads says why, and the error is raised at the end.
     """
     uploads = _Uploads.read(folder, catalog, file_names)
@@ -172,17 +178,22 @@ def upload_and_refresh(
     if successes:
         deliver(messages.where(~_sent_after(successes[-1])))
         messages = messages.where(_sent_after(successes[-1]))
-    try:
-        if successes or not outputs.tables.loads():
-            outputs.refresh(warehouse, catalog)
-    except Exception as error:
-        errors = {file_id: _summary(error) for _, file_id in successes}
-        raise
-    finally:
-        # A failed refresh must cost neither the later uploads nor the audit.
-        concurrently(
-            folder.spark, lambda: deliver(messages), lambda: uploads.record(log_folder, errors)
-        )
+    loads = warehouse.loads()
+
+    def refresh() -> None:
+        try:
+            if successes or not outputs.tables.loads():
+                outputs.refresh(warehouse, catalog, loads=loads)
+        except Exception as error:
+            errors.update((file_id, _summary(error)) for _, file_id in successes)
+            raise
+        finally:
+            uploads.record_audit(log_folder, errors)
+
+    # The refresh sees only ``loads``, so the later uploads need not wait for it.
+    concurrently(
+        folder.spark, refresh, lambda: deliver(messages), lambda: uploads.record_faults(log_folder)
+    )
     return uploads.audit
 
 
@@ -239,6 +250,10 @@ def load_uploads(
     outcomes = checkpoint(
         file_audit.upload_outcomes(files, uploads.missing_codes(), uploads.judged)
     )
-    uploads.record(log_folder, errors)
-    append_log(outcomes, UPLOAD_OUTCOMES, log_folder)
+    concurrently(
+        folder.spark,
+        lambda: append_log(outcomes, UPLOAD_OUTCOMES, log_folder),
+        lambda: uploads.record_audit(log_folder, errors),
+        lambda: uploads.record_faults(log_folder),
+    )
     return outcomes
