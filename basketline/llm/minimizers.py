@@ -11,8 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from basketline.llm import columnar
-
 _PLACE_BITS = 20
 _CHUNK = 2**16
 _BASE = 0x9E3779B97F4A7C15
@@ -49,7 +47,9 @@ def stretches(
         picked = _smallest(hashes, choices)
 
         low, high = np.searchsorted(borders, [first, first + len(picked)])
-        starts = np.union1d(columnar.run_starts(picked), borders[low:high] - first)
+        opens = np.append(True, picked[1:] != picked[:-1])
+        opens[borders[low:high] - first] = True
+        starts = np.flatnonzero(opens)
         ends = np.append(starts[1:], len(picked))
         texts = np.searchsorted(offsets, first + starts, "right") - 1
         inside = first + starts + length <= offsets[texts + 1]

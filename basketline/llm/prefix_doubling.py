@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from basketline.llm import columnar, minimizers
 from basketline.llm.frames import materialize
-from basketline.operators.skew import lookup, task_count
+from basketline.operators.skew import hot_groups, lookup, task_count
 
 TILE_BITS = 12
+HOT_SAMPLE_SHARE = 0.2
 _RUN = ["start", "end", "shift"]
 _TILE = ["diagonal", "tile"]
 
@@ -33,7 +34,7 @@ def tied_suffixes(regions: DataFrame, threshold: int, seed_width: int, work: str
     """The runs of suffixes whose first ``threshold`` bytes also begin somewhere else.
 
     ``regions`` has the binary ``content`` of each region and its address, ``region``, such that no
-    two regions overlap. Intermediate tables go to the folder ``work``.
+    two regions overlap or touch. Intermediate tables go to the folder ``work``.
     """
     width = min(seed_width, threshold)
     ranks = _seed_ranks(regions, width, work)
@@ -54,30 +55,14 @@ def _rank_pairs(ranks: DataFrame, offset: int) -> DataFrame:
     The first rank goes from ``low`` up to ``high``, and the second lies ``diagonal`` above it. Runs
     are cut where the first rank enters a new ``tile``, so that each tile can be sorted by itself.
     """
-    back = F.explode(F.lit([0, offset]))
-    both = ranks.withColumn("back", back).select(
-        "region",
-        "back",
-        (F.col("start") - F.col("back")).alias("start"),
-        (F.col("end") - F.col("back")).alias("end"),
-        (F.col("shift") + F.col("back")).alias("shift"),
-    )
-    so_far = Window.partitionBy("region").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
 
-    def current(moved_back: int) -> Column:
-        run = F.when(F.col("back") == moved_back, F.struct("end", "shift"))
-        return F.last(run, ignorenulls=True).over(so_far)
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_paired(runs, offset) for runs in columnar.whole_groups(batches, "region"))
 
     paired = (
-        both.select("region", "start", current(0).alias("first"), current(offset).alias("second"))
-        .where("start < first.end AND start < second.end")
-        .select(
-            "region",
-            "first.shift",
-            (F.col("second.shift") - F.col("first.shift")).alias("diagonal"),
-            (F.col("start") + F.col("first.shift")).alias("low"),
-            (F.least("first.end", "second.end") + F.col("first.shift")).alias("high"),
-        )
+        ranks.repartition("region")
+        .sortWithinPartitions("region")
+        .mapInArrow(pair, "region long, shift long, diagonal long, low long, high long")
     )
     tiles = F.sequence(F.shiftright("low", TILE_BITS), F.shiftright(F.col("high") - 1, TILE_BITS))
     return paired.withColumn("tile", F.explode(tiles)).withColumns(
@@ -88,6 +73,30 @@ def _rank_pairs(ranks: DataFrame, offset: int) -> DataFrame:
     )
 
 
+def _paired(runs: pa.RecordBatch, offset: int) -> pa.RecordBatch:
+    """Join up the runs of whole regions, and overlay them with themselves ``offset`` further on."""
+    regions, starts, ends, shifts = (runs[name].to_numpy() for name in ("region", *_RUN))
+    order = np.argsort(regions + starts)
+    starts, ends = (regions + starts)[order], (regions + ends)[order]
+    opens = np.append(True, (starts[1:] != ends[:-1]) | (np.diff(shifts[order]) != 0))
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    regions, shifts = regions[order[opens]], shifts[order[opens]]
+
+    at = np.sort(np.append(starts, starts - offset))
+    at = at[columnar.run_starts(at)]
+    first, second = (np.searchsorted(starts, at + ahead, "right") - 1 for ahead in (0, offset))
+    lengths = np.minimum(ends[first], ends[second] - offset) - at
+    low = at - regions[first] + shifts[first]
+    pairs = {
+        "region": regions[first],
+        "shift": shifts[first],
+        "diagonal": shifts[second] - shifts[first] + offset,
+        "low": low,
+        "high": low + lengths,
+    }
+    return pa.record_batch(pairs).filter((first >= 0) & (lengths > 0))
+
+
 def _sorted_ties(pairs: DataFrame) -> DataFrame:
     """Sort the pairs, and give new ranks from ``base`` to each stretch that occurs more than once.
 
@@ -120,9 +129,9 @@ def _reranked(pairs: DataFrame, ties: DataFrame) -> DataFrame:
 def _seed_ranks(regions: DataFrame, width: int, work: str) -> DataFrame:
     """The ranks at the first width: the lowest address at which the same bytes begin.
 
-    The suffixes are sorted in pieces, by their minimizer, which brings equal prefixes together.
-    A minimizer that lies wholly inside one batch of the sorted rows is ranked there. One at either
-    end of a batch may go on elsewhere, as every hot one does, and is ranked by aggregation.
+    The suffixes are sorted in pieces, by their minimizer, which brings equal prefixes together to
+    be ranked by one task. A minimizer that a sample shows to be too hot for that is spread over all
+    tasks and ranked by aggregation instead, with the same result.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,20 +139,24 @@ def _seed_ranks(regions: DataFrame, width: int, work: str) -> DataFrame:
             yield from _pieces(batch, width)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            routes = batch["minimizer"].to_numpy()
-            is_whole = (routes != routes[0]) & (routes != routes[-1])
+        for batch in columnar.whole_groups(batches, "minimizer"):
+            is_whole = batch["minimizer"].to_numpy() >= 0
             if is_whole.any():
                 yield _ranked_locally(batch.filter(is_whole), width)
             rest = batch.filter(~is_whole)
             blank = pa.nulls(len(rest), pa.int64())
             yield _seed_batch(rest["region"], rest["start"], blank, blank, rest["piece"])
 
-    order = ["minimizer", "region"]
+    contents = regions.select("region", "content")
+    schema = "minimizer long, region long, start long, piece binary"
+    sample = contents.sample(HOT_SAMPLE_SHARE, seed=0).mapInArrow(cut, schema)
+    tasks, route = task_count(regions, growth=16), F.shiftrightunsigned("minimizer", 1)
+    if (is_hot := hot_groups(sample, ["minimizer"], at_most=4 * tasks)) is not None:
+        route = F.when(is_hot, -1 - F.col("region")).otherwise(route)
     seeds = (
-        regions.select("region", "content")
-        .mapInArrow(cut, "minimizer long, region long, start long, piece binary")
-        .repartitionByRange(task_count(regions, growth=16), *order)
+        contents.mapInArrow(cut, schema)
+        .withColumn("minimizer", route)
+        .repartition(tasks, "minimizer")
         .sortWithinPartitions("minimizer")
         .mapInArrow(rank, "region long, start long, end long, shift long, piece binary")
     )
@@ -171,34 +184,51 @@ def _seed_batch(*columns) -> pa.RecordBatch:
     return pa.record_batch(list(columns), names=["region", *_RUN, "piece"])
 
 
+def _classes(
+    values: pa.Array, addresses: np.ndarray, copies: np.ndarray | None = None
+) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """``values`` coded by equality, and the lowest address and the members of each class."""
+    coded = values.dictionary_encode()
+    lowest = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, coded.indices.to_numpy(), addresses)
+    return coded, lowest, np.bincount(coded.indices.to_numpy(), copies)
+
+
 def _ranked_locally(pieces: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    data, offsets = columnar.as_bytes(pieces["piece"])
+    """The runs of all the pieces of some minimizers. Equal pieces are ranked once."""
+    regions, starts = pieces["region"].to_numpy(), pieces["start"].to_numpy()
+    distinct, addresses, copies = _classes(pieces["piece"], regions + starts)
+    data, offsets = columnar.as_bytes(distinct.dictionary)
     counts = np.diff(offsets) - width + 1
-    prefixes = sliding_window_view(data, width)[columnar.ranges(offsets[:-1], counts)]
-    coded = columnar.from_bytes(prefixes, np.arange(len(prefixes) + 1) * width).dictionary_encode()
-    classes = coded.indices.to_numpy()
-
-    regions = np.repeat(pieces["region"].to_numpy(), counts)
-    starts = columnar.ranges(pieces["start"].to_numpy(), counts)
-    lowest = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(lowest, classes, regions + starts)
-    is_tied = np.bincount(classes)[classes] > 1
-    regions, starts, shifts = regions[is_tied], starts[is_tied], (lowest[classes] - starts)[is_tied]
+    owners, skips = columnar.owners(columnar.offsets_of(counts)), columnar.ranges(0, counts)
+    prefixes = sliding_window_view(data, width)[offsets[owners] + skips]
+    prefixes = columnar.from_bytes(prefixes, np.arange(len(prefixes) + 1) * width)
+    coded, lowest, members = _classes(prefixes, addresses[owners] + skips, copies[owners])
 
-    opens = np.ones(len(starts), bool)
-    opens[1:] = (np.diff(regions) != 0) | (np.diff(starts) != 1) | (np.diff(shifts) != 0)
+    classes = coded.indices.to_numpy()
+    is_tied = members[classes] > 1
+    owners, skips, shifts = owners[is_tied], skips[is_tied], (lowest[classes] - skips)[is_tied]
+    opens = np.ones(len(skips), bool)
+    opens[1:] = (np.diff(owners) != 0) | (np.diff(skips) != 1) | (np.diff(shifts) != 0)
     firsts = np.flatnonzero(opens)
-    ends = starts[firsts] + np.diff(firsts, append=len(starts))
-    no_piece = pa.nulls(len(firsts), pa.binary())
-    return _seed_batch(regions[firsts], starts[firsts], ends, shifts[firsts], no_piece)
+    lengths = np.diff(firsts, append=len(skips))
+
+    by_piece, piece = np.searchsorted(owners[firsts], np.arange(len(offsets))), distinct.indices
+    n_runs = np.diff(by_piece)[piece]
+    runs = columnar.ranges(by_piece[piece], n_runs)
+    regions, starts = np.repeat(regions, n_runs), np.repeat(starts, n_runs)
+    opening, shifts = starts + skips[firsts][runs], shifts[firsts][runs] - starts
+    no_piece = pa.nulls(len(runs), pa.binary())
+    return _seed_batch(regions, opening, opening + lengths[runs], shifts, no_piece)
 
 
 def _ranked_by_aggregation(pieces: DataFrame, width: int, work: str) -> DataFrame:
-    """What ``_ranked_locally`` does, for pieces of any number. Equal pieces are ranked once."""
+    """What ``_ranked_locally`` does, for pieces of any number."""
     distinct = pieces.groupBy("piece").agg(
         F.min(F.col("region") + F.col("start")).alias("address"), F.count("*").alias("copies")
     )
-    suffixes = distinct.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("piece") - width)))
+    starts = F.sequence(F.lit(0), F.length("piece") - width)
+    suffixes = distinct.withColumn("start", F.explode(starts))
     suffixes = suffixes.withColumn("prefix", F.substring("piece", F.col("start") + 1, width))
     suffixes = materialize(suffixes, "seed-suffixes", work)
     classes = suffixes.groupBy("prefix").agg(
@@ -231,4 +261,5 @@ def _joined_up(runs: DataFrame, owner: str) -> DataFrame:
         {"opens": ~meets(F.lag, "end", "start"), "closes": ~meets(F.lead, "start", "end")}
     )
     end = F.when(F.col("closes"), F.col("end")).otherwise(F.lead("end").over(in_order))
-    return marked.where("opens OR closes").withColumn("end", end).where("opens").select(owner, *_RUN)
+    edges = marked.where("opens OR closes").withColumn("end", end)
+    return edges.where("opens").select(owner, *_RUN)

@@ -17,6 +17,7 @@ from basketline.session import temporary_folder
 
 MAX_SCREEN_CHOICES = 4096
 _KEY = ["salt", "digest"]
+_TASK_ADDRESS_BITS = 37
 
 
 def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200, seed_bytes: int = 50) -> DataFrame:
@@ -51,8 +52,8 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200, seed_bytes: int
 
     @F.arrow_udf("removed array<struct<start: long, end: long>>, kept binary")
     def cut(contents: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        parts = [_cut(contents[some], starts[some], ends[some]) for some in columnar.slices(contents)]
-        return pa.concat_arrays(parts)
+        slices = columnar.slices(contents)
+        return pa.concat_arrays([_cut(contents[rows], starts[rows], ends[rows]) for rows in slices])
 
     result = cut(F.col("row.text").cast("binary"), "spans.start", "spans.end").alias("result")
     edited = rows.drop("content").join(covered, _KEY, "left").select("row", result)
@@ -63,15 +64,19 @@ def _regions(texts: DataFrame, min_bytes: int, work: str) -> DataFrame:
     """The parts of the texts that hold all strings which may be repeated, each string once.
 
     A region begins at an ``offset`` in its text, and has an address of its own, ``region``.
+    Longer regions get lower addresses. The near copies of a text then all take their first ranks
+    from the same region, in few long runs.
     """
 
     def carve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        address = TaskContext.get().partitionId() << 40
+        address = TaskContext.get().partitionId() << _TASK_ADDRESS_BITS
         for batch in batches:
             for some in columnar.slices(batch["content"]):
                 regions = _between_unique(batch[some], min_bytes)
-                bounds = address + columnar.as_bytes(regions["content"])[1]
-                yield regions.append_column("region", pa.array(bounds[:-1]))
+                lengths = np.diff(columnar.as_bytes(regions["content"])[1])
+                bounds = address + columnar.offsets_of(lengths + 1)
+                shortness = 30 - np.log2(lengths).astype(np.int64)
+                yield regions.append_column("region", pa.array(shortness << 58 | bounds[:-1]))
                 address = bounds[-1]
 
     long_enough = texts.where(F.length("content") >= min_bytes)
@@ -96,8 +101,32 @@ def _unique_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
     found = texts.mapInArrow(screen, "salt long, digest long, start long, end long, minimizer long")
     only = (F.min(name).alias(name) for name in (*_KEY, "start", "end"))
     unique = found.groupBy("minimizer").agg(F.count("*").alias("uses"), *only).where("uses = 1")
-    listed = F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
-    return unique.repartition(*_KEY).groupBy(*_KEY).agg(*listed)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_listed_per_text, columnar.whole_groups(batches, "text"))
+
+    by_text = unique.select(*_KEY, "start", "end").repartition(*_KEY)
+    by_text = by_text.withColumn("text", F.xxhash64(*_KEY)).sortWithinPartitions("text")
+    return by_text.mapInArrow(
+        gather, "salt long, digest long, starts array<long>, ends array<long>"
+    )
+
+
+def _listed_per_text(stretches: pa.RecordBatch) -> pa.RecordBatch:
+    """A row per text with its stretches, those that touch joined into one."""
+    salts, digests, starts, ends = (stretches[name].to_numpy() for name in (*_KEY, "start", "end"))
+    order = np.lexsort((starts, digests, salts))
+    salts, digests, starts, ends = salts[order], digests[order], starts[order], ends[order]
+    is_first = np.append(True, (salts[1:] != salts[:-1]) | (digests[1:] != digests[:-1]))
+    opens = is_first | (starts != np.roll(ends, 1))
+    by_text = np.flatnonzero(np.append(is_first[opens], True))
+    listed = {
+        "salt": salts[is_first],
+        "digest": digests[is_first],
+        "starts": pa.ListArray.from_arrays(by_text, starts[opens]),
+        "ends": pa.ListArray.from_arrays(by_text, ends[np.roll(opens, -1)]),
+    }
+    return pa.record_batch(listed)
 
 
 def _in_a_row(lists: pa.Array, offsets: np.ndarray) -> np.ndarray:
@@ -130,7 +159,9 @@ def _cut(contents: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.StructArray
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
     owners = np.searchsorted(apart, starts, "right") - 1
     by_text = np.searchsorted(starts, apart)
-    spans = pa.StructArray.from_arrays([starts - apart[owners], ends - apart[owners]], ["start", "end"])
+    spans = pa.StructArray.from_arrays(
+        [starts - apart[owners], ends - apart[owners]], ["start", "end"]
+    )
 
     kept = np.delete(data, columnar.ranges(starts - owners, ends - starts))
     kept_offsets = offsets - columnar.offsets_of(ends - starts)[by_text]
