@@ -56,14 +56,15 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         wrappers = materialize(infer_wrappers(pages), "wrappers")
 
     @F.arrow_udf("string")
-    def extract(htmls: pa.Array, known: pa.Array) -> pa.Array:
+    def extract(htmls: pa.Array, stored: pa.Array) -> pa.Array:
         load = lru_cache(SHAPES_IN_MEMORY)(lambda text: text and Node.from_json(text))
-        rows = ((html.as_py(), load(wrapper.as_py())) for html, wrapper in zip(htmls, known))
+        rows = ((html.as_py(), load(wrapper.as_py())) for html, wrapper in zip(htmls, stored))
         texts = [main_text(page_expression(html), wrapper) for html, wrapper in rows]
         return pa.array(texts, pa.string())
 
     rows = packed(pages, host=host_of(F.col("url")))
-    matched = lookup(rows, wrappers.select("host", "wrapper"), ["host"], ["row"], how="left")
+    known = wrappers.select("host", "wrapper")
+    matched = lookup(rows, known, ["host"], spread_by=["row.url", "row.html"], how="left")
     text = extract(F.make_valid_utf8("row.html"), "wrapper")
     return unpacked(matched.withColumn("text", text), "text")
 
