@@ -19,7 +19,7 @@ from basketline.operators.skew import first_per_group, near_batch, numbered
 from basketline.schemas import ARCHIVE_KEY
 from basketline.session import checkpoint_counted, concurrently
 from basketline.sources.landing import Landing, classify_files
-from basketline.sources.layout import Table, all_days, among, bucket_of, on_days
+from basketline.sources.layout import Table, all_days, bucket_of, in_buckets, on_days
 from basketline.sources.loads import APPEND, REPLACE, UPSERT, Load, LoadedTables
 from basketline.sources.warehouse import (
     ARCHIVE,
@@ -65,7 +65,7 @@ class Batch:
 
     def reach(self, table: Table) -> Column:
         """A filter for the part of the ledger or archive in which the events could have a match."""
-        return among("bucket", self.buckets[table.name]) & on_days(self.days)
+        return in_buckets(self.buckets[table.name]) & on_days(self.days)
 
 
 @dataclass(frozen=True)

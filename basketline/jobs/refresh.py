@@ -14,7 +14,7 @@ from basketline.operators.skew import lookup
 from basketline.session import checkpoint, concurrently
 from basketline.sources import exports
 from basketline.sources.exports import METRICS_REPORT, SUMMARY_REPORT, TOP_REPORT, Report
-from basketline.sources.layout import Table, among
+from basketline.sources.layout import Table, bucket_of, in_buckets
 from basketline.sources.loads import REPLACE, UPSERT, LoadedTables
 from basketline.sources.warehouse import LEDGER, Warehouse
 
@@ -76,7 +76,7 @@ class Outputs:
             self._replace(warehouse.read(LEDGER, loads), len(loads))
             return None
         written = warehouse.scan(LEDGER, warehouse.folders(LEDGER, loads[covered:]))
-        nearby = among("bucket", written.agg(F.collect_set("bucket")).first()[0])
+        nearby = in_buckets(written.agg(F.collect_set(bucket_of(LEDGER.bucket_by))).first()[0])
         touched = written.select(*schemas.SERIES).distinct()
         ledger = warehouse.read(LEDGER, loads, nearby)
         history = lookup(ledger, touched, schemas.SERIES, spread_by=["id"], how="left_semi")

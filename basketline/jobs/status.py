@@ -9,7 +9,7 @@ from basketline.operators.metrics import with_metrics
 from basketline.operators.revisions import load_order
 from basketline.operators.skew import lookup
 from basketline.schemas import DEFAULT_CATEGORY, OBSERVATION, SERIES
-from basketline.sources.layout import among, bucket_of
+from basketline.sources.layout import bucket_of, in_buckets
 from basketline.sources.warehouse import Warehouse
 
 
@@ -28,7 +28,7 @@ def category_status(
     chosen = catalog.category == category if series is None else catalog.normalized_series == series
     listed = catalog.where(chosen).select(*SERIES).distinct()
     buckets = listed.agg(F.collect_set(bucket_of("normalized_series"))).first()[0]
-    stored = warehouse.ledger(among("bucket", buckets))
+    stored = warehouse.ledger(in_buckets(buckets))
     imported = warehouse.last_imported_id()
     is_new = F.lit(True) if imported is None else F.col("id") > imported
     observations = (

@@ -26,6 +26,11 @@ def among(column: str, numbers: Iterable[int], convert: str = "") -> Column:
     return F.expr(f"{column} IN ({listed})" if listed else "false")
 
 
+def in_buckets(buckets: Iterable[int]) -> Column:
+    """Whether a stored row may be in one of ``buckets``. A file without the column is read."""
+    return among("bucket", buckets) | F.isnull("bucket")
+
+
 def on_days(days: Iterable[int]) -> Column:
     """Whether ``date`` is one of ``days``, which count from 1970."""
     return among("date", days, "date_from_unix_date")

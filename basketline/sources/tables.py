@@ -49,7 +49,7 @@ class TableFolder:
         wanted = nearby = F.lit(True)
         if series is not None:
             wanted = F.col("normalized_series") == series
-            nearby = wanted & (F.col("bucket") == bucket_of(F.lit(series)))
+            nearby = wanted & ((F.col("bucket") == bucket_of(F.lit(series))) | F.isnull("bucket"))
         if self._loads:
             return Warehouse(self.spark, self.path).read(LEDGER, self._loads, nearby)
         return self._read("cpi_ledger", schemas.LEDGER).where(wanted)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -21,7 +22,7 @@ from basketline.sources.loads import Load, LoadedTables
 from basketline.sources.tables import TableFolder
 from basketline.sources.topics import KafkaTopics, MessageFolder
 from basketline.sources.warehouse import ARCHIVE, LEDGER, Warehouse
-from basketline.streaming import consumer, feeds, monitor, runner
+from basketline.streaming import consumer, feeds, monitor, runner, watcher
 from basketline.streaming.watcher import watch
 from tests.support import (
     LONG_HEADER,
@@ -247,6 +248,31 @@ def test_the_watcher_takes_hidden_names_and_mended_files(spark, warehouse, catal
     assert rows_of(warehouse.file_loads(), "file_name") == [("IMF.csv",), ("_IMF.csv",)]
 
 
+def test_the_watcher_recovers_from_a_crash_and_keeps_watching(
+    spark, warehouse, catalog, tmp_path, monkeypatch
+):
+    folder, line = LandingFolder(spark, str(tmp_path / "in")), "CUSR0000SA0\t2024\tM01\t"
+    land(tmp_path / "in", "cu.data.1", LONG_HEADER, f"{line}1")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(watcher, "load_files", lambda *_: 1 / 0)
+        watch(folder, catalog, warehouse, until_caught_up=True).awaitTermination()
+
+    def wait_for(loads):
+        deadline = time.monotonic() + 120
+        while len(warehouse.loads()) < loads and time.monotonic() < deadline:
+            assert not stream.awaitTermination(0.2)
+
+    monkeypatch.setattr(watcher, "POLL_INTERVAL", "200 milliseconds")
+    stream = watch(folder, catalog, warehouse)
+    try:
+        wait_for(loads=1)
+        land(tmp_path, "cu.data.2", LONG_HEADER, f"{line}2").rename(tmp_path / "in/cu.data.2")
+        wait_for(loads=2)
+    finally:
+        stream.stop()
+    assert rows_of(warehouse.file_loads(), "file_name") == [("cu.data.1",), ("cu.data.2",)]
+
+
 def test_each_new_revision_is_emitted_once(topics, stored, results):
     for first_offset, values in ((0, [100, 101, 101]), (3, [102, 101]), (0, [100, 101, 101, 102])):
         send(topics, first_offset, *values)
