@@ -72,7 +72,7 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         counts = np.zeros(len(texts), np.int64)
         for rows in columnar.slices(texts):
-            words = vocabulary.cut_before_spaces(texts[rows])
+            words = vocabulary.cut_into_words(texts[rows])
             per_word = np.array(self.cache(words.distinct), np.int64)[words.sequence]
             counts[rows] = np.diff(columnar.offsets_of(per_word)[words.offsets])
         return counts
@@ -84,7 +84,7 @@ def _is_byte_level_bpe(definition: dict) -> bool:
     return (
         model["type"] == "BPE"
         and not any(map(model.get, variations))
-        and vocabulary.splits_at_spaces(definition)
+        and vocabulary.splits_into_words(definition)
     )
 
 

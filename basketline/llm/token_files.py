@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -52,17 +51,20 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_words = vocabulary.splits_at_spaces(json.loads(definition))
+        self.by_words = vocabulary.splits_into_words(json.loads(definition))
         self.cache = vocabulary.WordCache(self._ids)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", each.ids).tobytes() for each in encoded]
+        """Each text's ids as 32-bit integers. One call for all costs far less than one for each."""
+        encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1))
+        ids = columnar.from_bytes(np.array(encoded.ids, np.uint32), 4 * bounds)
+        return ids.to_numpy(zero_copy_only=False).tolist()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the offsets between the texts."""
         if self.by_words:
-            words = vocabulary.cut_before_spaces(texts)
+            words = vocabulary.cut_into_words(texts)
         else:
             whole = texts.cast(pa.binary()).fill_null(b"").to_pylist()
             words = vocabulary.Words(whole, np.arange(len(texts)), np.arange(len(texts) + 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 from typing import Generic, NamedTuple, TypeVar
@@ -30,12 +31,12 @@ def read_tokenizer(path: str | None = None) -> str:
     return file.read_text(encoding="utf-8")
 
 
-def splits_at_spaces(definition: dict) -> bool:
+def splits_into_words(definition: dict) -> bool:
     """Whether a tokenizer treats each word, with the white space before it, on its own."""
     splitter = definition.get("pre_tokenizer") or {}
     reaches_over_words = (
-        token["lstrip"] or token["rstrip"] or token["single_word"]
-        or any(map(str.isspace, token["content"]))
+        any(map(token.get, ("lstrip", "rstrip", "single_word")))
+        or re.search(r"[\s.,]", token["content"])
         for token in definition["added_tokens"]
     )
     return (
@@ -55,14 +56,20 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def cut_before_spaces(texts: pa.Array) -> Words:
-    """Cut texts where white space follows something else. No token spans such a place."""
+def cut_into_words(texts: pa.Array) -> Words:
+    """Cut texts at places that no token spans.
+
+    Those are where white space follows something else, and where a full stop or comma follows an
+    ASCII letter.
+    """
     data, offsets = columnar.as_bytes(texts)
     spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last, before = data[spaces - 1], data[spaces - 2]
     after_word = (last > ord(" ")) & ((last < 128) | ~np.isin(before, _WIDE_SPACE_BYTES))
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    after_letter = (data[stops - 1] | 0x20) - ord("a") < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[offsets] = True
+    is_cut[spaces[after_word]] = is_cut[stops[after_letter]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     coded = columnar.from_bytes(data, cuts).dictionary_encode()
     distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -82,16 +89,12 @@ class WordCache(Generic[Result]):
         if len(self.young) > self.size:
             self.old, self.young = self.young, {}
         results = list(map(self.young.get, words))
-        unknown = []
-        for index in [index for index, result in enumerate(results) if result is None]:
-            word = words[index]
-            if word in self.old:
-                results[index] = self.young[word] = self.old.pop(word)
-            else:
-                unknown.append(index)
-        computed = self.compute([words[index].decode(errors="replace") for index in unknown])
-        for index, result in zip(unknown, computed):
-            results[index] = result
-            if len(words[index]) <= MAX_CACHED_WORD_BYTES:
-                self.young[words[index]] = result
+        absent = [index for index, result in enumerate(results) if result is None]
+        found = {word: self.old.pop(word, None) for word in map(words.__getitem__, absent)}
+        unknown = [word for word, result in found.items() if result is None]
+        computed = self.compute([word.decode(errors="replace") for word in unknown])
+        found.update(zip(unknown, computed))
+        for index in absent:
+            results[index] = found[words[index]]
+        self.young.update(item for item in found.items() if len(item[0]) <= MAX_CACHED_WORD_BYTES)
         return results
