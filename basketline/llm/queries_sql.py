@@ -36,7 +36,7 @@ _WORDS = r"""regexp_extract_all(
 BENCHMARK_OVERLAP = f"""
 WITH texts AS MATERIALIZED (SELECT doc_id, {_WORDS} AS words FROM documents),
 windows AS MATERIALIZED (
-    SELECT item_id, size,
+    SELECT item_id, size, unnest(range(len(words) - size + 1)) AS item_start,
            unnest([words[i + 1:i + size] FOR i IN range(len(words) - size + 1)]) AS passage
     FROM (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark)
     WHERE size > 0),
@@ -44,15 +44,21 @@ passages AS (
     SELECT doc_id, unnest(range(len(words) - size + 1)) AS start,
            unnest([words[i + 1:i + size] FOR i IN range(len(words) - size + 1)]) AS passage
     FROM texts, (SELECT DISTINCT size FROM windows)),
+matches AS MATERIALIZED (FROM passages JOIN windows USING (passage)),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
            array_to_string(list_sort(list(DISTINCT item_id::VARCHAR)), ',') AS items
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
-          FROM passages JOIN windows USING (passage))
-    GROUP BY doc_id)
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word FROM matches)
+    GROUP BY doc_id),
+longest AS (
+    SELECT DISTINCT ON (doc_id) doc_id, count(*) + size - 1 AS length, min(start) AS match_start
+    FROM (SELECT *, start - item_start AS diagonal, start - row_number() OVER w AS run FROM matches
+          WINDOW w AS (PARTITION BY doc_id, item_id, start - item_start ORDER BY start))
+    GROUP BY doc_id, item_id, size, diagonal, run ORDER BY length DESC, match_start)
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
-       sha256(coalesce(items, '')) AS items_sha256, items IS NOT NULL AS contaminated
-FROM texts LEFT JOIN hits USING (doc_id)
+       sha256(coalesce(items, '')) AS items_sha256, items IS NOT NULL AS contaminated,
+       coalesce(length, 0) AS longest_match, match_start
+FROM texts LEFT JOIN hits USING (doc_id) LEFT JOIN longest USING (doc_id)
 """
 
 NEAREST_VECTORS = """

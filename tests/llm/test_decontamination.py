@@ -99,5 +99,5 @@ def test_empty_tables(spark):
 
 
 def test_the_report_on_the_sample(spark, sample_dir):
-    found = queries.benchmark_overlap(spark, sample_dir).drop("longest_match", "match_start")
+    found = queries.benchmark_overlap(spark, sample_dir)
     assert assert_matches_sql(found, queries_sql.BENCHMARK_OVERLAP, sample_dir) > 0
