@@ -196,7 +196,8 @@ def preview_load(sent: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def run_counts(landing: Landing, catalog: DataFrame) -> DataFrame:
     """The rows at each of ``RUN_STAGES``, per source, for a full load into empty tables."""
-    merged = revisions.sent_revisions(file_events(cells.load_cells(landing, catalog)))
+    judged = cells.all_cells(landing, catalog)
+    merged = revisions.sent_revisions(file_events(judged))
     values = checkpoint(
         merged.groupBy(*(f"first.{name}" for name in OBSERVATION)).agg(
             F.max_by("last.value", "arrival").alias("value"),
@@ -214,7 +215,7 @@ def run_counts(landing: Landing, catalog: DataFrame) -> DataFrame:
     )
     tallies = (
         tally(sources, ", ".join(f"'{stage}', 0" for stage in RUN_STAGES)),
-        tally(cells.all_cells(landing, catalog), "'scanned', 1, outcome, 1"),
+        tally(judged, "'scanned', 1, outcome, 1"),
         tally(values, "'processed', events, 'ledger', revisions"),
         tally(
             reports.source_summary(reported),
