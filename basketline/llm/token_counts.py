@@ -59,7 +59,9 @@ class TokenCounter:
         specials = sorted((token["content"] for token in parsed["added_tokens"]), key=len)
         self.special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
         self.split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self.cache = vocabulary.WordCache(lambda words: list(map(self.count_one, words)))
+        self.cache = vocabulary.WordCache(
+            lambda words: pa.array(list(map(self.count_one, words)), pa.int64())
+        )
 
     def count_one(self, text: str) -> int:
         parts = self.special.split(text)
@@ -73,7 +75,7 @@ class TokenCounter:
         counts = np.zeros(len(texts), np.int64)
         for rows in columnar.slices(texts):
             words = vocabulary.cut_into_words(texts[rows])
-            per_word = np.array(self.cache(words.distinct), np.int64)[words.sequence]
+            per_word = self.cache(words.distinct).to_numpy()[words.sequence]
             counts[rows] = np.diff(columnar.offsets_of(per_word)[words.offsets])
         return counts
 

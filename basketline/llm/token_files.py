@@ -39,7 +39,7 @@ BLOCKS = (
 )
 SHARDS = "shard int, start long, n_tokens long"
 _PLAIN_BLOCKS = "shard int, offset long, doc_ids array<long>, lengths array<long>, ids binary"
-BLOCK_BYTES = 2**20
+BLOCK_BYTES = 2**21
 
 
 class TextEncoder:
@@ -54,21 +54,21 @@ class TextEncoder:
         self.by_words = vocabulary.splits_into_words(json.loads(definition))
         self.cache = vocabulary.WordCache(self._ids)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, texts: list[str]) -> pa.Array:
         """Each text's ids as 32-bit integers. One call for all costs far less than one for each."""
         encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1))
-        ids = columnar.from_bytes(np.array(encoded.ids, np.uint32), 4 * bounds)
-        return ids.to_numpy(zero_copy_only=False).tolist()
+        return columnar.from_bytes(np.array(encoded.ids, np.uint32), 4 * bounds)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the offsets between the texts."""
         if self.by_words:
             words = vocabulary.cut_into_words(texts)
         else:
-            whole = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-            words = vocabulary.Words(whole, np.arange(len(texts)), np.arange(len(texts) + 1))
-        known, bounds = columnar.as_bytes(pa.array(self.cache(words.distinct), pa.binary()))
+            whole = texts.cast(pa.binary()).fill_null(b"").dictionary_encode()
+            one_each = np.arange(len(texts) + 1)
+            words = vocabulary.Words(whole.dictionary, whole.indices.to_numpy(), one_each)
+        known, bounds = columnar.as_bytes(self.cache(words.distinct))
         starts, lengths = (bounds // 4)[words.sequence], (np.diff(bounds) // 4)[words.sequence]
         ids = known.view(np.uint32)[columnar.ranges(starts, lengths)]
         return ids, columnar.offsets_of(lengths)[words.offsets]

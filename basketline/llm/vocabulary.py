@@ -6,21 +6,19 @@ import os
 import re
 from collections.abc import Callable
 from pathlib import Path
-from typing import Generic, NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from basketline.llm import columnar
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-CACHED_WORDS = 300_000
-MAX_CACHED_WORD_BYTES = 64
+CACHE_BYTES = 2**25
 # The next to last byte of every white space character that takes several bytes in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
-Result = TypeVar("Result")
-
 
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON of a tokenizer, by default of ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``.
@@ -51,7 +49,7 @@ def splits_into_words(definition: dict) -> bool:
 class Words(NamedTuple):
     """Texts as a ``sequence`` of indexes into ``distinct``, with ``offsets`` between the texts."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     sequence: np.ndarray
     offsets: np.ndarray
 
@@ -72,29 +70,35 @@ def cut_into_words(texts: pa.Array) -> Words:
     is_cut[spaces[after_word]] = is_cut[stops[after_letter]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     coded = columnar.from_bytes(data, cuts).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Words(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
+    return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
 
-class WordCache(Generic[Result]):
-    """Remembers what ``compute`` gave for recent words, in two generations of bounded size."""
+class WordCache:
+    """Remembers what ``compute`` gave for words. Beyond ``max_bytes`` it forgets the least used."""
 
-    def __init__(self, compute: Callable[[list[str]], list[Result]], size: int = CACHED_WORDS):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = CACHE_BYTES):
         self.compute = compute
-        self.size = size
-        self.young: dict[bytes, Result] = {}
-        self.old: dict[bytes, Result] = {}
-
-    def __call__(self, words: list[bytes]) -> list[Result]:
-        if len(self.young) > self.size:
-            self.old, self.young = self.young, {}
-        results = list(map(self.young.get, words))
-        absent = [index for index, result in enumerate(results) if result is None]
-        found = {word: self.old.pop(word, None) for word in map(words.__getitem__, absent)}
-        unknown = [word for word, result in found.items() if result is None]
-        computed = self.compute([word.decode(errors="replace") for word in unknown])
-        found.update(zip(unknown, computed))
-        for index in absent:
-            results[index] = found[words[index]]
-        self.young.update(item for item in found.items() if len(item[0]) <= MAX_CACHED_WORD_BYTES)
+        self.max_bytes = max_bytes
+        self.words, self.results = pa.array([], pa.binary()), compute([])
+        self.uses = np.zeros(0, np.int64)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The results for distinct ``words``."""
+        asked = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked >= 0)
+        places = np.full(len(words), -1)
+        places[asked[known]] = known
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+
+        texts = [word.decode(errors="replace") for word in new.to_numpy(zero_copy_only=False)]
+        self.results = pa.concat_arrays([self.results, self.compute(texts)])
+        self.words = pa.concat_arrays([self.words, new])
+        self.uses = np.append(self.uses, np.ones(len(new), np.int64))
+        self.uses[known] += 1
+        results = self.results.take(places)
+        while self.words.nbytes + self.results.nbytes > self.max_bytes:
+            kept = np.argsort(self.uses, kind="stable")[len(self.uses) // 3 + 1 :]
+            self.words, self.results = self.words.take(kept), self.results.take(kept)
+            self.uses = (self.uses[kept] + 1) // 2
         return results

@@ -62,11 +62,18 @@ def test_another_kind_of_tokenizer_is_refused(spark):
 
 def test_the_word_cache_is_bounded_and_keeps_what_recurs():
     asked = []
-    cache = WordCache(lambda words: asked.extend(words) or list(map(len, words)), size=10)
+
+    def lengths(words):
+        asked.extend(words)
+        return pa.array(list(map(len, words)), pa.int64())
+
+    cache = WordCache(lengths, max_bytes=200)
     for number in range(200):
-        assert cache([b"the", b"w%d" % number]) == [3, len(str(number)) + 1]
+        words = [b"w%d" % number, b"the"]
+        assert cache(pa.array(words)).to_pylist() == list(map(len, words))
     assert asked.count("the") == 1
-    assert len(cache.young) + len(cache.old) <= 24
+    assert len(cache.words) <= 15
+    assert cache(pa.array([b"x" * 999])).to_pylist() == [999]
 
 
 def test_the_report_on_the_sample(spark, sample_dir, expected):
