@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketline.llm import columnar
 from basketline.llm.components import connected_components
-from basketline.llm.frames import materialize, packed, unpacked
+from basketline.llm.frames import content_key, materialize, packed, unpacked
 from basketline.llm.gray_index import GrayIndex
 from basketline.operators.skew import first_per_group, lookup, task_count
 
@@ -84,15 +84,14 @@ def drop_near_duplicates(
 
     It is the one with the smallest ``doc_id``, null last. The text decides between equal ids.
     """
-    identity = F.struct(
-        F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("digest")
-    )
-    fingerprint = simhash(F.col("text"), shingle_words)
-    rows = docs.select(identity.alias("identity"), fingerprint.alias("fingerprint"))
-    grouped = _grouped(rows, F.col("identity"), max_distance, max_bucket_rows)
-    leaders = grouped.where(F.col("identity") == F.col("leader")).select("identity")
-    kept = packed(docs, identity=identity).join(leaders, "identity", "left_semi")
-    return unpacked(first_per_group(kept, ["identity"], ["identity"]))
+    key = content_key(F.col("doc_id"), F.col("text"))
+    order = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", key["digest"].alias("digest"))
+    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
+    rows = docs.select(order.alias("order"), key["salt"].alias("salt"), fingerprint)
+    grouped = _grouped(rows, F.col("order"), max_distance, max_bucket_rows)
+    leaders = grouped.where(F.col("order") == F.col("leader")).select("salt", "order.digest")
+    once = first_per_group(packed(docs, **key), list(key), ["digest"])
+    return unpacked(once.join(leaders, list(key), "left_semi"))
 
 
 def _grouped(rows: DataFrame, name: Column, max_distance: int, max_bucket_rows: int) -> DataFrame:

@@ -15,7 +15,7 @@ from basketline.llm.components import connected_components
 from basketline.llm.gray_index import GrayIndex, gray_rank
 from basketline.llm.simhash import drop_near_duplicates, find_near_duplicates, fingerprint_links
 from basketline.session import small_frame
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, with_clashing_columns
 from tests.support import rows_of, settings
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -91,7 +91,8 @@ def test_odd_and_repeated_rows(spark):
     assert found[-2][::2] == (10, 9)
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_one_row_of_each_group_stays_after_one_shuffle_of_the_text(spark):
     rows = [
         (5, "a b"), (3, "A  b"), (3, "A  b"), (None, "a b"), (None, "alone"), (8, None), (9, "")
     ]
@@ -99,6 +100,8 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert rows_of(kept, "doc_id", "text") == [(None, "alone"), (3, "A  b"), (8, None)]
+    down_to_the_texts = physical_plan(kept).partition("LocalTableScan")[0]
+    assert down_to_the_texts.count("Exchange") == 1
 
 
 def test_an_empty_table(spark):
