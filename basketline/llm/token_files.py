@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ BLOCKS = (
 SHARDS = "shard int, start long, n_tokens long"
 _PLAIN_BLOCKS = "shard int, offset long, doc_ids array<long>, lengths array<long>, ids binary"
 BLOCK_BYTES = 2**21
+WORDS_PER_CALL = 64
 
 
 class TextEncoder:
@@ -52,13 +54,33 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_words = vocabulary.splits_into_words(json.loads(definition))
-        self.cache = vocabulary.WordCache(self._ids)
-
-    def _ids(self, texts: list[str]) -> pa.Array:
-        """Each text's ids as 32-bit integers. One call for all costs far less than one for each."""
-        encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1))
-        return columnar.from_bytes(np.array(encoded.ids, np.uint32), 4 * bounds)
+        # Each character of a byte-level token stands for one byte of text.
+        sizes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        self.token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+        self.cache = vocabulary.WordCache(self._word_ids if self.by_words else self._text_ids)
+
+    def _each(self, texts: list[str]) -> Iterator[list[int]]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return (each.ids for each in encoded)
+
+    def _text_ids(self, texts: list[str]) -> pa.Array:
+        """Each text's ids, as the bytes of 32-bit integers."""
+        return pa.array([np.uint32(ids).tobytes() for ids in self._each(texts)], pa.binary())
+
+    def _word_ids(self, words: list[str]) -> pa.Array:
+        """``_text_ids`` at half the cost: words are run together wherever they could be cut."""
+        runs, follows_word = [], False
+        for word in words:
+            if not (follows_word and word[0] in " \n" and len(runs[-1]) < WORDS_PER_CALL):
+                runs.append([])
+            runs[-1].append(word)
+            follows_word = not word[-1].isspace()
+        ids = np.fromiter(chain.from_iterable(self._each(list(map("".join, runs)))), np.uint32)
+        word_bounds = columnar.as_bytes(pa.array(words, pa.string()))[1]
+        bounds = np.searchsorted(columnar.offsets_of(self.token_bytes[ids]), word_bounds)
+        return columnar.from_bytes(ids, 4 * bounds)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the offsets between the texts."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +22,12 @@ ODD_TEXTS = [
     "é \u2003 x\u3000 y\u0558a \ua7ce1 \n z",
     "a" * 3000,
 ]
+_FRAGMENTS = [*" \n\t\r\u00a0\u2003\u3000\x85aé1'.,", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+ANY_TEXTS = st.lists(st.text() | st.lists(st.sampled_from(_FRAGMENTS)).map("".join), max_size=4)
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
     "row salt digest size draw lot gap copies host wrapper verdict severity kept spans start"
-    " identity fingerprint leader N_TOKENS _salt _place"
+    " order fingerprint leader N_TOKENS _salt _place"
 ).split()
 
 

@@ -7,17 +7,21 @@ import os
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
-from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from basketline.llm import queries
 from basketline.llm.token_counts import TokenCounter, count_merges, count_tokens
 from basketline.llm.vocabulary import WordCache, read_tokenizer
-from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ANY_TEXTS,
+    ODD_TEXTS,
+    documents,
+    physical_plan,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
-FRAGMENTS = [*" \n\t\r\u00a0\u2003\u3000\x85aé1'.", "  ", "'s", "'ll", "the", "<|endoftext|>"]
-
 
 @pytest.fixture(scope="module")
 def expected():
@@ -38,7 +42,7 @@ def test_the_lowest_rank_merges_first_and_then_the_leftmost():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=4))
+@given(ANY_TEXTS)
 def test_any_text_is_counted_as_the_library_counts_it(counter, expected, texts):
     assert counter.count(pa.array(texts, pa.string())).tolist() == list(map(expected, texts))
 

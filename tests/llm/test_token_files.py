@@ -7,6 +7,7 @@ import zlib
 from itertools import accumulate, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -16,9 +17,9 @@ from tokenizers import Tokenizer
 
 from basketline.llm import queries
 from basketline.llm.huffman import CHECKPOINT_INTERVAL, HuffmanCode, code_lengths
-from basketline.llm.token_files import TokenFolder, write_tokens
+from basketline.llm.token_files import TextEncoder, TokenFolder, write_tokens
 from basketline.llm.vocabulary import read_tokenizer
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ANY_TEXTS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
 
@@ -65,6 +66,19 @@ def test_decoding_starts_at_any_checkpoint(n_symbols, count):
         assert np.array_equal(code.decode(bits, checkpoints[number:], len(rest)), rest)
 
 
+def test_encoding_by_words_gives_the_ids_of_whole_texts():
+    by_words, encode = TextEncoder(read_tokenizer()), encoder()
+
+    @settings(max_examples=500, deadline=None)
+    @given(ANY_TEXTS)
+    def check(texts):
+        ids, bounds = by_words.encode(pa.array(texts, pa.string()))
+        found = [[*ids[start:stop], 0] for start, stop in zip(bounds, bounds[1:])]
+        assert found == list(map(encode, texts))
+
+    check()
+
+
 def test_odd_long_and_repeated_rows_come_back_in_order(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(0, 50_000), *(prose(seed, 80) for seed in range(40))]
     rows = [(None, "nameless"), (-5, "twice"), (-5, "twice"), *enumerate(texts)]
