@@ -30,10 +30,10 @@ def _supported_values(
 ) -> DataFrame:
     """The current values of the catalog's series, or of only one ``series`` or ``category``."""
     tables = TableFolder(spark, data_dir)
-    catalog = tables.catalog()
+    ledger, catalog = tables.ledger(series), tables.catalog()
     if category is not None:
         catalog = catalog.where(catalog.category == category)
-    return reports.supported(current_values(tables.ledger(series)), catalog)
+    return reports.supported(current_values(ledger), catalog)
 
 
 def _supported_metrics(spark: SparkSession, data_dir: str, **only: str) -> DataFrame:
