@@ -1,7 +1,8 @@
 """Toxicity grading by ordinal regression on the words of a text.
 
-The terms of a text are its lower-cased words and their stems. A term that occurs c times among n
-words has the value √(c / n), so that neither a long text nor a repeated line inflates a score.
+The terms of a text are its lower-cased words and their stems: their first three to seven letters,
+of which the fit picks those that carry the meaning. A term that occurs c times among n words has
+the value √(c / n), so that neither a long text nor a repeated line inflates a score.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from basketline.llm.ordinal import SparseRows, exceedance, fit_ordinal
 from basketline.llm.simhash import shingle_hashes
 from basketline.operators.skew import first_per_group
 
-STEM_LETTERS = (5, 7)
+STEM_LETTERS = range(3, 8)
+MIN_TERM_DOCUMENTS = 2
 MIN_TERM_SIGNIFICANCE = 3.0
 LASSO = 0.01
 RIDGE = 0.001
@@ -43,9 +45,10 @@ def term_values(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseR
     by_word = pc.index_in(spelled, terms).fill_null(-1).to_numpy()
     is_long_enough = pc.utf8_length(distinct).to_numpy() >= np.array([0, *STEM_LETTERS])[:, None]
     by_word = np.where(is_long_enough, by_word.reshape(is_long_enough.shape), -1)
-    columns = by_word[:, coded.indices.to_numpy()]
-    kinds, places = np.nonzero(columns >= 0)
-    cells = columnar.owners(offsets)[places] * len(terms) + columns[kinds, places]
+    sequence = coded.indices.to_numpy()
+    with_terms = np.flatnonzero((by_word >= 0).any(axis=0)[sequence])
+    columns = by_word[:, sequence[with_terms]]
+    cells = (columnar.owners(offsets)[with_terms] * len(terms) + columns)[columns >= 0]
     cells, counts = np.unique(cells, return_counts=True)
     rows, columns = np.divmod(cells, max(len(terms), 1))
     values = np.sqrt(counts / np.diff(offsets)[rows])
@@ -161,7 +164,11 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> D
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose documents are most significantly often above the lowest grade."""
+    """The terms whose documents are most significantly often above the lowest grade.
+
+    Where such documents are rare, every word of a single one would look significant, so a term
+    must occur in ``MIN_TERM_DOCUMENTS`` of them.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +188,8 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     tallies = sample.mapInArrow(tally, "term string, n_docs long, n_raised long")
     expected = F.sum("n_docs") * share
     excess = (F.sum("n_raised") - expected) / F.sqrt(expected * (1 - share))
-    scored = tallies.groupBy("term").agg(excess.alias("significance"))
+    recurs = F.sum("n_raised") >= MIN_TERM_DOCUMENTS
+    scored = tallies.groupBy("term").agg(F.when(recurs, excess).alias("significance"))
     telling = scored.where(F.col("significance") >= MIN_TERM_SIGNIFICANCE)
     best = telling.orderBy(F.desc("significance"), "term").take(max_terms)
     return pa.array([row.term for row in best], pa.string())

@@ -51,7 +51,21 @@ def test_terms_are_words_and_stems_by_their_share_of_the_text():
     assert set(found.rows) == {0}
     shares = dict(zip(terms.take(found.columns).to_pylist(), found.values**2))
     expected = {"überall": 0.5, "überaus": 0.25, "so": 0.25}
-    assert shares == pytest.approx({**expected, "übera*": 0.75, "überall*": 0.5, "überaus*": 0.25})
+    expected |= {"übe*": 0.75, "über*": 0.75, "übera*": 0.75}
+    expected |= {"überal*": 0.5, "überall*": 0.5, "überau*": 0.25, "überaus*": 0.25}
+    assert shares == pytest.approx(expected)
+
+
+def test_a_short_root_is_recognised_in_forms_that_were_never_labelled(spark):
+    endings = ["ard", "ish", "oid", "ling", "ette", "um", "ful", "ster"]
+    toxic = [f"{prose(seed, 30)} zukk{end} zukk{end}" for seed, end in enumerate(endings)]
+    clean = [prose(seed, 30) for seed in range(10, 210)]
+    docs = documents(spark, list(enumerate(toxic + clean)))
+    labels = [(doc_id, int(doc_id < 8)) for doc_id in range(2, 180)]
+    model = fit_toxicity(docs, small_frame(spark, labels, LABELS))
+    assert not any(f"zukk{end}" in model.weights for end in endings)
+    found = score_toxicity(docs, model).where("toxic")
+    assert rows_of(found, "doc_id") == [(doc_id,) for doc_id in range(8)]
 
 
 def test_graded_labels_give_graded_verdicts(spark):
