@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import takewhile
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 from basketline.llm.markup import BOXES, HEADINGS, Block
@@ -15,6 +15,7 @@ MIN_PROSE_SHARE = 1 / 3
 # How much more a box counts for holding each of these tags.
 TAG_APPEAL = {"article": 1000, "main": 1000, "h1": 3}
 _MENUS = frozenset("center div ol section table ul".split())
+_CAPTIONS = frozenset("caption dt h2 h3 h4 h5 h6 th thead".split())
 
 
 class Part(NamedTuple):
@@ -41,8 +42,10 @@ def main_text(page: Node, wrapper: Node | None = None) -> str:
     article = _article(parts[0])
     blocks = sorted(_blocks(article))
     if not any("h1" in part.tags for part in article):
-        earlier = [block for block in _titles(parts[0]) if block < blocks[0]]
-        blocks = sorted(earlier)[-1:] + blocks
+        # Above a story with a heading of its own, a linked title is the name of the site.
+        is_headed = any("h2" in part.tags for part in article)
+        titles = (block for block in _titles(parts[0]) if not (is_headed and block.is_link))
+        blocks = sorted(block for block in titles if block < blocks[0])[-1:] + blocks
     return "\n".join(block.text for block in blocks)
 
 
@@ -59,25 +62,48 @@ def _parts(node: Node, usual: Node, site_pages: int) -> Iterator[Part]:
         if not _is_template(usual, site_pages):
             yield Part(node, (node.tag == TEXT) * usual.chars / usual.pages, frozenset(), [])
         return
-    children = [
-        part
+    judged = [
+        (ours, list(_parts(ours, theirs or ours, site_pages)))
         for ours, theirs in align(node.children, usual.children)
         if ours
-        for part in _parts(ours, theirs or ours, site_pages)
     ]
+    children = list(_with_captions(judged))
     weight = sum(child.weight for child in children)
     if node.tag == GROUP:
         yield from children
     elif weight or (children and node.tag not in _MENUS):
         # Comments and teasers are lists of records. Many of them do not make a long story.
-        if usual.repeated and node.tag in ("div", "li") and len(children) > 1:
-            weight *= usual.pages / usual.count
         tags = frozenset([node.tag]).union(*(child.tags for child in children))
+        if usual.repeated and node.tag in ("article", "div", "li") and "h1" not in tags:
+            tags -= {"article"}
+            weight *= usual.pages / usual.count if len(children) > 1 else 1
         yield Part(node, weight, tags, children)
 
 
+def _with_captions(judged: list[tuple[Node, list[Part]]]) -> Iterator[Part]:
+    """The parts of sibling nodes, among which a caption shares the fate of what follows it.
+
+    "Ingredients" stays although every recipe has it, and the heading of a list of links goes.
+    """
+    for (node, parts), (following, captioned) in pairwise(judged):
+        is_head_row = node.tag == "tr" and all(cell.tag == "th" for cell in node.children)
+        if node.is_furniture or not (node.tag in _CAPTIONS or is_head_row):
+            yield from parts
+        elif not parts and any(part.weight and "h1" not in part.tags for part in captioned):
+            yield _weightless(node)
+        elif captioned or following.tag not in ("ol", "ul") or node.tag == "h2":
+            yield from parts
+    if judged:
+        yield from judged[-1][1]
+
+
+def _weightless(node: Node) -> Part:
+    children = [_weightless(child) for child in node.children]
+    return Part(node, 0, frozenset([node.tag]), children)
+
+
 def _appeal(box: Part) -> float:
-    return box.weight * max(TAG_APPEAL.get(tag, 1) for tag in box.tags)
+    return box.weight * max((TAG_APPEAL.get(tag, 1) for tag in box.tags), default=1)
 
 
 def _article(part: Part) -> list[Part]:

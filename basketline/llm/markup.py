@@ -71,6 +71,7 @@ class Element:
     is_furniture: bool = False
     children: list[Element | Block] = field(default_factory=list)
     chars: int = 0
+    free_chars: int = 0
     has_title: bool = False
 
 

@@ -15,13 +15,13 @@ from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from zlib import crc32
 
+from basketline.llm.furniture import mark_furniture
 from basketline.llm.markup import BOXES, HEADINGS, Block, Element, read_page
 
 TEXT, LINK, GROUP = "#text", "#link", "#group"
 MAX_PERIOD = 4
 MAX_ALIGNED_PAIRS = 10_000
 MAX_WRAPPER_NODES = 500
-_STORY_NAMES = ("article", "entry", "post", "story")
 
 
 @dataclass
@@ -110,7 +110,8 @@ class Node:
 def page_expression(html: str | None) -> Node:
     """The expression that matches one page, with its repetitions folded."""
     page = read_page(html or "")
-    root = _expression(page, page.chars, ())
+    mark_furniture(page)
+    root = _expression(page)
     nodes = root.walk()
     for node in nodes:
         node.pages = 1
@@ -128,27 +129,18 @@ def _fullest_slot(node: Node) -> Node:
     return max(slots, key=lambda slot: slot.chars, default=node)
 
 
-def _expression(element: Element, page_chars: int, ancestors: tuple[str, ...]) -> Node:
+def _expression(element: Element) -> Node:
+    """Furniture is matched as a whole, so whatever varies inside it needs no alignment."""
+    if element.is_furniture:
+        return Node(element.tag, element.name, is_furniture=True)
     children = [
-        _expression(child, page_chars, (*ancestors, element.tag))
+        _expression(child)
         if isinstance(child, Element)
         else Node(LINK if child.is_link and element.tag not in HEADINGS else TEXT, blocks=[child])
         for child in element.children
         if not isinstance(child, Element) or child.chars
     ]
-    is_furniture = _is_furniture(element, page_chars, ancestors)
-    return Node(element.tag, element.name, is_furniture, children=_fold_repeats(children))
-
-
-def _is_furniture(element: Element, page_chars: int, ancestors: tuple[str, ...]) -> bool:
-    """Whether the markup rules an element out. An article inside an article is a comment on it."""
-    if not element.is_furniture and not (element.tag == "article" and "article" in ancestors):
-        return False
-    wraps_story = element.has_title and 2 * element.chars > page_chars
-    name = element.name.lower()
-    in_story = not {"article", "main"}.isdisjoint(ancestors) or name.startswith(_STORY_NAMES)
-    heads_story = in_story and element.has_title and "header" in element.tag + name
-    return not wraps_story and not heads_story
+    return Node(element.tag, element.name, children=_fold_repeats(children))
 
 
 def _fold_repeats(nodes: list[Node]) -> list[Node]:
@@ -179,7 +171,7 @@ def _alike(one: Node, other: Node) -> bool:
     """Whether two neighbours are of a kind. Boxes serve any purpose, so their content decides."""
     if one.label != other.label:
         return False
-    return one.tag not in BOXES or _alike(one.children[0], other.children[0])
+    return one.is_furniture or one.tag not in BOXES or _alike(one.children[0], other.children[0])
 
 
 def _group(members: list[Node]) -> Node:

@@ -37,6 +37,20 @@ LAYOUTS = {
     "flat": "{menu}<h1>{title}</h1>{body}{comments}<div class=z>{notice}</div>",
     "title apart": """<form><div class=t><h1>{title}</h1></div><div class=u>{advert}</div>
         <div class=v>{body}</div><div class=w>{menu}</div></form>""",
+    "comments in the article": """<article><h1>{title}</h1><h4>3 comments</h4>{body}
+        <div class=q><h3>Comments (3)</h3>{comments}</div></article>""",
+    "labelled adverts": """<article><h1>{title}</h1><div><small>Advertisement</small><p>{advert}
+        </div>{body}<div class=x>Sponsored: {advert}</div></article>""",
+    "links in the article": """<article><h1>{title}</h1>{body}
+        <div class=r><h3>{advert}</h3>{menu}</div></article>""",
+    "teasers": """<div class=c><h1>{title}</h1>{body}</div><div class=t><article><h3>{advert}</h3>
+        <p>{advert}</article><article><h3>{advert}</h3><p>{advert}</article></div>""",
+    "misleading names": """<div class=content-sidebar-wrap><article class="post comments-open">
+        <h1>{title}</h1>{body}</article></div><div class=comments>{comments}</div>
+        <footer>{notice}{notice}</footer>""",
+    "all in a form": "<form><div class=menu>{menu}</div><div><h2>{title}</h2>{body}</div></form>",
+    "lesser title": "<nav>{menu}</nav><article><header><h2>{title}</h2></header>{body}</article>",
+    "own header": "<nav>{menu}</nav><div class=c><header><h1>{title}</h1></header>{body}</div>",
 }
 
 
@@ -85,6 +99,26 @@ def test_only_the_wrapper_knows_the_template_text():
     assert main_text(page_expression(page)) == expected.replace("\n", "\nTell a friend.\n", 1)
 
 
+def test_captions_that_every_story_has_are_kept():
+    layout = """<article><h1>{}</h1><h2>Ingredients</h2><table><tr><th>Item<th>Amount
+        <tr><td>{}</table><h2>Method</h2><p>{}<h3>Tell a friend</h3><div><a href=x>Mail</a></div>"""
+    stories = [[prose(3 * seed + at, 9) for at in range(3)] for seed in range(6)]
+    pages = [layout.format(*story) for story in stories]
+    expected = "{}\nIngredients\nItem\nAmount\n{}\nMethod\n{}".format(*stories[0])
+    assert main_text(page_expression(pages[0]), wrapper_of(*pages)) == expected
+
+
+def test_a_linked_site_name_is_not_the_title():
+    page = f"<div><h1><a href=/>Site</a></h1></div><div><h2>Title</h2><p>{prose(1, 40)}</div>"
+    assert main_text(page_expression(page)) == f"Title\n{prose(1, 40)}"
+
+
+def test_prose_about_comments_and_adverts_is_kept():
+    lines = ["Title", "Comments on the law", "Advertisement is a trade.", "Outlook", "More."]
+    page = "<h1>{}</h1><h2>{}</h2><p>{}<h2>Related</h2><p>no<h3>no</h3><h2>{}</h2><p>{}"
+    assert main_text(page_expression(page.format(*lines))) == "\n".join(lines)
+
+
 @pytest.mark.parametrize(
     "story",
     [
@@ -124,6 +158,7 @@ def test_deep_wide_and_irregular_pages_lose_no_text():
 
 
 TAGS = "<div> </div> <p> </p> <h1> <li> <td> <nav> </nav> <article> <br> < &#".split()
+TAGS += "<h3> </h3> <ul> <tr> <th> <form> <header> </header> Comments Advert".split()
 SOUP = st.lists(st.sampled_from([*TAGS, "<a href=x>", "<div class=a>", "a", "b c"]), max_size=40)
 
 
