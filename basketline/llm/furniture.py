@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from basketline.llm.markup import HEADINGS, Block, Element
+from basketline.llm.markup import BOXES, HEADINGS, Block, Element
 
 MAX_ADVERT_CHARS = 400
 MIN_STORY_CHARS = 100
@@ -33,10 +33,15 @@ def mark_furniture(page: Element) -> None:
     _spare_story(page, page, frozenset())
 
 
-def _first_text(element: Element | Block) -> str:
-    while isinstance(element, Element):
-        element = next(each for each in element.children if isinstance(each, Block) or each.chars)
-    return element.text
+def _first_child(element: Element) -> Element | Block:
+    return next(each for each in element.children if isinstance(each, Block) or each.chars)
+
+
+def _opening(element: Element) -> tuple[str, str]:
+    """The innermost tag around an element's first block, and that block's text."""
+    while isinstance(first := _first_child(element), Element):
+        element = first
+    return element.tag, first.text
 
 
 def _mark_captioned(element: Element) -> None:
@@ -51,22 +56,30 @@ def _mark_captioned(element: Element) -> None:
             element.free_chars += len(child.text)
         elif child.chars:
             _mark_captioned(child)
-            if child.has_title:
+            tag, text = _opening(child)
+            outranks = tag in HEADINGS and tag < (appendix or tag)
+            if child.has_title or child.tag == "main" or outranks:
                 appendix = None
-            elif child.tag in HEADINGS and child.tag <= (appendix or child.tag):
-                is_caption = bool(_APPENDIX_CAPTION.fullmatch(_first_text(child)))
+            if child.tag in HEADINGS and child.tag == (appendix or child.tag):
+                is_caption = child.tag != "h1" and bool(_APPENDIX_CAPTION.fullmatch(text))
                 child.is_furniture |= is_caption
                 appendix = child.tag if is_caption and previous != "h1" else None
-            else:
-                child.is_furniture |= bool(appendix) or _is_advert(child)
+            elif not child.has_title:
+                child.is_furniture |= bool(appendix) or _is_advert(child, text)
             if not child.is_furniture or (child.has_title and child.tag in _WRAPPING_TAGS):
                 element.free_chars += child.free_chars
             previous = child.tag
 
 
-def _is_advert(element: Element) -> bool:
-    is_small = element.chars <= MAX_ADVERT_CHARS and len(element.children) <= 2
-    return is_small and bool(_ADVERT_LABEL.match(_first_text(element)))
+def _is_advert(element: Element, opening: str) -> bool:
+    """Whether a small element bears an advert's label itself, and does not just start with one."""
+    if element.chars > MAX_ADVERT_CHARS or not _ADVERT_LABEL.match(opening):
+        return False
+    first = _first_child(element)
+    is_own = isinstance(first, Block) or (
+        first.tag not in BOXES and not first.name and bool(_ADVERT_LABEL.fullmatch(opening))
+    )
+    return is_own and len(element.children) <= 2 and element.tag not in ("article", "main")
 
 
 def _spare_story(parent: Element, page: Element, ancestors: frozenset[str]) -> None:

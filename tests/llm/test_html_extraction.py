@@ -119,6 +119,25 @@ def test_prose_about_comments_and_adverts_is_kept():
     assert main_text(page_expression(page.format(*lines))) == "\n".join(lines)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<h1>Comments</h1><p>Short story.",
+        "<h1>Comments</h1><div><div>Sponsored: soap</div><p>Short story.</div>",
+        "<h1>Comments</h1><div><p class=ad>Advertisement<p>Short story.</div>",
+        "<article><p>Advertisement<p>Comments<br>Short story.</article>",
+        "<h3>Related</h3><p>no</p><main><p>Comments<p>Short story.</main>",
+    ],
+)
+def test_a_caption_does_not_take_the_story_with_it(page):
+    assert main_text(page_expression(page)) == "Comments\nShort story."
+
+
+def test_a_higher_heading_ends_the_teasers():
+    page = "<h3>Related</h3><p>no</p><div><h2>Title</h2><p>Short story.</div>"
+    assert main_text(page_expression(page)) == "Title\nShort story."
+
+
 @pytest.mark.parametrize(
     "story",
     [
