@@ -37,6 +37,10 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One load generates more classes than the default cache holds, so each batch would recompile.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream has its own session, whose own class loader would compile all of them again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the whole plan to its listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
