@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from basketline.operators import cells, events, revisions
 from basketline.operators.skew import first_per_group, near_batch, numbered
 from basketline.schemas import ARCHIVE_KEY
-from basketline.session import checkpoint_counted, concurrently
+from basketline.session import checkpoint_counted, concurrently, counted
 from basketline.sources.landing import Landing, classify_files
-from basketline.sources.layout import Table, all_days, bucket_of, in_buckets, on_days
+from basketline.sources.layout import Table, all_days, among, bucket_of, in_buckets, on_days
 from basketline.sources.loads import APPEND, REPLACE, UPSERT, Load, LoadedTables
 from basketline.sources.warehouse import (
     ARCHIVE,
@@ -246,11 +246,14 @@ def load_files(
     Bad cells are quarantined, or with ``strict`` fail the load before it writes. Each file that
     brought events is entered in the load log.
     """
-    # Parsing the lines again for the few rejects costs less than storing every cell.
     judged = cells.load_cells(landing, catalog)
-    batch = Batch.of(cells.to_messages(judged, file_order))
+    faulty_files = F.collect_set(F.when(F.isnotnull("reject_reason"), F.col("file_id")))
+    watched, seen = counted(judged, faulty_files=faulty_files)
+    batch = Batch.of(cells.to_messages(watched, file_order))
+    # Parsing just the faulty files again costs less than storing every cell.
+    rejects = events.rejected(judged.where(among("file_id", seen.get["faulty_files"])))
     if strict:
-        events.fail_on_rejects(judged, "file_name", "line_no", "period")
+        events.fail_on_rejects(rejects, "file_name", "line_no", "period")
         events.fail_on_rejects(batch.rows, "msg_key")
     readable = landing.files
     if landing.unclosed is not None:
@@ -259,7 +262,7 @@ def load_files(
         (result, merge), bad_cells, _ = concurrently(
             warehouse.spark,
             lambda: store_batch(warehouse, load, batch),
-            lambda: load.write(FILE_REJECTS, UPSERT, events.rejected(judged))["rows"],
+            lambda: load.write(FILE_REJECTS, UPSERT, rejects)["rows"],
             lambda: load.write(READ_FILES, APPEND, readable),
         )
         load.write(FILE_LOADS, APPEND, _load_log(landing, batch, merge))

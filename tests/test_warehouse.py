@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from basketline import schemas
-from basketline.jobs.load import LoadResult, import_history, load_messages
+from basketline.jobs.load import LoadResult, import_history, load_files, load_messages
 from basketline.jobs.rebuild import compact, files_to_reports, remap_ledger
 from basketline.jobs.refresh import Outputs
 from basketline.operators.events import RejectedInputError
@@ -188,3 +188,16 @@ def test_a_second_remap_moves_nothing(spark, odd_dir, tmp_path):
     assert once.where("remapped").count() > 0 and once.count() < tables.ledger().count()
     assert twice.where("remapped").isEmpty()
     assert rows_of(twice.drop("remapped")) == rows_of(once.drop("remapped"))
+
+
+def test_only_the_cells_of_faulty_files_are_quarantined(spark, catalog, tmp_path):
+    folder = LandingFolder(spark, f"{tmp_path}/in")
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    land(tmp_path / "in", "cu.data.1", LONG_HEADER, "CUSR0000SA0\t2024\tM01\t100")
+    assert load_files(warehouse, folder.read(), catalog, strict=True).rejected == 0
+
+    land(tmp_path / "in", "cu.data.2", LONG_HEADER, "CUSR0000SA0\t2024\tM02\tn/a")
+    with pytest.raises(RejectedInputError, match="bad_number at file_name=cu.data.2"):
+        load_files(warehouse, folder.read(["cu.data.2"]), catalog, strict=True)
+    assert load_files(warehouse, folder.read(), catalog).rejected == 1
+    assert rows_of(warehouse.file_rejects(), "file_name", "line_no") == [("cu.data.2", 2)]
