@@ -110,6 +110,10 @@ def _describe(attributes: str) -> tuple[str, bool]:
     return re.sub(r"\d{2,}", "", names[0])[:40] if names else "", is_furniture
 
 
+def _count_blocks(children: list[Element | Block]) -> int:
+    return sum(1 if isinstance(each, Block) else _count_blocks(each.children) for each in children)
+
+
 class _Reader:
     """Builds the tree from the tokens of a page, in their order."""
 
@@ -121,6 +125,8 @@ class _Reader:
         self.n_blocks = self.link_chars = 0
         self.in_link = False
         self.muted: list[str] = []
+        # By tag and depth, where an open link or muted element began: its parent and place there.
+        self.spans: dict[tuple[str, int], tuple[Element, int]] = {}
 
     def text(self, raw: str) -> None:
         if not self.muted:
@@ -137,10 +143,32 @@ class _Reader:
             self.end_block()
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
+            self.start_span(tag, self.in_link)
         elif tag not in EMPTY and not attributes.endswith("/"):
             is_marked = attributes and self.open[-1].tag != "pre" and _describe(attributes)[1]
             if is_marked or tag in CONTROLS or self.muted[-1:] == [tag]:
                 self.muted.append(tag)
+            self.start_span(tag, is_marked or tag in CONTROLS)
+
+    def start_span(self, tag: str, matters: bool) -> None:
+        if matters:
+            self.spans[tag, len(self.open)] = self.open[-1], len(self.open[-1].children)
+        else:
+            self.spans.pop((tag, len(self.open)), None)
+
+    def end_span(self, tag: str) -> None:
+        """Mark the block elements inside a muted element, or in a teaser: a link around several.
+
+        That waits for its end tag, so that one which is never closed cannot swallow the story.
+        """
+        parent, first = self.spans.pop((tag, len(self.open)), (None, 0))
+        if parent is not self.open[-1]:
+            return
+        inside = [child for child in parent.children[first:] if isinstance(child, Element)]
+        if any(child.has_title for child in inside) or (tag == "a" and _count_blocks(inside) < 2):
+            return
+        for child in inside:
+            child.is_furniture = True
 
     def descend(self, element: Element) -> None:
         """Enter ``element``. Beyond ``MAX_DEPTH`` only furniture is entered; the text is kept."""
@@ -152,6 +180,7 @@ class _Reader:
             self.too_deep.append("")
 
     def end(self, tag: str) -> None:
+        self.end_span(tag)
         if tag == "a":
             self.in_link = False
         elif self.muted[-1:] == [tag]:

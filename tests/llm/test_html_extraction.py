@@ -223,3 +223,31 @@ def test_the_report_on_the_sample(spark, sample_dir):
         text = "\n".join(filter(None, blocks))
         expected.append((page_id, url, text, len(text)))
     assert rows_of(queries.page_texts(spark, sample_dir)) == expected
+
+
+@pytest.mark.parametrize(
+    "inset",
+    [
+        '<div><a href="/next"><h3>Next story</h3><p>What it is all about.</p></a></div>',
+        '<x-box class="promo"><p>Buy <span>one</span> now.</p><p>Or buy two.</p></x-box>',
+        "<video><p>Your browser is old.</p><p>Download the film instead.</p></video>",
+    ],
+)
+def test_a_link_or_muted_element_covers_all_blocks_inside_it(inset):
+    first, last = prose(1, 40), prose(2, 40)
+    page = f"<article><h1>Title</h1><p>{first}</p>{inset}<p>{last}</p></article>"
+    assert main_text(page_expression(page)) == f"Title\n{first}\n{last}"
+
+
+@pytest.mark.parametrize("unclosed", ['<a href="/">', '<span class="share">'])
+def test_an_inline_element_that_is_never_closed_spares_the_story(unclosed):
+    first, last = prose(1, 40), prose(2, 40)
+    story = f"{unclosed}<div></div><p>{first}</p><p>{last}</p><span></span><a name=end></a>"
+    page = f"<article><h1>Title</h1>{story}</article>"
+    assert main_text(page_expression(page)) == f"Title\n{first}\n{last}"
+
+
+def test_a_heading_inside_a_link_stays():
+    story = '<p>First.</p><a href="#more"><h2>More</h2></a><p>Last.</p>'
+    page = f"<article><h1>Title</h1>{story}</article>"
+    assert main_text(page_expression(page)) == "Title\nFirst.\nMore\nLast."
