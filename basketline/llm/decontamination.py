@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.llm import columnar
@@ -64,6 +64,7 @@ def find_contamination(
     sorted ``item_ids`` that match, the words in the ``longest_match``, and the word at which the
     first match of that length begins, ``match_start``. Without a match, those are 0 and null.
     """
+    _check_window(window)
     passes = _passes(docs, benchmark, _hit_finder(window), _HITS, shard_bytes, block_bytes)
     hits = passes[0] if len(passes) == 1 else _merged(passes)
     return hits.drop(*_KEY).withColumn("item_ids", F.sort_array(F.array_distinct("item_ids")))
@@ -76,7 +77,14 @@ def remove_contaminated(
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which ``find_contamination`` finds no match."""
+    """The rows of ``docs``, unchanged, in which ``find_contamination`` finds no match.
+
+    With a benchmark of one block, rows are dropped where they are read, however many are affected.
+    The matches of several blocks are gathered and joined to ``docs``, which may shuffle them once.
+    """
+    _check_window(window)
+    if _block_count(benchmark, block_bytes) == 1:
+        return docs.where(_is_clean(_block(benchmark, 0, 1), window, shard_bytes))
     passes = _passes(docs, benchmark, _hit_finder(window), _HITS, shard_bytes, block_bytes)
     affected = reduce(DataFrame.unionByName, passes).where("longest_match > 0").select(*_KEY)
     rows = packed(docs, **content_key(F.col("doc_id"), F.col("text")))
@@ -103,6 +111,22 @@ def longest_matches(
 Searcher = Callable[[pa.RecordBatch, WordSuffixArray, ItemBlock], pa.RecordBatch]
 
 
+def _check_window(window: int) -> None:
+    if window < 1:
+        raise ValueError("A window needs at least one word.")
+
+
+def _block_count(benchmark: DataFrame, block_bytes: int) -> int:
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    return -(-size // block_bytes)
+
+
+def _block(benchmark: DataFrame, number: int, n_blocks: int) -> Callable[[], ItemBlock]:
+    items = benchmark.select("item_id", "text")
+    members = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
+    return per_worker(benchmark.sparkSession, ItemBlock, members.distinct().toArrow())
+
+
 def _passes(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -112,16 +136,13 @@ def _passes(
     block_bytes: int,
 ) -> list[DataFrame]:
     """For each block of the benchmark, what ``search`` finds in all shards of ``docs``."""
-    items = benchmark.select("item_id", "text")
-    schema = schema.format(item_type=items.dtypes[0][1])
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    n_blocks = -(-size // block_bytes)
+    schema = schema.format(item_type=benchmark.select("item_id").dtypes[0][1])
+    n_blocks = _block_count(benchmark, block_bytes)
     keyed = docs.select("doc_id", "text").withColumns(content_key(F.col("doc_id"), F.col("text")))
     keyed = keyed.withColumn("doc_id", F.col("doc_id").cast("long"))
 
     def one_pass(number: int) -> DataFrame:
-        members = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        block = per_worker(docs.sparkSession, ItemBlock, members.distinct().toArrow())
+        block = _block(benchmark, number, n_blocks)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -134,10 +155,25 @@ def _passes(
     return [one_pass(number) for number in range(n_blocks)]
 
 
-def _hit_finder(window: int) -> Searcher:
-    if window < 1:
-        raise ValueError("A window needs at least one word.")
+def _is_clean(block: Callable[[], ItemBlock], window: int, shard_bytes: int) -> Column:
+    """Whether a row's ``text`` has none of the block's windows."""
 
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        needed, clean = block().window_lengths(window), np.ones(len(texts), bool)
+        for rows in columnar.slices(texts, shard_bytes):
+            index = WordSuffixArray(texts[rows])
+            for matches in index.search(index.tokens_of(block().words)):
+                windows = matches.only(needed[matches.suffixes] == matches.length)
+                clean[rows.start + index.text_at(index.occurrences(windows)[0])] = False
+                if matches.length == window:
+                    break
+        return pa.array(clean)
+
+    return is_clean("text")
+
+
+def _hit_finder(window: int) -> Searcher:
     def find(shard: pa.RecordBatch, index: WordSuffixArray, block: ItemBlock) -> pa.RecordBatch:
         needed = block.window_lengths(window)
         lengths = np.zeros(len(index.tokens), np.int64)

@@ -13,7 +13,7 @@ from basketline.llm import queries, queries_sql
 from basketline.llm.decontamination import find_contamination, longest_matches, remove_contaminated
 from basketline.llm.suffix_array import sort_suffixes
 from basketline.session import small_frame
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, with_clashing_columns
 from tests.support import assert_matches_sql, rows_of
 
 TEXTS = [*(prose(seed, 3 * seed, vocabulary=3) for seed in range(25)), "ba " * 60, *ODD_TEXTS]
@@ -92,7 +92,17 @@ def test_only_affected_rows_go_and_no_match_crosses_documents(spark):
     assert rows_of(kept, "doc_id", "text") == clean
 
 
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 150}, {"block_bytes": 150}])
+def test_removal_agrees_with_brute_force_and_joins_only_for_several_blocks(spark, sizes):
+    docs = documents(spark, enumerate(TEXTS))
+    kept = remove_contaminated(docs, benchmark(spark, ITEMS), window=6, **sizes)
+    assert ("Join" in physical_plan(kept)) == ("block_bytes" in sizes)
+    assert rows_of(kept) == [row for row in enumerate(TEXTS) if not brute_force(row[1], 6)[1]]
+
+
 def test_empty_tables(spark):
+    assert remove_contaminated(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
+    assert remove_contaminated(documents(spark, [(1, "a b")]), benchmark(spark, [])).count() == 1
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
     assert rows_of(found) == [(1, 2, [], [], 0, None)]
