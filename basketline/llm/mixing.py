@@ -40,8 +40,9 @@ def plan_mix(
     Returns ``doc_id``, ``source``, the document's ``size`` in words, the ``source_size`` and
     ``target`` of its source, the words ``taken`` from it, and ``copies``.
     """
-    names_only = _measured(docs, seed).withColumn("row", F.struct("row.doc_id", "row.source"))
-    planned = _planned(names_only, weights, share, max_epochs)
+    sizes = _sizes(docs, seed)
+    sources = _source_plans(sizes, weights, share, max_epochs)
+    planned = _with_copies(_in_lots(sizes, sources), max_epochs)
     taken = planned.withColumn("taken", F.col("copies") * F.col("size"))
     return unpacked(taken, "size", "source_size", "target", "taken", "copies")
 
@@ -49,28 +50,39 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 3, seed: int = 42
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as often as ``plan_mix`` takes it."""
-    planned = _planned(_measured(docs, seed), weights, share, max_epochs)
+    """The rows of ``docs``, unchanged, each as often as ``plan_mix`` takes it.
+
+    Only sizes are stored on the way, never texts, so ``docs`` is read more than once.
+    """
+    sources = _source_plans(_sizes(docs, seed), weights, share, max_epochs)
+    # Sized after the join, only the documents of the last lots have their words counted again.
+    planned = _with_copies(_with_size(_in_lots(_keyed(docs, seed), sources)), max_epochs)
     return unpacked(planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
-def _measured(docs: DataFrame, seed: int) -> DataFrame:
-    return packed(
-        docs,
-        source=_source_key(F.col("source")),
-        size=word_count(F.col("text")),
-        draw=F.xxhash64(F.lit(seed), "doc_id", "text"),
-    )
+def _keyed(docs: DataFrame, seed: int) -> DataFrame:
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    return packed(docs, source=_source_key(F.col("source")), draw=draw)
+
 
+def _with_size(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("size", word_count(F.col("row.text")))
 
-def _planned(measured: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
+
+def _sizes(docs: DataFrame, seed: int) -> DataFrame:
+    sized = _with_size(_keyed(docs, seed))
+    return materialize(sized.withColumn("row", F.struct("row.doc_id", "row.source")), "mix-sizes")
+
+
+def _source_plans(sizes: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_epochs < 1:
         raise ValueError("A mix needs weights and a share of 0 or more, and at least one epoch.")
-    rows = materialize(measured, "mix-sizes")
-    sources = _with_targets(_weighted_sources(rows, weights), share, max_epochs)
-    rows = _in_lots(rows, materialize(_with_last_lot(sources, rows), "mix-targets"))
+    sources = _with_targets(_weighted_sources(sizes, weights), share, max_epochs)
+    return materialize(_with_last_lot(sources, sizes), "mix-targets")
+
 
+def _with_copies(rows: DataFrame, max_epochs: int) -> DataFrame:
     is_last = F.col("lot") == F.col("last_lot")
     settled = rows.where(~is_last).withColumn("drawn", F.col("lot") < F.col("last_lot"))
     copies = F.least(F.col("epochs") + F.col("drawn").cast("int"), F.lit(max_epochs))

@@ -76,6 +76,20 @@ def test_named_weights_and_odd_rows_with_clashing_columns(spark):
     assert {value for row in result for value in row[3:]} == {"own"}
 
 
+def test_the_mix_follows_the_plan_without_storing_any_text(spark, monkeypatch):
+    docs = corpus(spark, {"a": range(1, 40), "b": range(5, 90), None: [7] * 30})
+    planned = {row.doc_id: row.copies for row in plan_mix(docs, [5, 2, 1]).collect()}
+    stored, store = [], mixing.materialize
+
+    def watched(frame, name):
+        stored.append(frame.schema.simpleString())
+        return store(frame, name)
+
+    monkeypatch.setattr(mixing, "materialize", watched)
+    assert Counter(row.doc_id for row in mix_sources(docs, [5, 2, 1]).collect()) == Counter(planned)
+    assert stored and not any("text" in schema for schema in stored)
+
+
 def test_an_empty_table_and_bad_weights(spark):
     assert plan_mix(corpus(spark, {}), [1]).collect() == []
     with pytest.raises(ValueError, match="weights"):
