@@ -1,13 +1,13 @@
 """Proposals for the catalog: unmapped codes of the two sources that measure the same series.
 
 A code's candidates are the other source's codes that move or are spelled most like it, and those
-with which it shares a rare mark, a run of characters or of monthly changes. Among candidates
+that have its rarest shared marks, runs of characters or of monthly changes. Among candidates
 that are both in the catalog the answer is known, and a classifier learns from those.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.models.linear import fit_probability
@@ -15,17 +15,15 @@ from basketline.models.neighbours import BLOCK_SIZE, nearest_neighbours
 from basketline.models.vectors import CHANGE_CLIP, centred, pack
 from basketline.operators import cells
 from basketline.operators.calendar import monthly_changes, only_levels
-from basketline.operators.skew import first_per_group, lookup, top_per_group
+from basketline.operators.skew import fanned_out, first_per_group, lookup
 from basketline.schemas import CODE, LONG_SOURCE, SERIES, SOURCES
 from basketline.session import checkpoint, checkpoint_counted
 from basketline.sources.landing import Landing
 
 GRAM_LENGTH = 4
 MIN_PROBABILITY = 0.5
-# A mark is rare if at most this many codes of each source have it.
+# A mark that at most this many codes of each source have counts even for a code with a rarer one.
 RARE_MARK_CODES = 3
-# The neighbour search only adds to the pairs that rare marks find, so it may be rough.
-NEIGHBOUR_SHARE = 0.8
 # Monthly changes closer than this many percentage points differ only by rounding.
 ROUNDING_NOISE = 0.02
 
@@ -77,29 +75,59 @@ def describe_codes(landing: Landing, catalog: DataFrame) -> DataFrame:
     return moves.join(pack(weighted, CODE, "grams", "rarity"), CODE)
 
 
-def _sharing_rare_marks(codes: DataFrame) -> DataFrame:
-    """The pairs of items that share a rare gram, or a rare run of one to three rounded changes.
+def _shared_marks(codes: DataFrame) -> DataFrame:
+    """Each item's grams, and runs of one to three rounded changes, that both sources have.
 
-    The more codes there are, the longer a run must be to be rare, so all lengths are tried.
+    The more codes there are, the longer a run must be to be rare, so all lengths are tried. Marks
+    of a ``kind`` that the very same items have make one ``circle``. Its size in each source is in
+    the column of that source's name.
     """
     rounded = f"transform(changes, change -> int(round(change / {2 * ROUNDING_NOISE})))"
-    runs = (
+    runs = ", ".join(
         f"transform(months, (month, at) -> xxhash64(month, slice(rounded, at + 1, {length})))"
         for length in (1, 2, 3)
     )
-    marks = F.expr(f"array_distinct(concat(CAST(grams AS array<bigint>), {', '.join(runs)}))")
-    marked = codes.withColumn("rounded", F.expr(rounded)).select(
-        "source", "item", F.explode(marks).alias("mark")
+    kinds = F.expr(f"map('spelling', CAST(grams AS array<bigint>), 'moves', concat({runs}))")
+    marked = checkpoint(
+        codes.withColumn("rounded", F.expr(rounded))
+        .select("source", "item", F.explode(kinds).alias("kind", "marks"))
+        .select("source", "item", "kind", F.explode(F.array_distinct("marks")).alias("mark"))
     )
-    few = top_per_group(marked, ["mark", "source"], ["item"], RARE_MARK_CODES + 1, "place")
-    sides = (
-        F.expr(f"collect_list(if(source = '{name}', item, NULL)) AS {name}") for name in SOURCES
+    sizes = (F.count_if(F.col("source") == name).alias(name) for name in SOURCES)
+    circles = marked.groupBy("kind", "mark").agg(F.expr("bit_xor(xxhash64(item)) circle"), *sizes)
+    shared = checkpoint(circles.where(F.least(*SOURCES) > 0))
+    members = lookup(marked, shared, ["kind", "mark"], spread_by=["item"])
+    return members.drop("mark").distinct()
+
+
+def _sharing_rare_marks(codes: DataFrame, block_size: int) -> DataFrame:
+    """Each item with all of the other source that have its rarest shared gram or run of changes.
+
+    That holds however common the rarest mark is, and for all that tie with it. A large circle is
+    cut into blocks of about ``block_size``, so that many tasks make its pairs.
+    """
+    members = checkpoint(_shared_marks(codes))
+    size = F.greatest(*SOURCES)
+    smallest = F.min(size).over(Window.partitionBy("item", "kind"))
+    seekers = members.withColumn("smallest", smallest).where(
+        size <= F.greatest("smallest", F.lit(RARE_MARK_CODES))
     )
-    pairs = few.groupBy("mark").agg(F.max("place").alias("most"), *sides)
-    pairs = pairs.where(F.col("most") <= RARE_MARK_CODES)
-    for source in SOURCES:
-        pairs = pairs.withColumn(f"{source}_item", F.explode(source))
-    return pairs.select(*(f"{source}_item" for source in SOURCES))
+
+    def sought(own: str, other: str) -> DataFrame:
+        blocks, key = F.ceil(F.col(other) / block_size), ["kind", "circle", "block"]
+        copies = seekers.where(F.col("source") == own).withColumn(
+            "block", F.explode(F.sequence(F.lit(0), blocks - 1))
+        )
+        salted = members.where(F.col("source") == other).withColumn(
+            "block", F.pmod(F.xxhash64("item"), blocks)
+        )
+        first, second = (
+            fanned_out(side.select(*key, F.col("item").alias(f"{source}_item")), *key)
+            for side, source in ((copies, own), (salted, other))
+        )
+        return first.join(second, key).select(*(f"{source}_item" for source in SOURCES))
+
+    return sought(*SOURCES).union(sought(*reversed(SOURCES)))
 
 
 def candidate_pairs(codes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -108,11 +136,11 @@ def candidate_pairs(codes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     by_spelling = codes.select(F.lit("spelling"), "item", "source", "grams", "rarity")
     vectors = by_moves.union(by_spelling).toDF("space", "item", "kind", "axes", "weights")
     usable = vectors.where("exists(weights, weight -> abs(weight) > 1e-9)")
-    near = nearest_neighbours(usable, block_size=block_size, target_share=NEIGHBOUR_SHARE)
+    near = nearest_neighbours(usable, block_size=block_size)
     from_long = F.col("item").startswith(f"{LONG_SOURCE}:")
     ends = F.when(from_long, F.array("item", "partner")).otherwise(F.array("partner", "item"))
     pairs = near.select(*(ends[at].alias(f"{name}_item") for at, name in enumerate(SOURCES)))
-    pairs = checkpoint(pairs.union(_sharing_rare_marks(codes)).distinct())
+    pairs = checkpoint(pairs.union(_sharing_rare_marks(codes, block_size)).distinct())
     ids = pairs.columns
     for source in SOURCES:
         side = codes.select(F.col("item").alias(f"{source}_item"), F.struct("*").alias(source))

@@ -411,6 +411,20 @@ def test_true_pairs_are_candidates_even_with_tiny_blocks(spark, large_sample_dir
     assert found.count() >= 0.99 * truth.count()
 
 
+def test_codes_meet_all_that_have_their_rarest_shared_mark_however_common(spark, as_on_a_cluster):
+    # Each code has a gram that all have, one of its family of twelve a source, and one of its own.
+    rows = [
+        (source, f"{source}:{code}", [], [], [0, 1 + code % 2, 100 * side + code], [0.1, 0.2, 0.0])
+        for side, source in enumerate(schemas.SOURCES, 1)
+        for code in range(24)
+    ]
+    arrays = "months array<int>, changes array<double>, grams array<int>, rarity array<double>"
+    codes = small_frame(spark, rows, f"source string, item string, {arrays}")
+    found = code_pairs.candidate_pairs(codes, block_size=10)
+    kin = {(f"bls:{one}", f"imf:{other}") for one in range(24) for other in range(one % 2, 24, 2)}
+    assert kin <= set(rows_of(found, "bls_item", "imf_item"))
+
+
 def test_a_code_with_a_single_month_is_described(spark, odd_dir):
     tables = TableFolder(spark, odd_dir)
     line = small_frame(spark, [(0, 1, "LONELY\t2020\tM01\t1")], schemas.FILE_LINES)
