@@ -29,34 +29,27 @@ _ADVERT_LABEL = re.compile(
 
 def mark_furniture(page: Element) -> None:
     """Settle ``is_furniture``, which so far tells only of an element's own tag and attributes."""
-    _mark_captioned(page)
-    _spare_story(page, page, frozenset())
+    for element in reversed(page.walk()):
+        _mark_captioned(element)
+    _spare_story(page)
 
 
 def _first_child(element: Element) -> Element | Block:
     return next(each for each in element.children if isinstance(each, Block) or each.chars)
 
 
-def _opening(element: Element) -> tuple[str, str]:
-    """The innermost tag around an element's first block, and that block's text."""
-    while isinstance(first := _first_child(element), Element):
-        element = first
-    return element.tag, first.text
-
-
 def _mark_captioned(element: Element) -> None:
     """Mark labelled adverts and the sections under a heading such as "3 Comments".
 
     Such a heading right below the title only counts the comments, and opens no section. The text
-    that could still be the story is summed up in ``free_chars``.
+    that could still be the story is summed up in ``free_chars``, so children must be marked first.
     """
     appendix, previous = None, None
     for child in element.children:
         if isinstance(child, Block):
             element.free_chars += len(child.text)
         elif child.chars:
-            _mark_captioned(child)
-            tag, text = _opening(child)
+            tag, text = child.opening
             outranks = tag in HEADINGS and tag < (appendix or tag)
             if child.has_title or child.tag == "main" or outranks:
                 appendix = None
@@ -82,17 +75,18 @@ def _is_advert(element: Element, opening: str) -> bool:
     return is_own and len(element.children) <= 2 and element.tag not in ("article", "main")
 
 
-def _spare_story(parent: Element, page: Element, ancestors: frozenset[str]) -> None:
+def _spare_story(page: Element) -> None:
     """Unmark what wraps or heads the story. An article inside an article is a comment on it."""
-    ancestors |= {parent.tag}
-    for child in parent.children:
-        if isinstance(child, Block):
-            continue
-        if child.is_furniture or (child.tag == "article" and "article" in ancestors):
-            spared = _wraps_story(child, page) or _heads_story(child, parent, ancestors)
-            child.is_furniture = not spared
-        if not child.is_furniture:
-            _spare_story(child, page, ancestors)
+    parents = [(page, frozenset([page.tag]))]
+    for parent, ancestors in parents:
+        for child in parent.children:
+            if isinstance(child, Block):
+                continue
+            if child.is_furniture or (child.tag == "article" and "article" in ancestors):
+                spared = _wraps_story(child, page) or _heads_story(child, parent, ancestors)
+                child.is_furniture = not spared
+            if not child.is_furniture:
+                parents.append((child, ancestors | {child.tag}))
 
 
 def _wraps_story(element: Element, page: Element) -> bool:

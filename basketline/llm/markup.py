@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
-MAX_DEPTH = 40
+BAND_LEVELS = 20
+MIN_UNCLOSED_RUN = 3
 LINK_SHARE = 0.7
 
 # Elements of HTML, by how they take part in the flow of text.
@@ -73,13 +75,23 @@ class Element:
     chars: int = 0
     free_chars: int = 0
     has_title: bool = False
+    n_blocks: int = 0
+    # The innermost tag around its first block, and that block's text.
+    opening: tuple[str, str] | None = None
+
+    def walk(self) -> list[Element]:
+        """This element and all below it, parents before children."""
+        elements = [self]
+        for element in elements:
+            elements += [child for child in element.children if isinstance(child, Element)]
+        return elements
 
 
 def read_page(html: str) -> Element:
     """The tree of a page. Missing, stray and misnested tags are mended, and never an error.
 
     Inline markup dissolves into its block. Character references are decoded and white space is
-    collapsed. Scripts, styles, comments and controls leave no text.
+    collapsed. Scripts, styles, comments and controls leave no text. The tree may have any depth.
     """
     reader, position = _Reader(), 0
     for token in _TOKEN.finditer(html):
@@ -96,6 +108,56 @@ def read_page(html: str) -> Element:
     return reader.open[0]
 
 
+def shorten_branches(page: Element) -> None:
+    """Dissolve the plain boxes in the middle of deep branches, so that the tree suits recursion.
+
+    A branch keeps its first two and last two bands of ``BAND_LEVELS``, and between them its
+    outermost article and main. All text and furniture stay, in their order. Going by whole bands
+    lets a site's pages line up although their depths differ a little.
+    """
+    levels = [(page, 0)]
+    for element, depth in levels:
+        if not element.is_furniture:
+            levels += [(each, depth + 1) for each in element.children if isinstance(each, Element)]
+    if levels[-1][1] <= 2 * BAND_LEVELS:
+        return
+    last_band, dissolved = {}, _unclosed_runs(levels)
+    for element, depth in reversed(levels):
+        band = depth // BAND_LEVELS
+        below = (last_band.get(id(child), band) for child in element.children)
+        last_band[id(element)] = max(below, default=band)
+        if 2 <= band <= last_band[id(element)] - 2:
+            dissolved.add(id(element))
+    kept = [(page, frozenset(("article", "main")))]
+    for parent, landmarks in kept:
+        waiting, parent.children = parent.children[::-1], []
+        while waiting:
+            child = waiting.pop()
+            if id(child) not in dissolved:
+                parent.children.append(child)
+                if isinstance(child, Element):
+                    kept.append((child, landmarks))
+            elif child.tag in landmarks:
+                parent.children.append(child)
+                kept.append((child, landmarks - {child.tag}))
+            else:
+                waiting += reversed(child.children)
+
+
+def _unclosed_runs(levels: list[tuple[Element, int]]) -> set[int]:
+    """The ids of the boxes in deep runs where each carries on the text of a like box around it."""
+    runs: dict[tuple[int, int], list[int]] = {}
+    for box, depth in levels:
+        last = box.children[-1] if box.children and not box.is_furniture else None
+        if not isinstance(last, Element) or last.is_furniture or last.has_title:
+            continue
+        if (last.tag, last.name) == (box.tag, box.name) and last.chars < box.chars:
+            run = runs[id(last), depth + 1] = runs.pop((id(box), depth), [])
+            run.append(id(last))
+    deep = (run for (_, depth), run in runs.items() if depth > 2 * BAND_LEVELS)
+    return {box for run in deep if len(run) >= MIN_UNCLOSED_RUN for box in run}
+
+
 def _describe(attributes: str) -> tuple[str, bool]:
     """An element's name, and whether its attributes mark it as furniture or hide it."""
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
@@ -110,17 +172,13 @@ def _describe(attributes: str) -> tuple[str, bool]:
     return re.sub(r"\d{2,}", "", names[0])[:40] if names else "", is_furniture
 
 
-def _count_blocks(children: list[Element | Block]) -> int:
-    return sum(1 if isinstance(each, Block) else _count_blocks(each.children) for each in children)
-
-
 class _Reader:
     """Builds the tree from the tokens of a page, in their order."""
 
     def __init__(self) -> None:
         self.open = [Element("body")]
-        # The open tags that were not entered, with an empty string for each that was.
-        self.too_deep: list[str] = []
+        # By tag, the places of its elements in ``open``.
+        self.depths: dict[str, list[int]] = defaultdict(list)
         self.pieces: list[str] = []
         self.n_blocks = self.link_chars = 0
         self.in_link = False
@@ -165,19 +223,16 @@ class _Reader:
         if parent is not self.open[-1]:
             return
         inside = [child for child in parent.children[first:] if isinstance(child, Element)]
-        if any(child.has_title for child in inside) or (tag == "a" and _count_blocks(inside) < 2):
+        n_blocks = sum(child.n_blocks for child in inside)
+        if any(child.has_title for child in inside) or (tag == "a" and n_blocks < 2):
             return
         for child in inside:
             child.is_furniture = True
 
     def descend(self, element: Element) -> None:
-        """Enter ``element``. Beyond ``MAX_DEPTH`` only furniture is entered; the text is kept."""
-        if len(self.open) - element.is_furniture > MAX_DEPTH:
-            self.too_deep.append(element.tag)
-        else:
-            self.open[-1].children.append(element)
-            self.open.append(element)
-            self.too_deep.append("")
+        self.depths[element.tag].append(len(self.open))
+        self.open[-1].children.append(element)
+        self.open.append(element)
 
     def end(self, tag: str) -> None:
         self.end_span(tag)
@@ -187,10 +242,7 @@ class _Reader:
             self.muted.pop()
         elif tag in BLOCKS or tag in BREAKS:
             self.end_block()
-            if self.too_deep[-1:] == [tag]:
-                self.too_deep.pop()
-            else:
-                self.close_nearest(HEADINGS if tag in HEADINGS else {tag})
+            self.close_nearest(HEADINGS if tag in HEADINGS else {tag})
 
     def end_implied(self, tag: str) -> None:
         if self.open[-1].tag == "p" or self.open[-1].tag in HEADINGS:
@@ -198,22 +250,26 @@ class _Reader:
         if tag in IMPLIED_ENDS:
             self.close_nearest(*IMPLIED_ENDS[tag])
 
+    def innermost(self, tags) -> int:
+        """The depth of the innermost open element with one of ``tags``; 0 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=0)
+
     def close_nearest(self, tags, within=()) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in within:
-                return
-            if self.open[depth].tag in tags:
-                return self.close_from(depth)
+        if self.open[-1].tag in tags and len(self.open) > 1:
+            self.close_from(len(self.open) - 1)
+        elif (depth := self.innermost(tags)) > self.innermost(within):
+            self.close_from(depth)
 
     def close_from(self, depth: int) -> None:
         self.end_block()
         self.muted, self.in_link = [], False
         while len(self.open) > depth:
             closed = self.open.pop()
+            self.depths[closed.tag].pop()
             self.open[-1].chars += closed.chars
+            self.open[-1].n_blocks += closed.n_blocks
+            self.open[-1].opening = self.open[-1].opening or closed.opening
             self.open[-1].has_title |= closed.has_title or closed.tag in ("h1", "main")
-            while self.too_deep.pop():
-                pass
 
     def end_block(self) -> None:
         if self.pieces:
@@ -221,5 +277,7 @@ class _Reader:
                 is_link = self.link_chars > LINK_SHARE * len(text)
                 self.open[-1].children.append(Block(self.n_blocks, text, is_link))
                 self.open[-1].chars += len(text)
+                self.open[-1].n_blocks += 1
+                self.open[-1].opening = self.open[-1].opening or (self.open[-1].tag, text)
                 self.n_blocks += 1
             self.pieces, self.link_chars = [], 0

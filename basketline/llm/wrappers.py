@@ -16,7 +16,7 @@ from difflib import SequenceMatcher
 from zlib import crc32
 
 from basketline.llm.furniture import mark_furniture
-from basketline.llm.markup import BOXES, HEADINGS, Block, Element, read_page
+from basketline.llm.markup import BOXES, HEADINGS, Block, Element, read_page, shorten_branches
 
 TEXT, LINK, GROUP = "#text", "#link", "#group"
 MAX_PERIOD = 4
@@ -111,6 +111,7 @@ def page_expression(html: str | None) -> Node:
     """The expression that matches one page, with its repetitions folded."""
     page = read_page(html or "")
     mark_furniture(page)
+    shorten_branches(page)
     root = _expression(page)
     nodes = root.walk()
     for node in nodes:

@@ -94,6 +94,28 @@ def test_the_article_of_each_layout(layout):
     assert tuple(main_text(page_expression(page), wrapper) for page in pages) == expected
 
 
+@pytest.mark.parametrize("depth", [50, 1210])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_of_each_layout_under_many_unclosed_boxes(layout, depth):
+    pages, expected = zip(*(made_page(layout, seed) for seed in range(1, 13)))
+    pages = ["<div>" * depth + page for page in pages]
+    wrapper = wrapper_of(*pages)
+    assert tuple(main_text(page_expression(page), wrapper) for page in pages) == expected
+
+
+@pytest.mark.parametrize("box", ["form", "section class=content-sidebar-wrap"])
+def test_a_story_and_its_furniture_are_told_apart_half_way_down_a_deep_page(box):
+    down, up = "<div>" * 500, "</div>" * 500
+    story = f"<header><h1>Title</h1></header><nav>no</nav>{down}{prose(1, 40)}{up}"
+    page = f"<p>no</p>{down}<{box}><p>no</p><article>{story}</article><aside>no</aside>"
+    assert main_text(page_expression(page)) == f"Title\n{prose(1, 40)}"
+
+
+@pytest.mark.parametrize("length", [45, 70, 3000])
+def test_a_deep_run_of_unclosed_boxes_is_one_story(length):
+    assert main_text(page_expression("<div>x" * length)) == "\n".join("x" * length)
+
+
 def test_only_the_wrapper_knows_the_template_text():
     page, expected = made_page("meaningless names", 1)
     assert main_text(page_expression(page)) == expected.replace("\n", "\nTell a friend.\n", 1)
