@@ -3,6 +3,9 @@
 The terms of a text are its lower-cased words and their stems: their first three to seven letters,
 of which the fit picks those that carry the meaning. A term that occurs c times among n words has
 the value √(c / n), so that neither a long text nor a repeated line inflates a score.
+
+A long text is also scored in overlapping windows that cover all of it, and its worst score counts.
+Clean text around a toxic passage therefore cannot dilute it beyond the length of a window.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,9 @@ from basketline.llm.simhash import shingle_hashes
 from basketline.operators.skew import first_per_group
 
 STEM_LETTERS = range(3, 8)
+# In much shorter windows a single harmless word that begins like an insult raises an alarm.
+WINDOW_WORDS = 200
+WINDOW_STEP = 50
 MIN_TERM_DOCUMENTS = 2
 MIN_TERM_SIGNIFICANCE = 3.0
 LASSO = 0.01
@@ -32,8 +39,40 @@ _OTHER_PUNCTUATION = r"[^\p{L}\p{M}\p{N}\x00-\x7f]"
 _VERDICT = "severity double, toxic_probability double, grade int, toxic boolean"
 
 
-def term_values(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
-    """A row per text and a column for each of ``terms``, or for every term that occurs."""
+class _Occurrences(NamedTuple):
+    """The rising ``places`` of terms among the words of all texts, which ``offsets`` divide."""
+
+    terms: pa.Array
+    columns: np.ndarray
+    places: np.ndarray
+    offsets: np.ndarray
+
+    def in_spans(self, starts: np.ndarray, lengths: np.ndarray) -> SparseRows:
+        """A row of term values for each span of words."""
+        first, last = np.searchsorted(self.places, [starts, starts + lengths])
+        spans = np.repeat(np.arange(len(starts)), last - first)
+        cells = spans * len(self.terms) + self.columns[columnar.ranges(first, last - first)]
+        cells, counts = np.unique(cells, return_counts=True)
+        rows, columns = np.divmod(cells, max(len(self.terms), 1))
+        values = np.sqrt(counts / lengths[rows])
+        return SparseRows((len(starts), len(self.terms)), rows, columns, values)
+
+    def in_texts(self) -> SparseRows:
+        return self.in_spans(self.offsets[:-1], np.diff(self.offsets))
+
+    def worst_scores(self, weights: np.ndarray) -> np.ndarray:
+        """Each text's highest score, as a whole or in a window. Its last window ends with it."""
+        scores = self.in_texts().times(weights)
+        excess = np.diff(self.offsets) - WINDOW_WORDS
+        n_windows = np.where(excess > 0, -(-excess // WINDOW_STEP) + 1, 0)
+        texts = np.repeat(np.arange(len(excess)), n_windows)
+        starts = np.minimum(columnar.ranges(0, n_windows) * WINDOW_STEP, excess[texts])
+        windows = self.in_spans(self.offsets[texts] + starts, np.full(len(texts), WINDOW_WORDS))
+        np.maximum.at(scores, texts, windows.times(weights))
+        return scores
+
+
+def _occurrences(texts: pa.Array, terms: pa.Array | None) -> _Occurrences:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
     words, offsets = columnar.split_words(plain)
     coded = words.dictionary_encode()
@@ -47,12 +86,15 @@ def term_values(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseR
     by_word = np.where(is_long_enough, by_word.reshape(is_long_enough.shape), -1)
     sequence = coded.indices.to_numpy()
     with_terms = np.flatnonzero((by_word >= 0).any(axis=0)[sequence])
-    columns = by_word[:, sequence[with_terms]]
-    cells = (columnar.owners(offsets)[with_terms] * len(terms) + columns)[columns >= 0]
-    cells, counts = np.unique(cells, return_counts=True)
-    rows, columns = np.divmod(cells, max(len(terms), 1))
-    values = np.sqrt(counts / np.diff(offsets)[rows])
-    return SparseRows((len(texts), len(terms)), rows, columns, values), terms
+    columns = by_word.T[sequence[with_terms]]
+    is_term = columns >= 0
+    return _Occurrences(terms, columns[is_term], with_terms.repeat(is_term.sum(axis=1)), offsets)
+
+
+def term_values(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
+    """A row per text and a column for each of ``terms``, or for every term that occurs."""
+    found = _occurrences(texts, terms)
+    return found.in_texts(), found.terms
 
 
 @dataclass(frozen=True)
@@ -72,7 +114,7 @@ class ToxicityModel:
         weights, grades = np.array(list(self.weights.values())), np.array(self.grades, np.int32)
         scores = np.zeros(len(texts))
         for rows in columnar.slices(texts):
-            scores[rows] = term_values(texts[rows], terms)[0].times(weights)
+            scores[rows] = _occurrences(texts[rows], terms).worst_scores(weights)
         above = exceedance(scores, np.array(self.thresholds))
         chances = -np.diff(above, axis=1, prepend=1.0, append=0.0)
         toxic_probability = chances[:, grades > 0].sum(axis=1)
@@ -86,7 +128,7 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
-    """``docs`` with the model's verdict on each whole ``text``. Nothing is shuffled.
+    """``docs`` with the model's verdict on each ``text`` at its worst. Nothing is shuffled.
 
     ``severity`` is the expected grade and ``grade`` the median one. ``toxic_probability`` is that
     of a grade above 0, and ``toxic`` says whether it exceeds ``cutoff``. A text with no weighted

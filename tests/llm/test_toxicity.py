@@ -97,6 +97,16 @@ def test_odd_rows_are_clean_and_keep_their_columns(spark):
     assert rows_of(scored.where("doc_id = 0"), "severity", "verdict") == [(lowest, "own")]
 
 
+@pytest.mark.parametrize("place", [0, 175, 9_999, 20_003])
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(place):
+    model = ToxicityModel({"vexlo*": 30.0}, [3.0], [0, 1])
+    clean, passage = ["fine"] * 20_003, ["vexlout", *["fine"] * 97, "vexlout", "vexlout"]
+    scattered = (["vexlout"] + clean[:999]) * 20
+    texts = [scattered, clean[:place] + passage + clean[place:], [], clean, passage]
+    judged = model.judge(pa.array([" ".join(words) for words in texts]), 0.5)
+    assert judged.field("toxic").to_pylist() == [False, True, False, False, True]
+
+
 def test_without_two_grades_the_fit_warns(spark):
     with pytest.warns(UserWarning, match="no two grades"):
         model = fit_toxicity(documents(spark, []), small_frame(spark, [], LABELS))
