@@ -13,11 +13,12 @@ change over the decades, and the work grows only in proportion to the length.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.functions.dates import month_start
 from basketline.models.vectors import pack, per_series
+from basketline.operators.skew import fanned_out
 from basketline.schemas import SERIES
 
 SPAN_LEVELS = 144
@@ -33,6 +34,7 @@ FIT_TOLERANCE = 0.05
 START_VARIANCES = (1.0, 0.01, 0.02, 0.02, 0.3)
 # Deviations below this, in logs, are rounding.
 MIN_SCALE = 1e-6
+_SMOOTH, _SUDDEN = ("trend", "season"), ("spike", "shift")
 
 
 def _covariances(time: np.ndarray, seasons: np.ndarray, method: str) -> np.ndarray:
@@ -153,37 +155,8 @@ def _with_yearly_shifts(found: list[int], months: np.ndarray) -> list[int]:
     return sorted({*found, *(shift for each in yearly for shift in each.tolist())})
 
 
-def _method(months: np.ndarray) -> str:
-    """How much of a season the observed months can show. It needs some month seen twice."""
-    if len(months) >= FREE_SEASON_LEVELS:
-        return "moving_season"
-    return "shrunken_season" if len(np.unique(months % 12)) < len(months) else "trend_only"
-
-
-def _decompose(months: np.ndarray, levels: np.ndarray) -> tuple:
-    """The components of ``_decompose_span`` for a whole series, its method, and its convergence.
-
-    Where spans overlap, each counts by its distance from its own end, and the one that counts
-    most says where the outliers are.
-    """
-    size, method = min(len(months), SPAN_LEVELS), _method(months)
-    n_spans = -(-(len(months) - size) // (SPAN_LEVELS - SPAN_OVERLAP)) + 1
-    taper = np.minimum(np.arange(size), np.arange(size)[::-1]) + 1.0
-    blended, outliers = np.zeros((2, 2, len(months)))
-    total, greatest, converged = np.zeros(len(months)), np.zeros(len(months)), True
-    for first in np.linspace(0, len(months) - size, n_spans).round().astype(int):
-        span = slice(first, first + size)
-        components, settled = _decompose_span(months[span], levels[span], method)
-        blended[:, span] += taper * components[:2]
-        outliers[:, span] = np.where(taper > greatest[span], components[2:], outliers[:, span])
-        total[span] += taper
-        greatest[span] = np.maximum(greatest[span], taper)
-        converged &= settled
-    return *(blended / total), *outliers, method, converged
-
-
-def _decompose_span(months: np.ndarray, levels: np.ndarray, method: str) -> tuple[np.ndarray, bool]:
-    """In logs: the trend, the season, and the spike and shift that start at each observation."""
+def _decompose_span(months: np.ndarray, levels: np.ndarray, method: str) -> tuple:
+    """In logs, each observation's trend, season, spike and shift; and whether the fit settled."""
     size = len(months)
     logs = np.log(levels)
     time = (months - months[0] + 1).astype(float)
@@ -217,7 +190,49 @@ def _decompose_span(months: np.ndarray, levels: np.ndarray, method: str) -> tupl
     on_line, on_seasons = np.split(effects, [line.shape[1]])
     spikes, shifts = np.split(sizes, 2)
     trend = line @ on_line + level + slope + np.cumsum(shifts)
-    return np.array([trend, seasons @ on_seasons + drift + wave, spikes, shifts]), converged
+    return trend, seasons @ on_seasons + drift + wave, spikes, shifts, converged
+
+
+def _spans(levels: DataFrame) -> DataFrame:
+    """Each series in evenly spaced spans, with the number of its levels ``before`` each.
+
+    ``method`` says how much of a season the series can show. That needs some month seen twice.
+    """
+    size = F.size("month_no")
+    calendar_months = F.array_distinct(F.transform("month_no", lambda month: month % 12))
+    method = (
+        F.when(size >= FREE_SEASON_LEVELS, "moving_season")
+        .when(F.size(calendar_months) < size, "shrunken_season")
+        .otherwise("trend_only")
+    )
+    excess = F.greatest(size - SPAN_LEVELS, F.lit(0))
+    steps = F.ceil(excess / (SPAN_LEVELS - SPAN_OVERLAP))
+    stride = excess / F.greatest(steps, F.lit(1))
+    starts = F.transform(F.sequence(F.lit(0), steps), lambda at: F.rint(at * stride).cast("int"))
+    cut = {name: F.slice(name, F.col("before") + 1, SPAN_LEVELS) for name in ("month_no", "value")}
+    return (
+        pack(levels, SERIES, *cut)
+        .select("*", method.alias("method"), F.explode(starts).alias("before"))
+        .withColumns(cut)
+    )
+
+
+def _blended(points: DataFrame) -> DataFrame:
+    """One row per level, from its components at the ``place`` it has in each span.
+
+    Where spans overlap, each counts by its distance from its own end, and the one that counts
+    most says where the outliers are.
+    """
+    weight = F.least(F.col("place") + 1, F.col("span_size") - F.col("place"))
+    precedence = F.struct(weight, -F.col("before"))
+    level = (F.col("before") + F.col("place")).alias("level_no")
+    blended = points.groupBy(*SERIES, "method", level, "month_no", "value").agg(
+        *((F.sum(weight * points[name]) / F.sum(weight)).alias(name) for name in _SMOOTH),
+        *(F.max_by(name, precedence).alias(name) for name in _SUDDEN),
+        F.bool_and("converged").alias("converged"),
+    )
+    whole_series = Window.partitionBy(*SERIES)
+    return blended.withColumn("converged", F.bool_and("converged").over(whole_series))
 
 
 def model_based_seasonal_adjust(levels: DataFrame) -> DataFrame:
@@ -229,15 +244,20 @@ def model_based_seasonal_adjust(levels: DataFrame) -> DataFrame:
     ``moving_season``, with a ``shrunken_season`` if it is short, or ``trend_only`` if it has seen
     no calendar month twice. ``converged`` says whether all its fits settled.
     """
-    components = ("trend", "season", "spike", "shift")
+    components = _SMOOTH + _SUDDEN
     arrays = ", ".join(f"{name} array<double>" for name in components)
-    decompose = per_series(_decompose, f"{arrays}, method string, converged boolean")
-    points = F.inline(F.arrays_zip("month_no", "value", *components))
+    decompose = per_series(_decompose_span, f"{arrays}, converged boolean")
+    point = F.posexplode(F.arrays_zip("month_no", "value", *components)).alias("place", "point")
+    span = [*SERIES, "method", "before"]
+    points = (
+        fanned_out(_spans(levels), *SERIES, "before")
+        .withColumn("fitted", decompose("month_no", F.col("value").cast("array<double>"), "method"))
+        .select(*span, "month_no", "value", "fitted.*")
+        .select(*span, "converged", F.size("month_no").alias("span_size"), point)
+        .select(*span, "converged", "span_size", "place", "point.*")
+    )
     return (
-        pack(levels, SERIES, "month_no", "value")
-        .withColumn("fitted", decompose("month_no", F.col("value").cast("array<double>")))
-        .select(*SERIES, "month_no", "value", "fitted.*")
-        .select(*SERIES, "method", "converged", points)
+        _blended(points)
         .withColumn("date", month_start(F.col("month_no")))
         .selectExpr(
             *SERIES,

@@ -354,6 +354,21 @@ def test_the_structural_model_finds_the_season_of_short_and_long_series(spark, l
     assert np.abs(np.log(result.sort_values("date").seasonal_factor) - season).mean() < 0.001
 
 
+def test_a_long_series_is_cut_into_rows_of_spans_whose_fits_are_blended(spark):
+    logs = np.cumsum(np.random.default_rng(3).normal(0.002, 0.003, 245))
+    levels = current_levels(ledger_of(spark, a=100 * np.exp(logs)))
+    spans = structural._spans(levels).orderBy("before").collect()
+    assert [(span.before, len(span.value)) for span in spans] == [(0, 144), (50, 144), (101, 144)]
+    trends, weights = np.zeros((2, 3, 245))
+    for at, span in enumerate(spans):
+        observed = np.array(span.month_no), np.array(span.value, float)
+        covered = slice(span.before, span.before + 144)
+        trends[at, covered] = structural._decompose_span(*observed, span.method)[0]
+        weights[at, covered] = [*range(1, 73), *range(72, 0, -1)]
+    result = to_pandas(structural.model_based_seasonal_adjust(levels)).sort_values("date")
+    assert np.log(result.trend).tolist() == pytest.approx(np.average(trends, 0, weights))
+
+
 def test_models_are_fitted_on_few_labels_and_say_when_they_cannot_be(spark, caplog):
     rows, x = small_frame(spark, [(0.0,), (1.0,), (2.0,), (3.5,)], "x double"), F.col("x")
     for fit, label in ((linear.fit_probability, x > 1), (linear.fit_robustly, x * x)):
