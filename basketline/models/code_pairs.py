@@ -7,15 +7,19 @@ that are both in the catalog the answer is known, and a classifier learns from t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.models.linear import fit_probability
-from basketline.models.neighbours import BLOCK_SIZE, nearest_neighbours
-from basketline.models.vectors import CHANGE_CLIP, centred, pack
+from basketline.models.neighbours import BLOCK_SIZE, nearest_neighbours, part_count
+from basketline.models.vectors import CHANGE_CLIP, centred, dense, pack
 from basketline.operators import cells
 from basketline.operators.calendar import monthly_changes, only_levels
-from basketline.operators.skew import fanned_out, first_per_group, lookup
+from basketline.operators.skew import fanned_out, first_per_group, lookup, near_batch
 from basketline.schemas import CODE, LONG_SOURCE, SERIES, SOURCES
 from basketline.session import checkpoint, checkpoint_counted
 from basketline.sources.landing import Landing
@@ -26,6 +30,9 @@ MIN_PROBABILITY = 0.5
 RARE_MARK_CODES = 3
 # Monthly changes closer than this many percentage points differ only by rounding.
 ROUNDING_NOISE = 0.02
+PAIRS_PER_TILE = 250_000
+_PAIRS_AT_ONCE = 1024
+_ITEMS = [f"{source}_item" for source in SOURCES]
 
 
 def _grams(codes: DataFrame) -> DataFrame:
@@ -80,7 +87,7 @@ def _shared_marks(codes: DataFrame) -> DataFrame:
 
     The more codes there are, the longer a run must be to be rare, so all lengths are tried. Marks
     of a ``kind`` that the very same items have make one ``circle``. Its size in each source is in
-    the column of that source's name.
+    the column of that source's name, and the greater of both in ``size``.
     """
     rounded = f"transform(changes, change -> int(round(change / {2 * ROUNDING_NOISE})))"
     runs = ", ".join(
@@ -97,7 +104,7 @@ def _shared_marks(codes: DataFrame) -> DataFrame:
     circles = marked.groupBy("kind", "mark").agg(F.expr("bit_xor(xxhash64(item)) circle"), *sizes)
     shared = checkpoint(circles.where(F.least(*SOURCES) > 0))
     members = lookup(marked, shared, ["kind", "mark"], spread_by=["item"])
-    return members.drop("mark").distinct()
+    return members.drop("mark").withColumn("size", F.greatest(*SOURCES))
 
 
 def _sharing_rare_marks(codes: DataFrame, block_size: int) -> DataFrame:
@@ -106,12 +113,17 @@ def _sharing_rare_marks(codes: DataFrame, block_size: int) -> DataFrame:
     That holds however common the rarest mark is, and for all that tie with it. A large circle is
     cut into blocks of about ``block_size``, so that many tasks make its pairs.
     """
-    members = checkpoint(_shared_marks(codes))
-    size = F.greatest(*SOURCES)
-    smallest = F.min(size).over(Window.partitionBy("item", "kind"))
-    seekers = members.withColumn("smallest", smallest).where(
-        size <= F.greatest("smallest", F.lit(RARE_MARK_CODES))
+    marks = checkpoint(_shared_marks(codes))
+    is_rare = F.col("size") <= RARE_MARK_CODES
+    rare, common = checkpoint(marks.where(is_rare).distinct()), marks.where(~is_rare)
+    # Most marks are common and nobody's rarest. They are dropped before they are shuffled again.
+    smallest, counts = checkpoint_counted(
+        marks.groupBy("item", "kind").agg(F.min("size").alias("size")).where(~is_rare)
     )
+    nearby = near_batch(common, smallest, smallest.columns, counts["rows"])
+    rarest, counts = checkpoint_counted(nearby.join(smallest, smallest.columns).distinct())
+    reached = near_batch(common, rarest, ["kind", "circle"], counts["rows"])
+    seekers, members = rare.unionByName(rarest), rare.unionByName(checkpoint(reached.distinct()))
 
     def sought(own: str, other: str) -> DataFrame:
         blocks, key = F.ceil(F.col(other) / block_size), ["kind", "circle", "block"]
@@ -125,13 +137,16 @@ def _sharing_rare_marks(codes: DataFrame, block_size: int) -> DataFrame:
             fanned_out(side.select(*key, F.col("item").alias(f"{source}_item")), *key)
             for side, source in ((copies, own), (salted, other))
         )
-        return first.join(second, key).select(*(f"{source}_item" for source in SOURCES))
+        return first.join(second, key).select(*_ITEMS)
 
     return sought(*SOURCES).union(sought(*reversed(SOURCES)))
 
 
 def candidate_pairs(codes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Candidate pairs, with the row of ``describe_codes`` for each as ``bls`` and ``imf``."""
+    """Candidate pairs, with the row of ``describe_codes`` for each as ``bls`` and ``imf``.
+
+    The rows come without their moves, which are too large to copy for every pair.
+    """
     by_moves = codes.select(F.lit("moves"), "item", "source", "months", centred("changes"))
     by_spelling = codes.select(F.lit("spelling"), "item", "source", "grams", "rarity")
     vectors = by_moves.union(by_spelling).toDF("space", "item", "kind", "axes", "weights")
@@ -141,34 +156,67 @@ def candidate_pairs(codes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     ends = F.when(from_long, F.array("item", "partner")).otherwise(F.array("partner", "item"))
     pairs = near.select(*(ends[at].alias(f"{name}_item") for at, name in enumerate(SOURCES)))
     pairs = checkpoint(pairs.union(_sharing_rare_marks(codes, block_size)).distinct())
-    ids = pairs.columns
-    for source in SOURCES:
-        side = codes.select(F.col("item").alias(f"{source}_item"), F.struct("*").alias(source))
-        pairs = lookup(pairs, side, [f"{source}_item"], spread_by=ids)
+    described = codes.drop("months", "changes")
+    for source, item in zip(SOURCES, _ITEMS):
+        side = described.select(F.col("item").alias(item), F.struct("*").alias(source))
+        pairs = lookup(pairs, side, [item], spread_by=_ITEMS)
     return pairs
 
 
-def _compared(pairs: DataFrame) -> DataFrame:
-    """Per pair: the shared months, the median distance of its moves in them, the shared grams."""
-    distances = (
-        "array_sort(array_compact(map_values(map_zip_with("
-        "map_from_arrays(bls.months, bls.changes), map_from_arrays(imf.months, imf.changes),"
-        " (month, first, second) -> abs(first - second)))))"
+def _distances(pairs: pd.DataFrame, codes: pd.DataFrame) -> pd.DataFrame:
+    """``pairs`` with their ``shared_months``, and the upper median of their distances in those."""
+    _, moves = dense(codes["months"], codes["changes"], missing=np.nan)
+    moves = moves if moves.size else np.full((len(codes), 1), np.nan)
+    first, second = (pd.Index(codes["item"]).get_indexer(pairs[item]) for item in _ITEMS)
+    shared, median = np.empty(len(pairs), np.int32), np.empty(len(pairs))
+    for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+        some = slice(start, start + _PAIRS_AT_ONCE)
+        distances = np.sort(np.abs(moves[first[some]] - moves[second[some]]))
+        shared[some] = np.isfinite(distances).sum(axis=1)
+        median[some] = distances[np.arange(len(distances)), shared[some] // 2]
+    kept = pairs.drop(columns=["tile", *_ITEMS])
+    return kept.assign(shared_months=shared, median_distance=median)
+
+
+def _with_distances(pairs: DataFrame, codes: DataFrame) -> DataFrame:
+    """``_distances`` in place of each pair's items.
+
+    Pairs are dealt into tiles by both their codes. A code's moves travel once to each tile that
+    needs them, however many of its pairs are there.
+    """
+    pairs, counts = checkpoint_counted(pairs)
+    tiles = max(counts["rows"] / PAIRS_PER_TILE, pairs.sparkSession.sparkContext.defaultParallelism)
+    side = math.ceil(max(math.sqrt(tiles), part_count(codes, "months") / 2))
+    row, column = (F.pmod(F.xxhash64(item), F.lit(side)) for item in _ITEMS)
+    tile = (row * side + column).alias("tile")
+    needed = pairs.select(tile, F.explode(F.array(*_ITEMS)).alias("item")).distinct()
+    moves = needed.join(codes.select("item", "months", "changes"), "item")
+    first, second = (
+        rows.repartition(2 * side**2, "tile").groupBy("tile")
+        for rows in (pairs.select("*", tile), moves)
+    )
+    kept = pairs.drop(*_ITEMS).schema.toDDL()
+    return first.cogroup(second).applyInPandas(
+        _distances, f"{kept}, shared_months int, median_distance double"
     )
+
+
+def _compared(pairs: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per pair: the shared months, the median distance of its moves in them, the shared grams."""
     shared_rarity = (
         "aggregate(zip_with(bls.grams, bls.rarity,"
         " (gram, rarity) -> if(array_contains(imf.grams, gram), rarity, 0D)),"
         " 0D, (total, rarity) -> total + rarity)"
     )
-    return pairs.withColumn("distances", F.expr(distances)).selectExpr(
+    spelled = pairs.selectExpr(
+        *_ITEMS,
         "bls.source_series_id AS bls_series_id",
         "imf.source_series_id AS imf_series_id",
         "bls.known_as = imf.known_as AS is_pair",
         "bls.known_as IS NULL AND imf.known_as IS NULL AS unmapped",
-        "size(distances) AS shared_months",
-        "get(distances, int(size(distances) / 2)) AS median_distance",
-        f"{shared_rarity} AS shared_rarity",
+        f"if(arrays_overlap(bls.grams, imf.grams), {shared_rarity}, 0D) AS shared_rarity",
     )
+    return _with_distances(spelled, codes)
 
 
 def _likely_category(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -215,7 +263,8 @@ def suggest_code_pairs(landing: Landing, catalog: DataFrame) -> DataFrame:
     months of data is judged by its spelling alone. One that differs from a catalog code only in
     case is not proposed.
     """
-    compared = checkpoint(_compared(candidate_pairs(checkpoint(describe_codes(landing, catalog)))))
+    codes = checkpoint(describe_codes(landing, catalog))
+    compared = checkpoint(_compared(candidate_pairs(codes), codes))
     closeness = F.log(F.coalesce("median_distance", F.lit(CHANGE_CLIP)) + ROUNDING_NOISE)
     features = [closeness, F.log1p("shared_months"), F.sqrt("shared_rarity")]
     probability = fit_probability(compared.where("shared_months > 0"), F.col("is_pair"), features)

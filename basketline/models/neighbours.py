@@ -8,11 +8,15 @@ million identical series make many ordinary blocks instead of one huge bucket.
 How many orderings it takes depends on the number of vectors and on how they cluster. The search
 therefore measures itself on a few probes, whose true neighbours one scan finds, and doubles the
 orderings until the probes are served well enough.
+
+Orderings are slow to find neighbours that are only faintly alike. Sparse vectors therefore also
+meet all that share a rare axis with them. Where the orderings still needed would cost more than
+the exact answer, that is computed instead, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
-import logging
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,17 +26,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.models.vectors import dense, movement_profiles, per_series
-from basketline.operators.skew import fanned_out, in_sequence, top_per_group
+from basketline.operators.skew import fanned_out, in_sequence, near_batch, top_per_group
 from basketline.session import checkpoint, checkpoint_counted
 
-logger = logging.getLogger(__name__)
-
 NEIGHBOURS = 5
 BLOCK_SIZE = 2048
 PROBES = 256
 # The search ends when this share of the probes' neighbours is within SLACK of the true ones.
 TARGET_SHARE = 0.97
 SLACK = 0.05
+# A tile is two parts. A part has at most so many blocks, and beyond one block so many matrix cells.
+PART_BLOCKS = 16
+PART_CELLS = 2**22
+_SEEKERS_AT_ONCE = 128
 _IDENTITY = ["space", "item"]
 _PAIRS = "space string, item string, partner string, similarity double"
 
@@ -54,12 +60,16 @@ def _signatures(orderings: range, axes: np.ndarray, weights: np.ndarray) -> tupl
 
 def _best_partners(count: int, seekers: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
     """Each seeker's best ``count`` partners among ``others``."""
-    both = pd.concat([seekers, others])
+    both = seekers if seekers is others else pd.concat([seekers, others])
     _, vectors = dense(both["axes"], both["weights"])
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    first, second = slice(len(seekers)), slice(len(seekers), None)
-    similarity = vectors[first] @ vectors[second].T
+    first, second = slice(len(seekers)), slice(-len(others), None)
     kinds, spaces = pd.factorize(both["kind"])[0], pd.factorize(both["space"])[0]
+    # An axis adds to no similarity unless both sides have it, and more than one kind.
+    is_set = vectors != 0
+    is_shared = (is_set & (kinds[:, None] != kinds[is_set.argmax(axis=0)])).any(axis=0)
+    is_shared &= is_set[first].any(axis=0) & is_set[second].any(axis=0)
+    vectors = vectors.compress(is_shared, axis=1) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    similarity = vectors[first] @ vectors[second].copy().T
     is_barred = (kinds[first, None] == kinds[second]) | (spaces[first, None] != spaces[second])
     similarity[is_barred] = -np.inf
     kept = min(count, len(others))
@@ -70,6 +80,30 @@ def _best_partners(count: int, seekers: pd.DataFrame, others: pd.DataFrame) -> p
     return pairs[np.isfinite(pairs["similarity"])]
 
 
+def _best_across(count: int, tile: pd.DataFrame) -> pd.DataFrame:
+    """Each row's best ``count`` partners in the tile's other ``part``, or in its only one."""
+    _, vectors = dense(tile["axes"], tile["weights"])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    # Single precision picks the partners in half the time; their similarity is then taken in full.
+    rough, kinds = vectors.astype(np.float32), pd.factorize(tile["kind"])[0].astype(np.int32)
+    parts, found = list(tile.groupby("part").indices.values()), []
+    for seekers, others in zip(parts, reversed(parts)):
+        targets, their_kinds = rough[others].T, kinds[others]
+        has_barred = np.isin(kinds[seekers], their_kinds).any()
+        for own in np.array_split(seekers, math.ceil(len(seekers) / _SEEKERS_AT_ONCE)):
+            scores = rough[own] @ targets
+            if has_barred:
+                scores[kinds[own, None] == their_kinds] = -np.inf
+            for _ in range(count):
+                top = np.arange(len(own)), scores.argmax(axis=1)
+                is_found, scores[top] = np.isfinite(scores[top]), -np.inf
+                seeker, partner = own[is_found], others[top[1][is_found]]
+                found.append((seeker, partner, (vectors[seeker] * vectors[partner]).sum(axis=1)))
+    seeker, partner, similarity = map(np.concatenate, zip(*found))
+    partners = tile["item"].to_numpy()[partner]
+    return tile[_IDENTITY].iloc[seeker].assign(partner=partners, similarity=similarity)
+
+
 def _best(pairs: DataFrame, count: int) -> DataFrame:
     """Each item's best ``count`` distinct partners, with their ``position``."""
     similarity = F.least(F.max("similarity"), F.lit(1.0)).alias("similarity")
@@ -90,13 +124,66 @@ def _search_blocks(vectors: DataFrame, count: int, block_size: int, orderings: r
     block_count = F.ceil(F.col("group_size") / block_size)
     block = F.floor((F.col("position") - 1) * block_count / F.col("group_size"))
     blocks = F.collect_list(block * len(orderings) + F.col("ordering")).alias("blocks")
-    members = vectors.join(ranked.groupBy(*_IDENTITY).agg(blocks), _IDENTITY).select(
+    return _search_within(vectors, ranked.groupBy(*_IDENTITY).agg(blocks), count)
+
+
+def _search_within(vectors: DataFrame, placed: DataFrame, count: int) -> DataFrame:
+    """Each item's best partners in each of the ``blocks`` that ``placed`` lists for it."""
+    members = vectors.join(placed, _IDENTITY).select(
         *vectors.columns, F.explode("blocks").alias("block")
     )
     by_block = fanned_out(members, "space", "block").groupBy("space", "block")
     return by_block.applyInPandas(lambda rows: _best_partners(count, rows, rows), _PAIRS)
 
 
+def _search_rare_axes(vectors: DataFrame, count: int, block_size: int) -> DataFrame:
+    """Each item's best partners among all that share an axis with it which few vectors have.
+
+    A hash deals the axes into blocks, which get a quarter of ``block_size`` to leave it room.
+    """
+    size, key = math.ceil(block_size / 4), ["space", "axis"]
+    entries = vectors.select(*_IDENTITY, "kind", F.explode("axes").alias("axis"))
+    is_shared = F.min(F.xxhash64("kind")) < F.max(F.xxhash64("kind"))
+    axes = entries.groupBy(*key).agg(F.count("*").alias("holders"), is_shared.alias("is_shared"))
+    rare, counts = checkpoint_counted(
+        axes.where(F.col("is_shared") & (F.col("holders") <= size)).drop("is_shared"),
+        holders=F.zeroifnull(F.sum("holders")),
+    )
+    blocks = F.collect_set(F.pmod(F.xxhash64("axis"), F.lit(counts["holders"] // size + 1)))
+    held = near_batch(entries, rare, key, counts["rows"]).join(rare, key)
+    return _search_within(vectors, held.groupBy(*_IDENTITY).agg(blocks.alias("blocks")), count)
+
+
+def part_count(vectors: DataFrame, axes: str, block_size: int = BLOCK_SIZE) -> int:
+    """Into how many parts sparse vectors must be cut for a task to hold two of them as a matrix."""
+    width = vectors.select(F.explode(axes)).distinct().count()
+    size = min(max(PART_CELLS // max(width, 1), block_size), PART_BLOCKS * block_size)
+    return math.ceil(vectors.count() / size)
+
+
+def _search_tiles(vectors: DataFrame, count: int, parts: int) -> DataFrame:
+    """Each item's best partners in every part of its space, and so among them its true ones.
+
+    The arithmetic grows with the square of the items, but a vector travels only once per part.
+    Parts follow the kinds, and two that hold nothing but the same kind never meet.
+    """
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    parts = max(parts, math.ceil(2 * math.sqrt(cores)))
+    # Range bounds come from a sample. The checkpoint makes all readers see the same parts.
+    ranged = vectors.repartitionByRange(parts, "space", "kind", "item")
+    parted = checkpoint(ranged.withColumn("part", F.spark_partition_id()))
+    only_kind = F.when(F.min("kind") == F.max("kind"), F.min("kind")).alias("only_kind")
+    own = checkpoint(parted.groupBy("space", "part").agg(only_kind))
+    meetings, counts = checkpoint_counted(
+        own.join(own.toDF("space", "other_part", "other_kind"), "space")
+        .where("coalesce(only_kind != other_kind, true)")
+        .select("space", "part", F.sort_array(F.array("part", "other_part")).alias("tile"))
+    )
+    members = parted.join(F.broadcast(meetings), ["space", "part"])
+    tiles = members.repartition(counts["rows"] + 1, "space", "tile").groupBy("space", "tile")
+    return tiles.applyInPandas(lambda tile: _best_across(count, tile), _PAIRS)
+
+
 def _true_neighbours(vectors: DataFrame, count: int, block_size: int) -> DataFrame:
     """The exact result for ``PROBES`` items that a hash picks."""
     probes = vectors.orderBy(F.xxhash64(*_IDENTITY)).limit(PROBES).toArrow().to_pandas()
@@ -121,25 +208,34 @@ def nearest_neighbours(
 
     Vectors are sparse and not zero: ``axes`` lists integer dimensions and ``weights`` their values.
     The result has ``space``, ``item``, ``partner``, the exact ``similarity`` and a ``position``.
-    A warning is logged if ``target_share`` is missed after several times the work of all pairs.
+    A space is searched until ``target_share`` of its probes' neighbours are close, or exactly.
     """
-    vectors, counts = checkpoint_counted(vectors)
+    vectors = checkpoint(vectors)
     truth = _true_neighbours(vectors, count, block_size)
     is_served = F.coalesce(F.col("similarity") >= F.col("truth") - SLACK, F.lit(False))
-    best, orderings = None, range(1)
-    while True:
-        pairs = _search_blocks(vectors, count, block_size, orderings)
-        if best is not None:
-            pairs = pairs.union(best.drop("position"))
-        best = checkpoint(_best(pairs, count))
+
+    def unserved() -> dict[str, float]:
         compared = truth.join(best, [*_IDENTITY, "position"], "left")
-        share = compared.agg(F.avg(is_served.cast("int"))).first()[0]
-        if share is None or share >= target_share:
-            return best
-        if orderings.stop * block_size > 8 * counts["rows"]:
-            logger.warning("Only %.0f%% of the neighbours are close to the true ones", 100 * share)
-            return best
-        orderings = range(orderings.stop, max(2 * orderings.stop, 4))
+        shares = compared.groupBy("space").agg(F.avg(is_served.cast("int"))).collect()
+        return {space: share for space, share in shares if share < target_share}
+
+    best = checkpoint(_best(_search_blocks(vectors, count, block_size, range(1)), count))
+    probed = {row.space for row in truth.select("space").collect()}
+    orderings, has_tried_axes = range(1), False
+    while shares := unserved():
+        rest = vectors.where(~F.col("space").isin(list(probed - set(shares))))
+        if has_tried_axes:
+            parts = part_count(rest, "axes", block_size)
+            # A part costs about two orderings, and later orderings serve no more than earlier ones.
+            if (1 - min(shares.values())) ** (2 * parts / orderings.stop) > 1 - target_share:
+                pairs = _search_tiles(rest, count, parts)
+                return checkpoint(_best(pairs.union(best.drop("position")), count))
+            orderings = range(orderings.stop, max(2 * orderings.stop, 4))
+            pairs = _search_blocks(rest, count, block_size, orderings)
+        else:
+            pairs, has_tried_axes = _search_rare_axes(rest, count, block_size), True
+        best = checkpoint(_best(pairs.union(best.drop("position")), count))
+    return best
 
 
 def similar_series(levels: DataFrame, **search: int) -> DataFrame:

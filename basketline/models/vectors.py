@@ -44,11 +44,11 @@ def per_series(kernel: Callable[..., tuple], returns: str) -> Callable[..., Colu
     return F.pandas_udf(apply, returns).asNondeterministic()
 
 
-def dense(indices: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> tuple:
+def dense(indices: Sequence[np.ndarray], values: Sequence[np.ndarray], missing: float = 0) -> tuple:
     """The sorted distinct ``indices``, and the sparse vectors as matrix rows over them."""
     axis, columns = np.unique(np.concatenate(list(indices)), return_inverse=True)
     rows = np.repeat(np.arange(len(indices)), [len(each) for each in indices])
-    matrix = np.zeros((len(indices), len(axis)))
+    matrix = np.full((len(indices), len(axis)), missing, float)
     matrix[rows, columns] = np.concatenate(list(values))
     return axis, matrix
 

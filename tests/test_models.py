@@ -38,6 +38,8 @@ from tests.support import ledger_of, month, rows_of, run_sql
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
+VECTORS = "space string, item string, kind string, axes array<int>, weights array<double>"
+
 
 def to_pandas(result):
     return result.toArrow().to_pandas()
@@ -194,6 +196,40 @@ def test_unrelated_vectors_in_many_blocks_get_the_effort_they_need(spark):
     assert len(found) == 15_000 and (found.similarity >= best - 0.05).mean() >= 0.9
 
 
+@pytest.fixture
+def orderings(monkeypatch):
+    """The orderings that the neighbour search goes through."""
+    used, search = [], neighbours._search_blocks
+    monkeypatch.setattr(
+        neighbours, "_search_blocks", lambda *given: used.extend(given[-1]) or search(*given)
+    )
+    return used
+
+
+def test_neighbours_are_found_exactly_where_more_orderings_would_cost_more(spark, orderings):
+    weights = np.random.default_rng(4).normal(size=(600, 60))
+    rows = [("s", str(at), str(at % 2), list(range(60)), row) for at, row in enumerate(weights)]
+    vectors = small_frame(spark, rows, VECTORS)
+    found = to_pandas(neighbours.nearest_neighbours(vectors, block_size=20))
+    unit, kinds = weights / np.linalg.norm(weights, axis=1, keepdims=True), np.arange(600) % 2
+    cosines = np.where(kinds[:, None] == kinds, -2, unit @ unit.T)
+    best = np.argsort(cosines)[found.item.astype(int), -found.position]
+    assert orderings == [0] and len(found) == 3000
+    assert found.partner.astype(int).tolist() == best.tolist()
+    np.testing.assert_allclose(found.similarity, cosines[found.item.astype(int), best], atol=1e-12)
+
+
+def test_sparse_vectors_meet_on_their_rare_axes(spark, orderings, monkeypatch):
+    rows = [
+        ("s", str(at), str(at % 2), [at // 2, 1000 + at, 2000 + at % 2], [1.0, 2.0, 2.0])
+        for at in range(600)
+    ]
+    monkeypatch.setattr(neighbours, "_search_tiles", lambda *_: pytest.fail("all pairs"), False)
+    found = neighbours.nearest_neighbours(small_frame(spark, rows, VECTORS), 1, block_size=20)
+    assert rows_of(found, "item", "partner") == sorted((str(at), str(at ^ 1)) for at in range(600))
+    assert orderings == [0]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_identical_series_find_each_other_in_small_blocks(spark):
     zigzag = [100 + at % 3 for at in range(25)]
@@ -440,6 +476,27 @@ def test_codes_meet_all_that_have_their_rarest_shared_mark_however_common(spark,
     assert kin <= set(rows_of(found, "bls_item", "imf_item"))
 
 
+def test_moves_are_compared_without_a_copy_for_each_pair(spark, as_on_a_cluster):
+    moves = {
+        "bls:a": ([1, 2, 3, 5], [0.0, 1.0, 2.0, 4.0]),
+        "imf:x": ([1, 2, 3, 5], [0.5, 0.0, 4.0, 4.0]),
+        "imf:y": ([3, 4], [0.0, 1.0]),
+        "imf:z": ([], []),
+    }
+    rows = [(*item.split(":"), item, None, *known, [7], [0.5]) for item, known in moves.items()]
+    names = "source string, source_series_id string, item string, known_as string"
+    arrays = "months array<int>, changes array<double>, grams array<int>, rarity array<double>"
+    codes = small_frame(spark, rows, f"{names}, {arrays}")
+    pairs = code_pairs.candidate_pairs(codes)
+    assert "changes" not in pairs.schema.simpleString()
+    columns = ["imf_series_id", "shared_months", "median_distance", "shared_rarity"]
+    assert rows_of(code_pairs._compared(pairs, codes), *columns) == [
+        ("x", 4, 1.0, 0.5),
+        ("y", 1, 2.0, 0.5),
+        ("z", 0, None, 0.5),
+    ]
+
+
 def test_a_code_with_a_single_month_is_described(spark, odd_dir):
     tables = TableFolder(spark, odd_dir)
     line = small_frame(spark, [(0, 1, "LONELY\t2020\tM01\t1")], schemas.FILE_LINES)
