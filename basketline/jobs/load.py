@@ -10,6 +10,7 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,8 +149,12 @@ def archive_batch(warehouse: Warehouse, load: Load, batch: Batch) -> int:
 
 def merge_batch(warehouse: Warehouse, load: Load, batch: Batch) -> Merge:
     """Upsert the batch into the ledger by ``record_hash``. Unchanged revisions are not written."""
-    nearby = warehouse.ledger(batch.reach(LEDGER))
-    stored = near_batch(nearby, batch.events, ["record_hash"], batch.accepted)
+
+    def stored_near(rows: DataFrame, key: str, count: int) -> DataFrame:
+        thinned = partial(near_batch, batch=rows, keys=[key], batch_rows=count)
+        return warehouse.ledger(batch.reach(LEDGER), thinned)
+
+    stored = stored_near(batch.events, "record_hash", batch.accepted)
     is_update = F.col("action") == revisions.UPDATED
     merged, counts = checkpoint_counted(
         revisions.merge_events(batch.events, stored), updated=F.count_if(is_update)

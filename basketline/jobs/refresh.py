@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from basketline import schemas
 from basketline.operators import metrics, reports
-from basketline.operators.skew import lookup
-from basketline.session import checkpoint, concurrently
+from basketline.operators.skew import near_batch
+from basketline.session import checkpoint, checkpoint_counted, concurrently, stage
 from basketline.sources import exports
 from basketline.sources.exports import METRICS_REPORT, SUMMARY_REPORT, TOP_REPORT, Report
 from basketline.sources.layout import Table, bucket_of, in_buckets
@@ -67,8 +67,9 @@ class Outputs:
         """Catch up with the warehouse, and return the rows upserted to do so.
 
         A late month shifts the lags of the rows after it, so the series touched since the last
-        update are recomputed whole; only their buckets are read, and only rows that differ are
-        written. The first update from a warehouse builds the whole table and returns None.
+        update are recomputed whole. Only their buckets are read, only their rows are shuffled, and
+        only rows that differ are written. The first update from a warehouse builds the whole table
+        and returns None.
         """
         loads = warehouse.loads()
         covered = self.tables.notes().get(_LEDGER_LOADS)
@@ -76,11 +77,15 @@ class Outputs:
             self._replace(warehouse.read(LEDGER, loads), len(loads))
             return None
         written = warehouse.scan(LEDGER, warehouse.folders(LEDGER, loads[covered:]))
-        nearby = in_buckets(written.agg(F.collect_set(bucket_of(LEDGER.bucket_by))).first()[0])
-        touched = written.select(*schemas.SERIES).distinct()
-        ledger = warehouse.read(LEDGER, loads, nearby)
-        history = lookup(ledger, touched, schemas.SERIES, spread_by=["id"], how="left_semi")
-        before = self.tables.read(METRICS, within=nearby).join(touched, schemas.SERIES, "left_semi")
+        touched, seen = checkpoint_counted(
+            written.select(*schemas.SERIES).distinct(),
+            buckets=F.collect_set(bucket_of(LEDGER.bucket_by)),
+        )
+        nearby = in_buckets(seen["buckets"])
+        # An untouched series that slips through does so on both sides, and shows no change.
+        thinned = partial(near_batch, batch=touched, keys=schemas.SERIES, batch_rows=seen["rows"])
+        history = warehouse.read(LEDGER, loads, nearby, thinned)
+        before = self.tables.read(METRICS, within=nearby, thinned=thinned)
         changes = checkpoint(metrics.metric_changes(before, metrics.inflation_metrics(history)))
         with self.tables.load("update") as load:
             upserted = load.write(METRICS, UPSERT, changes)
@@ -112,6 +117,10 @@ class Outputs:
             return report.write_new(content(rows), f"{draft}/reports")
 
         with exports.replacing(self.spark, self.folder, paths) as draft:
+            folders = self.tables.folders(METRICS, self.tables.loads())
+            if folders and folders[-1].endswith(UPSERT):
+                # Otherwise every report and chart would merge the upserts again.
+                rows = stage(rows, f"{draft}/{METRICS.name}")
             written = concurrently(self.spark, *(partial(write, draft, path) for path in paths))
         counts = {path.rpartition("/")[2]: count for path, count in zip(paths, written)}
         logger.info("Exported %s", counts)

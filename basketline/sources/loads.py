@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -85,19 +85,24 @@ class LoadedTables:
         filesystem.rename(self.spark, draft, f"{self.root}/_receipts/{load.name}")
 
     def read(
-        self, table: Table, loads: list[str] | None = None, within: Column | str = "true"
+        self,
+        table: Table,
+        loads: list[str] | None = None,
+        within: Column | str = "true",
+        thinned: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The table as ``loads`` left it, by default all finished ones. Empty before the first.
 
         ``within`` is a filter on the table's ``bucket`` and the other columns it is sorted by.
+        ``thinned`` drops more rows before upserts are merged in, by columns they never change.
         """
         folders = self.folders(table, self.loads() if loads is None else loads)
         replaced = max((at for at, name in enumerate(folders) if name.endswith(REPLACE)), default=0)
         upserts = [name for name in folders[replaced:] if name.endswith(UPSERT)]
         others = [name for name in folders[replaced:] if not name.endswith(UPSERT)]
-        rows = self.scan(table, others).where(within)
+        rows = thinned(self.scan(table, others).where(within))
         if upserts:
-            changes = self.scan(table, upserts).where(within)
+            changes = thinned(self.scan(table, upserts).where(within))
             rows = rows.join(changes, list(table.key), "left_anti")
             if len(upserts) > 1:
                 changes = first_per_group(changes, table.key, [F.desc("load")])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 
 from basketline import schemas
@@ -52,9 +54,13 @@ class Warehouse(LoadedTables):
         """The first copy of each event as it was sent, partitioned by source."""
         return self.read(ARCHIVE, within=within)
 
-    def ledger(self, within: Column | str = "true") -> DataFrame:
+    def ledger(
+        self,
+        within: Column | str = "true",
+        thinned: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """One cleaned row per revision. ``created_at``, then ``id``, give the first-seen order."""
-        return self.read(LEDGER, within=within)
+        return self.read(LEDGER, within=within, thinned=thinned)
 
     def last_imported_id(self) -> int | None:
         """The greatest ``id`` that the ledger started with; None if it started empty."""

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -146,3 +147,21 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
         else:
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
     return actual.num_rows
+
+
+@contextmanager
+def measured(spark: SparkSession):
+    """A dict that gets the totals of the Spark stages that run in the ``with`` block."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    first, totals = context.dagScheduler().nextStageId(), {}
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+    newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    listed = (newest_first.apply(at) for at in range(newest_first.size()))
+    stages = list(takewhile(lambda stage: stage.stageId() >= first, listed))
+    totals.update(
+        shuffled_rows=sum(stage.shuffleWriteRecords() for stage in stages),
+        shuffled_bytes=sum(stage.shuffleWriteBytes() for stage in stages),
+        memory=sum(stage.peakExecutionMemory() for stage in stages),
+    )

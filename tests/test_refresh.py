@@ -17,7 +17,7 @@ from basketline.operators.metrics import inflation_metrics
 from basketline.session import small_frame
 from basketline.sources.exports import SUMMARY_REPORT, WIDE_REPORT
 from basketline.sources.warehouse import Warehouse
-from tests.support import land, ledger_of, messages_of, month, payload, rows_of, settings
+from tests.support import land, ledger_of, measured, messages_of, month, payload, rows_of, settings
 
 # June of the first year is missing, and March is zero.
 GAPPED = [100, 101, 0, 103, 104, None, *range(106, 117)]
@@ -129,3 +129,17 @@ def test_an_update_upserts_only_the_rows_that_a_late_month_shifts(spark, outputs
     ]
     assert rows_of(outputs.metrics()) == rows_of(inflation_metrics(warehouse.ledger()))
     assert outputs.update_metrics(warehouse).isEmpty()
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_an_update_shuffles_no_untouched_series_of_its_buckets(spark, outputs, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    import_history(warehouse, ledger_of(spark, "imf", us_all_items_cpi=[100] * 500))
+    outputs.update_metrics(warehouse)
+    for offset, value in enumerate([100, 110]):
+        sent = payload(date=str(month(offset)), value=value)
+        load_messages(warehouse, messages_of(spark, sent, first_offset=offset))
+        with measured(spark) as work:
+            changes = outputs.update_metrics(warehouse)
+        assert 0 < work["shuffled_rows"] < 50
+    assert rows_of(changes, "source", "pct_change_1m") == [("bls", 10)]
