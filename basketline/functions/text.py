@@ -22,6 +22,8 @@ WHITE_SPACE = "".join(
         0x3000,
     )
 )
+_DIGEST_BYTES = 32
+_DIGEST_TEXT = r"\A[0-9a-f]{64}\z"
 
 
 def strip(text: Column | str) -> Column:
@@ -32,3 +34,18 @@ def strip(text: Column | str) -> Column:
 def clean_label(text: Column | str) -> Column:
     """``text`` stripped and in lower case, the form in which the ledger stores labels."""
     return F.lower(strip(text))
+
+
+def pack_digest(name: str) -> Column:
+    """A column of SHA-256 digests as bytes, to halve what a shuffle cannot compress.
+
+    Any other text is kept behind a longer prefix, so no two texts are packed alike.
+    """
+    other = F.concat(F.lit(bytes(_DIGEST_BYTES + 1)), F.col(name).cast("binary"))
+    return F.when(F.col(name).rlike(_DIGEST_TEXT), F.unhex(name)).otherwise(other)
+
+
+def unpack_digest(name: str) -> Column:
+    """The text that ``pack_digest`` was given."""
+    other = F.substr(name, F.lit(_DIGEST_BYTES + 2)).cast("string")
+    return F.when(F.length(name) == _DIGEST_BYTES, F.lower(F.hex(name))).otherwise(other)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.operators import cells, events, revisions
-from basketline.operators.skew import first_per_group, near_batch, numbered
+from basketline.operators.skew import first_per_group, near_batch, numbered, repeated_fingerprints
 from basketline.schemas import ARCHIVE_KEY
 from basketline.session import checkpoint_counted, concurrently, counted
 from basketline.sources.landing import Landing, classify_files
@@ -111,7 +111,7 @@ def import_history(
     def has_repeats() -> bool:
         if ledger is None:
             return False
-        return not ledger.groupBy("record_hash").count().where("count > 1").isEmpty()
+        return not repeated_fingerprints(ledger, ["record_hash"]).isEmpty()
 
     with warehouse.load("import") as load:
         # Repeats are rare, so they are sought beside the copy and not filtered out ahead of it.
@@ -147,8 +147,13 @@ def archive_batch(warehouse: Warehouse, load: Load, batch: Batch) -> int:
     return _append_new(load, ARCHIVE, revisions.absent_from_archive(offered, stored))
 
 
-def merge_batch(warehouse: Warehouse, load: Load, batch: Batch) -> Merge:
-    """Upsert the batch into the ledger by ``record_hash``. Unchanged revisions are not written."""
+def merge_batch(
+    warehouse: Warehouse, load: Load, batch: Batch, describe_stored: bool = True
+) -> Merge:
+    """Upsert the batch into the ledger by ``record_hash``. Unchanged revisions are not written.
+
+    Without ``describe_stored`` the result leaves those out, and has only new revisions in full.
+    """
 
     def stored_near(rows: DataFrame, key: str, count: int) -> DataFrame:
         thinned = partial(near_batch, batch=rows, keys=[key], batch_rows=count)
@@ -156,13 +161,17 @@ def merge_batch(warehouse: Warehouse, load: Load, batch: Batch) -> Merge:
 
     stored = stored_near(batch.events, "record_hash", batch.accepted)
     is_update = F.col("action") == revisions.UPDATED
-    merged, counts = checkpoint_counted(
-        revisions.merge_events(batch.events, stored), updated=F.count_if(is_update)
-    )
+    merged = revisions.merge_events(batch.events, stored, describe_stored)
+    if not describe_stored:
+        merged = merged.where(F.col("action") != revisions.UNCHANGED).drop("created_at")
+    merged, counts = checkpoint_counted(merged, updated=F.count_if(is_update))
 
     def write_updates() -> None:
         if counts["updated"]:
-            load.write(LEDGER, UPSERT, merged.where(is_update))
+            key, columns = ["id", "record_hash"], revisions.UPDATED_COLUMNS
+            updates = merged.where(is_update).select(*key, *columns)
+            before = stored_near(updates, "id", counts["updated"])
+            load.write(LEDGER, UPSERT, before.drop(*columns).join(updates, key))
 
     new = merged.where(F.col("action") == revisions.INSERTED)
     inserted, _ = concurrently(
@@ -181,7 +190,7 @@ def store_batch(warehouse: Warehouse, load: Load, batch: Batch) -> tuple[LoadRes
     archived, merge, _ = concurrently(
         warehouse.spark,
         lambda: archive_batch(warehouse, load, batch),
-        lambda: merge_batch(warehouse, load, batch),
+        lambda: merge_batch(warehouse, load, batch, describe_stored=False),
         quarantine,
     )
     result = LoadResult(batch.accepted, batch.rejected, archived, merge.inserted, merge.updated)

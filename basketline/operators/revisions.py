@@ -6,10 +6,12 @@ then B, then A again has two revisions, and B stays current.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketline.functions.text import clean_label
+from basketline.functions.text import clean_label, pack_digest, unpack_digest
 from basketline.operators.events import HASHED_LEVEL, record_hash
 from basketline.operators.skew import first_per_group, lookup
 from basketline.schemas import CODE, OBSERVATION, SERIES
@@ -49,11 +51,17 @@ def current_values(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(*OBSERVATION).agg(F.max_by("value", load_order()).alias("value"))
 
 
+def _with_hash(rows: DataFrame, convert: Callable[[str], Column]) -> DataFrame:
+    """``rows`` with their ``record_hash`` converted, if they have one."""
+    return rows.withColumns({name: convert(name) for name in rows.columns if name == "record_hash"})
+
+
 def flag_latest(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``is_latest`` to rows of the ledger. Joining on ``id`` spreads hot observations."""
     latest = ledger.groupBy(*OBSERVATION).agg(F.max_by("id", load_order()).alias("id"))
-    flagged = rows.join(latest.select("id", F.lit(True).alias("is_latest")), "id", "left")
-    return flagged.withColumn("is_latest", F.isnotnull("is_latest"))
+    flags = latest.select("id", F.lit(True).alias("is_latest"))
+    flagged = _with_hash(rows, pack_digest).join(flags, "id", "left")
+    return _with_hash(flagged, unpack_digest).withColumn("is_latest", F.isnotnull("is_latest"))
 
 
 def with_first_offset(table: DataFrame) -> DataFrame:
@@ -95,15 +103,16 @@ def sent_revisions(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_events(events: DataFrame, ledger: DataFrame) -> DataFrame:
+def merge_events(events: DataFrame, ledger: DataFrame, describe_stored: bool = True) -> DataFrame:
     """One row per revision among ``events``, as the ledger holds it once they are merged.
 
     ``action`` says what the merge does to it. ``id``, ``created_at`` and ``first_offset`` are the
     stored row's; a new revision has no ``id`` yet, and its first event's ``arrival`` and offset.
-    ``ledger`` must have each hash once, as a warehouse's has.
+    ``ledger`` must have each hash once, as a warehouse's has. Without ``describe_stored``, what a
+    stored revision keeps is null in the result, and is neither read nor shuffled.
     """
     stored = with_first_offset(ledger).select(
-        "record_hash",
+        pack_digest("record_hash").alias("record_hash"),
         "id",
         "created_at",
         F.struct(*KEPT_COLUMNS, "first_offset").alias("kept"),
@@ -114,10 +123,13 @@ def merge_events(events: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(F.col("last") != F.col("before"), UPDATED)
         .otherwise(UNCHANGED)
     )
+    kept = F.when(F.isnull("id"), F.col("first"))
+    if describe_stored:
+        kept = F.coalesce("kept", "first")
     return (
-        sent_revisions(events)
+        sent_revisions(_with_hash(events, pack_digest))
         .join(stored, "record_hash", "left")
-        .withColumns({"kept": F.coalesce("kept", "first"), "action": action})
+        .withColumns({"record_hash": unpack_digest("record_hash"), "kept": kept, "action": action})
         .select("*", "kept.*", "last.*")
         .drop("first", "last", "kept", "before")
     )

@@ -224,6 +224,12 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
+def repeated_fingerprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The 64-bit ``_fingerprint`` of all ``keys`` that several rows have, and very few others."""
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_fingerprint")).count()
+    return counts.where("count > 1").drop("count")
+
+
 def numbered(rows: DataFrame, order: str, name: str, start: int) -> DataFrame:
     """Add unique numbers from ``start`` that rise with ``order``.
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketline.functions.text import pack_digest, unpack_digest
+
 BUCKETS = 1024
 
 
@@ -51,6 +53,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     bucket_by: str | None = None
+    digests: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -60,7 +63,12 @@ class Table:
         """A whole table dealt into files that each hold a narrow range of it."""
         if not self.cluster_by:
             return rows.hint("rebalance")
-        return self._with_bucket(rows).repartitionByRange(*self._order())
+        return (
+            self._with_bucket(rows)
+            .withColumns({name: pack_digest(name) for name in self.digests})
+            .repartitionByRange(*self._order())
+            .withColumns({name: unpack_digest(name) for name in self.digests})
+        )
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the stored columns, and in order within each file."""

@@ -39,7 +39,7 @@ class Load:
 
         def save(writer: DataFrameWriter) -> None:
             whole = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-            whole.partitionBy(*table.partition_by).parquet(path)
+            whole.partitionBy(*table.partition_by).parquet(path, compression="zstd")
 
         return write_counted(table.as_stored(rows), save, **measures)
 

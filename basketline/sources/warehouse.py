@@ -23,6 +23,7 @@ LEDGER = Table(
     key=("id",),
     cluster_by=("date", "id"),
     bucket_by="normalized_series",
+    digests=("record_hash",),
 )
 DELIVERIES = Table(
     "deliveries",

@@ -22,6 +22,7 @@ from tests.support import (
     LONG_HEADER,
     START,
     land,
+    measured,
     message_frame,
     message_rows,
     messages_of,
@@ -134,6 +135,30 @@ def test_a_hash_that_is_stored_twice_is_imported_once(spark, warehouse):
     assert rows_of(warehouse.ledger(), "id", "units") == [(3, "points")]
 
 
+def test_hashes_of_any_spelling_are_imported_as_they_are(spark, warehouse):
+    *fields, digest, created_at = revision(0, date(2024, 1, 1), 100.5)
+    # Deliberately malformed hashes, made up for the test.
+    hashes = [digest.upper(), digest[1:], digest[:32], "", "é" * 16, None]
+    rows = [(at, *fields[1:], text, created_at) for at, text in enumerate(hashes)]
+    import_history(warehouse, small_frame(spark, rows, schemas.LEDGER))
+    assert load_messages(warehouse, messages_of(spark, payload())).inserted == 1
+    assert [row[1] for row in rows_of(warehouse.ledger(), "id", "record_hash")] == [*hashes, digest]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_large_batch_shuffles_little_of_each_stored_revision(spark, warehouse, monkeypatch):
+    day = date(2024, 1, 1)
+    stored = [revision(at, day, 100 + at) for at in range(5000)]
+    import_history(warehouse, small_frame(spark, stored, schemas.LEDGER))
+    monkeypatch.setattr("basketline.operators.skew.MAX_BROADCAST_FINGERPRINTS", 2)
+    sent = payload(value=1), payload(value=100), payload(value=101, units="points", region="ca")
+    with measured(spark) as work:
+        result = load_messages(warehouse, messages_of(spark, *sent))
+    assert (result.inserted, result.updated) == (1, 1)
+    assert work["shuffled_rows"] > len(stored) and work["shuffled_bytes"] < 64 * len(stored)
+    assert rows_of(warehouse.ledger().where("units = 'points'"), "id", "region") == [(1, "us")]
+
+
 def test_a_replay_writes_no_ledger_rows(spark, warehouse):
     load_messages(warehouse, messages_of(spark, payload()))
     load_messages(warehouse, messages_of(spark, payload(), first_offset=1))
