@@ -78,8 +78,12 @@ def top_chart(metrics: DataFrame) -> DataFrame:
 
 
 def chart_datasets(metrics: DataFrame) -> DataFrame:
-    """All three charts, told apart by ``chart``."""
-    lines = index_chart(metrics).unionByName(yoy_chart(metrics))
+    """All three charts, told apart by ``chart``.
+
+    The lines are numbered in ranges of series, so they can be stored without another shuffle.
+    """
+    ranged = metrics.repartitionByRange("normalized_series")
+    lines = index_chart(ranged).unionByName(yoy_chart(ranged))
     return lines.unionByName(top_chart(metrics), allowMissingColumns=True)
 
 

@@ -123,14 +123,15 @@ def write_charts(datasets: DataFrame, folder: str) -> int:
     """Write a new ``<folder>/charts`` and return the number of rows.
 
     A folder per series would mean millions of tiny files. Each chart is instead split into a few
-    buckets that are sorted by series: a reader of one series opens one bucket and, by Parquet's
-    statistics, only the row groups that hold it.
+    buckets whose files are sorted by series. The partitions of ``datasets`` are kept: where they
+    are ranges of series, a reader of one series opens one bucket and, by Parquet's statistics, only
+    the row groups that hold it.
     """
     layout = ["chart", "series_bucket"]
     bucketed = datasets.withColumn("series_bucket", _chart_bucket(F.col("normalized_series")))
     return write_counted(
-        bucketed.orderBy(*layout, "normalized_series", "source", "position"),
-        lambda writer: writer.parquet(f"{folder}/charts", partitionBy=layout),
+        bucketed.sortWithinPartitions(*layout, "normalized_series", "source", "position"),
+        lambda writer: writer.parquet(f"{folder}/charts", partitionBy=layout, compression="zstd"),
     )["rows"]
 
 

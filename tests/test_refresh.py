@@ -143,3 +143,10 @@ def test_an_update_shuffles_no_untouched_series_of_its_buckets(spark, outputs, t
             changes = outputs.update_metrics(warehouse)
         assert 0 < work["shuffled_rows"] < 50
     assert rows_of(changes, "source", "pct_change_1m") == [("bls", 10)]
+
+
+def test_each_point_of_the_charts_is_shuffled_once(spark, outputs, catalog):
+    outputs.refresh_metrics(ledger_of(spark, us_all_items_cpi=range(100, 600)))
+    with measured(spark) as work:
+        points = outputs.export_charts(catalog)
+    assert points == 500 + 488 + 10 == work["shuffled_rows"]
