@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from basketline.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,7 +32,7 @@ SESSION_DEFAULTS = {
     # Streams checkpoint every batch; let Spark reclaim the files once a batch is over.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state never expires here, so it must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
+    STATE_STORE_SETTING: (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -60,6 +61,22 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).appName("basketline").getOrCreate()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in RocksDB, unless the session names a store.
+
+    Spark's own default holds all state on the heap. A stream that resumes keeps the store it had.
+    """
+    is_unset = spark.conf.get(STATE_STORE_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(STATE_STORE_SETTING, SESSION_DEFAULTS[STATE_STORE_SETTING])
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(STATE_STORE_SETTING)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before Spark merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from basketline.session import state_on_disk
 from basketline.sources.loads import LoadedTables
 
 
@@ -45,4 +46,5 @@ def start_stream(
         .option("checkpointLocation", f"{tables.root}/_checkpoints/{name}")
     )
     trigger = {"availableNow": True} if until_caught_up else {"processingTime": interval}
-    return writer.trigger(**trigger).start()
+    with state_on_disk(stream.sparkSession):
+        return writer.trigger(**trigger).start()

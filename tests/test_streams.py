@@ -16,7 +16,7 @@ from basketline.jobs.load import import_history, load_messages
 from basketline.jobs.refresh import Outputs
 from basketline.operators.metrics import inflation_metrics
 from basketline.operators.revisions import flag_latest
-from basketline.session import small_frame
+from basketline.session import STATE_STORE_SETTING, small_frame
 from basketline.sources.landing import LandingFolder
 from basketline.sources.loads import Load, LoadedTables
 from basketline.sources.tables import TableFolder
@@ -280,6 +280,19 @@ def test_each_new_revision_is_emitted_once(topics, stored, results):
     assert rows_of(results.read(feeds.NEW_REVISIONS), "msg_offset", "value") == [(1, 101), (3, 102)]
 
 
+def test_seen_hashes_stay_off_the_heap_in_a_session_that_names_no_store(
+    spark, topics, stored, results
+):
+    send(topics, 0, 101)
+    with settings(spark, {STATE_STORE_SETTING: ""}):
+        spark.conf.unset(STATE_STORE_SETTING)
+        feed = feeds.feed_new_revisions(topics, stored, results, True)
+        feed.awaitTermination()
+        assert spark.conf.get(STATE_STORE_SETTING, None) is None
+    assert "rocksdbPutCount" in feed.lastProgress.stateOperators[0].customMetrics
+    assert rows_of(results.read(feeds.NEW_REVISIONS), "value") == [(101,)]
+
+
 def test_a_feed_keeps_its_state_when_a_finished_batch_is_repeated(
     topics, stored, results, monkeypatch
 ):
