@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -16,7 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.operators import cells, events, revisions
-from basketline.operators.skew import first_per_group, near_batch, numbered, repeated_fingerprints
+from basketline.operators.skew import (
+    first_per_group,
+    near_batch,
+    numbered,
+    repeated_fingerprints,
+    without_repeats,
+)
 from basketline.schemas import ARCHIVE_KEY
 from basketline.session import checkpoint_counted, concurrently, counted
 from basketline.sources.landing import Landing, classify_files
@@ -207,17 +214,25 @@ def undelivered(tables: LoadedTables, load: Load, messages: DataFrame) -> tuple[
     that moves forward.
     """
     reached = load.notes.setdefault("offsets", {})
-    lanes = messages.groupBy(F.concat_ws("/", "topic", "msg_partition"))
+    lanes = messages.withColumn("task", F.spark_partition_id()).groupBy(
+        F.concat_ws("/", "topic", "msg_partition"), "task"
+    )
     spans = lanes.agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*"))
-    revisited, offered = [], 0
-    for lane, low, high, count in spans.collect():
-        offered += count
-        if lane in reached and low <= reached[lane]:
-            revisited += [low, min(high, reached[lane])]
+    before, revisited, by_task = dict(reached), [], Counter()
+    for lane, task, low, high, count in spans.collect():
+        by_task[task] += count
+        if low is None:
+            continue
+        if lane in before and low <= before[lane]:
+            revisited += [low, min(high, before[lane])]
         reached[lane] = max(high, reached.get(lane, high))
 
+    offered, cores = by_task.total(), messages.sparkSession.sparkContext.defaultParallelism
+    # Shuffling all payloads pays only where it spreads them over more cores for parsing.
+    is_spread = max(by_task.values(), default=0) * cores < 2 * offered
+    deduplicated = without_repeats if is_spread else first_per_group
     digested = messages.withColumn("msg_digest", F.xxhash64("msg_key", "payload", "sent_at"))
-    fresh = first_per_group(digested, DELIVERIES.columns, ["sent_at"])
+    fresh = deduplicated(digested, DELIVERIES.columns, ["sent_at"])
     if revisited:
         in_range = F.col("msg_offset").between(min(revisited), max(revisited))
         seen = tables.read(DELIVERIES, within=in_range)

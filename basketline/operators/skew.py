@@ -230,6 +230,26 @@ def repeated_fingerprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where("count > 1").drop("count")
 
 
+def without_repeats(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """``first_per_group`` for large rows whose ``keys`` seldom repeat. ``rows`` is read thrice.
+
+    Rows with keys of their own stay where they are, unless more than ``MAX_BROADCAST_FINGERPRINTS``
+    keys repeat.
+    """
+    repeated, counts = checkpoint_counted(repeated_fingerprints(rows, keys))
+    if not counts["rows"]:
+        return rows
+    if counts["rows"] > MAX_BROADCAST_FINGERPRINTS:
+        return first_per_group(rows, keys, order)
+    single, doubtful = (
+        rows.join(F.broadcast(repeated), F.xxhash64(*keys) == F.col("_fingerprint"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(first_per_group(doubtful, keys, order))
+
+
 def numbered(rows: DataFrame, order: str, name: str, start: int) -> DataFrame:
     """Add unique numbers from ``start`` that rise with ``order``.
 

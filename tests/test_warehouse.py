@@ -9,12 +9,12 @@ from decimal import Decimal
 import pytest
 
 from basketline import schemas
-from basketline.jobs.load import LoadResult, import_history, load_files, load_messages
+from basketline.jobs.load import LoadResult, import_history, load_files, load_messages, undelivered
 from basketline.jobs.rebuild import compact, files_to_reports, remap_ledger
 from basketline.jobs.refresh import Outputs
 from basketline.operators.events import RejectedInputError
 from basketline.operators.revisions import current_values
-from basketline.session import small_frame
+from basketline.session import checkpoint, small_frame
 from basketline.sources.landing import LandingFolder
 from basketline.sources.tables import TableFolder
 from basketline.sources.warehouse import ALL_TABLES, LEDGER, Warehouse
@@ -121,6 +121,16 @@ def test_offsets_count_per_topic_and_partition_in_any_order(spark, warehouse):
     assert warehouse.notes()["offsets"] == {"a/0": 9, "a/1": 9, "b/0": 1}
 
 
+def test_redeliveries_are_dropped_without_shuffling_the_other_payloads(spark, warehouse):
+    # Random text, made up for the test, which no shuffle can compress.
+    rows = message_rows(random.Random(at).randbytes(500).hex() for at in range(2000))
+    messages = checkpoint(message_frame(spark, rows + rows[:10]))
+    with warehouse.load("messages") as load, measured(spark) as work:
+        fresh, offered = undelivered(warehouse, load, messages)
+        assert rows_of(fresh, "msg_offset", "payload") == [(row[0], row[3]) for row in rows]
+    assert offered == 2010 and work["shuffled_bytes"] < 100 * offered
+
+
 def test_a_topic_that_is_made_anew_loses_nothing(spark, warehouse):
     load_messages(warehouse, messages_of(spark, payload(value=1), payload(value=2)))
     result = load_messages(warehouse, messages_of(spark, payload(value=3), payload(value=2)))
